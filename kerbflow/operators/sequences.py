@@ -95,7 +95,7 @@ class Sequences:
         rows = rows.withColumns({f"_value_{name}": scan.value for name, scan in scans.items()})
         partition = [self.key]
         if self.oversized_keys:
-            rows = rows.withColumn("_slice", self._slice_number())
+            rows = rows.withColumn("_slice", self.slice_number())
             partition.append("_slice")
             # The summary has at most two rows per cut, and there are at most MAX_SLICES cuts.
             rows = rows.join(F.broadcast(self._carried_into_slices(rows, scans)), partition, "left")
@@ -122,7 +122,7 @@ class Sequences:
         cuts = sample.where(F.col("_rank") % stride == 0)
         return cuts.select(self.key, F.to_json(F.struct(*places.columns))).collect()
 
-    def _slice_number(self) -> Column:
+    def slice_number(self) -> Column:
         """How many cuts lie at or before the row, by binary search; 0 for ordinary keys."""
         listed = F.lit(f"[{','.join(self._cuts_json)}]")
         cuts = F.sort_array(F.from_json(listed, ArrayType(self._place_type)))

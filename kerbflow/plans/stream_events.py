@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analytics.anomalies import EVENT_KEY, inspect_events, list_anomalies
 from kerbflow.analytics.enrichment import enrich_orders
-from kerbflow.analytics.lifecycle import sla_breaches
 from kerbflow.analytics.state import COURIER_STATE, ORDER_STATE, StateRule
 from kerbflow.feeds import COURIERS, ORDERS, Feed
 from kerbflow.operators.combine import both_feeds
@@ -13,6 +11,7 @@ from kerbflow.plans.common import stream_job
 from kerbflow.plans.couriers import COURIER_SESSIONS_SQL
 from kerbflow.sources.replay import Replay
 from kerbflow.sources.tables import Tables
+from kerbflow.streaming.alerts import start_anomaly_alerts, start_sla_alerts
 from kerbflow.streaming.dedupe import FirstArrivals
 from kerbflow.streaming.recent import RecentRows
 from kerbflow.streaming.sessions import CourierSessions
@@ -71,7 +70,7 @@ def stream_sla_breaches(spark: SparkSession, data_dir: str, *, out: str | None =
     """Append one alert for each delivery that ends more than ten minutes after its estimate."""
     tables = Tables(spark, data_dir)
     with stream_job("alerts", out, tables, ORDERS.table) as job:
-        alerts = FirstArrivals(job, "sla_breaches", tables.order_stream, sla_breaches)
+        alerts = start_sla_alerts(job, tables.order_stream)
         job.catch_up()
     return alerts.read()
 
@@ -88,9 +87,8 @@ FROM {sql.DISTINCT_ORDERS} e WHERE event_type = 'ORDER_DELIVERED' AND minutes_la
 def stream_anomalies(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Append the impossible durations and speeds and the outages of both feeds to one side output."""
     tables = Tables(spark, data_dir)
-    inspected = inspect_events(tables.order_stream, tables.ping_stream)
     with stream_job("alerts", out, tables, ORDERS.table, COURIERS.table) as job:
-        anomalies = FirstArrivals(job, "anomalies", inspected, list_anomalies, EVENT_KEY)
+        anomalies = start_anomaly_alerts(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return anomalies.read()
 

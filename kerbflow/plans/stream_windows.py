@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analytics import windows
-from kerbflow.analytics.enrichment import locate_zones
-from kerbflow.feeds import COURIERS, FEEDS, ORDERS, PLACED
-from kerbflow.functions.events import is_type
+from kerbflow.feeds import COURIERS, FEEDS, ORDERS
 from kerbflow.plans import sql
 from kerbflow.plans import windows as on_tables
 from kerbflow.plans.common import stream_job
 from kerbflow.sources.replay import Replay
 from kerbflow.sources.tables import Tables
-from kerbflow.streaming import analytics
-from kerbflow.streaming.dedupe import FirstArrivals
-from kerbflow.streaming.window_outputs import WindowOutput
+from kerbflow.streaming import analytics, monitors
 
 
 def _stored_and_live(metric: analytics.Metric, tables: Tables, out: str | None) -> DataFrame:
@@ -100,9 +95,8 @@ def stream_demand_supply_windows(
 ) -> DataFrame:
     """Combine both streams into a live health status per zone and five minutes."""
     tables = Tables(spark, data_dir)
-    health = windows.demand_supply_windows(tables.order_stream, tables.ping_stream)
     with stream_job("windows", out, tables, ORDERS.table, COURIERS.table) as job:
-        output = WindowOutput(job, "demand_supply", health).publish_revisions(large_state=True)
+        output = monitors.start_zone_health(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return output.latest()
 
@@ -124,20 +118,8 @@ def stream_placed_revenue_windows(
 ) -> DataFrame:
     """Stream true volume and revenue per zone, counting each placement exactly once."""
     tables = Tables(spark, data_dir)
-    orders = tables.order_stream.select(
-        "event_id",
-        "event_type",
-        "event_time",
-        "ingestion_time",
-        "zone_id",
-        "order_value_cents",
-        "delivery_fee_cents",
-    )
     with stream_job("windows", out, tables, ORDERS.table) as job:
-        placed = FirstArrivals(job, "placements", orders, lambda rows: rows.where(is_type(PLACED)))
-        job.finish_stage()
-        revenue = windows.placed_revenue_windows(placed.stream())
-        output = WindowOutput(job, "placed_revenue", revenue).publish_revisions()
+        output = monitors.start_placed_revenue(job, tables.order_stream)
         job.catch_up()
     return output.latest()
 
@@ -155,9 +137,8 @@ def stream_order_density(
 ) -> DataFrame:
     """Stream a rolling quarter-hour count of new orders per zone, located for a heat map."""
     tables = Tables(spark, data_dir)
-    density = locate_zones(windows.order_density(tables.order_stream), tables.zones)
     with stream_job("windows", out, tables, ORDERS.table) as job:
-        output = WindowOutput(job, "order_density", density).publish_revisions()
+        output = monitors.start_order_density(job, tables.order_stream, tables.zones)
         job.catch_up()
     return output.latest()
 
@@ -174,9 +155,8 @@ def stream_delay_percentiles(
 ) -> DataFrame:
     """Monitor the arrival delay of both streams, with approximate percentiles per quarter hour."""
     tables = Tables(spark, data_dir)
-    delays = windows.delay_windows(tables.order_stream, tables.ping_stream)
     with stream_job("windows", out, tables, ORDERS.table, COURIERS.table) as job:
-        output = WindowOutput(job, "delays", delays, keys=["feed"]).publish_revisions()
+        output = monitors.start_delays(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return output.latest()
 

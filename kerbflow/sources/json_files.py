@@ -102,7 +102,7 @@ def import_files(files: DataFrame, feed: Feed, target: Folder) -> tuple[DataFram
 
 
 def export_sample(events: DataFrame, feed: Feed, target: Folder, size: int = SAMPLE_SIZE) -> None:
-    """Publish the ``size`` earliest rows, in order, as one file holding one JSON array."""
+    """Publish the ``size`` earliest rows, in order, as one JSON array in ``<table>.json``."""
     values = [
         F.unix_millis(c.name).alias(c.name) if c.dataType == TimestampType() else c.name
         for c in feed.schema
@@ -111,4 +111,11 @@ def export_sample(events: DataFrame, feed: Feed, target: Folder, size: int = SAM
     in_order = F.sort_array(F.collect_list(F.struct("position", as_json)))["json"]
     sample = top_rows(events, ["event_time", "event_id", "ingestion_time"], size)
     body = sample.agg(F.concat(F.lit("["), F.array_join(in_order, ",\n"), F.lit("]")))
-    target.publish(body.write.text)
+
+    def write(path: str) -> None:
+        body.write.text(path)
+        folder = Folder(target.spark, path)
+        (part,) = folder.names()
+        (folder / part).rename(folder / f"{feed.table}.json")
+
+    target.publish(write)

@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, row, expected_row)), f"{row} instead of {expected_row}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
