@@ -1,6 +1,6 @@
 """Where couriers really are. ``pings`` holds each ping once; see ``first_arrivals``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import ON_PICKUP
@@ -40,17 +40,25 @@ def refit_zone_centres(
     This is k-means from the given centres. A centre that attracts no ping stays where it is, and
     ``pings`` is what each centre attracted in the last iteration.
     """
-    positions = materialize(pings.where(has_fix()).select("latitude", "longitude"))
+    # Distinct positions are bounded by the city's area, however many pings there are.
+    positions = materialize(pings.where(has_fix()).groupBy("latitude", "longitude").count())
+
+    def mean(coordinate: str) -> Column:
+        return F.sum(F.col(coordinate) * F.col("count")) / F.sum("count")
+
     moved = named(
-        lat=F.coalesce(F.avg("latitude"), F.max("lat")),
-        lon=F.coalesce(F.avg("longitude"), F.max("lon")),
-        pings=F.count("latitude"),
+        lat=F.coalesce(mean("latitude"), F.max("lat")),
+        lon=F.coalesce(mean("longitude"), F.max("lon")),
+        pings=F.zeroifnull(F.sum("count")),
     )
+    few = zones.count() <= max_inline
     centres = zones.select("zone_id", "lat", "lon", F.lit(0).cast("bigint").alias("pings"))
     for _ in range(iterations):
         located = with_nearest_centre(positions, centres, max_inline)
-        members = located.select("nearest.zone_id", "latitude", "longitude")
-        centres = materialize(union_by_name([members, centres]).groupBy("zone_id").agg(*moved))
+        members = located.select("nearest.zone_id", *positions.columns)
+        centres = union_by_name([members, centres]).groupBy("zone_id").agg(*moved)
+        # A few centres go into the next iteration's expression anyway, so they skip the storage.
+        centres = zones.sparkSession.createDataFrame(centres.toArrow()) if few else materialize(centres)
     return centres
 
 

@@ -1,63 +1,48 @@
-"""Prep time: from the start of preparation to the courier's pickup."""
+"""Prep time: from the start of preparation to the courier's pickup, if that is under an hour.
+
+Every preparation event of an order goes with every pickup of it, so repeated steps count again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import PICKED_UP, PREPARING
-from kerbflow.functions.clock import HOUR_S, MICROS_PER_SECOND, MINUTE_S, micros_between, slot_number
+from kerbflow.functions.clock import HOUR_S, MICROS_PER_SECOND, MINUTE_S
 from kerbflow.functions.events import is_type
-from kerbflow.operators.percentiles import exact_percentiles
-
-MAX_PREP_S = HOUR_S
+from kerbflow.functions.naming import named
+from kerbflow.operators.gaps import gap_percentiles, list_gaps
 
-_PERCENTILE_BUCKET_MIN = 0.25
+_LIMIT_MICROS = HOUR_S * MICROS_PER_SECOND
+_MICROS_PER_MINUTE = MINUTE_S * MICROS_PER_SECOND
 
 
 def _steps(orders: DataFrame, event_type: str, time: str, *columns: str) -> DataFrame:
     events = orders.where(is_type(event_type))
-    return events.select("order_id", *columns, F.col("event_time").alias(time))
-
-
-def _match(starts: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Join each start to its order's pickups within the following hour.
-
-    The hour is part of the join key. A much-reused order id therefore spreads over many tasks, and
-    rows that are hours apart never meet.
-    """
-    hour = slot_number("preparing_at", MAX_PREP_S)
-    nearby = starts.withColumn("hour", F.explode(F.array(hour, hour + 1))).join(
-        pickups.withColumn("hour", slot_number("picked_up_at", MAX_PREP_S)), ["order_id", "hour"]
-    )
-    minutes = micros_between("preparing_at", "picked_up_at") / (MINUTE_S * MICROS_PER_SECOND)
-    plausible = nearby.where((minutes > 0) & (minutes < MAX_PREP_S / MINUTE_S))
-    return plausible.withColumn("prep_min", minutes).drop("hour")
+    return events.select(*columns, F.unix_micros("event_time").alias(time))
 
 
 def prep_times(orders: DataFrame) -> DataFrame:
-    """One row per preparation event and pickup of its order less than an hour later."""
-    starts = _steps(orders, PREPARING, "preparing_at", "zone_id", "restaurant_id")
-    return _match(starts, _steps(orders, PICKED_UP, "picked_up_at"))
+    """One row per preparation event and matching pickup."""
+    starts = _steps(orders, PREPARING, "start", "order_id", "zone_id", "restaurant_id")
+    pickups = _steps(orders, PICKED_UP, "end", "order_id")
+    times = named(
+        preparing_at=F.timestamp_micros("start"),
+        picked_up_at=F.timestamp_micros("end"),
+        prep_min=F.col("gap") / _MICROS_PER_MINUTE,
+    )
+    matches = list_gaps(starts, pickups, "order_id", _LIMIT_MICROS)
+    return matches.select("order_id", "zone_id", "restaurant_id", *times)
 
 
 def prep_percentiles(orders: DataFrame) -> DataFrame:
-    """The exact median and 90th percentile of ``prep_times`` per zone.
-
-    Copies of a step are counted before the join and become weights, so they do not multiply rows.
-    """
-
-    def counted(steps: DataFrame, name: str) -> DataFrame:
-        return steps.groupBy(*steps.columns).agg(F.count("*").alias(name))
-
-    matches = _match(
-        counted(_steps(orders, PREPARING, "preparing_at", "zone_id"), "starts"),
-        counted(_steps(orders, PICKED_UP, "picked_up_at"), "pickups"),
-    )
-    zones = exact_percentiles(
-        matches,
-        ["zone_id"],
-        F.col("prep_min"),
-        {"p50_min": 0.5, "p90_min": 0.9},
-        _PERCENTILE_BUCKET_MIN,
-        weight=F.col("starts") * F.col("pickups"),
+    """The exact median and 90th percentile of ``prep_times`` per zone."""
+    keyed = orders.withColumnsRenamed({"order_id": "key", "zone_id": "group"})
+    quantiles = {"p50_min": 0.5, "p90_min": 0.9}
+    zones = gap_percentiles(
+        _steps(keyed, PREPARING, "start", "key", "group"),
+        _steps(keyed, PICKED_UP, "end", "key"),
+        _LIMIT_MICROS,
+        quantiles,
     )
-    return zones.withColumnRenamed("total", "pairs")
+    minutes = {name: F.col(name) / _MICROS_PER_MINUTE for name in quantiles}
+    return zones.select(*named(zone_id=F.col("group"), pairs=F.col("total"), **minutes))

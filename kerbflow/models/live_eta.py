@@ -7,14 +7,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.analytics.lifecycle import first_time_of
-from kerbflow.feeds import DELIVERED, DELIVERING, MAX_RIDE_S, PICKED_UP
+from kerbflow.feeds import DELIVERING, MAX_RIDE_S
 from kerbflow.functions.clock import instant, seconds_between, utc_hour
-from kerbflow.functions.events import has_status, is_type
+from kerbflow.functions.events import has_status
 from kerbflow.functions.naming import named
 from kerbflow.models.evaluation import Backtest, error_scores
-from kerbflow.models.ride_time import RideTimeModel
+from kerbflow.models.ride_time import RideTimeModel, delivered_orders
 from kerbflow.operators.cleaning import first_arrivals
+from kerbflow.operators.lookup import look_up
 from kerbflow.sources.storage import materialize
 
 # Progress is counted in tenths of the expected ride, up to twice that ride.
@@ -46,13 +46,13 @@ class EtaModel:
     remaining_shares: list[float]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        """Learn from rows of ``delivering_pings``."""
-        rides = (
-            examples.where(F.col("elapsed_s").isNotNull())
-            .groupBy("order_id", "zone_id", "vehicle", "pickup_hour")
-            .agg(F.max(F.col("elapsed_s") + F.col("remaining_s")).alias("actual_s"))
-        )
+    def fit(cls, deliveries: DataFrame, examples: DataFrame) -> Self:
+        """Learn from rows of ``delivered_orders`` and of ``delivering_pings``.
+
+        Only tracked rides have a known vehicle, but all of them tell about zones and hours.
+        """
+        vehicles = examples.groupBy("order_id").agg(F.min("vehicle").alias("vehicle"))
+        rides = deliveries.where(F.col("actual_s").isNotNull()).join(vehicles, "order_id", "left")
         ride = RideTimeModel.fit(materialize(rides))
         share = F.percentile_approx(F.col("remaining_s") / F.col("expected_s"), 0.5)
         learned = dict(ride.predict(examples, "expected_s").groupBy(_stage()).agg(share).collect())
@@ -66,14 +66,11 @@ class EtaModel:
         return expected.select(*pings.columns, seconds.alias("predicted_s"))
 
 
-def delivering_pings(raw_orders: DataFrame, raw_pings: DataFrame) -> DataFrame:
-    """Delivering pings of delivered orders: what was known at the ping, and the time then left."""
-    orders = (
-        first_arrivals(raw_orders)
-        .where(is_type(PICKED_UP, DELIVERED))
-        .groupBy("order_id")
-        .agg(*named(picked_up_at=first_time_of(PICKED_UP), delivered_at=first_time_of(DELIVERED)))
-    )
+def delivering_pings(deliveries: DataFrame, raw_pings: DataFrame) -> DataFrame:
+    """Delivering pings of ``delivered_orders``: what was known at the ping, and the time left."""
+    pings = first_arrivals(raw_pings).where(has_status(DELIVERING))
+    pings = pings.select("event_id", "order_id", "zone_id", "event_time", "vehicle_type")
+    ends = deliveries.select("order_id", "picked_up_at", "delivered_at")
     # A pickup that is stamped after the ping had not happened yet, and must not be used.
     pickup = F.when(F.col("picked_up_at") <= F.col("event_time"), F.col("picked_up_at"))
     remaining_s = seconds_between("event_time", "delivered_at")
@@ -83,11 +80,8 @@ def delivering_pings(raw_orders: DataFrame, raw_pings: DataFrame) -> DataFrame:
         elapsed_s=seconds_between(pickup, "event_time"),
         remaining_s=remaining_s,
     )
-    # The join is many-to-one, so adaptive execution can split a much-reused order id.
     return (
-        first_arrivals(raw_pings)
-        .where(has_status(DELIVERING))
-        .join(orders, "order_id")
+        look_up(pings, ends, "order_id", "inner", profile=raw_pings)
         .where((remaining_s > 0) & (remaining_s < MAX_RIDE_S))
         .select("event_id", "order_id", "zone_id", "delivered_at", *facts)
     )
@@ -95,9 +89,11 @@ def delivering_pings(raw_orders: DataFrame, raw_pings: DataFrame) -> DataFrame:
 
 def backtest_eta(raw_orders: DataFrame, raw_pings: DataFrame, train_until: datetime) -> Backtest:
     """Train on orders delivered before ``train_until`` and predict the pings of the others."""
-    examples = materialize(delivering_pings(raw_orders, raw_pings))
+    deliveries = materialize(delivered_orders(raw_orders))
+    examples = materialize(delivering_pings(deliveries, raw_pings))
     in_training = F.col("delivered_at") < instant(train_until)
     training = examples.where(in_training)
-    predicted = EtaModel.fit(training).predict(examples.where(~in_training))
+    model = EtaModel.fit(deliveries.where(in_training), training)
+    predicted = model.predict(examples.where(~in_training))
     predictions = predicted.select("event_id", "order_id", "remaining_s", "predicted_s")
     return Backtest(predictions, error_scores(training, predictions, "remaining_s"))

@@ -27,6 +27,7 @@ DEFAULT_RIDE_S = 600.0
 _RIDGE_STRENGTH = 0.5
 
 _FACTORS = ["zone_id", "vehicle", "pickup_hour"]
+_LEVELS = [f"_{factor}_level" for factor in _FACTORS]
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class RideTimeModel:
             return cls(None)
         indexes, vectors = [f"_{f}_index" for f in _FACTORS], [f"_{f}_vector" for f in _FACTORS]
         stages = [
-            StringIndexer(inputCols=_labels(), outputCols=indexes, handleInvalid="keep"),
+            StringIndexer(inputCols=_LEVELS, outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=vectors),
             VectorAssembler(inputCols=vectors, outputCol="_features"),
             LinearRegression(
@@ -59,52 +60,52 @@ class RideTimeModel:
                 standardization=False,
             ),
         ]
-        labelled = _with_labels(rides).withColumn("_log_actual", F.ln("actual_s"))
+        labelled = _with_levels(rides).withColumn("_log_actual", F.ln("actual_s"))
         return cls(Pipeline(stages=stages).fit(labelled))
 
     def predict(self, rows: DataFrame, column: str = "predicted_s") -> DataFrame:
         """Add the expected ride in seconds to a table or stream with the three factors."""
         if self.pipeline is None:
             return rows.withColumn(column, F.lit(DEFAULT_RIDE_S))
-        scored = self.pipeline.transform(_with_labels(rows))
+        scored = self.pipeline.transform(_with_levels(rows))
         return scored.select(*rows.columns, F.exp("_log_ride").alias(column))
 
 
-def _labels() -> list[str]:
-    return [f"_{factor}_label" for factor in _FACTORS]
+def _with_levels(rows: DataFrame) -> DataFrame:
+    """The factors as text that is never null or empty, which the encoder would refuse."""
+    as_text = (F.concat_ws("=", F.lit(factor), F.col(factor).cast("string")) for factor in _FACTORS)
+    return rows.withColumns(dict(zip(_LEVELS, as_text)))
 
 
-def _with_labels(rows: DataFrame) -> DataFrame:
-    as_text = (F.coalesce(F.col(factor).cast("string"), F.lit("")) for factor in _FACTORS)
-    return rows.withColumns(
-        {label: F.concat(F.lit("="), text) for label, text in zip(_labels(), as_text)}
-    )
-
+def delivered_orders(raw_orders: DataFrame) -> DataFrame:
+    """Each order's first delivery, and what was known at its first pickup, if it has one.
 
-def completed_rides(raw_orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Each order's first pickup and first delivery, with what was known at the pickup."""
+    ``actual_s`` is the ride between the two, or null if that is missing or implausible.
+    """
     pickup = F.when(is_type(PICKED_UP), F.struct("event_time", "event_id", "zone_id", "courier_id"))
     ride_s = seconds_between("pickup.event_time", "delivered_at")
-    rides = (
+    derived = named(
+        picked_up_at=F.col("pickup.event_time"),
+        pickup_hour=utc_hour("pickup.event_time"),
+        actual_s=F.when((ride_s > 0) & (ride_s < MAX_RIDE_S), ride_s),
+    )
+    return (
         first_arrivals(raw_orders)
         .where(is_type(PICKED_UP, DELIVERED))
         .groupBy("order_id")
         .agg(*named(pickup=F.min(pickup), delivered_at=first_time_of(DELIVERED)))
-        .where((ride_s > 0) & (ride_s < MAX_RIDE_S))
-        .select(
-            "order_id",
-            "delivered_at",
-            "pickup.zone_id",
-            "pickup.courier_id",
-            *named(pickup_hour=utc_hour("pickup.event_time"), actual_s=ride_s),
-        )
+        .where(F.col("delivered_at").isNotNull())
+        .select("order_id", "delivered_at", "pickup.zone_id", "pickup.courier_id", *derived)
     )
-    return look_up(rides, couriers.select("courier_id", "vehicle"), "courier_id")
 
 
-def backtest_ride_time(raw_orders: DataFrame, couriers: DataFrame, train_until: datetime) -> Backtest:
+def backtest_ride_time(
+    raw_orders: DataFrame, couriers: DataFrame, train_until: datetime
+) -> Backtest:
     """Train on rides delivered before ``train_until`` and predict the others."""
-    rides = materialize(completed_rides(raw_orders, couriers))
+    timed = delivered_orders(raw_orders).where(F.col("actual_s").isNotNull())
+    vehicles = couriers.select("courier_id", "vehicle")
+    rides = materialize(look_up(timed, vehicles, "courier_id", profile=raw_orders))
     in_training = F.col("delivered_at") < instant(train_until)
     training = rides.where(in_training)
     predicted = RideTimeModel.fit(training).predict(rides.where(~in_training))

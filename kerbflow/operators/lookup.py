@@ -1,10 +1,14 @@
-"""Joining a feed, as a table or a stream, to a dimension table."""
+"""Joining a feed, as a table or a stream, to a table with few rows per key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 32
+
+# Few salts where every key gets them, and many where only the keys above BUSY_SHARE do.
+SALTS_FOR_ALL_KEYS = 32
+SALTS_FOR_BUSY_KEYS = 1024
+BUSY_SHARE = 0.002
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -17,16 +21,24 @@ def look_up(
     dimension: DataFrame,
     key: str,
     how: str = "left",
+    profile: DataFrame | None = None,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to ``dimension`` on ``key`` without piling a busy or null key on one task.
 
     A dimension that measures within the limit is broadcast. A larger one is repeated once per
-    salt, and the rows are dealt over the salts. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    salt, and the rows are dealt over the salts. Given ``profile``, a table with about the same keys
+    as ``rows``, only its busy keys are salted. ``how`` is ``left``, ``inner`` or ``left_semi``.
     """
     if measured_bytes(dimension) <= broadcast_limit_bytes:
         return rows.join(F.broadcast(dimension), key, how)
-    # A hash of the row, unlike a random number, deals a retried task's rows the same way again.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+    salts = F.lit(SALTS_FOR_ALL_KEYS)
+    if profile is not None:
+        (busy,) = profile.select(key).dropna().freqItems([key], BUSY_SHARE).first()
+        salts = F.when(F.isnull(key) | F.col(key).isin(busy), SALTS_FOR_BUSY_KEYS).otherwise(1)
+    # Unlike a random number, this deals the rows of a retried task the same way again. The
+    # partition is included so that identical copies of a row are spread as well.
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

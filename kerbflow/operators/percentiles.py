@@ -5,7 +5,7 @@ are counted per bucket first. Those counts show which bucket holds each wanted r
 few buckets are then sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -30,6 +30,21 @@ def _interpolated(quantile: float) -> Column:
     return lower + (upper - lower) * (position - F.floor(position))
 
 
+def buckets_holding(buckets: DataFrame, quantiles: Iterable[float]) -> DataFrame:
+    """Of rows (``group``, ``bucket``, ``weight``), those whose values decide the quantiles.
+
+    Adds ``below``, the weight of the group's lower buckets, and ``total``, that of all of them.
+    """
+    in_group = Window.partitionBy("group").orderBy("bucket")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "below": F.sum("weight").over(in_group) - F.col("weight"),
+        "total": F.sum("weight").over(whole_group),
+    }
+    ranks = [nearest(_position(q)) for q in quantiles for nearest in (F.floor, F.ceil)]
+    return buckets.withColumns(sums).where(reduce(or_, map(_holds, ranks)))
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,39 +59,21 @@ def exact_percentiles(
     ``weight`` times. ``bucket_width`` changes only the balance of the work: choose it so that
     neither the buckets of a group nor the distinct values of a bucket run into the millions.
     """
-    weighted = rows.select(
-        *named(
-            group=F.struct(*keys),
-            value=value,
-            weight=F.lit(1) if weight is None else weight,
-        )
-    )
+    copies = F.lit(1) if weight is None else weight
+    # Neither join key can be null. Spark then adds no filter to either side of the join below, and
+    # both read the histogram from the same shuffle.
     histogram = (
-        weighted.where(F.col("value").isNotNull())
+        rows.select(*named(group=F.struct(*keys), value=value, weight=copies))
+        .where(F.col("value").isNotNull())
         .groupBy("group", "value")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("bucket", F.zeroifnull(F.floor(F.col("value") / bucket_width)))
     )
-
-    in_group = Window.partitionBy("group").orderBy("bucket")
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = [nearest(_position(q)) for q in quantiles.values() for nearest in (F.floor, F.ceil)]
-    wanted_buckets = (
-        histogram.groupBy("group", "bucket")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns(
-            {
-                "below": F.sum("weight").over(in_group) - F.col("weight"),
-                "total": F.sum("weight").over(whole_group),
-            }
-        )
-        .where(reduce(or_, map(_holds, ranks)))
-        .drop("weight")
-    )
-
+    buckets = histogram.groupBy("group", "bucket").agg(F.sum("weight").alias("weight"))
+    deciding = buckets_holding(buckets, quantiles.values()).drop("weight")
     in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
     return (
-        histogram.join(wanted_buckets, ["group", "bucket"])
+        histogram.join(deciding, ["group", "bucket"])
         .withColumn("below", F.col("below") + F.sum("weight").over(in_bucket) - F.col("weight"))
         .groupBy("group", "total")
         .agg(*(_interpolated(quantile).alias(name) for name, quantile in quantiles.items()))

@@ -9,7 +9,7 @@ The sample decides only where the work is cut; results are exact wherever that i
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -85,9 +85,9 @@ class Sequences:
         self.order = list(order)
         places = profile.select(key, *order)
         self._place_type = places.schema
-        cuts = self._sample_cuts(places, slice_rows)
-        self.oversized_keys = sorted({key_value for key_value, _ in cuts})
-        self._cuts_json = [place for _, place in cuts]
+        cuts = sorted(self._sample_cuts(places, slice_rows))
+        self.oversized_keys = sorted({key_value for key_value, _, _ in cuts})
+        self._cuts = [place for _, _, place in cuts]
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
@@ -95,7 +95,7 @@ class Sequences:
         rows = rows.withColumns({f"_value_{name}": scan.value for name, scan in scans.items()})
         partition = [self.key]
         if self.oversized_keys:
-            rows = rows.withColumn("_slice", self.slice_number())
+            rows = self.with_slice(rows)
             partition.append("_slice")
             # The summary has at most two rows per cut, and there are at most MAX_SLICES cuts.
             rows = rows.join(F.broadcast(self._carried_into_slices(rows, scans)), partition, "left")
@@ -107,8 +107,23 @@ class Sequences:
             output.append(scan.add_carried(within, carried).alias(name))
         return rows.select(*output)
 
-    def _sample_cuts(self, places: DataFrame, slice_rows: int | None) -> list[tuple[object, str]]:
-        """About one (key, place as JSON) per ``slice_rows`` rows of any key that has as many."""
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many cuts lie at or before the row, or 0 for an ordinary key.
+
+        This is a binary search, unrolled so that it is compiled with the rest of the stage. Each
+        step holds only the cuts that it can visit, and settles one bit of the number.
+        """
+        place = F.when(F.col(self.key).isin(self.oversized_keys), F.struct(self.key, *self.order))
+        rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            visited = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{visited}]"), ArrayType(self._place_type)), "_slice")
+            passed = F.when(F.col("_place") >= cut, 1).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + passed)
+        return rows.drop("_place")
+
+    def _sample_cuts(self, places: DataFrame, slice_rows: int | None) -> list[Row]:
+        """About one (key, rank, place as JSON) per ``slice_rows`` rows of a key with as many."""
         total = places.count()
         if slice_rows is None:
             partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -120,20 +135,7 @@ class Sequences:
         rank = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.order))
         sample = places.dropna().sample(stride / slice_rows, seed=0).withColumn("_rank", rank)
         cuts = sample.where(F.col("_rank") % stride == 0)
-        return cuts.select(self.key, F.to_json(F.struct(*places.columns))).collect()
-
-    def slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search; 0 for ordinary keys."""
-        listed = F.lit(f"[{','.join(self._cuts_json)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self._place_type)))
-        place = F.struct(self.key, *self.order)
-        steps = [1 << bit for bit in reversed(range(len(self._cuts_json).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-        search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return F.when(F.col(self.key).isin(self.oversized_keys), search).otherwise(0)
+        return cuts.select(self.key, "_rank", F.to_json(F.struct(*places.columns))).collect()
 
     def _carried_into_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice of an oversized key, what every scan brings along from other slices."""

@@ -10,7 +10,9 @@ from kerbflow.streaming.job import StreamJob
 AS_OF = datetime(2025, 3, 8, 19, 30, tzinfo=UTC)
 TRAIN_UNTIL = datetime(2025, 3, 8, tzinfo=UTC)
 
-_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+_MEBIBYTE = 1024 * 1024
+_INPUT_PER_STATE_PARTITION = 2 * _MEBIBYTE
+_INPUT_THAT_FITS_IN_MEMORY = 16 * _MEBIBYTE
 
 
 def stream_job(
@@ -19,12 +21,12 @@ def stream_job(
     """A job for streaming the tables ``inputs``; if ``live``, with no pause between batches.
 
     Streams cannot coalesce their partitions, and each costs several files per batch. A run without
-    ``out`` will never see more input, so it gets only as many as its input is worth.
+    ``out`` will never see more input, so its state is sized for the input that there is.
     """
-    partitions = None
+    job = StreamJob(name, output_folder(tables.spark, out, name), live, interval="0 seconds")
     if out is None:
         size = sum(tables.location(table).size() for table in inputs)
         configured = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(configured, 2 + size // _INPUT_BYTES_PER_STATE_PARTITION)
-    folder = output_folder(tables.spark, out, name)
-    return StreamJob(name, folder, live, interval="0 seconds", state_partitions=partitions)
+        job.state_partitions = min(configured, 2 + size // _INPUT_PER_STATE_PARTITION)
+        job.state_fits_in_memory = size <= _INPUT_THAT_FITS_IN_MEMORY
+    return job

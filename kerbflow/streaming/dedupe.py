@@ -31,7 +31,7 @@ class FirstArrivals:
         job: StreamJob,
         output: str,
         stream: DataFrame,
-        select: Callable[[DataFrame], DataFrame],
+        select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         keys: Sequence[str] = ("event_id",),
         memory_s: int = MEMORY_S,
     ):

@@ -19,12 +19,13 @@ RESULT_INTERVAL = "30 seconds"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# For state that grows with couriers or events rather than zones: kept on disk, saved as changes.
-LARGE_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # For queries that emit only on input. An empty batch could only expire state, as the next one will.
@@ -54,6 +55,7 @@ class StreamJob:
     live: bool = False
     interval: str | None = None
     state_partitions: int | None = None
+    state_fits_in_memory: bool = False
 
     def __post_init__(self) -> None:
         self._started: dict[str, StreamingQuery] = {}
@@ -68,6 +70,14 @@ class StreamJob:
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    @property
+    def large_state(self) -> dict[str, str]:
+        """The settings for a stream whose state grows with couriers or events, not just zones."""
+        return {} if self.state_fits_in_memory else _STATE_ON_DISK
+
+    def progress(self, output: str) -> Folder:
+        return self.folder / "progress" / output
+
     def qualified(self, output: str) -> str:
         """The name that an output's stream and view have in the session."""
         return f"{self.name}_{output}"
@@ -168,6 +178,3 @@ class StreamJob:
         # A query copies the session's settings when it starts.
         with session_settings(self.spark, settings):
             self._started[name] = writer.queryName(name).trigger(**pace).start()
-
-    def progress(self, output: str) -> Folder:
-        return self.folder / "progress" / output

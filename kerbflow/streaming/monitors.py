@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from kerbflow.analytics import windows
 from kerbflow.analytics.enrichment import locate_zones
-from kerbflow.feeds import PLACED
-from kerbflow.functions.events import is_type
+from kerbflow.feeds import IDLE, PLACED
+from kerbflow.functions.clock import MINUTE_S, slot_number
+from kerbflow.functions.events import has_status, is_type
+from kerbflow.operators.cleaning import drop_flagged
 from kerbflow.streaming.dedupe import FirstArrivals
 from kerbflow.streaming.job import StreamJob
 from kerbflow.streaming.window_outputs import WindowOutput
@@ -20,10 +22,27 @@ _PLACEMENT_COLUMNS = (
     "delivery_fee_cents",
 )
 
+_SUPPLY_COLUMNS = (
+    "courier_id",
+    "zone_id",
+    "event_time",
+    "ingestion_time",
+    "courier_status",
+    "is_duplicate",
+)
+
 
 def start_zone_health(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame) -> WindowOutput:
-    """Demand against supply per zone and five minutes."""
-    health = windows.demand_supply_windows(raw_orders, raw_pings)
+    """Demand against supply per zone and five minutes.
+
+    A streaming ``distinct`` sends every ping of a courier to the same task. Pings are therefore
+    first thinned to one per courier, zone and window, by a step that reduces before it shuffles.
+    """
+    window = slot_number("event_time", 5 * MINUTE_S).alias("window_number")
+    idle = drop_flagged(raw_pings).where(has_status(IDLE)).select(*_SUPPLY_COLUMNS, window)
+    seen = FirstArrivals(job, "idle_couriers", idle, keys=["window_number", "zone_id", "courier_id"])
+    job.finish_stage()
+    health = windows.demand_supply_windows(raw_orders, seen.stream())
     return WindowOutput(job, "zone_health", health).publish_revisions(large_state=True)
 
 

@@ -8,14 +8,12 @@ from kerbflow.feeds import DELIVERING, MAX_PING_GAP_S, OFFLINE
 from kerbflow.functions.events import has_status
 from kerbflow.functions.naming import named
 from kerbflow.streaming.dedupe import FirstArrivals
-from kerbflow.streaming.job import LARGE_STATE, StreamJob
+from kerbflow.streaming.job import StreamJob
 
 _OUTPUT = "sessions"
 
 # Sessions are merged before the shuffle too, so a courier sends their sessions, not their pings.
-_SETTINGS = LARGE_STATE | {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def _online(pings: DataFrame) -> DataFrame:
@@ -45,7 +43,11 @@ class CourierSessions:
             .groupBy("courier_id", F.session_window("event_time", f"{gap_s} seconds"))
             .agg(*named(pings=F.count("*"), delivering_pings=F.sum("delivering")))
         )
-        self.closed = job.append(describe_sessions(sessions, gap_s), _OUTPUT, settings=_SETTINGS)
+        settings = job.large_state | _MERGE_LOCALLY
+        self._read_back = job.append(describe_sessions(sessions, gap_s), _OUTPUT, settings=settings)
+
+    def closed(self) -> DataFrame:
+        return self._read_back()
 
     def open(self) -> DataFrame:
         """The sessions that may still grow, from the stream's saved state."""

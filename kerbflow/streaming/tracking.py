@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kerbflow.analytics.trips import track_assignments, trackable_assignments, trackable_pings
 from kerbflow.streaming.dedupe import FirstArrivals
-from kerbflow.streaming.job import LARGE_STATE, SKIP_EMPTY_BATCHES, StreamJob
+from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, StreamJob
 
 
 def start_order_tracking(
@@ -17,4 +17,4 @@ def start_order_tracking(
     pings = FirstArrivals(job, "pings_with_order", raw_pings, trackable_pings)
     job.finish_stage()
     pairs = track_assignments(assignments.stream(), pings.stream(), lateness=lateness)
-    return job.append(pairs, "order_pings", settings=LARGE_STATE | SKIP_EMPTY_BATCHES)
+    return job.append(pairs, "order_pings", settings=job.large_state | SKIP_EMPTY_BATCHES)

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbflow.operators.combine import union_by_name
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.streaming.job import LARGE_STATE, SKIP_EMPTY_BATCHES, StreamJob
+from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, StreamJob
 
 
 class WindowOutput:
@@ -42,7 +42,7 @@ class WindowOutput:
             f"{self._name}_revisions",
             self._write_revision,
             mode="update",
-            settings=SKIP_EMPTY_BATCHES | (LARGE_STATE if large_state else {}),
+            settings=SKIP_EMPTY_BATCHES | (self._job.large_state if large_state else {}),
         )
         return self
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import DELIVERED, DELIVERING, PICKED_UP
 from kerbflow.models.live_eta import backtest_eta, delivering_pings
 from kerbflow.models.offline_risk import backtest_offline_risk
-from kerbflow.models.ride_time import backtest_ride_time
+from kerbflow.models.ride_time import backtest_ride_time, delivered_orders
 from kerbflow.plans import models, sql
 from kerbflow.plans.common import TRAIN_UNTIL
 from kerbflow.sources.tables import Tables
@@ -113,7 +113,8 @@ def test_risk_ignores_later_pings(spark, typical_dir):
 def test_a_pickup_stamped_after_the_ping_is_unknown_at_that_ping():
     events = orders(order(PICKED_UP, 10), order(DELIVERED, 100))
     track = pings(*(ping(DELIVERING, time, order_id="ord_1") for time in (5, 25)))
-    assert values(delivering_pings(events, track), "remaining_s", "elapsed_s") == [(75, 15), (95, None)]
+    found = delivering_pings(delivered_orders(events), track)
+    assert values(found, "remaining_s", "elapsed_s") == [(75, 15), (95, None)]
 
 
 @pytest.mark.parametrize("training_rides", [0, 1, 3])

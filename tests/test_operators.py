@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.operators.combine import union_by_name
+from kerbflow.operators.gaps import gap_percentiles
 from kerbflow.operators.lookup import look_up
 from kerbflow.operators.nearest import with_nearest_centre
 from kerbflow.operators.percentiles import exact_percentiles
@@ -56,7 +57,7 @@ def test_only_oversized_keys_are_cut_and_into_even_slices(spark):
     rows = spark.range(60_000).select(key.alias("key"), "id")
     sequences = Sequences(rows, "key", ["id"], slice_rows=2000)
     assert sequences.oversized_keys == ["hot"]
-    assert max(values(rows.groupBy("key", sequences.slice_number()).count(), "count")) < 4000
+    assert max(values(sequences.with_slice(rows).groupBy("key", "_slice").count(), "count")) < 4000
 
 
 @pytest.mark.parametrize("bucket_width", [0.01, 7, 1e9])
@@ -75,6 +76,31 @@ def test_percentiles_equal_numpy(spark, bucket_width):
         assert percentiles == pytest.approx(np.quantile(sample, list(quantiles.values())))
 
 
+@pytest.mark.parametrize("max_listed_pairs", [0, 10**6], ids=["counted", "listed"])
+def test_gap_percentiles_equal_those_of_all_pairs(spark, max_listed_pairs):
+    pick, limit = random.Random(6), 300
+    keys = ["crowded"] * 30 + ["a", "b", *(f"key_{number}" for number in range(30))]
+    starts = [(pick.choice(keys), pick.choice("aab"), pick.randrange(-400, 400)) for _ in range(300)]
+    ends = [(pick.choice(keys), pick.randrange(-400, 400)) for _ in range(300)]
+    starts += [("alone", "one gap", 0), ("crowded", "no gap", 5000)]
+    ends += [("alone", 0), ("alone", limit - 1), ("alone", limit)]
+    quantiles = {"least": 0, "median": 0.5, "high": 0.9, "most": 1}
+
+    found = gap_percentiles(
+        spark.createDataFrame(starts, "key string, group string, start bigint"),
+        spark.createDataFrame(ends, "key string, end bigint"),
+        limit,
+        quantiles,
+        max_listed_pairs,
+    ).collect()
+    assert {row.group for row in found} == {"a", "b", "one gap"}
+    for group, total, *percentiles in found:
+        gaps = [e - s for k, g, s in starts for key, e in ends if (k, g) == (key, group)]
+        gaps = [gap for gap in gaps if 0 < gap < limit]
+        assert total == len(gaps)
+        assert percentiles == pytest.approx(np.quantile(gaps, list(quantiles.values())))
+
+
 def test_overlapping_ranges_equal_slicing(spark):
     pick = random.Random(3)
     amounts = {"long": [pick.randrange(10**6) for _ in range(4200)], "short": [5, 7]}
@@ -146,6 +172,7 @@ def test_a_dimension_over_the_limit_is_salted_instead_of_broadcast(spark, how):
         assert "Broadcast" not in physical_plan(large)
         assert_same_rows(large, rows.join(dimension, "key", how))
         assert_same_rows(small, large)
+        assert_same_rows(small, look_up(rows, dimension, "key", how, rows.limit(5), 10))
 
 
 def test_top_rows_numbers_copies_separately(spark):
