@@ -48,11 +48,12 @@ def order_timeline(events: DataFrame) -> DataFrame:
     def last_known(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), place))
 
+    last = F.max_by(F.struct("zone_id", "restaurant_id", "event_type"), place)
     figures = named(
-        zone_id=F.max_by("zone_id", place),
-        restaurant_id=F.max_by("restaurant_id", place),
+        zone_id=last["zone_id"],
+        restaurant_id=last["restaurant_id"],
         courier_id=last_known("courier_id"),
-        current_state=F.max_by("event_type", place),
+        current_state=last["event_type"],
         event_count=F.count("*"),
         **{column: first_time_of(step) for step, column in _STEP_TIME_COLUMNS.items()},
         estimated_delivery_time=from_epoch_millis(last_known("estimated_delivery_time")),

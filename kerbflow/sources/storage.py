@@ -5,6 +5,7 @@ it. Like Spark's own streaming checkpoints, this needs a store with atomic renam
 a POSIX mount).
 """
 
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -93,6 +96,9 @@ class Folder:
         replayed micro-batch harmless. Spark ignores the hidden leftovers of a failed attempt.
         """
         if self.exists():
+            if not self._files.listStatus(self._location):
+                raise FileExistsError(f"{self.path} is an empty folder; name one that is not there")
+            logger.warning("%s is already published and stays as it is", self.path)
             return False
         staging = self.parent / f"_staging-{uuid.uuid4().hex}"
         write(staging.path)
@@ -103,8 +109,11 @@ class Folder:
         """Publish ``rows`` as Parquet."""
         return self.publish(rows.write.partitionBy(*partition_by).parquet)
 
-    def read_table(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.fieldNames())
+    def read_table(self, schema: StructType, only: Sequence["Folder"] | None = None) -> DataFrame:
+        """The Parquet table in this folder, or just the given subfolders of it."""
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        paths = [self.path] if only is None else [folder.path for folder in only]
+        return reader.parquet(*paths).select(*schema.fieldNames())
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as Parquet and return what the folder then holds."""

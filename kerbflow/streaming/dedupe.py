@@ -40,6 +40,7 @@ class FirstArrivals:
         self._keys = list(keys)
         self._memory_s = memory_s
         self._schema = select(stream).schema
+        self._slots = self._folder.numbered("slot")
         job.for_each_batch(stream, output, self._land)
 
     def read(self) -> DataFrame:
@@ -58,9 +59,9 @@ class FirstArrivals:
             return
         fresh = self._select(first_arrivals(batch, self._keys))
         first_slot = (oldest - self._memory_s) // _SLOT_S
-        recent = [f.path for slot, f in self._folder.numbered("slot").items() if slot >= first_slot]
-        if recent:
-            reader = batch.sparkSession.read.schema(self._schema)
-            landed = reader.option("recursiveFileLookup", True).parquet(*recent)
+        if recent := [folder for slot, folder in self._slots.items() if slot >= first_slot]:
+            landed = self._folder.read_table(self._schema, only=recent)
             fresh = fresh.join(landed.select(*self._keys), self._keys, "left_anti")
-        (self._folder / f"slot={newest // _SLOT_S}" / f"batch={batch_id}").publish_table(fresh)
+        slot = newest // _SLOT_S
+        self._slots[slot] = self._folder / f"slot={slot}"
+        (self._slots[slot] / f"batch={batch_id}").publish_table(fresh)

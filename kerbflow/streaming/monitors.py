@@ -43,7 +43,7 @@ def start_zone_health(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFram
     seen = FirstArrivals(job, "idle_couriers", idle, keys=["window_number", "zone_id", "courier_id"])
     job.finish_stage()
     health = windows.demand_supply_windows(raw_orders, seen.stream())
-    return WindowOutput(job, "zone_health", health).publish_revisions(large_state=True)
+    return WindowOutput(job, "zone_health", health, large_state=True).publish_revisions()
 
 
 def start_placed_revenue(job: StreamJob, raw_orders: DataFrame) -> WindowOutput:

@@ -24,9 +24,9 @@ def _analytics(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
 def _monitors(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
     RecentRows(job, ORDERS, orders)
     RecentRows(job, COURIERS, pings)
-    start_delays(job, orders, pings)
-    start_zone_health(job, orders, pings)
-    start_placed_revenue(job, orders)
+    start_delays(job, orders, pings).store_closed()
+    start_zone_health(job, orders, pings).store_closed()
+    start_placed_revenue(job, orders).store_closed()
 
 
 def _alerts(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:

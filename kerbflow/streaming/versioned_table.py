@@ -38,9 +38,8 @@ class VersionedTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows with their ``part``, from all parts or only the given ones."""
-        paths = [f.path for part, f in self._parts.items() if parts is None or part in parts]
-        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self._schema.fieldNames())
+        chosen = [folder for part, folder in self._parts.items() if parts is None or part in parts]
+        return self._folder.read_table(self._schema, only=chosen)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Replace every part that occurs in ``rows``."""

@@ -1,6 +1,7 @@
 """Window results on a stream: closed windows for the record, revisions for live viewers."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +11,51 @@ from kerbflow.operators.combine import union_by_name
 from kerbflow.operators.ranking import first_per_key
 from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, StreamJob
 
+# How often to check which revisions are still needed: hourly, at the usual pace.
+PRUNE_EVERY_BATCHES = 120
+
 
 class WindowOutput:
     """The sinks of one windowed aggregation, whose rows are identified by window and ``keys``.
 
     ``<name>`` receives each window once, when it closes. ``<name>_revisions`` receives a window
-    whenever it changes; revisions of closed windows may be expired if those are being stored.
+    whenever it changes. A revision whose windows have all been stored as closed is no longer read,
+    so a retention rule may expire it.
     """
 
     def __init__(
-        self, job: StreamJob, name: str, windows: DataFrame, keys: Sequence[str] = ("zone_id",)
+        self,
+        job: StreamJob,
+        name: str,
+        windows: DataFrame,
+        keys: Sequence[str] = ("zone_id",),
+        large_state: bool = False,
     ):
         self._job = job
         self._name = name
         self._windows = windows
         self._keys = ["window_start", *keys]
+        self._settings = job.large_state if large_state else {}
         self._closed = job.folder / name
-        self._revisions = job.folder / f"{name}_revisions"
+        self._log = job.folder / f"{name}_revisions"
+        self._log_schema = StructType([*windows.schema, StructField("revision", LongType())])
+        self._needed = self._log.numbered("revision")
 
-    def store_closed(self) -> "WindowOutput":
+    def store_closed(self) -> Self:
         """Start appending closed windows."""
-        self._job.append(self._windows, self._name)
+        self._job.append(self._windows, self._name, settings=self._settings)
         return self
 
-    def publish_revisions(self, large_state: bool = False) -> "WindowOutput":
+    def publish_revisions(self) -> Self:
         """Start writing revisions, and keep ``latest`` readable as the view ``<job>_<name>``."""
-        self._revisions.create()
+        self._log.create()
         self._refresh_view()
         self._job.for_each_batch(
             self._windows,
             f"{self._name}_revisions",
             self._write_revision,
             mode="update",
-            settings=SKIP_EMPTY_BATCHES | (self._job.large_state if large_state else {}),
+            settings=SKIP_EMPTY_BATCHES | self._settings,
         )
         return self
 
@@ -51,21 +64,34 @@ class WindowOutput:
 
     def revisions(self) -> DataFrame:
         """Every version of every window; ``revision`` grows with each batch."""
-        revision = StructField("revision", LongType())
-        return self._revisions.read_table(StructType([*self._windows.schema, revision]))
+        return self._log.read_table(self._log_schema)
 
     def latest(self) -> DataFrame:
         """Each window's final values if it has closed, else its newest ones."""
-        versions = self.revisions()
+        versions = self._needed_revisions()
         if self._closed.exists():
             versions = union_by_name([versions, self.closed()])
         newest = first_per_key(versions, self._keys, [F.desc_nulls_first("revision")])
         return newest.drop("revision")
 
+    def skip_closed_revisions(self) -> None:
+        """Stop reading the revisions that closed windows have superseded."""
+        if self._closed.exists():
+            still_open = self._needed_revisions().join(self.closed(), self._keys, "left_anti")
+            numbers = still_open.select("revision").distinct().collect()
+            self._needed = {number: self._needed[number] for (number,) in numbers}
+
+    def _needed_revisions(self) -> DataFrame:
+        return self._log.read_table(self._log_schema, only=list(self._needed.values()))
+
     def _write_revision(self, changed: DataFrame, batch_id: int) -> None:
-        if not (self._revisions / f"revision={batch_id}").publish_table(changed):
+        revision = self._log / f"revision={batch_id}"
+        if not revision.publish_table(changed):
             # Already written before a failure, but Spark saves state only if the batch is computed.
             changed.write.format("noop").mode("append").save()
+        self._needed[batch_id] = revision
+        if (batch_id + 1) % PRUNE_EVERY_BATCHES == 0:
+            self.skip_closed_revisions()
         self._refresh_view()
 
     def _refresh_view(self) -> None:

@@ -162,3 +162,8 @@ def test_a_write_that_fails_publishes_nothing_and_can_be_rerun(spark, folder):
         target.publish(interrupted)
     assert folder.names() == []
     assert values(target.store(spark.range(3)), "id") == [0, 1, 2]
+
+
+def test_an_empty_folder_is_not_mistaken_for_a_published_one(spark, folder):
+    with pytest.raises(FileExistsError, match="empty folder"):
+        folder.create().store(spark.range(3))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby
@@ -65,6 +66,10 @@ def test_open_windows_survive_restarts_and_closed_ones_never_change(arriving, ta
     assert counts(output.closed()) == [(NOON, 4)]
     assert counts(output.latest()) == [(NOON, 4), (at(30 * MINUTE), 2)]
 
+    output.skip_closed_revisions()
+    assert counts(output.latest()) == [(NOON, 4), (at(30 * MINUTE), 2)]
+    assert set(re.findall(r"revision=(\d)", str(output.latest().inputFiles()))) == {"2", "3"}
+
 
 def test_a_batch_that_is_redone_after_a_crash_counts_once(arriving, tables, job):
     def run():
