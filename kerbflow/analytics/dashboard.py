@@ -1,14 +1,15 @@
 """One refresh of the dashboard: every panel's table, from one snapshot of the feeds."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.analytics import panels, quality
 from kerbflow.analytics.prep_times import prep_percentiles
 from kerbflow.analytics.scope import Scope
-from kerbflow.feeds import COURIERS, ORDERS
+from kerbflow.feeds import COURIERS, ORDERS, Feed
 from kerbflow.session import run_together
 from kerbflow.sources.storage import Folder, materialize
 
@@ -34,63 +35,64 @@ _PING_COLUMNS = (
 
 def refresh_dashboard(
     raw_orders: DataFrame, raw_pings: DataFrame, scope: Scope, target: Folder
-) -> dict[str, DataFrame]:
-    """Write each panel to ``target/<panel>`` and return the stored tables by name.
+) -> None:
+    """Write each panel to ``target/<panel>``.
 
     The selection is computed once and all panels read it. ``target`` appears only when every panel
     is complete, so a viewer never mixes two refreshes; give each refresh a folder of its own.
     """
     spark = target.spark
     snapshot = [
-        scope.select(raw_orders).select(*_ORDER_COLUMNS),
-        scope.select(raw_pings).select(*_PING_COLUMNS),
-        quality.duplicate_rates(raw_orders, raw_pings),
+        lambda: materialize(scope.select(raw_orders).select(*_ORDER_COLUMNS)),
+        lambda: materialize(scope.select(raw_pings).select(*_PING_COLUMNS)),
+        lambda: materialize(quality.duplicate_rates(raw_orders, raw_pings)),
     ]
-    orders, pings, raw = run_together(spark, [partial(materialize, rows) for rows in snapshot])
-    tables = _panel_tables(orders, pings, raw, scope)
+    builders = _panel_builders(*run_together(spark, snapshot), scope)
+    target.publish(lambda path: _write_panels(builders, Folder(spark, path)))
 
-    def worst_zones(folder: Folder) -> DataFrame:
-        rated = ("prep_percentiles", "zone_cancellation_signal", "zone_surge")
-        return panels.worst_zones(*((folder / name).read_table(tables[name].schema) for name in rated))
 
-    def write_panels(path: str) -> None:
-        folder = Folder(spark, path)
-        run_together(
-            spark, [partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items()]
-        )
-        worst_zones(folder).write.parquet((folder / "worst_zones").path)
+def read_panel(refresh: Folder, panel: str) -> DataFrame:
+    return refresh.spark.read.parquet((refresh / panel).path)
 
-    target.publish(write_panels)
-    tables["worst_zones"] = worst_zones(target)
-    return {name: (target / name).read_table(rows.schema) for name, rows in tables.items()}
 
+def _write_panels(builders: Mapping[str, Callable[[], DataFrame]], folder: Folder) -> None:
+    def write(panel: str) -> DataFrame:
+        return (folder / panel).store(builders[panel]())
 
-def _panel_tables(
+    writes = [partial(write, panel) for panel in builders]
+    stored = dict(zip(builders, run_together(folder.spark, writes)))
+    worst = panels.worst_zones(
+        stored["prep_percentiles"], stored["zone_cancellation_signal"], stored["zone_surge"]
+    )
+    (folder / "worst_zones").publish_table(worst)
+
+
+def _panel_builders(
     orders: DataFrame, pings: DataFrame, duplicate_rates: DataFrame, scope: Scope
-) -> dict[str, DataFrame]:
-    def raw_rows(feed: str):
-        return duplicate_rates.where(F.col("feed") == feed).select("raw_rows").scalar()
+) -> dict[str, Callable[[], DataFrame]]:
+    """The slowest panels come first, so that the others fill the time beside them."""
 
-    totals = {
-        "raw_order_events": raw_rows(ORDERS.name),
-        "raw_courier_events": raw_rows(COURIERS.name),
-    }
+    def raw_rows(feed: Feed) -> Column:
+        return duplicate_rates.where(F.col("feed") == feed.name).select("raw_rows").scalar()
+
+    totals = {"raw_order_events": raw_rows(ORDERS), "raw_courier_events": raw_rows(COURIERS)}
+    zones = _listed_zones(orders, scope)
     return {
-        "prep_percentiles": prep_percentiles(orders),
-        "headline": panels.headline(orders, pings).withColumns(totals),
-        "zone_surge": panels.zone_surge(orders, pings),
-        "awaiting_vs_idle": panels.awaiting_vs_idle(orders, pings),
-        "hourly_orders_revenue": panels.hourly_orders_revenue(orders),
-        "orders_by_zone": panels.orders_by_zone(orders),
-        "cancellation_reasons": panels.cancellation_reasons(orders),
-        "zone_cancellation_signal": panels.zone_cancellation_signal(orders),
-        "fleet_status_by_zone": panels.fleet_status_by_zone(pings),
-        "active_couriers_over_time": panels.active_couriers_over_time(pings),
-        "speed_histogram": panels.speed_histogram(pings),
-        "speed_anomaly_rate": panels.speed_anomaly_rate(pings),
-        "recent_offline_mid_delivery": panels.recent_offline_mid_delivery(pings),
-        "feed_freshness": panels.feed_freshness(orders, _listed_zones(orders, scope), scope.as_of),
-        "data_quality": duplicate_rates.join(quality.late_rates(orders, pings), "feed"),
+        "prep_percentiles": lambda: prep_percentiles(orders),
+        "headline": lambda: panels.headline(orders, pings).withColumns(totals),
+        "zone_surge": lambda: panels.zone_surge(orders, pings),
+        "awaiting_vs_idle": lambda: panels.awaiting_vs_idle(orders, pings),
+        "hourly_orders_revenue": lambda: panels.hourly_orders_revenue(orders),
+        "orders_by_zone": lambda: panels.orders_by_zone(orders),
+        "cancellation_reasons": lambda: panels.cancellation_reasons(orders),
+        "zone_cancellation_signal": lambda: panels.zone_cancellation_signal(orders),
+        "fleet_status_by_zone": lambda: panels.fleet_status_by_zone(pings),
+        "active_couriers_over_time": lambda: panels.active_couriers_over_time(pings),
+        "speed_histogram": lambda: panels.speed_histogram(pings),
+        "speed_anomaly_rate": lambda: panels.speed_anomaly_rate(pings),
+        "recent_offline_mid_delivery": lambda: panels.recent_offline_mid_delivery(pings),
+        "feed_freshness": lambda: panels.feed_freshness(orders, zones, scope.as_of),
+        "data_quality": lambda: duplicate_rates.join(quality.late_rates(orders, pings), "feed"),
     }
 
 

@@ -17,7 +17,7 @@ CELLS_PER_DEGREE = 512
 
 
 def nearest_zones(pings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each ping's closest zone centre, beside the zone it reports. Null for a ping without a fix."""
+    """Each ping's closest zone centre, beside the zone it reports. Null without a fix."""
     positions = pings.select("event_id", "courier_id", "zone_id", "latitude", "longitude")
     located = with_nearest_centre(positions, zones)
     return located.withColumn("nearest", F.when(has_fix(), F.col("nearest"))).select(
@@ -51,14 +51,14 @@ def refit_zone_centres(
         lon=F.coalesce(mean("longitude"), F.max("lon")),
         pings=F.zeroifnull(F.sum("count")),
     )
-    few = zones.count() <= max_inline
+    spark, few = zones.sparkSession, zones.count() <= max_inline
     centres = zones.select("zone_id", "lat", "lon", F.lit(0).cast("bigint").alias("pings"))
     for _ in range(iterations):
         located = with_nearest_centre(positions, centres, max_inline)
         members = located.select("nearest.zone_id", *positions.columns)
         centres = union_by_name([members, centres]).groupBy("zone_id").agg(*moved)
         # A few centres go into the next iteration's expression anyway, so they skip the storage.
-        centres = zones.sparkSession.createDataFrame(centres.toArrow()) if few else materialize(centres)
+        centres = spark.createDataFrame(centres.toArrow()) if few else materialize(centres)
     return centres
 
 

@@ -52,7 +52,7 @@ def revenue_by_zone_platform(revenue_windows: DataFrame) -> DataFrame:
 
 
 def revenue_by_zone(by_platform: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
-    """``revenue_by_zone_platform`` per zone, with a revenue column per platform and for the rest."""
+    """``revenue_by_zone_platform`` per zone, with a column per platform and one for the rest."""
     platform = F.col("platform")
     return by_platform.groupBy("zone_id").agg(
         *named(
@@ -115,9 +115,12 @@ def fleet_summary(fleet_windows: DataFrame) -> DataFrame:
 
 def fleet_by_zone(by_vehicle: DataFrame, vehicles: Sequence[str] = VEHICLES) -> DataFrame:
     """``fleet_summary`` per zone, with speed and battery in one column per vehicle."""
-    vehicle_type = F.col("vehicle_type")
+
+    def cell(figure: str, vehicle: str) -> Column:
+        return F.max(F.when(F.col("vehicle_type") == vehicle, F.col(f"avg_{figure}")))
+
     matrix = {
-        f"{figure}_{vehicle.lower()}": F.max(F.when(vehicle_type == vehicle, F.col(f"avg_{figure}")))
+        f"{figure}_{vehicle.lower()}": cell(figure, vehicle)
         for figure in ("speed", "battery")
         for vehicle in sorted(vehicles)
     }

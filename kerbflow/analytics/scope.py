@@ -41,7 +41,7 @@ class Scope:
         return ~is_flagged() & (F.col("event_time") >= instant(self.start))
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The rows in scope. A feed divided by ``event_date`` is read from the first day on only."""
+        """The rows in scope. Earlier days of a feed divided by ``event_date`` are not read."""
         rows = rows.where(self.covers())
         if "event_date" in rows.columns:
             rows = rows.where(F.col("event_date") >= self.start.date())

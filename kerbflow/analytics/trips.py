@@ -1,5 +1,6 @@
 """Following orders through their couriers' pings."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow import feeds
 from kerbflow.analytics.lifecycle import WIND_DOWN
 from kerbflow.analytics.telemetry import hop_from
+from kerbflow.functions.clock import slot_number
 from kerbflow.functions.events import has_fix, has_status, is_filled, is_realistic_speed, is_type
 from kerbflow.functions.naming import named
 from kerbflow.operators.cleaning import first_arrivals
@@ -17,7 +19,7 @@ from kerbflow.operators.sequences import Sequences, previous, sum_before
 from kerbflow.sources.storage import materialize
 
 TRACKING_HORIZON = timedelta(hours=2)
-JOIN_SALTS = 8
+JOIN_SALTS = 4
 
 # At one instant, a trip's start sorts before the pings and its end after them.
 _START, _PING, _END = 0, 1, 2
@@ -33,9 +35,9 @@ def trackable_assignments(events: DataFrame) -> DataFrame:
 
 def trackable_pings(pings: DataFrame) -> DataFrame:
     """Pings that name an order and a courier."""
-    return pings.where(is_filled("order_id") & is_filled("courier_id")).select(
-        "event_id", "order_id", "courier_id", "event_time", "latitude", "longitude", "courier_status"
-    )
+    trackable = pings.where(is_filled("order_id") & is_filled("courier_id"))
+    whereabouts = ("event_time", "latitude", "longitude", "courier_status")
+    return trackable.select("event_id", "order_id", "courier_id", *whereabouts)
 
 
 def track_assignments(
@@ -49,21 +51,26 @@ def track_assignments(
 
     Takes tables or streams. On streams, the time bound lets Spark forget a row once nothing within
     ``lateness`` can match it. Stream joins get no help with skew from adaptive execution, so pings
-    are dealt over ``salts`` and the much rarer assignments are repeated for each.
+    are also keyed by time slot and dealt over ``salts``. The much rarer assignments are repeated
+    for each salt and for both slots that they reach.
     """
+    slot_s = math.ceil(horizon.total_seconds())
+    first_slot = slot_number("assigned_at", slot_s)
     assigned = (
         assignments.withColumnsRenamed(
             {"event_id": "assignment_event_id", "event_time": "assigned_at"}
         )
         .withWatermark("assigned_at", lateness)
+        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     seen = (
         pings.withColumnsRenamed({"event_id": "ping_event_id", "event_time": "ping_time"})
         .withWatermark("ping_time", lateness)
+        .withColumn("slot", slot_number("ping_time", slot_s))
         .withColumn("salt", F.pmod(F.hash("ping_event_id"), salts))
     )
-    same_job = [assigned[key] == seen[key] for key in ("order_id", "courier_id", "salt")]
+    same_job = [assigned[key] == seen[key] for key in ("order_id", "courier_id", "slot", "salt")]
     in_time = F.col("ping_time").between(F.col("assigned_at"), F.col("assigned_at") + horizon)
     return assigned.join(seen, [*same_job, in_time]).select(
         "assignment_event_id",
@@ -90,7 +97,8 @@ def trip_travel_metrics(
     overlap. Their ends are sorted in among the pings instead, which turns each trip into a range of
     ping numbers for ``aggregate_ranges``.
     """
-    rows = union_by_name([_fixes(first_arrivals(raw_pings)), _trip_ends(first_arrivals(raw_orders))])
+    events, pings = first_arrivals(raw_orders), first_arrivals(raw_pings)
+    rows = union_by_name([_fixes(pings), _trip_ends(events)])
     is_ping = F.col("kind") == _PING
     ping = F.struct("event_time", "latitude", "longitude", "offline", "speed")
     order = ["event_time", "kind", "id"]
@@ -162,8 +170,8 @@ def _trip_ends(events: DataFrame) -> DataFrame:
 def _hop_ranges(steps: DataFrame) -> DataFrame:
     """Per trip with pings: the ordinals of its hops, and the figures of its last ping.
 
-    The hops end at the trip's second to last pings and so describe all of its pings but the last,
-    which the trip's end describes.
+    Each hop describes the ping that it starts from. Only the trip's last ping starts no hop, and
+    the trip's end describes that one.
     """
 
     def at(kind: int, column: str) -> Column:

@@ -78,16 +78,16 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _import(args: argparse.Namespace) -> None:
-    spark = build_session()
+    spark, feed = build_session(), _FEEDS_BY_NAME[args.feed]
     files = json_files.read_json_folder(spark, args.folder)
-    _events, report = json_files.import_files(files, _FEEDS_BY_NAME[args.feed], Folder(spark, args.out))
+    _events, report = json_files.import_files(files, feed, Folder(spark, args.out))
     print(report)
 
 
 def _consolidate(args: argparse.Namespace) -> None:
-    spark = build_session()
+    spark, feed = build_session(), _FEEDS_BY_NAME[args.feed]
     files = list_files(spark, args.folder)
-    events, unreadable = landing.consolidate(files, _FEEDS_BY_NAME[args.feed], Folder(spark, args.out))
+    events, unreadable = landing.consolidate(files, feed, Folder(spark, args.out))
     print(f"{events.count()} events, {unreadable.count()} unreadable files")
 
 

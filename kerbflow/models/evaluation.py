@@ -27,7 +27,7 @@ class Backtest:
 
 
 def error_scores(training: DataFrame, predictions: DataFrame, actual: str) -> DataFrame:
-    """The mean absolute error of ``predicted_s``, and that of always guessing the training median."""
+    """The mean absolute error of ``predicted_s`` and of always guessing the training median."""
     median = training.agg(F.percentile_approx(actual, 0.5)).scalar()
     return predictions.withColumn("median_s", median).agg(
         *named(

@@ -116,5 +116,6 @@ def backtest_offline_risk(raw_pings: DataFrame, train_until: datetime) -> Backte
     examples = materialize(risk_examples(raw_pings))
     in_training = F.col("event_time") < instant(train_until)
     risk = OfflineRiskModel.fit(examples.where(in_training)).risk().alias("risk")
-    predictions = examples.where(~in_training).select("event_id", "courier_id", "went_offline", risk)
+    held_out = examples.where(~in_training)
+    predictions = held_out.select("event_id", "courier_id", "went_offline", risk)
     return Backtest(predictions, ranking_scores(predictions))

@@ -106,7 +106,9 @@ def _in_cells(
     return starts, materialize(ends.join(starts.select(*_CELL).distinct(), ["key", "slot"]))
 
 
-def _count_shorter(starts: DataFrame, ends: DataFrame, lengths: Mapping[str, set[int]]) -> DataFrame:
+def _count_shorter(
+    starts: DataFrame, ends: DataFrame, lengths: Mapping[str, set[int]]
+) -> DataFrame:
     """For each group and each of its ``lengths`` as ``bucket``, how many gaps are ``shorter``."""
 
     def count_in_cell(cell_starts: pd.DataFrame, cell_ends: pd.DataFrame) -> pd.DataFrame:
@@ -141,7 +143,8 @@ def _narrowed_histogram(
     width = _BUCKETS
     while width < limit:
         width *= _BUCKETS
-    weight = F.lead("shorter").over(Window.partitionBy("group").orderBy("bucket")) - F.col("shorter")
+    in_group = Window.partitionBy("group").orderBy("bucket")
+    weight = F.lead("shorter").over(in_group) - F.col("shorter")
 
     deciding = starts.select("group", F.lit(1).alias("bucket")).distinct()
     counts = []

@@ -99,7 +99,7 @@ def _typical_spacing(sites: DataFrame) -> float:
 def _nearest_within(positions: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
     """Each position's nearest centre if one lies within ``reach``, else null.
 
-    With cubic cells of side ``reach``, every such centre is in the position's cell or one beside it.
+    With cubes of side ``reach``, every such centre is in the position's cell or one beside it.
     """
     cell_columns = [f"_cell{axis}" for axis in _AXES]
     around = sites

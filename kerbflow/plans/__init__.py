@@ -5,6 +5,6 @@ A job that writes takes ``out``, the folder to write to; without it, it uses a n
 with the same ``out``, they continue from where they stopped; any other job keeps what it has
 published there.
 
-Where SQL can state a job's result, the constant ``<JOB>_SQL`` beside it does so in DuckDB's dialect,
-and the tests hold the job to it.
+Where SQL can state a job's result, the constant ``<JOB>_SQL`` beside it does so in DuckDB's
+dialect, and the tests hold the job to it.
 """

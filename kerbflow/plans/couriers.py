@@ -179,6 +179,7 @@ anchored AS (
     SELECT * FROM reachable
     QUALIFY row_number() OVER (PARTITION BY y, x ORDER BY anchor_y, anchor_x) = 1)
 SELECT anchor_y, anchor_x, count(DISTINCT (y, x)) AS cells, count(*) AS pings,
-    count(DISTINCT courier_id) AS couriers, avg(latitude) AS centre_lat, avg(longitude) AS centre_lon
+    count(DISTINCT courier_id) AS couriers,
+    avg(latitude) AS centre_lat, avg(longitude) AS centre_lon
 FROM anchored JOIN visits USING (y, x) GROUP BY ALL
 """

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analytics import panels, prep_times, quality
-from kerbflow.analytics.dashboard import refresh_dashboard
+from kerbflow.analytics.dashboard import read_panel, refresh_dashboard
 from kerbflow.analytics.scope import Scope
 from kerbflow.operators.cleaning import drop_flagged
 from kerbflow.plans import sql
@@ -33,7 +33,8 @@ def dashboard_refresh(
     tables = Tables(spark, data_dir)
     scope = Scope(as_of, hours, tables.zones if zones is None else zones)
     target = output_folder(spark, out, "dashboard").next_numbered("refresh")
-    return refresh_dashboard(tables.orders, tables.pings, scope, target)["headline"]
+    refresh_dashboard(tables.orders, tables.pings, scope, target)
+    return read_panel(target, "headline")
 
 
 DASHBOARD_REFRESH_SQL = f"""
@@ -145,7 +146,8 @@ FULL JOIN {_IDLE_COURIERS} USING (zone_id)
 def _prep_times_sql(orders: str) -> str:
     return f"""
 SELECT order_id, a.zone_id, a.restaurant_id, a.event_time AS preparing_at,
-    b.event_time AS picked_up_at, (epoch_us(b.event_time) - epoch_us(a.event_time)) / 6e7 AS prep_min
+    b.event_time AS picked_up_at,
+    (epoch_us(b.event_time) - epoch_us(a.event_time)) / 6e7 AS prep_min
 FROM {orders} a JOIN {orders} b USING (order_id)
 WHERE a.event_type = 'ORDER_PREPARING' AND b.event_type = 'COURIER_PICKED_UP'
     AND prep_min > 0 AND prep_min < 60
@@ -226,7 +228,8 @@ def speed_histogram(spark: SparkSession, data_dir: str, *, scope: Scope = LAST_D
 
 
 SPEED_HISTOGRAM_SQL = f"""
-SELECT speed_class, bin * width AS bin_start_kmh, (bin + 1) * width AS bin_end_kmh, count(*) AS pings
+SELECT speed_class, bin * width AS bin_start_kmh, (bin + 1) * width AS bin_end_kmh,
+    count(*) AS pings
 FROM (SELECT if(speed_kmh <= 150, 'normal', 'anomalous') AS speed_class,
     if(speed_kmh <= 150, 5, 10) AS width, floor(speed_kmh / width)::BIGINT AS bin
     FROM {sql.RECENT_PINGS})

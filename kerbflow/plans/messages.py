@@ -39,7 +39,7 @@ def ingest_courier_feed(spark: SparkSession, data_dir: str, *, out: str | None =
 def ingest_both_feeds_with_restart(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Land both topics with a stop and restart halfway, then total what landed per feed and zone."""
+    """Land both topics with a stop and restart halfway, and total what landed in each zone."""
     tables = Tables(spark, data_dir)
     job = stream_job("restart", out, tables, *_MESSAGE_TABLES, live=True)
     replays = {
@@ -63,15 +63,14 @@ def subscribe_live_topics(
     """
     tables = Tables(spark, data_dir)
     brokers = {feed: topic for feed in FEEDS if (topic := configured_topic(spark, feed))}
-    topics = {
-        feed: brokers[feed].subscribe(spark) if feed in brokers else tables.stream(feed.message_table)
-        for feed in FEEDS
-    }
+    topics = {feed: topic.subscribe(spark) for feed, topic in brokers.items()}
+    topics |= {feed: tables.stream(feed.message_table) for feed in FEEDS if feed not in brokers}
     with StreamJob("subscribe", output_folder(spark, out, "subscribe")) as job:
         start_ingestion(job, topics, quarantine=True)
         job.catch_up()
     from_broker = F.col("feed").isin(*(feed.name for feed in brokers))
-    return verify_landing(job).withColumn("source", F.when(from_broker, "broker").otherwise("capture"))
+    source = F.when(from_broker, "broker").otherwise("capture")
+    return verify_landing(job).withColumn("source", source)
 
 
 def run_analytics_from_messages(

@@ -45,6 +45,6 @@ def offline_risk_model(
     train_until: datetime = TRAIN_UNTIL,
     out: str | None = None,
 ) -> DataFrame:
-    """Predict whether each delivering courier after the training period is about to drop offline."""
+    """Predict the risk of dropping offline at each delivering ping after the training period."""
     backtest = backtest_offline_risk(Tables(spark, data_dir).pings, train_until)
     return backtest.report(output_folder(spark, out, "offline-risk"))

@@ -183,7 +183,8 @@ _BOARD_SOURCES = {
 def _board_sql(board: str, metric: str, order: str, size: int = 10) -> str:
     results, segment = _BOARD_SOURCES[board]
     return f"""
-SELECT '{board}' AS board, row_number() OVER (ORDER BY {order}, zone_id, segment)::INT AS position, *
+SELECT '{board}' AS board,
+    row_number() OVER (ORDER BY {order}, zone_id, segment)::INT AS position, *
 FROM (SELECT window_start, zone_id, {segment}::VARCHAR AS segment, {metric}::DOUBLE AS metric
     FROM ({results}))
 QUALIFY position <= {size}

@@ -62,7 +62,7 @@ def rounded(numerator: str, denominator: str, places: int) -> str:
 
 
 def rounded_half_even(numerator: str, denominator: str, places: int) -> str:
-    """Like ``rounded`` for a ratio that is not negative, with halves going to the even neighbour."""
+    """Like ``rounded`` for a ratio that is not negative, with halves going to even."""
     n, d = f"(({numerator})::HUGEINT * {10**places})", f"({denominator})"
     goes_up = f"(2 * ({n} % {d}) + ({n} // {d}) % 2 > {d})::INT"
     return f"(({n} // {d} + {goes_up}) / {10**places})"
@@ -79,4 +79,5 @@ def mean_of_rounded(figure: str, places: int) -> str:
 
 def kilometres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""(2 * 6371 * asin(sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+        * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""

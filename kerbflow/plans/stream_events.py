@@ -52,7 +52,7 @@ FROM {sql.BOTH_FEEDS} QUALIFY position <= 20
 
 
 def stream_dedupe_pings(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Land each ping of the courier stream exactly once, without the fields in which copies differ."""
+    """Land each ping of the stream exactly once, without the fields in which copies differ."""
     tables = Tables(spark, data_dir)
     shared = [name for name in COURIERS.columns if name not in ("ingestion_time", "is_duplicate")]
     with stream_job("clean", out, tables, COURIERS.table) as job:
@@ -85,7 +85,7 @@ FROM {sql.DISTINCT_ORDERS} e WHERE event_type = 'ORDER_DELIVERED' AND minutes_la
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Append the impossible durations and speeds and the outages of both feeds to one side output."""
+    """Append both feeds' impossible durations, impossible speeds and outages to one output."""
     tables = Tables(spark, data_dir)
     with stream_job("alerts", out, tables, ORDERS.table, COURIERS.table) as job:
         anomalies = start_anomaly_alerts(job, tables.order_stream, tables.ping_stream)

@@ -52,7 +52,7 @@ STREAM_DELIVERY_WINDOWS_SQL = on_tables.DELIVERY_WINDOWS_SQL
 def stream_fleet_windows(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Stream estimated fleet size, status mix and device health per zone, vehicle and quarter hour."""
+    """Stream fleet size, status mix and device health per zone, vehicle and quarter hour."""
     return _stored_and_live(analytics.FLEET, Tables(spark, data_dir), out)
 
 
@@ -144,7 +144,8 @@ def stream_order_density(
 
 
 STREAM_ORDER_DENSITY_SQL = f"""
-SELECT window_start, window_end, zone_id, count(*) AS orders_placed, lat AS zone_lat, lon AS zone_lon
+SELECT window_start, window_end, zone_id, count(*) AS orders_placed,
+    lat AS zone_lat, lon AS zone_lon
 FROM {sql.windowed(sql.UNFLAGGED_ORDERS, 15, slide=5)} LEFT JOIN zones USING (zone_id)
 WHERE event_type = 'ORDER_PLACED' GROUP BY ALL
 """
@@ -164,7 +165,7 @@ def stream_delay_percentiles(
 def replay_revenue_with_late_cutoff(
     spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Replay the order feed as it arrived, and return the revenue windows that a stream would store.
+    """Replay the order feed as it arrived, and return the revenue windows that get stored.
 
     Rows that arrive after their window has closed are dropped. The stream is stopped halfway and
     resumed, as it would be for a deployment.
@@ -189,7 +190,7 @@ def live_window_change_feed(
     tables = Tables(spark, data_dir)
     with stream_job("changes", out, tables, ORDERS.table, COURIERS.table, live=True) as job:
         replays = {
-            feed: Replay(tables.read(feed.table), "ingestion_time", job.folder / feed.table, batches)
+            feed: Replay(tables.read(feed.table), "ingestion_time", job.folder / feed.name, batches)
             for feed in FEEDS
         }
         outputs = {

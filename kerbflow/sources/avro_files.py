@@ -41,7 +41,7 @@ class FileSchema:
         return column in self.feed.columns and self.feed.schema[column].nullable
 
     def fit(self, events: DataFrame) -> DataFrame:
-        """A value outside an enum becomes null if the field is optional, else its row is left out."""
+        """A value outside an enum becomes null where that is allowed; else its row is left out."""
         rows = self.reshape(events.select(*self.feed.columns)).withColumnsRenamed(FORMER_NAMES)
         for name, symbols in self.enums.items():
             known = F.col(name).isin(*symbols)

@@ -1,6 +1,8 @@
 """Files as rows of ``file_path``, ``modified_at``, ``size`` and ``content``."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return files.withColumnsRenamed(_FILE_COLUMNS)
 
 
+def as_pattern(file_path: str) -> str:
+    """A listed path, which is URL-encoded, as a glob pattern that matches just that file."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file_path))
+
+
 def with_size(files: DataFrame) -> DataFrame:
     """Complete a table that holds the files' bytes but not their sizes."""
     return files.withColumn("size", F.octet_length("content"))

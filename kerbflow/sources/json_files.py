@@ -35,11 +35,10 @@ def read_json_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def dialect_schema(feed: Feed) -> StructType:
     """Every key that any dialect uses for the feed's columns."""
-    current = [
-        StructField(column.name, LongType() if column.dataType == TimestampType() else column.dataType)
-        for column in feed.schema
-    ]
-    return StructType([*current, *(StructField(name, LongType()) for name in FORMER_NAMES.values())])
+    keys = {column.name: column.dataType for column in feed.schema}
+    clocks = [name for name, kind in keys.items() if kind == TimestampType()]
+    keys |= dict.fromkeys([*clocks, *FORMER_NAMES.values()], LongType())
+    return StructType([StructField(name, kind) for name, kind in keys.items()])
 
 
 def _array_elements(body: str) -> Column:

@@ -73,7 +73,7 @@ class Topic:
         return as_messages(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send a table of ``msg_key`` and ``msg_value``. A retried task may send a message twice."""
+        """Send a table of ``msg_key`` and ``msg_value``. A retried task may send rows twice."""
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         writer = records.write.format("kafka").mode("append")
         writer.options(**self.connection_options(), topic=self.name).save()

@@ -87,7 +87,9 @@ def encode_messages(events: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def capture_messages(events: DataFrame, feed: Feed, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def capture_messages(
+    events: DataFrame, feed: Feed, partitions: int = TOPIC_PARTITIONS
+) -> DataFrame:
     """A table of events as a captured topic, which ingestion reads in place of a broker.
 
     Offsets are unique but not consecutive. ``event_id`` rides along so that a message can be traced

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
@@ -111,8 +112,11 @@ class Folder:
 
     def read_table(self, schema: StructType, only: Sequence["Folder"] | None = None) -> DataFrame:
         """The Parquet table in this folder, or just the given subfolders of it."""
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [self.path] if only is None else [folder.path for folder in only]
+        if not paths:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.fieldNames())
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

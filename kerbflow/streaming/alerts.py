@@ -13,7 +13,9 @@ def start_sla_alerts(job: StreamJob, raw_orders: DataFrame) -> FirstArrivals:
     return FirstArrivals(job, "sla_breaches", raw_orders, sla_breaches)
 
 
-def start_anomaly_alerts(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame) -> FirstArrivals:
+def start_anomaly_alerts(
+    job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame
+) -> FirstArrivals:
     """Append the anomalies of both feeds to the one side output ``anomalies``."""
     inspected = inspect_events(raw_orders, raw_pings)
     return FirstArrivals(job, "anomalies", inspected, list_anomalies, EVENT_KEY)

@@ -42,7 +42,7 @@ _MOUNTED_CHECKPOINTS = {
 
 @dataclass
 class StreamJob:
-    """A named set of streams. Output ``x`` is in ``folder/x``, its progress in ``folder/progress/x``.
+    """A named set of streams, which keep their outputs and their progress in ``folder``.
 
     A ``live`` job runs until it is stopped, each stream at its own pace or else every ``interval``.
     Any other job handles what is waiting and then ends. Either kind resumes from the progress saved
@@ -106,7 +106,8 @@ class StreamJob:
         settings: Mapping[str, str] | None = None,
     ) -> None:
         """Pass every micro-batch to ``handler``, which sees a batch again after a failure."""
-        self._start(rows.writeStream.outputMode(mode).foreachBatch(handler), output, every, settings)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handler)
+        self._start(writer, output, every, settings)
 
     def running(self) -> list[str]:
         """The names of this job's streams that are still active."""
@@ -125,7 +126,7 @@ class StreamJob:
             raise
 
     def play(self, *replays: Replay, batches: int | None = None) -> None:
-        """Feed a live job the next ``batches`` of its replays, or all, one batch after the other."""
+        """Feed a live job the next ``batches`` of its replays, or all, one after the other."""
         pending = max(replay.pending for replay in replays)
         for _ in range(pending if batches is None else min(batches, pending)):
             for replay in replays:

@@ -38,9 +38,9 @@ def start_zone_health(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFram
     A streaming ``distinct`` sends every ping of a courier to the same task. Pings are therefore
     first thinned to one per courier, zone and window, by a step that reduces before it shuffles.
     """
-    window = slot_number("event_time", 5 * MINUTE_S).alias("window_number")
+    window = slot_number("event_time", 5 * MINUTE_S).alias("slot_number")
     idle = drop_flagged(raw_pings).where(has_status(IDLE)).select(*_SUPPLY_COLUMNS, window)
-    seen = FirstArrivals(job, "idle_couriers", idle, keys=["window_number", "zone_id", "courier_id"])
+    seen = FirstArrivals(job, "idle_couriers", idle, keys=["slot_number", "zone_id", "courier_id"])
     job.finish_stage()
     health = windows.demand_supply_windows(raw_orders, seen.stream())
     return WindowOutput(job, "zone_health", health, large_state=True).publish_revisions()

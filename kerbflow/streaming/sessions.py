@@ -7,6 +7,7 @@ from kerbflow.analytics.sessions import describe_sessions
 from kerbflow.feeds import DELIVERING, MAX_PING_GAP_S, OFFLINE
 from kerbflow.functions.events import has_status
 from kerbflow.functions.naming import named
+from kerbflow.operators.ranking import first_per_key
 from kerbflow.streaming.dedupe import FirstArrivals
 from kerbflow.streaming.job import StreamJob
 
@@ -23,7 +24,7 @@ def _online(pings: DataFrame) -> DataFrame:
 
 
 class CourierSessions:
-    """Starts streams that append each session to ``sessions`` once it has been over for ``lateness``."""
+    """Starts streams that append a session to ``sessions``, ``lateness`` after it has ended."""
 
     def __init__(
         self,
@@ -61,4 +62,5 @@ class CourierSessions:
 
     def all(self) -> DataFrame:
         """Closed and open sessions. One that closes while this is read is listed once."""
-        return self.open().unionByName(self.closed()).dropDuplicates(["courier_id", "session_start"])
+        sessions = self.open().unionByName(self.closed())
+        return first_per_key(sessions, ["courier_id", "session_start"], [F.desc("pings")])

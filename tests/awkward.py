@@ -17,7 +17,7 @@ from kerbflow.feeds import COURIERS, ORDERS, Feed
 from tests import plain_avro
 from tests.rows import HOUR, DataFolder, as_table, at, millis, order, ping, resent
 
-ZONES = ["harbour", "harbour", "harbour", "Harbour", "old town ", "ünïcode🛵", "ünïcode￮", "", "nowhere"]
+ZONES = ["harbour"] * 3 + ["Harbour", "old town ", "ünïcode🛵", "ünïcode￮", "", "nowhere"]
 COURIER_IDS = ["courier_1", "courier_1", "courier_2", "courier_3", "unlisted", ""]
 
 # Around the start of the look-back, the end of the training period, noon and the reporting time.
@@ -118,13 +118,13 @@ def _exports(rows: list[dict], feed: Feed) -> list[dict]:
         | {"event_id": f"old_{event['event_id']}", "schema_version": "1.0.0", "extra": {"a": [1]}}
         for event in events[20:40]
     ]
-    partly_broken = [events[40] | {"zone_id": None}, None, 7, {}, events[41] | {"event_time": "noon"}]
+    unusable = [events[40] | {"zone_id": None}, None, 7, {}, events[41] | {"event_time": "noon"}]
     bodies = [
         json.dumps(events[:20]),
         json.dumps(events[:20], indent=2, ensure_ascii=False),
         json.dumps(older),
         json.dumps([event | {"zone_id": "from the later file"} for event in older]),
-        json.dumps([*partly_broken, *events[42:50]]),
+        json.dumps([*unusable, *events[42:50]]),
         json.dumps(events[50:])[:-1],
         json.dumps(events[50:]) + " trailing",
         json.dumps(events[50:]) * 2,

@@ -4,6 +4,7 @@ from collections import defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.analytics import geography, lifecycle, telemetry, trips
 from kerbflow.models.offline_risk import risk_examples
@@ -17,25 +18,27 @@ from tests.rows import frame, ping, pings, read_rows, values
 
 
 def refit_by_hand(data_dir, iterations):
-    points = [(p["latitude"], p["longitude"]) for p in first_copies(read_rows(data_dir, "courier_pings"))]
+    kept = first_copies(read_rows(data_dir, "courier_pings"))
+    points = [(row["latitude"], row["longitude"]) for row in kept]
     centres = {zone["zone_id"]: (zone["lat"], zone["lon"]) for zone in read_rows(data_dir, "zones")}
     for _ in range(iterations):
         members = defaultdict(list)
         for point in filter(any, points):
             members[nearest_zone(point, centres)].append(point)
         centres |= {zone: tuple(map(fmean, zip(*group))) for zone, group in members.items()}
-    return {zone: pytest.approx((*at, len(members[zone])), abs=1e-9) for zone, at in centres.items()}
+    return {z: pytest.approx((*at, len(members[z])), abs=1e-9) for z, at in centres.items()}
 
 
 def test_refitted_centres_equal_plain_k_means(spark, data_root, awkward_dir):
     for data_dir in (str(data_root / "sf0.001"), awkward_dir):
-        found = {row.zone_id: row[1:] for row in couriers.zone_centre_refit(spark, data_dir).collect()}
-        assert found == refit_by_hand(data_dir, 10)
+        centres = couriers.zone_centre_refit(spark, data_dir)
+        assert {row.zone_id: row[1:] for row in centres.collect()} == refit_by_hand(data_dir, 10)
 
 
 def test_refitting_more_centres_than_fit_in_an_expression(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    centres = geography.refit_zone_centres(first_arrivals(tables.pings), tables.zones, 2, max_inline=2)
+    kept = first_arrivals(tables.pings)
+    centres = geography.refit_zone_centres(kept, tables.zones, 2, max_inline=2)
     assert {row.zone_id: row[1:] for row in centres.collect()} == refit_by_hand(awkward_dir, 2)
 
 
@@ -58,7 +61,7 @@ def test_rollup_counts_pings_exactly_and_each_courier_once(spark, data_dir):
 
 
 def test_rollup_estimates_a_large_fleet_within_three_percent():
-    fleet = pings(ping()).selectExpr("* EXCEPT (courier_id)", "explode(sequence(1, 100000)) courier_id")
+    fleet = pings(ping()).withColumn("courier_id", F.expr("explode(sequence(1, 100000))"))
     estimates = values(telemetry.distinct_courier_rollup(fleet), "couriers")
     assert estimates == pytest.approx([100_000] * 6, rel=0.03)
 

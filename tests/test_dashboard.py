@@ -1,6 +1,6 @@
 """A dashboard refresh delivers the same panels as the single jobs, for one selection."""
 
-from kerbflow.analytics.dashboard import refresh_dashboard
+from kerbflow.analytics.dashboard import read_panel, refresh_dashboard
 from kerbflow.analytics.scope import Scope
 from kerbflow.plans import dashboard as plans
 from kerbflow.sources.tables import Tables
@@ -29,19 +29,20 @@ PANELS = {
 def test_every_panel_is_stored_for_the_same_selection(spark, awkward_dir, folder):
     tables = Tables(spark, awkward_dir)
     scope = Scope(NOON, hours=13, zones=tables.zones)
-    stored = refresh_dashboard(tables.orders, tables.pings, scope, folder)
-    assert {*folder.names()} == {*stored} == {"headline", *PANELS}
+    refresh_dashboard(tables.orders, tables.pings, scope, folder)
+    assert {*folder.names()} == {"headline", *PANELS}
     for name, panel in PANELS.items():
-        assert_same_rows(stored[name], panel(spark, awkward_dir, scope=scope))
+        assert_same_rows(read_panel(folder, name), panel(spark, awkward_dir, scope=scope))
 
 
 def test_each_refresh_takes_its_own_selection_and_folder(spark, arriving, folder):
     arriving.add(order_events=[order(), order(time=-2 * HOUR), order(zone_id="hills")])
+    zones = ["harbour", "moor"]
     for hours, placed in [(1, 1), (3, 2)]:
         headline = plans.dashboard_refresh(
-            spark, arriving.path, as_of=NOON, hours=hours, zones=["harbour", "moor"], out=folder.path
+            spark, arriving.path, as_of=NOON, hours=hours, zones=zones, out=folder.path
         )
         assert values(headline, "orders_placed", "raw_order_events") == [(placed, 3)]
-    freshness = spark.read.parquet((folder / "refresh=2" / "feed_freshness").path)
+    freshness = read_panel(folder / "refresh=2", "feed_freshness")
     expected = [("ALL", "Live"), ("harbour", "Live"), ("moor", "No data")]
     assert values(freshness, "zone_id", "status") == expected

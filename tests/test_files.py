@@ -41,7 +41,8 @@ def events_in(blobs):
         except (pa.ArrowInvalid, OSError):
             continue
         for row in stored:
-            yield {"file_path": blob["file_path"], "ingestion_time": row.get("processing_time"), **row}
+            row.setdefault("ingestion_time", row.get("processing_time"))
+            yield {"file_path": blob["file_path"], **row}
 
 
 def parquet_blobs(data_dir):
@@ -75,7 +76,8 @@ def test_consolidation_keeps_every_event_once_even_when_rerun(spark, data_dir, f
 
 
 def test_unreadable_files_are_reported(spark, awkward_dir, folder, caplog):
-    _, unreadable = landing.consolidate(Tables(spark, awkward_dir).read("order_blobs"), ORDERS, folder)
+    blobs = Tables(spark, awkward_dir).read("order_blobs")
+    _, unreadable = landing.consolidate(blobs, ORDERS, folder)
     names = ["cut off", "empty", "scrambled"]
     assert values(unreadable, "file_path") == [f"landing/{name}.parquet" for name in names]
     assert "3 files could not be read" in caplog.text
@@ -98,7 +100,9 @@ def test_a_real_folder_with_awkward_names_and_drifting_types(spark, tmp_path, fo
 
 def test_an_import_reports_what_it_rejected_also_on_a_rerun(spark, awkward_dir, folder):
     files = Tables(spark, awkward_dir).read("json_exports").where("file_path LIKE '%/orders/%'")
-    expected = json_files.ImportReport(files=11, rejected_files=5, imported_events=88, rejected_events=5)
+    expected = json_files.ImportReport(
+        files=11, rejected_files=5, imported_events=88, rejected_events=5
+    )
     for _ in range(2):
         events, report = json_files.import_files(files, ORDERS, folder)
         assert (events.count(), report) == (88, expected)
@@ -147,7 +151,9 @@ def test_a_backfill_is_published_beside_earlier_versions(spark, arriving, folder
     plans.backfill_versioned_order_feed(spark, arriving.path, out=folder.path)
     arriving.add(order_events=[order()])
     for version, events in [(3, 2), (2, 1)]:
-        found = plans.backfill_versioned_order_feed(spark, arriving.path, out=folder.path, version=version)
+        found = plans.backfill_versioned_order_feed(
+            spark, arriving.path, out=folder.path, version=version
+        )
         assert found.count() == events
     assert (folder / "orders_v3").names() == ["event_date=2025-03-08"]
 

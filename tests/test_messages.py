@@ -1,4 +1,4 @@
-"""Encoding, decoding and ingesting broker messages. The corrupted ones are made up for the tests."""
+"""Encoding, decoding and ingesting messages. The corrupted ones are made up for the tests."""
 
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
@@ -76,11 +76,7 @@ def test_any_rows_encode_as_specified_and_decode_back(feed, data):
 def test_every_cut_is_rejected_and_extra_bytes_are_not(feed, row):
     whole = plain_avro.encode(row, feed)
     cuts = [whole[:length] for length in range(len(whole))]
-    assert decode_all([*cuts, None, whole + b"\xff", whole[:-1]], feed) == [None] * len(cuts) + [
-        None,
-        row,
-        None,
-    ]
+    assert decode_all([whole + b"\xff", None, *cuts], feed) == [row, None] + [None] * len(cuts)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +105,8 @@ def test_a_faulty_field_rejects_only_its_own_message(fault):
 
 def test_times_are_rounded_down_to_milliseconds():
     epoch = datetime.fromtimestamp(0, UTC)
-    times = {"event_time": epoch - timedelta(0, 0, 1), "ingestion_time": epoch + timedelta(0, 0, 999)}
+    microsecond = timedelta(microseconds=1)
+    times = {"event_time": epoch - microsecond, "ingestion_time": epoch + 999 * microsecond}
     decoded = decode_messages(encode_messages(orders(order(**times)), ORDERS), ORDERS)
     assert values(decoded, *times) == [(epoch - timedelta(milliseconds=1), epoch)]
 
@@ -176,7 +173,8 @@ def test_both_feeds_land_once_however_often_the_job_is_started(spark, data_dir,
 def test_a_landing_folder_is_a_data_folder_that_grows(spark, arriving, folder):
     first, second = order(time=0), order(time=86_400)
     for offset, row in enumerate([first, second]):
-        arriving.add(order_messages=plain_avro.as_messages([plain_avro.encode(row, ORDERS)], offset))
+        payload = plain_avro.encode(row, ORDERS)
+        arriving.add(order_messages=plain_avro.as_messages([payload], offset))
         plans.ingest_order_feed(spark, arriving.path, out=folder.path)
     landed = Tables(spark, folder.path).orders
     assert values(landed, "event_id", "event_date") == [
@@ -185,7 +183,12 @@ def test_a_landing_folder_is_a_data_folder_that_grows(spark, arriving, folder):
 
 
 # The address and credentials below are made up for the tests.
-BROKER = {"servers": "broker.invalid:9093", "topic": "orders", "username": "me", "password": 'a"b\\c'}
+BROKER = {
+    "servers": "broker.invalid:9093",
+    "topic": "orders",
+    "username": "me",
+    "password": 'a"b\\c',
+}
 
 
 def test_a_subscription_is_encrypted_authenticated_and_starts_at_the_newest_offsets():

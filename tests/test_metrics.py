@@ -61,7 +61,8 @@ def test_deduplicating_twice_or_in_another_order_changes_nothing(spark, awkward_
 
 
 def test_valid_deliveries_exclude_both_bounds():
-    feed = orders(*(order(DELIVERED, delivery_duration_seconds=s) for s in (None, 0, 1, 3599, 3600)))
+    durations = (None, 0, 1, 3599, 3600)
+    feed = orders(*(order(DELIVERED, delivery_duration_seconds=s) for s in durations))
     assert values(valid_deliveries(feed), "delivery_duration_seconds") == [1, 3599]
 
 

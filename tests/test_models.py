@@ -64,7 +64,9 @@ def test_every_held_out_example_gets_a_usable_prediction(spark, data_dir, run, s
     ],
     ids=["ride", "eta"],
 )
-def test_times_beat_the_training_median(spark, data_root, folder, scale, run, statement, label, at_most):
+def test_times_beat_the_training_median(
+    spark, data_root, folder, scale, run, statement, label, at_most
+):
     data_dir = str(data_root / scale)
     guess = median(examples(data_dir, statement, training=True)[label].to_pylist())
     rows = run(spark, data_dir, out=folder.path).collect()
@@ -80,7 +82,8 @@ def test_risk_ranks_dropouts_above_other_pings(spark, data_root, folder, scale):
     rows = models.offline_risk_model(spark, str(data_root / scale), out=folder.path).collect()
     area = area_under_roc(*([r.risk for r in rows if r.went_offline is o] for o in (True, False)))
     assert area >= 0.65
-    assert spark.read.parquet((folder / "scores").path).first().area_under_roc == pytest.approx(area)
+    reported = spark.read.parquet((folder / "scores").path).first()
+    assert reported.area_under_roc == pytest.approx(area)
 
 
 def test_predicted_times_ignore_when_held_out_orders_are_delivered(spark, typical_dir):

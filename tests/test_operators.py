@@ -26,9 +26,10 @@ from tests.rows import values
 def skewed_rows():
     pick = random.Random(1)
     keys = ["hot"] * 6 + ["warm"] * 2 + [f"cold_{number}" for number in range(4)]
+    mostly_null = [None] * 30 + [1, 2, 3]
     # Every "hot" row has the same time, so only the id can separate them.
     return [
-        (key, 0 if key == "hot" else pick.randrange(50), number, pick.choice([None] * 30 + [1, 2, 3]))
+        (key, 0 if key == "hot" else pick.randrange(50), number, pick.choice(mostly_null))
         for number in range(1500)
         for key in [pick.choice(keys)]
     ]
@@ -80,7 +81,9 @@ def test_percentiles_equal_numpy(spark, bucket_width):
 def test_gap_percentiles_equal_those_of_all_pairs(spark, max_listed_pairs):
     pick, limit = random.Random(6), 300
     keys = ["crowded"] * 30 + ["a", "b", *(f"key_{number}" for number in range(30))]
-    starts = [(pick.choice(keys), pick.choice("aab"), pick.randrange(-400, 400)) for _ in range(300)]
+    starts = [
+        (pick.choice(keys), pick.choice("aab"), pick.randrange(-400, 400)) for _ in range(300)
+    ]
     ends = [(pick.choice(keys), pick.randrange(-400, 400)) for _ in range(300)]
     starts += [("alone", "one gap", 0), ("crowded", "no gap", 5000)]
     ends += [("alone", 0), ("alone", limit - 1), ("alone", limit)]
@@ -105,7 +108,7 @@ def test_overlapping_ranges_equal_slicing(spark):
     pick = random.Random(3)
     amounts = {"long": [pick.randrange(10**6) for _ in range(4200)], "short": [5, 7]}
     edges = [0, 1, 15, 16, 17, 255, 256, 257, 4095, 4096, 4200, *pick.sample(range(4200), 12)]
-    spans = [("long", *ends) for ends in itertools.combinations_with_replacement(sorted({*edges}), 2)]
+    spans = [("long", first, end) for first in {*edges} for end in {*edges} if first <= end]
     spans += [("short", 0, 2), ("short", 1, 1), ("no items", 0, 40)]
     items = [(key, n, x, x) for key, series in amounts.items() for n, x in enumerate(series)]
 

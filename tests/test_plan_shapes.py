@@ -29,8 +29,8 @@ def test_the_look_back_reaches_the_scan_and_only_needed_columns_are_read(spark,
 
 
 def test_the_look_back_skips_whole_days_of_a_landed_feed(folder):
-    landed = publish_by_date(orders(order()), folder)
-    assert re.search(r"PartitionFilters: .*>= 2025-03-07", physical_plan(Scope(NOON).select(landed)))
+    recent = Scope(NOON).select(publish_by_date(orders(order()), folder))
+    assert re.search(r"PartitionFilters: .*>= 2025-03-07", physical_plan(recent))
 
 
 def test_copies_of_an_event_are_reduced_before_the_shuffle(spark, typical_dir):

@@ -66,7 +66,9 @@ def test_resent_events_raise_no_second_alert(rerun):
     outage = ping(OFFLINE, event_id=breach["event_id"], order_id="ord_1", speed_kmh=250.0)
     rerun(plans.stream_sla_breaches, order_events=[breach])
     rerun(plans.stream_anomalies)
-    anomalies = rerun(plans.stream_anomalies, order_events=[resent(breach, 9)], courier_pings=[outage])
+    anomalies = rerun(
+        plans.stream_anomalies, order_events=[resent(breach, 9)], courier_pings=[outage]
+    )
     assert values(anomalies, "anomaly") == ["offline_mid_delivery", "prep_duration", "speed"]
     assert rerun(plans.stream_sla_breaches).count() == 1
 
@@ -97,7 +99,7 @@ def test_open_sessions_grow_and_merge_across_restarts(arriving, tables, job):
     assert spans(later.open()) == [(at(HOUR), at(HOUR), 1, 0)]
 
 
-def test_the_join_pairs_across_restarts_in_either_order_and_then_forgets(spark, arriving, tables, job):
+def test_the_join_pairs_across_restarts_and_then_forgets(spark, arriving, tables, job):
     def run(**rows):
         arriving.add(**rows)
         read_back = start_order_tracking(job, tables.order_stream, tables.ping_stream)
@@ -120,7 +122,7 @@ def test_the_join_pairs_across_restarts_in_either_order_and_then_forgets(spark,
     assert values(remembered, "value.ping_time") == [at(9 * HOUR), at(9 * HOUR + 1)]
 
 
-def test_the_recent_view_keeps_only_the_newest_rows_across_restarts(spark, arriving, tables, live_job):
+def test_the_recent_view_keeps_the_newest_rows_across_restarts(spark, arriving, tables, live_job):
     for times, newest in [((5, 1, 3), [5, 3]), ((4, 0), [5, 4])]:
         RecentRows(live_job, ORDERS, tables.order_stream, count=2)
         arriving.add(order_events=[order(time=time) for time in times])

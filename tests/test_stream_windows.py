@@ -52,7 +52,8 @@ def test_a_window_closes_exactly_when_its_allowance_is_used_up(
 def test_open_windows_survive_restarts_and_closed_ones_never_change(arriving, tables, job):
     def run(*minutes):
         arriving.add(order_events=[order(time=minute * MINUTE) for minute in minutes])
-        output = analytics.REVENUE.output(job, tables.order_stream).store_closed().publish_revisions()
+        output = analytics.REVENUE.output(job, tables.order_stream)
+        output.store_closed().publish_revisions()
         job.catch_up()
         return output
 
@@ -85,7 +86,7 @@ def test_a_batch_that_is_redone_after_a_crash_counts_once(arriving, tables, job)
     assert run() == [(0, 1), (1, 2)]
 
 
-def test_latest_values_are_readable_by_name_while_the_stream_runs(spark, arriving, tables, live_job):
+def test_latest_values_are_readable_by_name_while_running(spark, arriving, tables, live_job):
     analytics.DEMAND.output(live_job, tables.order_stream).publish_revisions()
     assert spark.table("test_demand").count() == 0
     for total in (1, 2):
@@ -95,12 +96,15 @@ def test_latest_values_are_readable_by_name_while_the_stream_runs(spark, arrivin
     assert live_job.running() == ["test_demand_revisions"]
 
 
-def test_a_courier_counts_once_across_restarts_and_a_quiet_feed_hides_nothing(arriving, tables, job):
+def test_a_courier_counts_once_across_restarts_and_a_quiet_feed_hides_nothing(
+    arriving, tables, job
+):
     def run(**rows):
         arriving.add(**rows)
         output = monitors.start_zone_health(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
-        return values(output.latest(), "window_start", "orders_waiting", "couriers_available")[0][1:]
+        first, *_ = values(output.latest(), "window_start", "orders_waiting", "couriers_available")
+        return first[1:]
 
     assert run(order_events=[order(), order(), order(time=HOUR)]) == (2, 0)
     assert run(order_events=[order(time=2 * HOUR)]) == (2, 0)
@@ -125,13 +129,14 @@ def test_resending_a_placement_after_a_restart_adds_no_revenue(arriving, tables,
     ],
     ids=["fleet", "supply"],
 )
-def test_streamed_courier_counts_are_close_and_the_rest_exact(spark, data_dir, run, metric, estimate):
+def test_courier_counts_are_close_and_the_rest_exact(spark, data_dir, run, metric, estimate):
     keys = [(name, "ascending") for name in ("window_start", *metric.keys)]
     found = run(spark, data_dir).toArrow().sort_by(keys)
     exact = query(data_dir, METRIC_SQL[metric]).sort_by(keys)
     assert_same_rows(found.drop_columns(estimate), exact.drop_columns(estimate))
-    assert min(found[estimate].to_pylist()) > 0
-    assert found[estimate].to_pylist() == pytest.approx(exact[estimate].to_pylist(), rel=0.15, abs=2)
+    estimates = found[estimate].to_pylist()
+    assert min(estimates) > 0
+    assert estimates == pytest.approx(exact[estimate].to_pylist(), rel=0.15, abs=2)
 
 
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
