@@ -184,8 +184,11 @@ def feed_freshness(orders: DataFrame, zones: DataFrame, as_of: datetime) -> Data
     newest = F.max("newest_event_time").alias("newest_event_time")
     events = orders.withColumnRenamed("event_time", "newest_event_time")
     per_zone = events.groupBy("zone_id").agg(newest)
-    listed = zones.select("zone_id").join(per_zone, "zone_id", "left")
-    overall = events.agg(F.lit(ALL_ZONES).alias("zone_id"), newest)
+    # A null-safe match adds no filter to the scan, so both uses of per_zone share one.
+    same_zone = F.col("listed").eqNullSafe(F.col("zone_id"))
+    listed = zones.selectExpr("zone_id AS listed").join(per_zone, same_zone, "left")
+    listed = listed.selectExpr("listed AS zone_id", "newest_event_time")
+    overall = per_zone.agg(F.lit(ALL_ZONES).alias("zone_id"), newest)
 
     age = (seconds_between("newest_event_time", instant(as_of)) / MINUTE_S).cast("bigint")
     status = F.when(age.isNull(), "No data").when(age < STALE_AFTER_MIN, "Live").otherwise("Stale")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow import feeds
 from kerbflow.analytics.windows import DELAY_QUANTILES
-from kerbflow.functions.clock import MICROS_PER_SECOND, MINUTE_S, slot_number
+from kerbflow.functions.clock import MINUTE_S, slot_number
 from kerbflow.functions.events import (
     arrival_delay_s,
     is_flagged,
@@ -21,6 +21,7 @@ from kerbflow.functions.ratios import percent
 from kerbflow.operators.cleaning import drop_flagged
 from kerbflow.operators.combine import both_feeds
 from kerbflow.operators.percentiles import exact_percentiles
+from kerbflow.sources.storage import materialize
 
 DUPLICATE_TARGET_PCT = 1
 LATE_TARGET_PCT = 5
@@ -107,7 +108,8 @@ def delay_distribution(raw_orders: DataFrame, raw_pings: DataFrame) -> DataFrame
     }
     percentiles = exact_percentiles(delays, keys, delay, DELAY_QUANTILES, _DELAY_BUCKET_S)
     counts = delays.groupBy(*keys).agg(*named(**classes))
-    return percentiles.withColumnRenamed("total", "total_rows").join(counts, keys)
+    # An inner join would push a null check into one half of the percentiles, and so a third scan.
+    return percentiles.withColumnRenamed("total", "total_rows").join(counts, keys, "left")
 
 
 def late_data_loss(
@@ -122,23 +124,22 @@ def late_data_loss(
     The feed is taken in batches of ``batch_s`` by arrival. A row is lost if its window ended at
     least the allowance before the newest event of any earlier batch.
     """
-    rows = drop_flagged(both_feeds(raw_orders, raw_pings)).select(
-        "feed",
-        "zone_id",
-        *named(
-            batch=slot_number("ingestion_time", batch_s),
-            event_s=F.unix_micros("event_time") / MICROS_PER_SECOND,
-            window_end_s=(slot_number("event_time", window_s) + 1) * window_s,
-        ),
+    place = named(
+        batch=slot_number("ingestion_time", batch_s),
+        window_end_s=(slot_number("event_time", window_s) + 1) * window_s,
+    )
+    cells = materialize(
+        drop_flagged(both_feeds(raw_orders, raw_pings))
+        .groupBy("feed", "zone_id", *place)
+        .agg(*named(count=F.count("*"), newest_s=F.max(F.unix_seconds("event_time"))))
     )
     # One row per batch: a few thousand a day, however busy the feed.
     earlier = Window.partitionBy("feed").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     progress = (
-        rows.groupBy("feed", "batch")
-        .agg(F.max("event_s").alias("newest_s"))
+        cells.groupBy("feed", "batch")
+        .agg(F.max("newest_s").alias("newest_s"))
         .select("feed", "batch", F.max("newest_s").over(earlier).alias("seen_s"))
     )
-    cells = rows.groupBy("feed", "zone_id", "window_end_s", "batch").count()
 
     closed = F.col("window_end_s") + F.col("allowance_min") * MINUTE_S <= F.col("seen_s")
     lost_in_cell = F.when(closed, F.col("count")).otherwise(0)

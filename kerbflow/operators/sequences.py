@@ -74,7 +74,7 @@ def _rows_passed(partition: Sequence[str], order: Sequence[str], scan: Scan) ->
 class Sequences:
     """The rows of each ``key`` in ``order``, which must not tie within a key.
 
-    ``profile`` is sampled to find oversized keys. It only has to resemble the rows to be scanned,
+    ``profile`` is searched for oversized keys. It only has to resemble the rows to be scanned,
     so pass the raw feed rather than something expensive derived from it.
     """
 
@@ -124,12 +124,13 @@ class Sequences:
 
     def _sample_cuts(self, places: DataFrame, slice_rows: int | None) -> list[Row]:
         """About one (key, rank, place as JSON) per ``slice_rows`` rows of a key with as many."""
-        total = places.count()
+        sizes = places.groupBy(self.key).count()
+        total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
         if slice_rows is None:
             partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             slice_rows = max(total // (partitions * SLICES_PER_SHUFFLE_PARTITION), MIN_SLICE_ROWS)
         slice_rows = max(slice_rows, total // MAX_SLICES)
-        if total <= slice_rows:
+        if largest <= slice_rows:
             return []
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.order))

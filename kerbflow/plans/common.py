@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+from kerbflow.session import executor_memory
 from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.job import StreamJob
@@ -10,9 +11,10 @@ from kerbflow.streaming.job import StreamJob
 AS_OF = datetime(2025, 3, 8, 19, 30, tzinfo=UTC)
 TRAIN_UNTIL = datetime(2025, 3, 8, tzinfo=UTC)
 
-_MEBIBYTE = 1024 * 1024
-_INPUT_PER_STATE_PARTITION = 2 * _MEBIBYTE
-_INPUT_THAT_FITS_IN_MEMORY = 16 * _MEBIBYTE
+_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+
+# Rows kept as state take some 25 times their size in Parquet, and must leave half the memory free.
+_MEMORY_PER_INPUT_BYTE = 50
 
 
 def stream_job(
@@ -27,6 +29,6 @@ def stream_job(
     if out is None:
         size = sum(tables.location(table).size() for table in inputs)
         configured = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-        job.state_partitions = min(configured, 2 + size // _INPUT_PER_STATE_PARTITION)
-        job.state_fits_in_memory = size <= _INPUT_THAT_FITS_IN_MEMORY
+        job.state_partitions = min(configured, 2 + size // _INPUT_BYTES_PER_STATE_PARTITION)
+        job.state_fits_in_memory = size * _MEMORY_PER_INPUT_BYTE <= executor_memory(tables.spark)
     return job

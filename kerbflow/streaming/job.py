@@ -1,5 +1,6 @@
 """Starting, listing and stopping the streaming queries that make up one job."""
 
+import itertools
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -40,6 +41,30 @@ _MOUNTED_CHECKPOINTS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamStatus:
+    """How a stream has fared over its recent batches (by default, Spark remembers 100)."""
+
+    name: str
+    active: bool
+    input_rows: int
+    dropped_as_late: int
+    watermark: str | None
+
+    @classmethod
+    def of(cls, query: StreamingQuery) -> Self:
+        """``dropped_as_late`` is counted after pre-aggregation, so one may stand for many rows."""
+        batches = query.recentProgress
+        operators = [operator for batch in batches for operator in batch.stateOperators]
+        return cls(
+            name=query.name,
+            active=query.isActive,
+            input_rows=sum(batch.numInputRows for batch in batches),
+            dropped_as_late=sum(operator.numRowsDroppedByWatermark for operator in operators),
+            watermark=batches[-1].eventTime.get("watermark") if batches else None,
+        )
+
+
 @dataclass
 class StreamJob:
     """A named set of streams, which keep their outputs and their progress in ``folder``.
@@ -113,6 +138,9 @@ class StreamJob:
         """The names of this job's streams that are still active."""
         return [name for name, query in self._started.items() if query.isActive]
 
+    def status(self) -> list[StreamStatus]:
+        return [StreamStatus.of(query) for query in self._started.values()]
+
     def catch_up(self) -> None:
         """Wait until everything that has arrived is handled. If one stream fails, stop them all."""
         try:
@@ -142,17 +170,20 @@ class StreamJob:
         if not self.live:
             self.catch_up()
 
-    def supervise(self, check_every_s: int = 5) -> None:
+    def supervise(self, check_every_s: int = 5, log_every_s: int = 600) -> None:
         """Block while the job runs. If one stream fails, stop the rest and raise its error."""
         with self:
-            while True:
-                active = [query for query in self._started.values() if query.isActive]
+            for check in itertools.count(1):
+                running = self.running()
                 for query in self._started.values():
                     if error := query.exception():
                         raise error
-                if not active:
+                if not running or check * check_every_s % log_every_s < check_every_s:
+                    for status in self.status():
+                        logger.info("%s", status)
+                if not running:
                     return
-                active[0].awaitTermination(check_every_s)
+                self._started[running[0]].awaitTermination(check_every_s)
 
     def stop(self) -> None:
         """Stop every stream. A batch that is cut short is redone at the next start."""

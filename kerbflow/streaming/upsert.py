@@ -30,11 +30,9 @@ class StateTable:
         self._table.refresh()
         return self._rule.present(self._table.read()).drop("part")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold feed rows into the table. A batch that it already holds is skipped."""
+    def merge(self, batch: DataFrame) -> None:
+        """Fold feed rows into the table. Rows that it has already taken in change nothing."""
         self._table.refresh()
-        if batch_id <= self._table.version:
-            return
         cohort = slot_number(self._rule.since, self._cohort_s)
         changes = self._rule.merge(self._rule.observe(batch)).withColumn("cohort", cohort).persist()
         try:
@@ -43,7 +41,7 @@ class StateTable:
                 placement = {"part": F.max("part"), "cohort": F.max("cohort")}
                 merged = self._rule.merge(states, placement)
                 placed = merged.withColumn("part", F.coalesce("part", "cohort")).drop("cohort")
-                self._table.commit(placed, batch_id)
+                self._table.commit(placed, self._table.version + 1)
         finally:
             changes.unpersist()
 
@@ -55,5 +53,5 @@ class StateTable:
 
 def start_upserts(job: StreamJob, output: str, stream: DataFrame, rule: StateRule) -> StateTable:
     table = StateTable(job.folder / output, rule, stream)
-    job.for_each_batch(stream, output, table.merge)
+    job.for_each_batch(stream, output, lambda batch, _batch_id: table.merge(batch))
     return table

@@ -13,11 +13,9 @@ from kerbflow.sources.tables import Tables
 from tests.compare import physical_plan
 from tests.rows import NOON, order, orders
 
-TABLE_AREAS = ("windows", "reports", "dashboard", "quality", "orders", "couriers")
 
-
-@pytest.mark.parametrize("name", [name for name, p in PLANS.items() if p.area in TABLE_AREAS])
-def test_analytics_need_no_cross_join_and_no_python(spark, typical_dir, name):
+@pytest.mark.parametrize("name", ["distinct_courier_rollup", "zone_centre_refit"])
+def test_analytics_without_sql_need_no_cross_join_and_no_python(spark, typical_dir, name):
     plan = physical_plan(PLANS[name].run(spark, typical_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
@@ -44,6 +42,25 @@ def test_one_shuffle_is_enough(spark, typical_dir, name):
     assert physical_plan(PLANS[name].run(spark, typical_dir)).count(") Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("cancellation_reasons", 1),
+        ("zone_spike_report", 1),
+        ("feed_freshness", 1),
+        ("prep_percentiles_by_zone", 2),
+        ("ingestion_delay_distribution", 2),
+    ],
+)
+def test_a_step_that_is_used_twice_is_computed_once(spark, typical_dir, name, scans):
+    result = PLANS[name].run(spark, typical_dir)
+    result.collect()
+    plan = physical_plan(result)
+    # Only scans that really ran feed a step that was compiled.
+    executed = r"order_events.parquet\]\n(?:.+\n)+\n\(\d+\) ColumnarToRow \[codegen"
+    assert len(re.findall(executed, plan)) == scans
+
+
 def test_a_top_list_never_sorts_the_feed(spark, typical_dir):
     plan = physical_plan(PLANS["recent_offline_mid_delivery"].run(spark, typical_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

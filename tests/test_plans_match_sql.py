@@ -1,29 +1,45 @@
 """Every job that has a SQL statement returns what that statement does."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbflow.plans.catalog import PLANS
 from kerbflow.session import session_settings
-from tests.compare import assert_same_rows, query
+from tests.compare import assert_same_rows, physical_plan, query
+
+
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def any_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
 
-STATED = [name for name, plan in PLANS.items() if plan.sql]
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, any_dir):
+    """The plan and rows of each selected job. They run side by side in the one session."""
 
-def check(spark, name, data_dir):
-    assert_same_rows(PLANS[name].run(spark, data_dir), query(data_dir, PLANS[name].sql))
+    def run(name):
+        result = PLANS[name].run(spark, any_dir)
+        return physical_plan(result), result.toArrow()
 
+    tests = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, name, data_dir):
-    check(spark, name, data_dir)
+
+@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if plan.sql])
+def test_job_matches_its_sql_without_cross_joins_or_python(spark, any_dir, outcomes, name):
+    plan, rows = outcomes[name].result()
+    assert_same_rows(rows, query(any_dir, PLANS[name].sql))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert not spark.streams.active
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_job_handles_empty_tables(spark, name, empty_dir):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert PLANS[name].run(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if not plan.sql])
+def test_job_without_sql_handles_empty_tables(spark, name, empty_dir):
+    assert PLANS[name].run(spark, empty_dir).collect() == []
     assert not spark.streams.active
 
 
@@ -50,4 +66,4 @@ def test_result_does_not_depend_on_the_session(spark, name, awkward_dir):
         "spark.sql.parquet.outputTimestampType": "INT96",
     }
     with session_settings(spark, unusual):
-        check(spark, name, awkward_dir)
+        assert_same_rows(PLANS[name].run(spark, awkward_dir), query(awkward_dir, PLANS[name].sql))

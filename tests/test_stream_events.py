@@ -147,16 +147,16 @@ def test_state_depends_neither_on_batching_nor_on_repeats(spark, awkward_dir, fo
     feed = Tables(spark, awkward_dir).read(table)
     first, second, third = feed.randomSplit([1.0, 1.0, 1.0], seed=0)
     state = StateTable(folder, rule, feed)
-    for batch_id, batch in [(0, first), (1, second), (1, second), (2, third), (3, first)]:
-        state.merge(batch, batch_id)
+    for batch in (first, second, second, third, first):
+        state.merge(batch)
     assert_same_rows(state.read(), rule.current(feed))
 
 
 def test_a_merge_rewrites_only_the_parts_that_hold_its_keys(folder):
     days = [order(time=day * 24 * HOUR, order_id=f"ord_{day}") for day in range(3)]
     state = StateTable(folder, ORDER_STATE, orders())
-    state.merge(orders(*days), 0)
-    state.merge(orders(order(DELIVERED, 48 * HOUR + 1, order_id="ord_2")), 1)
+    state.merge(orders(*days))
+    state.merge(orders(order(DELIVERED, 48 * HOUR + 1, order_id="ord_2")))
     assert [len(version.names()) for version in folder.numbered("version").values()] == [3, 1]
     assert values(state.read(), "is_closed") == [False, False, True]
 

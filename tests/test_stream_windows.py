@@ -64,6 +64,9 @@ def test_open_windows_survive_restarts_and_closed_ones_never_change(arriving, ta
     assert counts(run(2, 0).closed()) == []
     assert counts(run(30).closed()) == [(NOON, 4)]
     output = run(3, 31)
+    stored = job.status()[0]
+    assert (stored.name, stored.input_rows, stored.dropped_as_late) == ("test_revenue", 2, 1)
+    assert stored.watermark == "2025-03-08T12:29:00.000Z"
     assert counts(output.closed()) == [(NOON, 4)]
     assert counts(output.latest()) == [(NOON, 4), (at(30 * MINUTE), 2)]
 
