@@ -1,9 +1,10 @@
 """Ready-made jobs over a data folder: ``job(spark, data_dir)`` returns the job's result.
 
 A job that writes takes ``out``, the folder to write to; without it, it uses a new folder under
-``spark.checkpoint.dir``. Streaming jobs handle the rows that are waiting and then stop. Run again
-with the same ``out``, they continue from where they stopped; any other job keeps what it has
-published there.
+``spark.checkpoint.dir``. Streaming jobs handle the rows that are waiting and then stop.
+
+Run again with the same ``out``, a streaming job continues with the rows that have arrived since, a
+job that replays a table finishes that replay, and any other job keeps what it has published.
 
 Where SQL can state a job's result, the constant ``<JOB>_SQL`` beside it does so in DuckDB's
 dialect, and the tests hold the job to it.

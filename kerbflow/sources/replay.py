@@ -10,7 +10,7 @@ class Replay:
     """Cuts ``rows`` by ``clock`` into about equal batches that reach ``stream`` on ``release``.
 
     Rows are passed on unchanged. Progress lives in ``folder``, so a new ``Replay`` on the same
-    folder continues where the last one stopped.
+    folder continues where the last one stopped, with the table as it stood for the first.
     """
 
     def __init__(self, rows: DataFrame, clock: str, folder: Folder, batches: int):

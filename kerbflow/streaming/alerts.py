@@ -7,10 +7,22 @@ from kerbflow.analytics.lifecycle import sla_breaches
 from kerbflow.streaming.dedupe import FirstArrivals
 from kerbflow.streaming.job import StreamJob
 
+_SLA_COLUMNS = (
+    "event_id",
+    "order_id",
+    "restaurant_id",
+    "courier_id",
+    "zone_id",
+    "event_type",
+    "ingestion_time",
+    "estimated_delivery_time",
+    "actual_delivery_time",
+)
+
 
 def start_sla_alerts(job: StreamJob, raw_orders: DataFrame) -> FirstArrivals:
     """Append each delivery that badly misses its estimate to ``sla_breaches``."""
-    return FirstArrivals(job, "sla_breaches", raw_orders, sla_breaches)
+    return FirstArrivals(job, "sla_breaches", raw_orders.select(*_SLA_COLUMNS), sla_breaches)
 
 
 def start_anomaly_alerts(

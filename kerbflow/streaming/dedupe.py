@@ -23,7 +23,8 @@ class FirstArrivals:
 
     An id is remembered for at least ``memory_s`` of arrival time. The folder itself is that memory,
     so it outlasts restarts: a batch is filed under the five-minute slot of its newest arrival, and
-    only recent slots are consulted. ``select`` must keep the ``keys``.
+    only recent slots are consulted. ``select`` must keep the ``keys``. Spark cannot prune the
+    columns of a micro-batch afterwards, so ``stream`` should have only those that are needed.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class FirstArrivals:
         self._keys = list(keys)
         self._memory_s = memory_s
         self._schema = select(stream).schema
+        job.take_over(output)
         self._slots = self._folder.numbered("slot")
         job.for_each_batch(stream, output, self._land)
 

@@ -191,15 +191,18 @@ class StreamJob:
             logger.info("stopping %s", name)
             self._started[name].stop()
 
+    def take_over(self, output: str) -> None:
+        """Stop the stream that writes ``output`` in this session, whoever started it."""
+        for query in self.spark.streams.active:
+            if query.name == self.qualified(output):
+                logger.info("replacing %s", query.name)
+                query.stop()
+
     def _start(
         self, writer: DataStreamWriter, output: str, every: str, extra: Mapping[str, str] | None
     ) -> None:
+        self.take_over(output)
         name = self.qualified(output)
-        for query in self.spark.streams.active:
-            if query.name == name:
-                logger.info("replacing %s", name)
-                query.stop()
-
         settings = dict(extra or {})
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)

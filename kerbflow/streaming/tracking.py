@@ -8,13 +8,18 @@ from kerbflow.analytics.trips import track_assignments, trackable_assignments, t
 from kerbflow.streaming.dedupe import FirstArrivals
 from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, StreamJob
 
+_SHARED_COLUMNS = ("event_id", "order_id", "courier_id", "event_time", "ingestion_time")
+_ORDER_COLUMNS = (*_SHARED_COLUMNS, "event_type", "restaurant_id", "zone_id")
+_PING_COLUMNS = (*_SHARED_COLUMNS, "latitude", "longitude", "courier_status")
+
 
 def start_order_tracking(
     job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame, lateness: str = "20 minutes"
 ) -> Callable[[], DataFrame]:
     """Append each pair of an assignment and a ping once to ``order_pings``; returns its reader."""
-    assignments = FirstArrivals(job, "assignments", raw_orders, trackable_assignments)
-    pings = FirstArrivals(job, "pings_with_order", raw_pings, trackable_pings)
+    orders, positions = raw_orders.select(*_ORDER_COLUMNS), raw_pings.select(*_PING_COLUMNS)
+    assignments = FirstArrivals(job, "assignments", orders, trackable_assignments)
+    pings = FirstArrivals(job, "pings_with_order", positions, trackable_pings)
     job.finish_stage()
     pairs = track_assignments(assignments.stream(), pings.stream(), lateness=lateness)
     return job.append(pairs, "order_pings", settings=job.large_state | SKIP_EMPTY_BATCHES)

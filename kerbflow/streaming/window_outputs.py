@@ -48,11 +48,14 @@ class WindowOutput:
 
     def publish_revisions(self) -> Self:
         """Start writing revisions, and keep ``latest`` readable as the view ``<job>_<name>``."""
-        self._log.create()
+        output = f"{self._name}_revisions"
+        # A stream that this one replaces may have added revisions since they were listed.
+        self._job.take_over(output)
+        self._needed = self._log.create().numbered("revision")
         self._refresh_view()
         self._job.for_each_batch(
             self._windows,
-            f"{self._name}_revisions",
+            output,
             self._write_revision,
             mode="update",
             settings=SKIP_EMPTY_BATCHES | self._settings,

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbflow.analytics.prep_times import prep_times
 from kerbflow.analytics.scope import Scope
+from kerbflow.feeds import PICKED_UP, PREPARING
 from kerbflow.operators.cleaning import first_arrivals
 from kerbflow.plans.catalog import PLANS
+from kerbflow.session import session_settings
 from kerbflow.sources import storage
 from kerbflow.sources.landing import publish_by_date
 from kerbflow.sources.tables import Tables
@@ -61,6 +65,21 @@ def test_a_step_that_is_used_twice_is_computed_once(spark, typical_dir, name, sc
     assert len(re.findall(executed, plan)) == scans
 
 
+def test_adaptive_execution_can_split_a_much_resent_preparation(spark, folder):
+    copies = orders(order(PREPARING)).withColumn("n", F.expr("explode(sequence(1, 200000))"))
+    pickup = orders(order(PICKED_UP, 60)).withColumn("n", F.lit(0))
+    feed = folder.store(copies.union(pickup).repartition(8))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, as_if_large):
+        minutes = prep_times(feed).agg(F.sum("prep_min"))
+        assert minutes.collect() == [(200_000,)]
+        assert "skew=true" in physical_plan(minutes)
+
+
 def test_a_top_list_never_sorts_the_feed(spark, typical_dir):
     plan = physical_plan(PLANS["recent_offline_mid_delivery"].run(spark, typical_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
@@ -70,3 +89,11 @@ def test_intermediate_tables_go_to_the_shared_folder_of_the_session(spark):
     shared = spark.conf.get(storage.SHARED_FOLDER_SETTING)
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files and all(shared in path for path in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda _name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match=storage.SHARED_FOLDER_SETTING):
+        storage.output_folder(spark, None, "step")

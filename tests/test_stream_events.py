@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.analytics.state import COURIER_STATE, ORDER_STATE
 from kerbflow.feeds import ASSIGNED, DELIVERED, DELIVERING, OFFLINE, ORDERS, PLACED
+from kerbflow.operators.lookup import look_up
 from kerbflow.plans import stream_events as plans
 from kerbflow.sources.replay import Replay
 from kerbflow.sources.tables import Tables
@@ -80,6 +81,15 @@ def test_enrichment_resumes_and_uses_the_dimensions_as_they_then_stand(rerun):
     assert values(enriched, "event_time", "zone_weight") == [(at(0), None), (at(1), 3)]
 
 
+def test_a_stream_can_be_enriched_from_a_dimension_too_large_to_broadcast(spark, awkward_dir, job):
+    data = Tables(spark, awkward_dir)
+    vehicles = data.couriers.select("courier_id", "vehicle")
+    salted = look_up(data.order_stream, vehicles, "courier_id", broadcast_limit_bytes=0)
+    read_back = job.append(salted, "rows", settings={"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job.catch_up()
+    assert_same_rows(read_back(), data.orders.join(vehicles, "courier_id", "left"))
+
+
 def test_open_sessions_grow_and_merge_across_restarts(arriving, tables, job):
     def run(*rows):
         arriving.add(courier_pings=rows)

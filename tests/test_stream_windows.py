@@ -9,10 +9,13 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.feeds import COURIERS, FEEDS, ORDERS, PLACED
 from kerbflow.plans import messages, stream_windows, windows
 from kerbflow.streaming import analytics, monitors
+from kerbflow.streaming.ingestion import start_ingestion, stream_landed
+from kerbflow.streaming.job import StreamJob
 from tests import plain_avro
 from tests.compare import assert_same_rows, query
 from tests.rows import HOUR, MINUTE, NOON, at, order, ping, read_rows, records, resent, values
@@ -89,6 +92,20 @@ def test_a_batch_that_is_redone_after_a_crash_counts_once(arriving, tables, job)
     assert run() == [(0, 1), (1, 2)]
 
 
+def test_a_live_job_lands_every_5_seconds_and_stores_windows_every_30(tables, folder, monkeypatch):
+    paces, trigger = [], DataStreamWriter.trigger
+
+    def recording(writer, **pace):
+        paces.append(pace["processingTime"])
+        return trigger(writer, **pace)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", recording)
+    with StreamJob("test", folder, live=True, state_partitions=2) as job:
+        start_ingestion(job, {ORDERS: tables.stream(ORDERS.message_table)})
+        analytics.REVENUE.output(job, stream_landed(job, ORDERS)).store_closed()
+    assert paces == ["5 seconds", "30 seconds"]
+
+
 def test_latest_values_are_readable_by_name_while_running(spark, arriving, tables, live_job):
     analytics.DEMAND.output(live_job, tables.order_stream).publish_revisions()
     assert spark.table("test_demand").count() == 0
@@ -99,6 +116,14 @@ def test_latest_values_are_readable_by_name_while_running(spark, arriving, table
     assert live_job.running() == ["test_demand_revisions"]
 
 
+def test_a_replacement_sees_the_last_revision_of_its_predecessor(arriving, tables, live_job):
+    analytics.DEMAND.output(live_job, tables.order_stream).publish_revisions()
+    replacement = analytics.DEMAND.output(live_job, tables.order_stream)
+    arriving.add(order_events=[order()])
+    live_job.catch_up()
+    assert values(replacement.publish_revisions().latest(), "orders_waiting") == [1]
+
+
 def test_a_courier_counts_once_across_restarts_and_a_quiet_feed_hides_nothing(
     arriving, tables, job
 ):
