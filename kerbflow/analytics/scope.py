@@ -29,6 +29,8 @@ class Scope:
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:
             raise ValueError("as_of needs a time zone")
+        if isinstance(self.zones, str):
+            raise TypeError("zones must be a list of ids, not a single id")
         if not 1 <= self.hours <= MAX_LOOK_BACK_HOURS:
             raise ValueError(f"the look-back must be 1 to {MAX_LOOK_BACK_HOURS} hours")
 

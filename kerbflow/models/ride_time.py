@@ -55,7 +55,6 @@ class RideTimeModel:
                 featuresCol="_features",
                 labelCol="_log_actual",
                 predictionCol="_log_ride",
-                solver="normal",
                 regParam=_RIDGE_STRENGTH / count,
                 standardization=False,
             ),

@@ -101,6 +101,23 @@ GROUP BY ALL
 """
 
 
+def order_ping_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each assigned order's pings over the landed history, without the cost of a stream's state."""
+    tables = Tables(spark, data_dir)
+    assignments = trips.trackable_assignments(first_arrivals(tables.orders))
+    return trips.track_assignments(assignments, trips.trackable_pings(first_arrivals(tables.pings)))
+
+
+ORDER_PING_JOIN_SQL = f"""
+SELECT a.event_id AS assignment_event_id, p.event_id AS ping_event_id, order_id, courier_id,
+    restaurant_id, a.zone_id, a.event_time AS assigned_at, p.event_time AS ping_time,
+    latitude, longitude, courier_status
+FROM {sql.DISTINCT_ORDERS} a JOIN {sql.DISTINCT_PINGS} p USING (order_id, courier_id)
+WHERE event_type = 'COURIER_ASSIGNED' AND order_id <> '' AND courier_id <> ''
+    AND p.event_time BETWEEN a.event_time AND a.event_time + INTERVAL 2 HOUR
+"""
+
+
 def trip_travel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, realistic speed and tracking gaps for each delivered order."""
     tables = Tables(spark, data_dir)

@@ -8,7 +8,7 @@ from kerbflow.feeds import COURIERS, ORDERS, Feed
 from kerbflow.operators.combine import both_feeds
 from kerbflow.plans import sql
 from kerbflow.plans.common import stream_job
-from kerbflow.plans.couriers import COURIER_SESSIONS_SQL
+from kerbflow.plans.couriers import COURIER_SESSIONS_SQL, ORDER_PING_JOIN_SQL
 from kerbflow.sources.replay import Replay
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.alerts import start_anomaly_alerts, start_sla_alerts
@@ -161,14 +161,7 @@ def stream_order_ping_join(
     return read_back()
 
 
-STREAM_ORDER_PING_JOIN_SQL = f"""
-SELECT a.event_id AS assignment_event_id, p.event_id AS ping_event_id, order_id, courier_id,
-    restaurant_id, a.zone_id, a.event_time AS assigned_at, p.event_time AS ping_time,
-    latitude, longitude, courier_status
-FROM {sql.DISTINCT_ORDERS} a JOIN {sql.DISTINCT_PINGS} p USING (order_id, courier_id)
-WHERE event_type = 'COURIER_ASSIGNED' AND order_id <> '' AND courier_id <> ''
-    AND p.event_time BETWEEN a.event_time AND a.event_time + INTERVAL 2 HOUR
-"""
+STREAM_ORDER_PING_JOIN_SQL = ORDER_PING_JOIN_SQL
 
 
 def _replay_into_state(

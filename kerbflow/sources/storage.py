@@ -130,8 +130,8 @@ def _shared_root(spark: SparkSession) -> Folder:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="kerbflow-")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return Folder(spark, root)
 
 

@@ -15,7 +15,6 @@ from tests.rows import DataFolder
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "kerbflow-tests",
         "local[*]",
@@ -24,8 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

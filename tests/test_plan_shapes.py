@@ -86,9 +86,9 @@ def test_a_top_list_never_sorts_the_feed(spark, typical_dir):
 
 
 def test_intermediate_tables_go_to_the_shared_folder_of_the_session(spark):
-    shared = spark.conf.get(storage.SHARED_FOLDER_SETTING)
     files = storage.materialize(spark.range(3)).inputFiles()
-    assert files and all(shared in path for path in files)
+    shared = spark.conf.get(storage.SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
+    assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
