@@ -18,7 +18,7 @@ from kerbflow.operators.combine import union_by_name
 from kerbflow.operators.percentiles import buckets_holding, exact_percentiles
 from kerbflow.sources.storage import materialize
 
-# A key with more ends than this is crowded.
+# A key with more distinct ends than this is crowded.
 MAX_LISTED_ENDS = 64
 
 # Counting takes several passes. It pays off once crowded keys have this many pairs between them.
@@ -63,12 +63,13 @@ def gap_percentiles(
     """``exact_percentiles`` of the gaps per ``group``.
 
     ``starts`` has the text columns ``key`` and ``group`` and the number ``start``; ``ends`` has
-    ``key`` and ``end``.
+    ``key`` and ``end``. Identical rows are joined once, with their number as a weight.
     """
+    starts, ends = _weighted(starts), _weighted(ends)
     crowded = ends.groupBy("key").count().where(F.col("count") > MAX_LISTED_ENDS)
     crowded_ends = ends.join(crowded, "key", "left_semi")
     if crowded.isEmpty() or _pairs_to_compare(starts, crowded_ends, limit) <= max_listed_pairs:
-        gaps = list_gaps(starts, ends, "key", limit).withColumn("weight", F.lit(1))
+        gaps = _weighted_gaps(starts, ends, limit)
     else:
         cells = _in_cells(starts, ends, materialize(crowded), limit)
         gaps = _narrowed_histogram(*cells, limit, quantiles.values())
@@ -80,20 +81,26 @@ def _weighted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
 
 
+def _weighted_gaps(starts: DataFrame, ends: DataFrame, limit: int) -> DataFrame:
+    pairs = list_gaps(starts, ends.withColumnRenamed("weight", "end_weight"), "key", limit)
+    return pairs.selectExpr("group", "gap", "weight * end_weight AS weight")
+
+
 def _in_cells(
     starts: DataFrame, ends: DataFrame, crowded: DataFrame, limit: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Distinct, weighted starts and ends, arranged so that every pair shares exactly one cell.
+    """Arrange weighted starts and ends so that every pair shares exactly one cell.
 
     A cell covers one slot, so the resolution of the clock bounds its size.
     """
 
     def of_crowded(rows: DataFrame) -> DataFrame:
         relabelled = F.concat(F.lit("key "), "key")
-        return _weighted(rows.join(crowded, "key", "left_semi").withColumn("key", relabelled))
+        return rows.join(crowded, "key", "left_semi").withColumn("key", relabelled)
 
     others = [rows.join(crowded, "key", "left_anti") for rows in (starts, ends)]
-    listed = materialize(_weighted(list_gaps(*others, "key", limit).select("group", "gap")))
+    gaps = _weighted_gaps(*others, limit).groupBy("group", "gap")
+    listed = materialize(gaps.agg(F.sum("weight").alias("weight")))
     # The listed gaps of a group act as one more key, with a single start at 0.
     listed = listed.withColumn("key", F.concat(F.lit("group "), "group"))
     origins = listed.selectExpr("key", "group", "0 AS start", "1 AS weight").distinct()

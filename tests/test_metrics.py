@@ -1,7 +1,9 @@
 """Hand-worked examples on the thresholds of each metric."""
 
+import math
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from kerbflow.feeds import (
     PREPARING,
 )
 from kerbflow.operators.cleaning import drop_flagged, first_arrivals, valid_deliveries
+from kerbflow.operators.gaps import MAX_LISTED_PAIRS
 from kerbflow.sources.tables import Tables
 from tests.brute_force import kilometres
 from tests.compare import assert_same_rows
@@ -162,6 +165,19 @@ def test_copies_weigh_on_prep_percentiles_without_being_paired():
     assert values(prep_percentiles(feed), "pairs", "p90_min") == [(200_000**2, 2)]
 
 
+def test_prep_percentiles_of_an_order_with_too_many_pairs_to_list():
+    repeats = math.isqrt(MAX_LISTED_PAIRS) + 1
+    steps = orders(order(PREPARING), order(PICKED_UP, 2 * MINUTE))
+    feed = steps.withColumn("ms", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).withColumn(
+        "event_time", F.timestamp_add("MILLISECOND", "ms", "event_time")
+    )
+    offsets_ms = np.arange(1 - repeats, repeats, dtype=np.int16)
+    all_pairs = np.repeat(offsets_ms, repeats - abs(offsets_ms))
+    minutes = 2 + np.quantile(all_pairs, [0.5, 0.9]) / 60_000
+    (found,) = values(prep_percentiles(feed), "pairs", "p50_min", "p90_min")
+    assert found == pytest.approx((repeats**2, *minutes), rel=1e-12)
+
+
 def test_exactly_a_minute_is_not_late():
     feed = orders(order(delay=60), order(delay=60.001))
     assert values(quality.edge_case_counts(feed), "late_arrivals") == [1]
