@@ -1,8 +1,10 @@
 """What the ready-made jobs share."""
 
 from datetime import UTC, datetime
+from functools import partial
 
-from kerbflow.session import executor_memory
+from kerbflow.session import executor_memory, run_together
+from kerbflow.sources.replay import Replay
 from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.job import StreamJob
@@ -32,3 +34,12 @@ def stream_job(
         job.state_partitions = min(configured, 2 + size // _INPUT_BYTES_PER_STATE_PARTITION)
         job.state_fits_in_memory = size * _MEMORY_PER_INPUT_BYTE <= executor_memory(tables.spark)
     return job
+
+
+def replay_tables(
+    job: StreamJob, tables: Tables, *inputs: str, batches: int, clock: str = "ingestion_time"
+) -> list[Replay]:
+    """A replay of each of the tables ``inputs``, kept in the job's folder."""
+    folder = job.folder / "replay"
+    cut = [partial(Replay, tables.read(table), clock, folder / table, batches) for table in inputs]
+    return run_together(job.spark, cut)

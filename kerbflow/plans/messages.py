@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import COURIERS, FEEDS, ORDERS, Feed
 from kerbflow.functions.naming import named
 from kerbflow.operators.combine import both_feeds
-from kerbflow.plans.common import stream_job
+from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.sources.kafka import configured_topic
 from kerbflow.sources.messages import capture_messages, rejected_messages
-from kerbflow.sources.replay import Replay
 from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.analytics import start_analytics, summarise_outputs
@@ -42,14 +41,11 @@ def ingest_both_feeds_with_restart(
     """Land both topics with a stop and restart halfway, and total what landed in each zone."""
     tables = Tables(spark, data_dir)
     job = stream_job("restart", out, tables, *_MESSAGE_TABLES, live=True)
-    replays = {
-        feed: Replay(tables.read(table), "enqueued_at", job.folder / table, batches=2)
-        for feed, table in zip(FEEDS, _MESSAGE_TABLES)
-    }
+    replays = replay_tables(job, tables, *_MESSAGE_TABLES, batches=2, clock="enqueued_at")
     for _half in range(2):
         with job:
-            start_ingestion(job, {feed: replay.stream for feed, replay in replays.items()})
-            job.play(*replays.values(), batches=1)
+            start_ingestion(job, {feed: replay.stream for feed, replay in zip(FEEDS, replays)})
+            job.play(*replays, batches=1)
     return verify_landing(job)
 
 

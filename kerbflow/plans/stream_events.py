@@ -7,9 +7,8 @@ from kerbflow.analytics.state import COURIER_STATE, ORDER_STATE, StateRule
 from kerbflow.feeds import COURIERS, ORDERS, Feed
 from kerbflow.operators.combine import both_feeds
 from kerbflow.plans import sql
-from kerbflow.plans.common import stream_job
+from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.plans.couriers import COURIER_SESSIONS_SQL, ORDER_PING_JOIN_SQL
-from kerbflow.sources.replay import Replay
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.alerts import start_anomaly_alerts, start_sla_alerts
 from kerbflow.streaming.dedupe import FirstArrivals
@@ -168,7 +167,7 @@ def _replay_into_state(
     tables: Tables, feed: Feed, rule: StateRule, out: str | None, batches: int
 ) -> DataFrame:
     job = stream_job("state", out, tables, feed.table, live=True)
-    replay = Replay(tables.read(feed.table), "ingestion_time", job.folder / feed.table, batches)
+    (replay,) = replay_tables(job, tables, feed.table, batches=batches)
     with job:
         state = start_upserts(job, feed.name, replay.stream, rule)
         job.play(replay)

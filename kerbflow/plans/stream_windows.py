@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.feeds import COURIERS, FEEDS, ORDERS
+from kerbflow.feeds import COURIERS, ORDERS
 from kerbflow.plans import sql
 from kerbflow.plans import windows as on_tables
-from kerbflow.plans.common import stream_job
-from kerbflow.sources.replay import Replay
+from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming import analytics, monitors
 
@@ -172,7 +171,7 @@ def replay_revenue_with_late_cutoff(
     """
     tables = Tables(spark, data_dir)
     job = stream_job("replay", out, tables, ORDERS.table, live=True)
-    replay = Replay(tables.orders, "ingestion_time", job.folder / "replay", batches)
+    (replay,) = replay_tables(job, tables, ORDERS.table, batches=batches)
     revenue = analytics.REVENUE.output(job, replay.stream)
     for stretch in (batches // 2, batches):
         with job:
@@ -189,14 +188,12 @@ def live_window_change_feed(
     """Replay both feeds as they arrived, and return every window revision sent to live viewers."""
     tables = Tables(spark, data_dir)
     with stream_job("changes", out, tables, ORDERS.table, COURIERS.table, live=True) as job:
-        replays = {
-            feed: Replay(tables.read(feed.table), "ingestion_time", job.folder / feed.name, batches)
-            for feed in FEEDS
-        }
+        orders, pings = replay_tables(job, tables, ORDERS.table, COURIERS.table, batches=batches)
+        streams = {ORDERS: orders.stream, COURIERS: pings.stream}
         outputs = {
-            metric: metric.output(job, replays[metric.feed].stream).publish_revisions()
+            metric: metric.output(job, streams[metric.feed]).publish_revisions()
             for metric in analytics.METRICS
             if metric is not analytics.DELIVERY_SERIES
         }
-        job.play(*replays.values())
+        job.play(orders, pings)
     return analytics.change_feed(outputs)

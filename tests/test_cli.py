@@ -1,6 +1,8 @@
 """The command line, run inside the test session."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,11 @@ def test_list_names_every_job(capsys):
     assert all(f"  {name} " in listed for name in PLANS)
 
 
+def test_the_documented_jobs_are_those_that_exist():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE) == list(PLANS)
+
+
 def test_run_applies_the_selection_and_saves_the_result(spark, arriving, folder):
     arriving.add(order_events=[order(), order(time=-2 * HOUR), order(zone_id="hills")])
     selection = ["--as-of", "2025-03-08T12:00Z", "--hours", "1", "--zones", "harbour"]
