@@ -12,7 +12,7 @@ from kerbflow.feeds import FEEDS, Feed
 from kerbflow.plans.catalog import PLANS
 from kerbflow.plans.common import AS_OF
 from kerbflow.session import build_session
-from kerbflow.sources import json_files, landing
+from kerbflow.sources import avro_files, json_files, landing
 from kerbflow.sources.files import list_files
 from kerbflow.sources.kafka import Topic, configured_topic
 from kerbflow.sources.messages import encode_messages
@@ -84,6 +84,13 @@ def _import(args: argparse.Namespace) -> None:
     print(report)
 
 
+def _import_avro(args: argparse.Namespace) -> None:
+    spark, feed = build_session(), _FEEDS_BY_NAME[args.feed]
+    source, target = Folder(spark, args.folder), Folder(spark, args.out)
+    events, rejected = avro_files.import_avro(source, feed, target)
+    print(f"{events.count()} events, {rejected.count()} rejected records")
+
+
 def _consolidate(args: argparse.Namespace) -> None:
     spark, feed = build_session(), _FEEDS_BY_NAME[args.feed]
     files = list_files(spark, args.folder)
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for loader in (
         command("import", _import, "load a folder of JSON exports into a Parquet table"),
+        command("import-avro", _import_avro, "load a folder of Avro files into a Parquet table"),
         command("consolidate", _consolidate, "rewrite a folder of tiny Parquet files as one table"),
     ):
         loader.add_argument("feed", choices=_FEEDS_BY_NAME)

@@ -6,12 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from kerbflow import feeds
 from kerbflow.feeds import COURIERS, ORDERS, Feed
 from kerbflow.sources.avro_schema import record_schema
-from kerbflow.sources.conform import DEFAULTS, FORMER_NAMES, with_delivery_timestamps
+from kerbflow.sources.conform import (
+    DEFAULTS,
+    DELIVERY_TIMES,
+    FORMER_NAMES,
+    conform,
+    is_complete,
+    with_delivery_timestamps,
+)
+from kerbflow.sources.landing import publish_by_date
 from kerbflow.sources.storage import Folder
 
 # The class ships with Spark itself; only its short name "avro" needs the spark-avro package.
@@ -96,3 +104,25 @@ def export_avro(events: DataFrame, file_schema: FileSchema, target: Folder) -> N
 def read_avro(folder: Folder) -> DataFrame:
     """Container files in the schema they embed; ``conform`` turns that back into a feed."""
     return folder.spark.read.format(AVRO_FORMAT).load(folder.path)
+
+
+def _reader_schema(feed: Feed) -> StructType:
+    """Every field of any file schema. Spark reads a plain long into a timestamp as milliseconds."""
+    kinds = {column.name: column.dataType for column in feed.schema}
+    times = [*FORMER_NAMES.values(), *(name for name in DELIVERY_TIMES if name in kinds)]
+    kinds |= dict.fromkeys(times, TimestampType())
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
+
+
+def import_avro(source: Folder, feed: Feed, target: Folder) -> tuple[DataFrame, DataFrame]:
+    """Load the ``.avro`` files under ``source``, of any mix of file schemas, as ``target/events``.
+
+    Returns that table and ``target/rejected``, which holds the records that lack a required field
+    with their ``file_path``. A damaged file fails the import, so that half of one is never taken.
+    """
+    reader = source.spark.read.format(AVRO_FORMAT).schema(_reader_schema(feed))
+    stored = reader.options(pathGlobFilter="*.avro", recursiveFileLookup=True).load(source.path)
+    located = stored.withColumn("file_path", F.col("_metadata.file_path"))
+    records = conform(located, feed, "file_path")
+    events = publish_by_date(records.where(is_complete(feed)).drop("file_path"), target / "events")
+    return events, (target / "rejected").store(records.where(~is_complete(feed)))

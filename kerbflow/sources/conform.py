@@ -46,6 +46,11 @@ def conform(rows: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     return current.replace(networks, subset=["network_type"])
 
 
+def is_complete(feed: Feed) -> Column:
+    """The row has a value in every column that the feed requires."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feed.required_columns))
+
+
 def with_delivery_timestamps(orders: DataFrame) -> DataFrame:
     """Turn the estimated and actual delivery time, where present, into timestamps."""
     present = [name for name in DELIVERY_TIMES if name in orders.columns]

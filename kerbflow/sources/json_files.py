@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from kerbflow.feeds import Feed
 from kerbflow.functions.naming import named
 from kerbflow.operators.ranking import top_rows
-from kerbflow.sources.conform import FORMER_NAMES, conform, with_delivery_timestamps
+from kerbflow.sources.conform import FORMER_NAMES, conform, is_complete, with_delivery_timestamps
 from kerbflow.sources.files import list_files
 from kerbflow.sources.storage import Folder
 
@@ -66,8 +66,7 @@ def _parse(files: DataFrame, feed: Feed) -> DataFrame:
     event = F.inline_outer(F.array(F.from_json("element", dialect_schema(feed))))
     origin = ("file_path", "readable", "position")
     events = conform(elements.select(*origin, event), feed, *origin)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in feed.required_columns)
-    return events.withColumn("accepted", F.expr(complete))
+    return events.withColumn("accepted", is_complete(feed))
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:

@@ -146,6 +146,35 @@ def test_courier_files_embed_the_published_schema_and_conform_back(folder):
     assert records(conform(avro_files.read_avro(folder), COURIERS)) == [row]
 
 
+def test_avro_files_of_different_schemas_are_imported_together(folder):
+    published = order(DELIVERED, actual_delivery_time=millis(NOON) + 1)
+    as_on_the_wire = order(DELIVERED, actual_delivery_time=millis(NOON) + 2, customer_rating=4)
+    position, source = ping(network_type="5G"), folder / "files"
+    avro_files.export_avro(orders(published), avro_files.ORDER_FILES, source / "published")
+    avro_files.export_avro(pings(position), avro_files.COURIER_FILES, source / "pings")
+    without_flag = orders(as_on_the_wire).drop("is_duplicate")
+    without_flag.write.format(avro_files.AVRO_FORMAT).save((source / "wire").path)
+    Path(source.path, "sample.json").write_text("[]")
+
+    events, rejected = avro_files.import_avro(source, ORDERS, folder / "orders")
+    assert_same_rows(events.drop("event_date"), orders(published, as_on_the_wire))
+    ((event_id, file_path),) = values(rejected, "event_id", "file_path")
+    assert event_id == position["event_id"] and "/files/pings/" in file_path
+
+    events, rejected = avro_files.import_avro(source, COURIERS, folder / "couriers")
+    assert records(events.drop("event_date")) == [position] and rejected.count() == 2
+
+
+@pytest.mark.parametrize("lost_bytes", [5, 40])
+def test_a_cut_off_avro_file_fails_the_import(folder, lost_bytes):
+    avro_files.export_avro(orders(order()).coalesce(1), avro_files.ORDER_FILES, folder / "files")
+    (whole,) = Path(folder.path, "files").glob("*.avro")
+    whole.with_name("cut.avro").write_bytes(whole.read_bytes()[:-lost_bytes])
+    with pytest.raises(Exception, match="cut.avro"):
+        avro_files.import_avro(folder / "files", ORDERS, folder / "orders")
+    assert not (folder / "orders" / "events").exists()
+
+
 def test_a_backfill_is_published_beside_earlier_versions(spark, arriving, folder):
     arriving.add(order_events=[order()])
     plans.backfill_versioned_order_feed(spark, arriving.path, out=folder.path)
