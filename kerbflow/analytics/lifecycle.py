@@ -9,11 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow import feeds
-from kerbflow.functions.clock import HOUR_S, MICROS_PER_SECOND, MINUTE_S, from_epoch_millis
+from kerbflow.functions.clock import (
+    HOUR_S,
+    MICROS_PER_SECOND,
+    MINUTE_S,
+    from_epoch_millis,
+    seconds_between,
+)
 from kerbflow.functions.events import is_filled, is_plausible_duration, is_type, lifecycle_step
 from kerbflow.functions.naming import named
 from kerbflow.functions.ratios import percent
 from kerbflow.operators.cleaning import first_arrivals
+from kerbflow.operators.percentiles import exact_percentiles
 from kerbflow.operators.sequences import Sequences, previous
 from kerbflow.sources.storage import materialize
 
@@ -35,6 +42,16 @@ _STEP_TIME_COLUMNS = {
     feeds.CANCELLED: "cancelled_at",
 }
 
+# The stages of an order, each from one column of its timeline to another.
+STAGES = {
+    "confirmation": ("placed_at", "confirmed_at"),
+    "kitchen_queue": ("confirmed_at", "preparing_at"),
+    "dispatch": ("preparing_at", "assigned_at"),
+    "pickup": ("assigned_at", "picked_up_at"),
+    "ride": ("picked_up_at", "delivered_at"),
+    "whole_order": ("placed_at", "delivered_at"),
+}
+
 
 def first_time_of(*event_types: str) -> Column:
     """Aggregate: when the earliest event of these types happened."""
@@ -68,6 +85,18 @@ def order_timeline(events: DataFrame) -> DataFrame:
     )
 
 
+def stage_times(timelines: DataFrame) -> DataFrame:
+    """The exact median and 90th percentile of each of the ``STAGES`` per zone, in seconds.
+
+    An order counts for the stages of which it has both ends, in the right order.
+    """
+    durations = named(**{stage: seconds_between(*ends) for stage, ends in STAGES.items()})
+    stages = timelines.unpivot("zone_id", durations, "stage", "seconds").where("seconds >= 0")
+    quantiles = {"p50_s": 0.5, "p90_s": 0.9}
+    times = exact_percentiles(stages, ["zone_id", "stage"], F.col("seconds"), quantiles, MINUTE_S)
+    return times.withColumnRenamed("total", "timed_orders")
+
+
 def lifecycle_violations(raw_orders: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """Events that follow the end of their order, or repeat, reverse or skip a step."""
 

@@ -21,7 +21,7 @@ from kerbflow.functions.events import (
     is_type,
 )
 from kerbflow.functions.naming import named
-from kerbflow.functions.ratios import at_least_one, band, rounded_mean, rounded_ratio
+from kerbflow.functions.ratios import at_least_one, band, percent, rounded_mean, rounded_ratio
 from kerbflow.operators.cleaning import drop_flagged, valid_deliveries
 from kerbflow.operators.combine import both_feeds
 
@@ -163,6 +163,24 @@ def fleet_windows(pings: DataFrame, lateness: str = "5 minutes", exact: bool = F
     )
 
 
+def utilisation_windows(pings: DataFrame, lateness: str = "5 minutes") -> DataFrame:
+    """Delivering over idle pings (null if none is idle) per zone in fifteen-minute windows.
+
+    ``busy_pct`` is the share of online pings that were sent on a pickup or a delivery.
+    """
+    delivering, idle = F.count_if(has_status(feeds.DELIVERING)), F.count_if(has_status(feeds.IDLE))
+    busy = F.count_if(has_status(feeds.ON_PICKUP, feeds.DELIVERING))
+    return _per_window(
+        drop_flagged(pings),
+        "15 minutes",
+        lateness,
+        delivering_pings=delivering,
+        idle_pings=idle,
+        utilisation_ratio=F.try_divide(delivering, idle),
+        busy_pct=percent(busy, busy + idle),
+    )
+
+
 def demand_windows(orders: DataFrame, lateness: str = "3 minutes") -> DataFrame:
     """Early-stage order events (not orders) per zone in five-minute windows."""
     waiting = drop_flagged(orders).where(is_type(*WAITING_STEPS))

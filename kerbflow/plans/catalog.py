@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kerbflow.plans import (
+    capacity,
     couriers,
     dashboard,
     files,
@@ -31,6 +32,7 @@ _AREAS = (
     quality,
     orders,
     couriers,
+    capacity,
     models,
 )
 

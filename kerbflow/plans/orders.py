@@ -118,3 +118,24 @@ WHERE mark_time >= since AND mark_time < least(served_at, since + INTERVAL 2 HOU
     AND mark_time <= (SELECT max(event_time) FROM events)
 GROUP BY ALL
 """
+
+
+def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each zone's orders spend their time: median and 90th percentile of every stage."""
+    return lifecycle.stage_times(order_timeline(spark, data_dir))
+
+
+ORDER_STAGE_TIMES_SQL = f"""
+WITH stages AS (
+    SELECT zone_id, {sql.seconds("placed_at", "confirmed_at")} AS confirmation,
+        {sql.seconds("confirmed_at", "preparing_at")} AS kitchen_queue,
+        {sql.seconds("preparing_at", "assigned_at")} AS dispatch,
+        {sql.seconds("assigned_at", "picked_up_at")} AS pickup,
+        {sql.seconds("picked_up_at", "delivered_at")} AS ride,
+        {sql.seconds("placed_at", "delivered_at")} AS whole_order
+    FROM ({ORDER_TIMELINE_SQL}))
+SELECT zone_id, stage, count(*) AS timed_orders, quantile_cont(took, 0.5) AS p50_s,
+    quantile_cont(took, 0.9) AS p90_s
+FROM (UNPIVOT stages ON COLUMNS(* EXCLUDE zone_id) INTO NAME stage VALUE took)
+WHERE took >= 0 GROUP BY ALL
+"""

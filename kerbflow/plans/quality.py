@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analytics import quality
+from kerbflow.analytics import join_keys, quality
 from kerbflow.analytics.validation import validate_feeds
 from kerbflow.feeds import COURIERS, ORDERS
 from kerbflow.operators.cleaning import first_arrivals, first_arrivals_with_copies
@@ -149,3 +149,34 @@ FROM (
     UNION ALL BY NAME SELECT zone_id, speed_kmh AS speed FROM {sql.DISTINCT_PINGS})
 GROUP BY zone_id
 """
+
+
+def join_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many feed rows name a zone, restaurant, courier or order that is not known."""
+    tables = Tables(spark, data_dir)
+    return join_keys.join_key_coverage(
+        tables.orders, tables.pings, tables.zones, tables.restaurants, tables.couriers
+    )
+
+
+JOIN_KEY_COVERAGE_SQL = """
+WITH uses(feed, join_key, id, known) AS (
+    SELECT 'orders', 'zone_id', zone_id, zone_id IN (SELECT zone_id FROM zones) FROM order_events
+    UNION ALL SELECT 'orders', 'restaurant_id', restaurant_id,
+        restaurant_id IN (SELECT restaurant_id FROM restaurants) FROM order_events
+    UNION ALL SELECT 'orders', 'courier_id', courier_id,
+        courier_id IN (SELECT courier_id FROM couriers) FROM order_events
+    UNION ALL SELECT 'couriers', 'zone_id', zone_id,
+        zone_id IN (SELECT zone_id FROM zones) FROM courier_pings
+    UNION ALL SELECT 'couriers', 'courier_id', courier_id,
+        courier_id IN (SELECT courier_id FROM couriers) FROM courier_pings
+    UNION ALL SELECT 'couriers', 'order_id', order_id,
+        order_id IN (SELECT order_id FROM order_events) FROM courier_pings)
+SELECT feed, join_key, count(*) AS total_rows,
+    count(*) - count(nullif(id, '')) AS rows_without_id,
+    count(*) FILTER (id <> '' AND NOT known) AS unmatched_rows,
+    100 * unmatched_rows / nullif(total_rows - rows_without_id, 0) AS unmatched_pct,
+    count(DISTINCT nullif(id, '')) AS ids,
+    count(DISTINCT nullif(id, '')) FILTER (NOT known) AS unmatched_ids
+FROM uses GROUP BY feed, join_key
+"""

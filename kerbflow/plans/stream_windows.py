@@ -150,6 +150,28 @@ WHERE event_type = 'ORDER_PLACED' GROUP BY ALL
 """
 
 
+def stream_utilisation_windows(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Stream how busy each zone's couriers are: delivering against idle, per quarter hour."""
+    tables = Tables(spark, data_dir)
+    with stream_job("windows", out, tables, COURIERS.table) as job:
+        output = monitors.start_utilisation(job, tables.ping_stream)
+        job.catch_up()
+    return output.latest()
+
+
+STREAM_UTILISATION_WINDOWS_SQL = f"""
+SELECT window_start, window_end, zone_id,
+    count(*) FILTER (courier_status = 'ONLINE_DELIVERING') AS delivering_pings,
+    count(*) FILTER (courier_status = 'ONLINE_IDLE') AS idle_pings,
+    delivering_pings / nullif(idle_pings, 0) AS utilisation_ratio,
+    avg(CASE courier_status WHEN 'ONLINE_IDLE' THEN 0 WHEN 'ONLINE_PICKUP' THEN 100
+        WHEN 'ONLINE_DELIVERING' THEN 100 END) AS busy_pct
+FROM {sql.windowed(sql.UNFLAGGED_PINGS, 15)} GROUP BY window_start, window_end, zone_id
+"""
+
+
 def stream_delay_percentiles(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:

@@ -61,6 +61,12 @@ def start_order_density(job: StreamJob, raw_orders: DataFrame, zones: DataFrame)
     return WindowOutput(job, "order_density", density).publish_revisions()
 
 
+def start_utilisation(job: StreamJob, raw_pings: DataFrame) -> WindowOutput:
+    """How busy the couriers are per zone and quarter hour."""
+    utilisation = windows.utilisation_windows(raw_pings)
+    return WindowOutput(job, "utilisation", utilisation).publish_revisions()
+
+
 def start_delays(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame) -> WindowOutput:
     """Arrival delay per feed and quarter hour."""
     delays = windows.delay_windows(raw_orders, raw_pings)

@@ -10,7 +10,12 @@ from kerbflow.streaming.alerts import start_anomaly_alerts, start_sla_alerts
 from kerbflow.streaming.analytics import start_metrics
 from kerbflow.streaming.ingestion import start_ingestion, stream_landed
 from kerbflow.streaming.job import StreamJob
-from kerbflow.streaming.monitors import start_delays, start_placed_revenue, start_zone_health
+from kerbflow.streaming.monitors import (
+    start_delays,
+    start_placed_revenue,
+    start_utilisation,
+    start_zone_health,
+)
 from kerbflow.streaming.recent import RecentRows
 from kerbflow.streaming.sessions import CourierSessions
 from kerbflow.streaming.tracking import start_order_tracking
@@ -27,6 +32,7 @@ def _monitors(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
     start_delays(job, orders, pings).store_closed()
     start_zone_health(job, orders, pings).store_closed()
     start_placed_revenue(job, orders).store_closed()
+    start_utilisation(job, pings).store_closed()
 
 
 def _alerts(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.analytics import lifecycle, panels, quality, reports, sessions, telemetry, windows
+from kerbflow.analytics.join_keys import join_key_coverage
 from kerbflow.analytics.prep_times import prep_percentiles, prep_times
 from kerbflow.analytics.scope import Scope
 from kerbflow.analytics.trips import trip_travel_metrics
@@ -246,3 +247,33 @@ def test_a_delivery_ends_an_assignment_even_if_a_cancellation_is_later():
     feed = orders(order(ASSIGNED, 0, courier_id="c"), order(DELIVERED, 10), order(CANCELLED, 20))
     found = values(lifecycle.assignment_spans(feed), "end_type", "span_end")
     assert found == [(DELIVERED, at(10) + timedelta(seconds=60))]
+
+
+def test_a_stage_needs_both_its_ends_in_order():
+    events = orders(
+        order(PLACED, 0),
+        order(CONFIRMED, 10),
+        order(PREPARING, 5),
+        order(DELIVERED, 900),
+        order(PLACED, 0, order_id="ord_2"),
+        order(CONFIRMED, 0, order_id="ord_2"),
+    )
+    times = lifecycle.stage_times(lifecycle.order_timeline(events))
+    assert values(times, "stage", "timed_orders", "p50_s", "p90_s") == [
+        ("confirmation", 2, 5, 9),
+        ("whole_order", 1, 900, 900),
+    ]
+
+
+def test_utilisation_ignores_offline_and_flagged_pings():
+    rows = [ping(IDLE), ping(OFFLINE), ping(IDLE, is_duplicate=True), ping(OFFLINE, 900)]
+    found = windows.utilisation_windows(pings(*rows, *(ping(DELIVERING) for _ in range(3))))
+    assert values(found, "utilisation_ratio", "busy_pct") == [(None, None), (3, 75)]
+
+
+def test_an_absent_id_is_not_an_unmatched_one(tables):
+    positions = pings(*(ping(order_id=name) for name in ("ord_1", "ORD_1", "ORD_1", "", None)))
+    dimensions = tables.zones, tables.restaurants, tables.couriers
+    coverage = join_key_coverage(orders(order(), order()), positions, *dimensions)
+    figures = "total_rows", "rows_without_id", "unmatched_rows", "ids", "unmatched_ids"
+    assert values(coverage.where("join_key = 'order_id'"), *figures) == [(5, 2, 2, 2, 1)]
