@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import COURIERS, FEEDS, ORDERS, Feed
 from kerbflow.functions.naming import named
 from kerbflow.operators.combine import both_feeds
+from kerbflow.operators.partitioning import spread
 from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.sources.kafka import configured_topic
 from kerbflow.sources.messages import capture_messages, rejected_messages
@@ -94,7 +95,7 @@ def quarantine_bad_messages(
 
 def _publish(tables: Tables, feed: Feed, out: str | None) -> DataFrame:
     published = Tables(tables.spark, output_folder(tables.spark, out, "messages").path)
-    messages = capture_messages(tables.read(feed.table), feed)
+    messages = capture_messages(spread(tables.read(feed.table)), feed)
     stored = published.location(feed.message_table).store(messages)
     as_hex = named(key_hex=F.lower(F.hex("msg_key")), value_hex=F.lower(F.hex("msg_value")))
     return stored.select("event_id", *as_hex)

@@ -25,9 +25,3 @@ def as_pattern(file_path: str) -> str:
 def with_size(files: DataFrame) -> DataFrame:
     """Complete a table that holds the files' bytes but not their sizes."""
     return files.withColumn("size", F.octet_length("content"))
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Use every core for parsing, even if the files came packed into a few input splits."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files

@@ -52,6 +52,8 @@ def test_one_shuffle_is_enough(spark, typical_dir, name):
         ("cancellation_reasons", 1),
         ("zone_spike_report", 1),
         ("feed_freshness", 1),
+        ("order_stage_times", 1),
+        ("demand_profile", 1),
         ("prep_percentiles_by_zone", 2),
         ("ingestion_delay_distribution", 2),
     ],
