@@ -9,7 +9,8 @@ import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +22,9 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once, into a table, and continues from that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -152,3 +156,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(table.path)
     table._files.deleteOnExit(table._location)
     return table.read_table(rows.schema)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like ``materialize``, for tables that are needed only within a block and go at its end."""
+    folder = output_folder(spark, None, "scratch")
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = folder / uuid.uuid4().hex
+        rows.write.parquet(table.path)
+        return table.read_table(rows.schema)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
