@@ -10,10 +10,10 @@ def great_circle_km(
     lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str
 ) -> Column:
     """Haversine distance, which stays accurate for the few metres between two pings."""
-    phi1, phi2 = F.radians(lat1), F.radians(lat2)
-    north = F.pow(F.sin((phi2 - phi1) / 2), 2)
-    east = F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2)
-    haversine = north + F.cos(phi1) * F.cos(phi2) * east
+    # Subtracting in degrees keeps points that mirror each other at exactly the same distance.
+    north = F.pow(F.sin(F.radians(F.try_subtract(lat2, lat1)) / 2), 2)
+    east = F.pow(F.sin(F.radians(F.try_subtract(lon2, lon1)) / 2), 2)
+    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
     # Between antipodes, floating-point error can push the term just past 1.
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 

@@ -1,7 +1,8 @@
 """The nearest zone centre for every position, without pairing each position with each centre.
 
 A city's few dozen centres are compiled into one expression, which needs no shuffle. More centres
-than that are searched through a grid whose cells grow until every position has an answer.
+than that are searched through a grid whose cells grow until every position has an answer. Either
+search only narrows the choice, which one rule then makes, so both give the same answer.
 """
 
 import json
@@ -9,10 +10,10 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import unit_vector
+from kerbflow.functions.geo import great_circle_km, unit_vector
 from kerbflow.operators.combine import union_by_name
 from kerbflow.sources.storage import materialize
 
@@ -21,6 +22,9 @@ CELL_GROWTH = 4
 SMALLEST_CELL = 1e-6
 SPHERE_DIAMETER = 2.0
 
+# Far above the rounding error of a score or of a squared distance on the unit sphere.
+_NEAR_TIE = 1e-14
+
 _AXES = ("_x", "_y", "_z")
 _CENTRE_TYPE = "struct<zone_id: string, lat: double, lon: double>"
 
@@ -42,6 +46,12 @@ def with_nearest_centre(
     return _search_grid(points, centres)
 
 
+def _closeness(centre: Column) -> Column:
+    """Sorts a point's centres by distance, then by id."""
+    distance = great_circle_km("latitude", "longitude", centre["lat"], centre["lon"])
+    return F.struct(distance.alias("km"), centre.alias("centre"))
+
+
 def _search_inline(points: DataFrame, centres: Sequence[Row]) -> DataFrame:
     """Score centres by p.c - |c|^2 / 2, which is greatest where |p - c| is least.
 
@@ -58,11 +68,16 @@ def _search_inline(points: DataFrame, centres: Sequence[Row]) -> DataFrame:
     position = zip(_AXES, unit_vector("latitude", "longitude"), middle.tolist())
     as_json = json.dumps([centre.asDict() for centre in centres])
     listed = F.from_json(F.lit(as_json), f"array<{_CENTRE_TYPE}>")
-    best = F.array_position("_scores", F.array_max("_scores")).cast("int")
+
+    def closest_of_best(top: Column) -> Column:
+        best = F.filter(listed, lambda _, index: F.col("_scores")[index] >= top - _NEAR_TIE)
+        return F.array_min(F.transform(best, _closeness))["centre"]
+
+    nearest = F.transform(F.array(F.array_max("_scores")), closest_of_best)[0]
     return (
         points.withColumns({axis: F.zeroifnull(value - origin) for axis, value, origin in position})
         .withColumn("_scores", F.expr(f"array({scores})"))
-        .select(*points.columns, F.element_at(listed, best).alias("nearest"))
+        .select(*points.columns, nearest.alias("nearest"))
     )
 
 
@@ -110,10 +125,11 @@ def _nearest_within(positions: DataFrame, sites: DataFrame, reach: float) -> Dat
     vector = unit_vector("latitude", "longitude")
     cells = {column: F.floor(value / reach) for column, value in zip(cell_columns, vector)}
     squared = sum(F.pow(value - F.col("site")[index], 2) for index, value in enumerate(vector))
-    closeness = F.when(squared <= reach * reach, F.struct(squared, F.col("centre.zone_id")))
+    is_settled = F.min(squared) + _NEAR_TIE <= reach * reach
+    nearest = F.when(is_settled, F.min(_closeness(F.col("centre")))["centre"])
     return (
         positions.withColumns(cells)
         .join(around, cell_columns, "left")
         .groupBy(*positions.columns)
-        .agg(F.min_by("centre", closeness).alias("nearest"))
+        .agg(nearest.alias("nearest"))
     )

@@ -186,3 +186,20 @@ def test_top_rows_numbers_copies_separately(spark):
 def test_union_matches_columns_by_name(spark):
     batches = [spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 4 AS b, 3 AS a, 5 AS c")]
     assert values(union_by_name(batches), "a", "b", "c") == [(1, 2, None), (3, 4, 5)]
+
+
+@pytest.mark.parametrize("far_centres", [0, 268])
+def test_centres_that_mirror_each_other_tie_and_the_smaller_id_wins(spark, far_centres):
+    points = [(40.3 + n / 3, -28.6 + n / 2) for n in range(16)]
+    centres = [
+        (f"{n:02} {name}", lat, lon + side * (-1) ** n * 0.0625)
+        for n, (lat, lon) in enumerate(points)
+        for name, side in [("a", 1), ("b", -1)]
+    ]
+    centres += [(f"far {n}", -60.0, n / 2) for n in range(far_centres)]
+    found = with_nearest_centre(
+        spark.createDataFrame(points, "latitude double, longitude double"),
+        spark.createDataFrame(centres, "zone_id string, lat double, lon double"),
+    )
+    winners = sorted(row.nearest.zone_id for row in found.collect())
+    assert winners == [f"{n:02} a" for n in range(16)]
