@@ -20,7 +20,6 @@ def _finding(anomaly: str, shown: Column, observed: Column) -> Column:
 
 
 def _inspect(rows: DataFrame, findings: list[Column]) -> DataFrame:
-    # Ordinary events carry no report, so deduplicating them shuffles little more than their ids.
     report = F.struct(*_CONTEXT, F.array(*findings).alias("findings"))
     anomalous = F.coalesce(*findings).isNotNull()
     return rows.select("event_id", "ingestion_time", F.when(anomalous, report).alias("report"))

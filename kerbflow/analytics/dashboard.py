@@ -1,98 +1,130 @@
-"""One refresh of the dashboard: every panel's table, from one snapshot of the feeds."""
+"""Refreshing the dashboard: every panel's table, from one snapshot of the feeds."""
 
-from collections.abc import Callable, Mapping
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.analytics import panels, quality
+from kerbflow.analytics import panels
 from kerbflow.analytics.prep_times import prep_percentiles
+from kerbflow.analytics.quality import data_quality
 from kerbflow.analytics.scope import Scope
 from kerbflow.feeds import COURIERS, ORDERS, Feed
+from kerbflow.functions.clock import instant
 from kerbflow.session import run_together
-from kerbflow.sources.storage import Folder, materialize
-
-# The columns that the panels read; the snapshot holds only these.
-_SHARED_COLUMNS = ("order_id", "zone_id", "event_time", "ingestion_time")
-_ORDER_COLUMNS = (
-    *_SHARED_COLUMNS,
-    "event_type",
-    "order_value_cents",
-    "delivery_duration_seconds",
-    "cancellation_reason",
-)
-_PING_COLUMNS = (
-    *_SHARED_COLUMNS,
-    "event_id",
-    "courier_id",
-    "courier_status",
-    "speed_kmh",
-    "battery_pct",
-    "network_type",
-)
+from kerbflow.sources.storage import Folder, Store, scratch_tables
+from kerbflow.sources.tables import Tables
+
+REFRESH_INTERVALS_S = (30, 60, 120)
+KEPT_REFRESHES = 120
+
+_Builders = Mapping[str, Callable[[], DataFrame]]
 
 
 def refresh_dashboard(
     raw_orders: DataFrame, raw_pings: DataFrame, scope: Scope, target: Folder
-) -> None:
-    """Write each panel to ``target/<panel>``.
+) -> bool:
+    """Write each panel to ``target/<panel>``, unless ``target`` is there already.
 
-    The selection is computed once and all panels read it. ``target`` appears only when every panel
-    is complete, so a viewer never mixes two refreshes; give each refresh a folder of its own.
+    A DataFrame fixes its files when it is made, so all panels see the same rows without a copy of
+    them. Most panels come from two small summaries, which are removed afterwards. ``target``
+    appears only when every panel is complete, so a viewer never mixes two refreshes.
     """
-    spark = target.spark
-    snapshot = [
-        lambda: materialize(scope.select(raw_orders).select(*_ORDER_COLUMNS)),
-        lambda: materialize(scope.select(raw_pings).select(*_PING_COLUMNS)),
-        lambda: materialize(quality.duplicate_rates(raw_orders, raw_pings)),
-    ]
-    builders = _panel_builders(*run_together(spark, snapshot), scope)
-    target.publish(lambda path: _write_panels(builders, Folder(spark, path)))
+    with scratch_tables(target.spark) as store:
+        write = partial(_write_panels, raw_orders, raw_pings, scope, store)
+        return target.publish(lambda path: write(Folder(target.spark, path)))
 
 
 def read_panel(refresh: Folder, panel: str) -> DataFrame:
     return refresh.spark.read.parquet((refresh / panel).path)
 
 
-def _write_panels(builders: Mapping[str, Callable[[], DataFrame]], folder: Folder) -> None:
-    def write(panel: str) -> DataFrame:
-        return (folder / panel).store(builders[panel]())
+def checked_interval(interval_s: int) -> int:
+    if interval_s not in REFRESH_INTERVALS_S:
+        raise ValueError(f"the interval must be one of {REFRESH_INTERVALS_S} seconds")
+    return interval_s
 
-    writes = [partial(write, panel) for panel in builders]
-    stored = dict(zip(builders, run_together(folder.spark, writes)))
-    worst = panels.worst_zones(
-        stored["prep_percentiles"], stored["zone_cancellation_signal"], stored["zone_surge"]
-    )
-    (folder / "worst_zones").publish_table(worst)
 
+def clock_ticks(interval_s: int) -> Iterator[datetime]:
+    """The current time every ``interval_s``, without end. A slow taker delays the next tick."""
+    while True:
+        due = time.monotonic() + checked_interval(interval_s)
+        yield datetime.now(UTC)
+        time.sleep(max(due - time.monotonic(), 0))
 
-def _panel_builders(
-    orders: DataFrame, pings: DataFrame, duplicate_rates: DataFrame, scope: Scope
-) -> dict[str, Callable[[], DataFrame]]:
-    """The slowest panels come first, so that the others fill the time beside them."""
 
-    def raw_rows(feed: Feed) -> Column:
-        return duplicate_rates.where(F.col("feed") == feed.name).select("raw_rows").scalar()
+def keep_refreshing(
+    tables: Tables, scopes: Iterable[Scope], folder: Folder, keep: int = KEPT_REFRESHES
+) -> Iterator[DataFrame]:
+    """Refresh into the next ``refresh=<n>`` for each scope, and yield its headline and status.
 
-    totals = {"raw_order_events": raw_rows(ORDERS), "raw_courier_events": raw_rows(COURIERS)}
-    zones = _listed_zones(orders, scope)
-    return {
-        "prep_percentiles": lambda: prep_percentiles(orders),
-        "headline": lambda: panels.headline(orders, pings).withColumns(totals),
-        "zone_surge": lambda: panels.zone_surge(orders, pings),
-        "awaiting_vs_idle": lambda: panels.awaiting_vs_idle(orders, pings),
-        "hourly_orders_revenue": lambda: panels.hourly_orders_revenue(orders),
-        "orders_by_zone": lambda: panels.orders_by_zone(orders),
-        "cancellation_reasons": lambda: panels.cancellation_reasons(orders),
-        "zone_cancellation_signal": lambda: panels.zone_cancellation_signal(orders),
-        "fleet_status_by_zone": lambda: panels.fleet_status_by_zone(pings),
-        "active_couriers_over_time": lambda: panels.active_couriers_over_time(pings),
+    A refresh lists the feeds anew and sees the rows that had arrived by its ``as_of``. Of the
+    refreshes that this call wrote, the last ``keep`` stay.
+    """
+    written: deque[Folder] = deque()
+    for scope in scopes:
+        target, as_of = folder.next_numbered("refresh"), instant(scope.as_of)
+        arrived = F.col("ingestion_time") <= as_of
+        orders, pings = tables.orders.where(arrived), tables.pings.where(arrived)
+        if refresh_dashboard(orders, pings, scope, target):
+            written.append(target)
+        if len(written) > keep:
+            written.popleft().remove()
+        freshest = F.max(F.struct("newest_event_time", "status"))["status"]
+        status = read_panel(target, "feed_freshness").agg(freshest).scalar().alias("status")
+        yield read_panel(target, "headline").select(as_of.alias("as_of"), "*", status)
+
+
+def _write_panels(
+    raw_orders: DataFrame, raw_pings: DataFrame, scope: Scope, store: Store, folder: Folder
+) -> None:
+    orders, pings = scope.select(raw_orders), scope.select(raw_pings)
+    summaries = {
+        "totals": lambda: store(panels.order_totals(orders)),
+        "presence": lambda: store(panels.courier_presence(pings)),
+    }
+    from_feeds = {
+        "prep_percentiles": lambda: prep_percentiles(orders, store),
+        "data_quality": lambda: data_quality(scope.mark(raw_orders), scope.mark(raw_pings)),
         "speed_histogram": lambda: panels.speed_histogram(pings),
-        "speed_anomaly_rate": lambda: panels.speed_anomaly_rate(pings),
         "recent_offline_mid_delivery": lambda: panels.recent_offline_mid_delivery(pings),
-        "feed_freshness": lambda: panels.feed_freshness(orders, zones, scope.as_of),
-        "data_quality": lambda: duplicate_rates.join(quality.late_rates(orders, pings), "feed"),
+    }
+
+    def write(builders: _Builders, panel: str) -> DataFrame:
+        return (folder / panel).store(builders[panel]())
+
+    first = {**{panel: partial(write, from_feeds, panel) for panel in from_feeds}, **summaries}
+    stored = dict(zip(first, run_together(folder.spark, first.values())))
+    derived = _derived_panels(stored, orders, scope)
+    run_together(folder.spark, [partial(write, derived, panel) for panel in derived])
+
+
+def _derived_panels(stored: Mapping[str, DataFrame], orders: DataFrame, scope: Scope) -> _Builders:
+    def raw_rows(feed: Feed) -> Column:
+        return stored["data_quality"].where(F.col("feed") == feed.name).select("raw_rows").scalar()
+
+    totals, presence = stored["totals"], stored["presence"]
+    sizes = {"raw_order_events": raw_rows(ORDERS), "raw_courier_events": raw_rows(COURIERS)}
+    signal = panels.zone_cancellation_signal(totals)
+    surge = panels.zone_surge(orders, presence, totals=totals)
+    zones = _listed_zones(totals, scope)
+    return {
+        "worst_zones": lambda: panels.worst_zones(stored["prep_percentiles"], signal, surge),
+        "headline": lambda: panels.headline(totals, presence).withColumns(sizes),
+        "zone_surge": lambda: surge,
+        "awaiting_vs_idle": lambda: panels.awaiting_vs_idle(totals, presence),
+        "feed_freshness": lambda: panels.feed_freshness(totals, zones, scope.as_of),
+        "hourly_orders_revenue": lambda: panels.hourly_orders_revenue(totals),
+        "orders_by_zone": lambda: panels.orders_by_zone(totals),
+        "cancellation_reasons": lambda: panels.cancellation_reasons(totals),
+        "zone_cancellation_signal": lambda: signal,
+        "fleet_status_by_zone": lambda: panels.fleet_status_by_zone(presence),
+        "active_couriers_over_time": lambda: panels.active_couriers_over_time(presence),
+        "speed_anomaly_rate": lambda: panels.anomalous_share(stored["speed_histogram"]),
     }
 
 

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from kerbflow.operators.lookup import look_up
 
 
-def _attach(rows: DataFrame, dimension: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
-    return look_up(rows, dimension.select(key, *names).withColumnsRenamed(dict(names)), key)
+def _attach(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    names: Mapping[str, str],
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    details = dimension.select(key, *names).withColumnsRenamed(dict(names))
+    return look_up(rows, details, key, profile=profile)
 
 
 def locate_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -18,16 +25,24 @@ def locate_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def enrich_orders(
-    orders: DataFrame, zones: DataFrame, restaurants: DataFrame, couriers: DataFrame
+    orders: DataFrame,
+    zones: DataFrame,
+    restaurants: DataFrame,
+    couriers: DataFrame,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Every row of a table or stream of order events, with the details of all three dimensions."""
+    """Every row of a table or stream of order events, with the details of all three dimensions.
+
+    ``profile`` is a table of typical order events. It is read only if a dimension is too large to
+    broadcast, and then spares all but the busy keys from being repeated.
+    """
     zone = {"lat": "zone_lat", "lon": "zone_lon", "weight": "zone_weight"}
     restaurant = {"zone_id": "restaurant_zone_id", "lat": "restaurant_lat", "lon": "restaurant_lon"}
     courier = {"zone_id": "courier_zone_id", "vehicle": "courier_vehicle"}
     events = orders.select(
         "event_id", "order_id", "event_type", "event_time", "zone_id", "restaurant_id", "courier_id"
     )
-    enriched = _attach(events, zones, "zone_id", zone)
-    enriched = _attach(enriched, restaurants, "restaurant_id", restaurant)
-    enriched = _attach(enriched, couriers, "courier_id", courier)
+    enriched = _attach(events, zones, "zone_id", zone, profile)
+    enriched = _attach(enriched, restaurants, "restaurant_id", restaurant, profile)
+    enriched = _attach(enriched, couriers, "courier_id", courier, profile)
     return enriched.select(*events.columns, *zone.values(), *restaurant.values(), *courier.values())

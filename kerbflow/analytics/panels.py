@@ -2,9 +2,12 @@
 
 "Idle", "active" and "awaiting" describe what happened during the look-back, not the state at its
 end; ``kerbflow.analytics.state`` has that.
+
+Panels that count order events also take ``order_totals`` in place of the events, and those that
+count couriers take ``courier_presence``. That way many panels share one pass over a feed.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,19 +28,46 @@ FRAUD_SIGNAL_PCT = 10
 NO_SUPPLY_DIVISOR = 0.5
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """One row for ``weight`` like events of an hour, with their sums and their newest time."""
+    reason = F.when(is_type(feeds.CANCELLED), F.col("cancellation_reason"))
+    alike = named(
+        cancellation_reason=reason,
+        hour=slot_start("event_time", HOUR_S),
+        is_timed=F.isnotnull("delivery_duration_seconds"),
+    )
+    sums = {name: F.sum(name) for name in ("order_value_cents", "delivery_duration_seconds")}
+    figures = named(weight=F.count("*"), event_time=F.max("event_time"), **sums)
+    return orders.groupBy("zone_id", "event_type", *alike).agg(*figures).drop("hour", "is_timed")
+
+
+def courier_presence(pings: DataFrame) -> DataFrame:
+    """One row per courier, zone and status, and for delivering pings per quarter hour."""
+    quarter = F.when(has_status(feeds.DELIVERING), slot_start("event_time", 15 * MINUTE_S))
+    seen = pings.select("courier_id", "zone_id", "courier_status", quarter.alias("event_time"))
+    return seen.distinct()
+
+
+def _events(orders: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: the number of events behind the rows, or behind those ``where`` holds."""
+    weight = F.col("weight") if "weight" in orders.columns else F.lit(1)
+    return F.zeroifnull(F.sum(weight if where is None else F.when(where, weight)))
+
+
 def headline(orders: DataFrame, pings: DataFrame) -> DataFrame:
     """The one-row summary at the top. The mean ride time includes impossible values."""
     placed = is_type(feeds.PLACED)
-    placements = F.count_if(placed)
-    cancellations = F.count_if(is_type(feeds.CANCELLED))
+    placements = _events(orders, placed)
+    cancellations = _events(orders, is_type(feeds.CANCELLED))
     ride_s = F.when(is_type(feeds.DELIVERED), F.col("delivery_duration_seconds"))
+    rides = _events(orders, ride_s.isNotNull())
     active = pings.where(has_status(feeds.DELIVERING)).agg(F.count_distinct("courier_id"))
     figures = orders.agg(
         *named(
             orders_placed=placements,
             revenue_eur=F.zeroifnull(F.sum(F.when(placed, F.col("order_value_cents")))) / 100,
             cancellation_rate_pct=percent(cancellations, at_least_one(placements)),
-            avg_delivery_min=F.avg(ride_s) / MINUTE_S,
+            avg_delivery_min=F.try_divide(F.sum(ride_s), rides) / MINUTE_S,
         )
     )
     return figures.select(
@@ -54,14 +84,14 @@ def hourly_orders_revenue(orders: DataFrame) -> DataFrame:
     return (
         orders.where(is_type(feeds.PLACED))
         .groupBy(slot_start("event_time", HOUR_S).alias("hour_start"))
-        .agg(*named(orders_placed=F.count("*"), revenue_eur=F.sum("order_value_cents") / 100))
+        .agg(*named(orders_placed=_events(orders), revenue_eur=F.sum("order_value_cents") / 100))
     )
 
 
 def orders_by_zone(orders: DataFrame) -> DataFrame:
     """Placements per zone."""
     placed = orders.where(is_type(feeds.PLACED))
-    return placed.groupBy("zone_id").agg(F.count("*").alias("orders_placed"))
+    return placed.groupBy("zone_id").agg(_events(orders).alias("orders_placed"))
 
 
 def cancellation_reasons(orders: DataFrame) -> DataFrame:
@@ -69,7 +99,7 @@ def cancellation_reasons(orders: DataFrame) -> DataFrame:
     reasons = (
         orders.where(is_type(feeds.CANCELLED) & F.col("cancellation_reason").isNotNull())
         .groupBy(F.col("cancellation_reason").alias("reason"))
-        .agg(F.count("*").alias("cancellations"))
+        .agg(_events(orders).alias("cancellations"))
     )
     total = reasons.agg(F.sum("cancellations")).scalar()
     return reasons.withColumn("share_pct", percent(F.col("cancellations"), total))
@@ -77,7 +107,8 @@ def cancellation_reasons(orders: DataFrame) -> DataFrame:
 
 def zone_cancellation_signal(orders: DataFrame, above_pct: float = FRAUD_SIGNAL_PCT) -> DataFrame:
     """Each zone's cancellation rate, flagged where it suggests fraud or a lack of couriers."""
-    placed, cancelled = F.count_if(is_type(feeds.PLACED)), F.count_if(is_type(feeds.CANCELLED))
+    placed = _events(orders, is_type(feeds.PLACED))
+    cancelled = _events(orders, is_type(feeds.CANCELLED))
     figures = named(
         placed=placed,
         cancelled=cancelled,
@@ -89,7 +120,7 @@ def zone_cancellation_signal(orders: DataFrame, above_pct: float = FRAUD_SIGNAL_
 
 def _against_idle_couriers(events: DataFrame, name: str, pings: DataFrame) -> DataFrame:
     """Per zone, the number of ``events`` as ``name`` beside the number of idle couriers."""
-    demand = events.groupBy("zone_id").agg(F.count("*").alias(name))
+    demand = events.groupBy("zone_id").agg(_events(events).alias(name))
     idle = pings.where(has_status(feeds.IDLE))
     supply = idle.groupBy("zone_id").agg(F.count_distinct("courier_id").alias("idle_couriers"))
     return demand.join(supply, "zone_id", "full").fillna(0, [name, "idle_couriers"])
@@ -100,10 +131,15 @@ def awaiting_vs_idle(orders: DataFrame, pings: DataFrame) -> DataFrame:
     return _against_idle_couriers(orders.where(is_type(feeds.ASSIGNED)), "orders_awaiting", pings)
 
 
-def zone_surge(orders: DataFrame, pings: DataFrame, recent_min: int = 30) -> DataFrame:
-    """Orders placed shortly before the feed's newest event, per idle courier."""
-    newest = orders.agg(F.max("event_time")).scalar()
-    is_recent = seconds_between("event_time", newest) <= recent_min * MINUTE_S
+def zone_surge(
+    orders: DataFrame, pings: DataFrame, recent_min: int = 30, totals: DataFrame | None = None
+) -> DataFrame:
+    """Orders placed shortly before the feed's newest event, per idle courier.
+
+    This needs single events. Given their ``totals`` too, it reads only the recent ones.
+    """
+    start = F.max("event_time") - timedelta(minutes=recent_min)
+    is_recent = F.col("event_time") >= (orders if totals is None else totals).agg(start).scalar()
     recent = orders.where(is_type(feeds.PLACED) & is_recent)
     score = F.col("recent_orders") / F.greatest("idle_couriers", F.lit(NO_SUPPLY_DIVISOR))
     status = band(score, {2: "Warning", 4: "Critical"}, "Normal")
@@ -159,9 +195,15 @@ def speed_histogram(
 
 def speed_anomaly_rate(pings: DataFrame) -> DataFrame:
     """One row: the share of pings with an anomalous speed, and how worrying it is."""
-    total, anomalous = F.count("*"), F.count_if(speed_class() == "anomalous")
+    return anomalous_share(pings.select(*named(speed_class=speed_class(), pings=F.lit(1))))
+
+
+def anomalous_share(histogram: DataFrame) -> DataFrame:
+    """``speed_anomaly_rate`` from a ``speed_histogram``."""
+    bins = histogram.withColumnRenamed("pings", "weight")
+    total, anomalous = _events(bins), _events(bins, F.col("speed_class") == "anomalous")
     share = percent(anomalous, at_least_one(total))
-    return pings.agg(
+    return bins.agg(
         *named(
             total_pings=total,
             anomalous_pings=anomalous,

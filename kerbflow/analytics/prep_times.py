@@ -11,6 +11,7 @@ from kerbflow.functions.clock import HOUR_S, MICROS_PER_SECOND, MINUTE_S
 from kerbflow.functions.events import is_type
 from kerbflow.functions.naming import named
 from kerbflow.operators.gaps import gap_percentiles, list_gaps
+from kerbflow.sources.storage import Store, materialize
 
 _LIMIT_MICROS = HOUR_S * MICROS_PER_SECOND
 _MICROS_PER_MINUTE = MINUTE_S * MICROS_PER_SECOND
@@ -34,7 +35,7 @@ def prep_times(orders: DataFrame) -> DataFrame:
     return matches.select("order_id", "zone_id", "restaurant_id", *times)
 
 
-def prep_percentiles(orders: DataFrame) -> DataFrame:
+def prep_percentiles(orders: DataFrame, store: Store = materialize) -> DataFrame:
     """The exact median and 90th percentile of ``prep_times`` per zone."""
     keyed = orders.withColumnsRenamed({"order_id": "key", "zone_id": "group"})
     quantiles = {"p50_min": 0.5, "p90_min": 0.9}
@@ -43,6 +44,7 @@ def prep_percentiles(orders: DataFrame) -> DataFrame:
         _steps(keyed, PICKED_UP, "end", "key"),
         _LIMIT_MICROS,
         quantiles,
+        store=store,
     )
     minutes = {name: F.col(name) / _MICROS_PER_MINUTE for name in quantiles}
     return zones.select(*named(zone_id=F.col("group"), pairs=F.col("total"), **minutes))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow import feeds
@@ -29,38 +29,24 @@ LATE_TARGET_PCT = 5
 _DELAY_BUCKET_S = 16
 
 
-def _per_feed(orders: DataFrame, pings: DataFrame, **measures: Column) -> DataFrame:
-    """One row for each feed, even an empty one."""
-    figures = named(**measures)
-    return both_feeds(orders.agg(*figures), pings.agg(*figures))
-
+def data_quality(orders: DataFrame, pings: DataFrame) -> DataFrame:
+    """Per feed, even an empty one: the shares of retries and of late rows, against their targets.
 
-def duplicate_rates(raw_orders: DataFrame, raw_pings: DataFrame) -> DataFrame:
-    """Per feed, the share of rows flagged as retries, against its target."""
+    Takes raw feeds that have passed ``Scope.mark``. Lateness is measured on the rows in scope.
+    """
     rows, flagged = F.count("*"), F.count_if(is_flagged())
-    share = percent(flagged, rows)
-    return _per_feed(
-        raw_orders,
-        raw_pings,
+    scoped, late = F.count_if("in_scope"), F.count_if(F.col("in_scope") & is_late())
+    figures = named(
         raw_rows=rows,
         flagged_rows=flagged,
-        duplicate_pct=share,
-        duplicate_ok=share < DUPLICATE_TARGET_PCT,
-    )
-
-
-def late_rates(orders: DataFrame, pings: DataFrame) -> DataFrame:
-    """Per feed, the share of the rows in scope that arrived late, against its target."""
-    rows, late = F.count("*"), F.count_if(is_late())
-    share = percent(late, rows)
-    return _per_feed(
-        orders,
-        pings,
-        scoped_rows=rows,
+        duplicate_pct=percent(flagged, rows),
+        duplicate_ok=percent(flagged, rows) < DUPLICATE_TARGET_PCT,
+        scoped_rows=scoped,
         late_rows=late,
-        late_pct=share,
-        late_ok=share < LATE_TARGET_PCT,
+        late_pct=percent(late, scoped),
+        late_ok=percent(late, scoped) < LATE_TARGET_PCT,
     )
+    return both_feeds(orders.agg(*figures), pings.agg(*figures))
 
 
 def edge_case_counts(raw_orders: DataFrame) -> DataFrame:

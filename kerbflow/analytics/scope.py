@@ -52,3 +52,12 @@ class Scope:
         if self.zones is not None:
             return rows.where(F.col("zone_id").isin(*self.zones))
         return rows
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """All rows, with ``in_scope`` true for those that ``select`` keeps."""
+        if isinstance(self.zones, DataFrame):
+            listed = self.zones.select("zone_id", F.lit(True).alias("in_scope")).distinct()
+            rows, in_zones = look_up(rows, listed, "zone_id"), F.isnotnull("in_scope")
+        else:
+            in_zones = F.lit(True) if self.zones is None else F.col("zone_id").isin(*self.zones)
+        return rows.withColumn("in_scope", self.covers() & in_zones)

@@ -14,12 +14,12 @@ from kerbflow.functions.events import has_fix, has_status, is_filled, is_realist
 from kerbflow.functions.naming import named
 from kerbflow.operators.cleaning import first_arrivals
 from kerbflow.operators.combine import union_by_name
+from kerbflow.operators.pairs import join_pairs
 from kerbflow.operators.ranges import aggregate_ranges
 from kerbflow.operators.sequences import Sequences, previous, sum_before
-from kerbflow.sources.storage import materialize
+from kerbflow.sources.storage import Store, materialize
 
 TRACKING_HORIZON = timedelta(hours=2)
-JOIN_SALTS = 4
 
 # At one instant, a trip's start sorts before the pings and its end after them.
 _START, _PING, _END = 0, 1, 2
@@ -44,39 +44,27 @@ def track_assignments(
     assignments: DataFrame,
     pings: DataFrame,
     horizon: timedelta = TRACKING_HORIZON,
-    lateness: str = "20 minutes",
-    salts: int = JOIN_SALTS,
+    store: Store = materialize,
 ) -> DataFrame:
     """Join ``trackable_assignments`` to the ``trackable_pings`` within ``horizon`` after them.
 
-    Takes tables or streams. On streams, the time bound lets Spark forget a row once nothing within
-    ``lateness`` can match it. Stream joins get no help with skew from adaptive execution, so pings
-    are also keyed by time slot and dealt over ``salts``. The much rarer assignments are repeated
-    for each salt and for both slots that they reach.
+    Pings are also keyed by time slot, and the much rarer assignments stand in both slots that they
+    reach, so rows that are far apart never meet.
     """
     slot_s = math.ceil(horizon.total_seconds())
     first_slot = slot_number("assigned_at", slot_s)
-    assigned = (
-        assignments.withColumnsRenamed(
-            {"event_id": "assignment_event_id", "event_time": "assigned_at"}
-        )
-        .withWatermark("assigned_at", lateness)
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    seen = (
-        pings.withColumnsRenamed({"event_id": "ping_event_id", "event_time": "ping_time"})
-        .withWatermark("ping_time", lateness)
-        .withColumn("slot", slot_number("ping_time", slot_s))
-        .withColumn("salt", F.pmod(F.hash("ping_event_id"), salts))
-    )
-    same_job = [assigned[key] == seen[key] for key in ("order_id", "courier_id", "slot", "salt")]
+    assigned = assignments.withColumnsRenamed(
+        {"event_id": "assignment_event_id", "event_time": "assigned_at"}
+    ).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    seen = pings.withColumnsRenamed({"event_id": "ping_event_id", "event_time": "ping_time"})
+    seen = seen.withColumn("slot", slot_number("ping_time", slot_s))
+    pairs = join_pairs(seen, assigned, ["order_id", "courier_id", "slot"], store)
     in_time = F.col("ping_time").between(F.col("assigned_at"), F.col("assigned_at") + horizon)
-    return assigned.join(seen, [*same_job, in_time]).select(
+    return pairs.where(in_time).select(
         "assignment_event_id",
         "ping_event_id",
-        assigned["order_id"],
-        assigned["courier_id"],
+        "order_id",
+        "courier_id",
         "restaurant_id",
         "zone_id",
         "assigned_at",

@@ -7,21 +7,23 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import groupby
 
+from kerbflow.analytics.dashboard import REFRESH_INTERVALS_S, clock_ticks, keep_refreshing
 from kerbflow.analytics.scope import Scope
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.plans.catalog import PLANS
-from kerbflow.plans.common import AS_OF
 from kerbflow.session import build_session
 from kerbflow.sources import avro_files, json_files, landing
 from kerbflow.sources.files import list_files
 from kerbflow.sources.kafka import Topic, configured_topic
-from kerbflow.sources.messages import encode_messages
-from kerbflow.sources.storage import Folder
+from kerbflow.sources.messages import TOPIC_PARTITIONS, capture_messages
+from kerbflow.sources.storage import Folder, scratch_tables
 from kerbflow.sources.tables import Tables
-from kerbflow.streaming.job import StreamJob
+from kerbflow.streaming.job import LATENESS_MIN, StreamJob
+from kerbflow.streaming.reporting import publish_reports, zone_overview
 from kerbflow.streaming.services import SERVICES, start_services
 
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+_JOB_OPTIONS = ("as_of", "hours", "zones", "interval_s", "lateness_min", "train_until", "out")
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -34,11 +36,13 @@ def _list(_args: argparse.Namespace) -> None:
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
     """The given options in the form that the job takes them. Exits if it does not take one."""
     accepted = inspect.signature(PLANS[args.job].run).parameters
-    given = {name: vars(args)[name] for name in ("as_of", "hours", "zones", "train_until", "out")}
+    given = {name: vars(args)[name] for name in _JOB_OPTIONS}
     options = {name: value for name, value in given.items() if value is not None}
+    if accepted.keys() & {"scope", "as_of"} and "as_of" not in options:
+        raise SystemExit(f"{args.job} needs --as-of, the time to report for")
     if "scope" in accepted:
         scope = {name: options.pop(name) for name in ("as_of", "hours", "zones") if name in options}
-        options["scope"] = Scope(**{"as_of": AS_OF, **scope})
+        options["scope"] = Scope(**scope)
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.job} does not take: {', '.join(sorted(unknown))}")
     return options
@@ -66,15 +70,30 @@ def _stream(args: argparse.Namespace) -> None:
         topics = {feed: Tables(spark, args.captured).stream(feed.message_table) for feed in FEEDS}
     else:
         topics = {feed: _topic(feed).subscribe(spark) for feed in FEEDS}
-    with StreamJob("live", Folder(spark, args.out), live=not args.once) as job:
-        start_services(job, topics, args.services)
+    dimensions = args.dimensions or args.captured
+    folder = Folder(spark, args.out)
+    with StreamJob("live", folder, live=not args.once, lateness_min=args.lateness_min) as job:
+        start_services(job, topics, args.services, dimensions and Tables(spark, dimensions))
         job.supervise()
 
 
+def _dashboard(args: argparse.Namespace) -> None:
+    tables = Tables(build_session(), args.data_dir)
+    ticks = clock_ticks(args.interval_s)
+    scopes = (Scope(as_of, args.hours, args.zones or tables.zones) for as_of in ticks)
+    for headline in keep_refreshing(tables, scopes, Folder(tables.spark, args.out)):
+        headline.show(truncate=False)
+
+
+def _report(args: argparse.Namespace) -> None:
+    zone_overview(publish_reports(Folder(build_session(), args.out))).show(truncate=False)
+
+
 def _publish(args: argparse.Namespace) -> None:
     feed = _FEEDS_BY_NAME[args.feed]
-    events = Tables(build_session(), args.data_dir).read(feed.table)
-    _topic(feed).publish(encode_messages(events, feed))
+    topic, events = _topic(feed), Tables(build_session(), args.data_dir).read(feed.table)
+    with scratch_tables(events.sparkSession) as store:
+        topic.publish(store(capture_messages(events, feed, args.partitions)))
 
 
 def _import(args: argparse.Namespace) -> None:
@@ -115,8 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the result here as Parquet instead of showing it")
     run.add_argument("--out", help="where a job that writes keeps its outputs and progress")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="such as 2025-03-08T19:30Z")
-    run.add_argument("--hours", type=int, help="the dashboard's look-back")
+    run.add_argument("--hours", type=int, help="the dashboard's look-back, or a retention")
     run.add_argument("--zones", nargs="+", help="the dashboard's zones")
+    run.add_argument("--interval-s", type=int, help="the seconds between dashboard refreshes")
+    run.add_argument("--lateness-min", type=int, help="rows later than this are set aside")
     run.add_argument("--train-until", type=datetime.fromisoformat, help="where a backtest splits")
 
     stream = command("stream", _stream, "ingest both topics until stopped")
@@ -124,10 +145,23 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--with", dest="services", nargs="+", choices=SERVICES, default=[])
     stream.add_argument("--captured", help="read this data folder's topics instead of the broker")
     stream.add_argument("--once", action="store_true", help="handle what is waiting, then stop")
+    stream.add_argument("--dimensions", help="the data folder for enrichment and density")
+    stream.add_argument("--lateness-min", type=int, default=LATENESS_MIN, help="as for run")
+
+    dashboard = command("dashboard", _dashboard, "refresh the dashboard until stopped")
+    dashboard.add_argument("data_dir")
+    dashboard.add_argument("out")
+    dashboard.add_argument("--interval-s", type=int, choices=REFRESH_INTERVALS_S, default=30)
+    dashboard.add_argument("--hours", type=int, default=24, help="the look-back")
+    dashboard.add_argument("--zones", nargs="+", help="by default, those of the zones table")
+
+    report = command("report", _report, "store the zone reports from a stream's window outputs")
+    report.add_argument("out", help="the folder of a stream that runs with analytics")
 
     publish = command("publish", _publish, "replay a landed feed into its broker topic")
     publish.add_argument("feed", choices=_FEEDS_BY_NAME)
     publish.add_argument("data_dir")
+    publish.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="of the topic")
 
     for loader in (
         command("import", _import, "load a folder of JSON exports into a Parquet table"),

@@ -50,6 +50,9 @@ LOW_BATTERY_PCT = 15
 MAX_PING_GAP_S = 30
 LATE_AFTER_S = 60
 
+# How long positions may be kept outside the landed feed.
+RETENTION_HOURS = 72
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:

@@ -20,8 +20,8 @@ class Backtest:
     scores: DataFrame
 
     def report(self, folder: Folder) -> DataFrame:
-        """Store the scores in ``folder/scores``, log them, and return the predictions."""
-        scores = (folder / "scores").store(self.scores).first()
+        """Store the scores in ``folder``, log them, and return the predictions."""
+        scores = folder.store(self.scores).first()
         logger.info("%s: %s", folder.path, scores.asDict())
         return self.predictions
 

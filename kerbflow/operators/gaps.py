@@ -7,7 +7,7 @@ the intervals that hold the percentiles, until these are single values.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 import pandas as pd
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.combine import union_by_name
+from kerbflow.operators.pairs import join_pairs
 from kerbflow.operators.percentiles import buckets_holding, exact_percentiles
-from kerbflow.sources.storage import materialize
+from kerbflow.sources.storage import Store, materialize
 
 # A key with more distinct ends than this is crowded.
 MAX_LISTED_ENDS = 64
@@ -42,14 +43,15 @@ def _pairs_to_compare(starts: DataFrame, ends: DataFrame, limit: int) -> float:
     return left.join(right, ["key", "slot"]).agg(pairs).first()[0] or 0
 
 
-def list_gaps(starts: DataFrame, ends: DataFrame, key: str, limit: int) -> DataFrame:
+def list_gaps(
+    starts: DataFrame, ends: DataFrame, key: str, limit: int, join: Callable = join_pairs
+) -> DataFrame:
     """One row per start and matching end, with their ``gap``.
 
-    The join key includes the slot of length ``limit``. A crowded key therefore spreads over many
-    tasks, and rows that are far apart never meet.
+    The join key includes the slot of length ``limit``, so rows that are far apart never meet.
     """
     starts, ends = _in_slots(starts, ends, limit)
-    nearby, gap = starts.join(ends, [key, "slot"]), F.col("end") - F.col("start")
+    nearby, gap = join(starts, ends, [key, "slot"]), F.col("end") - F.col("start")
     return nearby.where((gap > 0) & (gap < limit)).withColumn("gap", gap).drop("slot")
 
 
@@ -59,6 +61,7 @@ def gap_percentiles(
     limit: int,
     quantiles: Mapping[str, float],
     max_listed_pairs: int = MAX_LISTED_PAIRS,
+    store: Store = materialize,
 ) -> DataFrame:
     """``exact_percentiles`` of the gaps per ``group``.
 
@@ -71,8 +74,8 @@ def gap_percentiles(
     if crowded.isEmpty() or _pairs_to_compare(starts, crowded_ends, limit) <= max_listed_pairs:
         gaps = _weighted_gaps(starts, ends, limit)
     else:
-        cells = _in_cells(starts, ends, materialize(crowded), limit)
-        gaps = _narrowed_histogram(*cells, limit, quantiles.values())
+        cells = _in_cells(starts, ends, store(crowded), limit, store)
+        gaps = _narrowed_histogram(*cells, limit, quantiles.values(), store)
     width = limit / _BUCKETS
     return exact_percentiles(gaps, ["group"], F.col("gap"), quantiles, width, F.col("weight"))
 
@@ -82,12 +85,14 @@ def _weighted(rows: DataFrame) -> DataFrame:
 
 
 def _weighted_gaps(starts: DataFrame, ends: DataFrame, limit: int) -> DataFrame:
-    pairs = list_gaps(starts, ends.withColumnRenamed("weight", "end_weight"), "key", limit)
+    """Only for keys that are known to have few pairs."""
+    ends = ends.withColumnRenamed("weight", "end_weight")
+    pairs = list_gaps(starts, ends, "key", limit, lambda left, right, on: left.join(right, on))
     return pairs.selectExpr("group", "gap", "weight * end_weight AS weight")
 
 
 def _in_cells(
-    starts: DataFrame, ends: DataFrame, crowded: DataFrame, limit: int
+    starts: DataFrame, ends: DataFrame, crowded: DataFrame, limit: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """Arrange weighted starts and ends so that every pair shares exactly one cell.
 
@@ -100,7 +105,7 @@ def _in_cells(
 
     others = [rows.join(crowded, "key", "left_anti") for rows in (starts, ends)]
     gaps = _weighted_gaps(*others, limit).groupBy("group", "gap")
-    listed = materialize(gaps.agg(F.sum("weight").alias("weight")))
+    listed = store(gaps.agg(F.sum("weight").alias("weight")))
     # The listed gaps of a group act as one more key, with a single start at 0.
     listed = listed.withColumn("key", F.concat(F.lit("group "), "group"))
     origins = listed.selectExpr("key", "group", "0 AS start", "1 AS weight").distinct()
@@ -109,8 +114,8 @@ def _in_cells(
         of_crowded(ends).unionByName(listed.selectExpr("key", "gap AS end", "weight")),
         limit,
     )
-    starts = materialize(starts.withColumn("shard", F.pmod(F.hash("start"), _SHARDS)))
-    return starts, materialize(ends.join(starts.select(*_CELL).distinct(), ["key", "slot"]))
+    starts = store(starts.withColumn("shard", F.pmod(F.hash("start"), _SHARDS)))
+    return starts, store(ends.join(starts.select(*_CELL).distinct(), ["key", "slot"]))
 
 
 def _count_shorter(
@@ -144,7 +149,7 @@ def _count_shorter(
 
 
 def _narrowed_histogram(
-    starts: DataFrame, ends: DataFrame, limit: int, quantiles: Collection[float]
+    starts: DataFrame, ends: DataFrame, limit: int, quantiles: Collection[float], store: Store
 ) -> DataFrame:
     """Weighted gaps that are exact at the quantiles, and rounded down everywhere else."""
     width = _BUCKETS
@@ -161,7 +166,7 @@ def _narrowed_histogram(
         # At most two rows per group and quantile: as many as the result has values.
         for group, lowest in deciding.select("group", "bucket").collect():
             lengths[group] |= {min(lowest + step * width, limit) for step in range(_BUCKETS + 1)}
-        counts.append(materialize(_count_shorter(starts, ends, lengths)))
+        counts.append(store(_count_shorter(starts, ends, lengths)))
         buckets = union_by_name(counts).distinct().withColumn("weight", weight).where("weight > 0")
         deciding = buckets_holding(buckets, quantiles)
     return buckets.select("group", "weight", F.col("bucket").alias("gap"))

@@ -3,8 +3,10 @@
 A job that writes takes ``out``, the folder to write to; without it, it uses a new folder under
 ``spark.checkpoint.dir``. Streaming jobs handle the rows that are waiting and then stop.
 
-Run again with the same ``out``, a streaming job continues with the rows that have arrived since, a
-job that replays a table finishes that replay, and any other job keeps what it has published.
+Run again with the same ``out``, streams, replays and imports take in what has arrived since.
+Exports and other snapshots of changed input appear beside the earlier ones, as ``<name>_v2`` and so
+on. A captured topic is never replaced, so publishing changed input to it is refused, and a numbered
+backfill stays as it was published.
 
 Where SQL can state a job's result, the constant ``<JOB>_SQL`` beside it does so in DuckDB's
 dialect, and the tests hold the job to it.

@@ -1,45 +1,51 @@
 """What the ready-made jobs share."""
 
 from datetime import UTC, datetime
-from functools import partial
 
-from kerbflow.session import executor_memory, run_together
+from pyspark.sql import SparkSession
+
 from kerbflow.sources.replay import Replay
-from kerbflow.sources.storage import output_folder
+from kerbflow.sources.storage import Folder, output_folder
 from kerbflow.sources.tables import Tables
-from kerbflow.streaming.job import StreamJob
+from kerbflow.streaming.job import LATENESS_MIN, StreamJob
 
 # No job reads the wall clock. These are the default reporting time and end of the training period.
 AS_OF = datetime(2025, 3, 8, 19, 30, tzinfo=UTC)
 TRAIN_UNTIL = datetime(2025, 3, 8, tzinfo=UTC)
 
-_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
-
-# Rows kept as state take some 25 times their size in Parquet, and must leave half the memory free.
-_MEMORY_PER_INPUT_BYTE = 50
-
 
 def stream_job(
-    name: str, out: str | None, tables: Tables, *inputs: str, live: bool = False
+    spark: SparkSession,
+    name: str,
+    out: str | None,
+    live: bool = False,
+    lateness_min: int = LATENESS_MIN,
 ) -> StreamJob:
-    """A job for streaming the tables ``inputs``; if ``live``, with no pause between batches.
-
-    Streams cannot coalesce their partitions, and each costs several files per batch. A run without
-    ``out`` will never see more input, so its state is sized for the input that there is.
-    """
-    job = StreamJob(name, output_folder(tables.spark, out, name), live, interval="0 seconds")
-    if out is None:
-        size = sum(tables.location(table).size() for table in inputs)
-        configured = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-        job.state_partitions = min(configured, 2 + size // _INPUT_BYTES_PER_STATE_PARTITION)
-        job.state_fits_in_memory = size * _MEMORY_PER_INPUT_BYTE <= executor_memory(tables.spark)
-    return job
+    """A job that keeps its outputs in ``out``; if ``live``, with no pause between batches."""
+    folder = output_folder(spark, out, name)
+    return StreamJob(name, folder, live, interval="0 seconds", lateness_min=lateness_min)
 
 
 def replay_tables(
     job: StreamJob, tables: Tables, *inputs: str, batches: int, clock: str = "ingestion_time"
 ) -> list[Replay]:
-    """A replay of each of the tables ``inputs``, kept in the job's folder."""
-    folder = job.folder / "replay"
-    cut = [partial(Replay, tables.read(table), clock, folder / table, batches) for table in inputs]
-    return run_together(job.spark, cut)
+    """A replay of each of the tables ``inputs``, with their new files queued as ``batches``."""
+    replays = []
+    with StreamJob(job.qualified("replay"), job.folder / "replay") as cutting:
+        for table in inputs:
+            rows = tables.stream(table)
+            replays.append(Replay(rows.schema, clock, cutting.folder / table, batches))
+            cutting.for_each_batch(rows, table, replays[-1].cut)
+        cutting.catch_up()
+    return replays
+
+
+def snapshot_folder(
+    tables: Tables, out: str | None, name: str, *inputs: str, options: str = ""
+) -> Folder:
+    """Where to publish an output that is made from the whole of the tables ``inputs``.
+
+    That is ``out/name``, or ``out/name_v2`` and so on once the tables or the ``options`` change.
+    """
+    folder = output_folder(tables.spark, out, name)
+    return folder.edition(name, tables.describe_files(*inputs) + options)

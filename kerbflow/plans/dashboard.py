@@ -1,17 +1,23 @@
 """The dashboard, as a whole and panel by panel. A single panel covers all zones by default."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analytics import panels, prep_times, quality
-from kerbflow.analytics.dashboard import read_panel, refresh_dashboard
+from kerbflow.analytics.dashboard import (
+    checked_interval,
+    keep_refreshing,
+    read_panel,
+    refresh_dashboard,
+)
 from kerbflow.analytics.scope import Scope
 from kerbflow.operators.cleaning import drop_flagged
+from kerbflow.operators.combine import union_by_name
 from kerbflow.plans import sql
 from kerbflow.plans.common import AS_OF
-from kerbflow.sources.storage import output_folder
+from kerbflow.sources.storage import materialize, output_folder
 from kerbflow.sources.tables import Tables
 
 LAST_DAY = Scope(AS_OF, hours=24)
@@ -51,6 +57,57 @@ FROM {sql.RECENT_ORDERS} SEMI JOIN zones USING (zone_id)
 """
 
 
+def dashboard_auto_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    interval_s: int = 30,
+    refreshes: int = 5,
+    hours: int = 24,
+    zones: Sequence[str] | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Replay the dashboard's last refreshes up to a time, and return each one's headline figures.
+
+    ``kerbflow dashboard`` runs the same refreshes by the clock, until it is stopped.
+    """
+    tables, step = Tables(spark, data_dir), timedelta(seconds=checked_interval(interval_s))
+    zones = tables.zones if zones is None else zones
+    scopes = (Scope(as_of - step * left, hours, zones) for left in reversed(range(refreshes)))
+    folder = output_folder(spark, out, "dashboard")
+    return union_by_name(keep_refreshing(tables, scopes, folder, keep=refreshes))
+
+
+def _refresh_sql(as_of: str) -> str:
+    def arrived(rows: str) -> str:
+        return f"(SELECT * FROM {rows} WHERE ingestion_time <= {as_of})"
+
+    def selected(rows: str) -> str:
+        return f"""(SELECT * FROM {arrived(rows)} SEMI JOIN zones USING (zone_id)
+            WHERE NOT is_duplicate AND event_time >= {as_of} - INTERVAL 24 HOUR)"""
+
+    return f"""
+SELECT {as_of} AS as_of, count(*) FILTER (event_type = 'ORDER_PLACED') AS orders_placed,
+    coalesce(sum(order_value_cents) FILTER (event_type = 'ORDER_PLACED'), 0) / 100 AS revenue_eur,
+    100 * count(*) FILTER (event_type = 'ORDER_CANCELLED') / greatest(orders_placed, 1)
+        AS cancellation_rate_pct,
+    (SELECT count(DISTINCT courier_id) FROM {selected(sql.PINGS)}
+        WHERE courier_status = 'ONLINE_DELIVERING') AS active_couriers,
+    avg(delivery_duration_seconds) FILTER (event_type = 'ORDER_DELIVERED') / 60 AS avg_delivery_min,
+    (SELECT count(*) FROM {arrived(sql.ORDERS)}) AS raw_order_events,
+    (SELECT count(*) FROM {arrived(sql.PINGS)}) AS raw_courier_events,
+    CASE WHEN count(*) = 0 THEN 'No data'
+        WHEN max(event_time) > {as_of} - INTERVAL 60 MINUTE THEN 'Live' ELSE 'Stale' END AS status
+FROM {selected(sql.ORDERS)}
+"""
+
+
+DASHBOARD_AUTO_REFRESH_SQL = "UNION ALL".join(
+    _refresh_sql(f"({sql.AS_OF} - INTERVAL {30 * left} SECOND)") for left in range(5)
+)
+
+
 def hourly_orders_revenue(
     spark: SparkSession, data_dir: str, *, scope: Scope = LAST_DAY
 ) -> DataFrame:
@@ -178,10 +235,13 @@ FROM ({_prep_times_sql(sql.RECENT_ORDERS)}) GROUP BY ALL
 
 def worst_zones(spark: SparkSession, data_dir: str, *, scope: Scope = LAST_DAY) -> DataFrame:
     """The zones with the least even prep times, the most cancellations and the highest surge."""
+    tables = Tables(spark, data_dir)
+    orders, pings = scope.select(tables.orders), scope.select(tables.pings)
+    totals = materialize(panels.order_totals(orders))
     return panels.worst_zones(
-        prep_percentiles_by_zone(spark, data_dir, scope=scope),
-        zone_cancellation_signal(spark, data_dir, scope=scope),
-        zone_surge(spark, data_dir, scope=scope),
+        prep_times.prep_percentiles(orders),
+        panels.zone_cancellation_signal(totals),
+        panels.zone_surge(orders, pings, totals=totals),
     )
 
 
@@ -284,9 +344,7 @@ FROM (
 def data_quality_panel(spark: SparkSession, data_dir: str, *, scope: Scope = LAST_DAY) -> DataFrame:
     """Each feed's duplicate rate over all time and late rate in scope, against their targets."""
     tables = Tables(spark, data_dir)
-    orders, pings = tables.orders, tables.pings
-    late = quality.late_rates(scope.select(orders), scope.select(pings))
-    return quality.duplicate_rates(orders, pings).join(late, "feed")
+    return quality.data_quality(scope.mark(tables.orders), scope.mark(tables.pings))
 
 
 def _quality_sql(feed: str, rows: str) -> str:

@@ -1,26 +1,33 @@
 """Jobs that read or write broker messages. A message table stands for a captured topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import COURIERS, FEEDS, ORDERS, Feed
 from kerbflow.functions.naming import named
 from kerbflow.operators.combine import both_feeds
-from kerbflow.operators.partitioning import spread
+from kerbflow.operators.numbering import numbered
 from kerbflow.plans.common import replay_tables, stream_job
+from kerbflow.session import run_together
 from kerbflow.sources.kafka import configured_topic
-from kerbflow.sources.messages import capture_messages, rejected_messages
+from kerbflow.sources.messages import (
+    capture_messages,
+    decode_messages,
+    publish_capture,
+    rejected_messages,
+)
 from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.analytics import start_analytics, summarise_outputs
 from kerbflow.streaming.ingestion import read_landed, start_ingestion, verify_landing
 from kerbflow.streaming.job import StreamJob
-
-_MESSAGE_TABLES = [feed.message_table for feed in FEEDS]
+from kerbflow.streaming.reporting import publish_reports, zone_overview
 
 
 def _ingest(tables: Tables, feed: Feed, out: str | None) -> DataFrame:
-    with stream_job("ingest", out, tables, feed.message_table) as job:
+    with stream_job(tables.spark, "ingest", out) as job:
         start_ingestion(job, {feed: tables.stream(feed.message_table)})
         job.catch_up()
     return read_landed(job, feed).select(*feed.columns)
@@ -41,30 +48,36 @@ def ingest_both_feeds_with_restart(
 ) -> DataFrame:
     """Land both topics with a stop and restart halfway, and total what landed in each zone."""
     tables = Tables(spark, data_dir)
-    job = stream_job("restart", out, tables, *_MESSAGE_TABLES, live=True)
-    replays = replay_tables(job, tables, *_MESSAGE_TABLES, batches=2, clock="enqueued_at")
-    for _half in range(2):
+    job = stream_job(spark, "restart", out, live=True)
+    topics = [feed.message_table for feed in FEEDS]
+    replays = replay_tables(job, tables, *topics, batches=2, clock="enqueued_at")
+    for stretch in (1, None):
         with job:
             start_ingestion(job, {feed: replay.stream for feed, replay in zip(FEEDS, replays)})
-            job.play(*replays, batches=1)
+            job.play(*replays, batches=stretch)
     return verify_landing(job)
 
 
 def subscribe_live_topics(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, live: bool = False
 ) -> DataFrame:
     """Land what has arrived on both topics since the last run, and total it per feed and zone.
 
     A feed is read from the broker if the session configures its topic (see ``configured_topic``),
     and otherwise from its captured topic in the data folder. The result's ``source`` says which.
+
+    A broker needs ``out``: the first run only saves the newest offsets there, and later runs go on
+    from them. A ``live`` run lands every 5 seconds until its streams are stopped.
     """
     tables = Tables(spark, data_dir)
     brokers = {feed: topic for feed in FEEDS if (topic := configured_topic(spark, feed))}
+    if brokers and not out:
+        raise ValueError("reading from a broker needs out, the folder that keeps its offsets")
     topics = {feed: topic.subscribe(spark) for feed, topic in brokers.items()}
     topics |= {feed: tables.stream(feed.message_table) for feed in FEEDS if feed not in brokers}
-    with StreamJob("subscribe", output_folder(spark, out, "subscribe")) as job:
+    with StreamJob("subscribe", output_folder(spark, out, "subscribe"), live) as job:
         start_ingestion(job, topics, quarantine=True)
-        job.catch_up()
+        job.supervise()
     from_broker = F.col("feed").isin(*(feed.name for feed in brokers))
     source = F.when(from_broker, "broker").otherwise("capture")
     return verify_landing(job).withColumn("source", source)
@@ -75,28 +88,50 @@ def run_analytics_from_messages(
 ) -> DataFrame:
     """Run all seven window outputs from the two topics, and summarise each per zone."""
     tables = Tables(spark, data_dir)
-    with stream_job("analytics", out, tables, *_MESSAGE_TABLES) as job:
+    with stream_job(spark, "analytics", out) as job:
         outputs = start_analytics(job, {feed: tables.stream(feed.message_table) for feed in FEEDS})
         job.catch_up()
     return summarise_outputs(outputs)
 
 
+def reports_from_streamed_windows(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Run the analytics job, then store every zone report from its windows and give an overview."""
+    tables = Tables(spark, data_dir)
+    with stream_job(spark, "reported", out) as job:
+        start_analytics(job, {feed: tables.stream(feed.message_table) for feed in FEEDS})
+        job.catch_up()
+    return zone_overview(publish_reports(job.folder))
+
+
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
     """Store both topics' undecodable messages, bytes and all, and list them with the reason."""
     tables = Tables(spark, data_dir)
-    rejected = (rejected_messages(tables.read(feed.message_table), feed) for feed in FEEDS)
-    stored = (output_folder(spark, out, "messages") / "quarantine").store(both_feeds(*rejected))
-    return stored.select(
+    rejected = (rejected_messages(tables.stream(feed.message_table), feed) for feed in FEEDS)
+    with stream_job(spark, "messages", out) as job:
+        read_back = job.append(both_feeds(*rejected), "quarantine")
+        job.catch_up()
+    return read_back().select(
         "feed", "msg_partition", "msg_offset", "enqueued_at", "reason", "value_bytes"
     )
 
 
+def _capture(tables: Tables, feed: Feed, out: str | None, gapless: bool = False) -> DataFrame:
+    name = f"{feed.message_table}.parquet"
+    source = f"{tables.describe_files(feed.table)} {gapless}"
+    folder = output_folder(tables.spark, out, "messages")
+    if folder.edition(name, source) != folder / name:
+        # Consumers hold offsets into a topic, so it can be neither replaced nor renumbered.
+        raise FileExistsError(f"{out} holds {name} from other input; publish to a new folder")
+    messages = capture_messages(tables.read(feed.table), feed, gapless=gapless)
+    return publish_capture(messages, folder / name)
+
+
 def _publish(tables: Tables, feed: Feed, out: str | None) -> DataFrame:
-    published = Tables(tables.spark, output_folder(tables.spark, out, "messages").path)
-    messages = capture_messages(spread(tables.read(feed.table)), feed)
-    stored = published.location(feed.message_table).store(messages)
+    stored = _capture(tables, feed, out)
     as_hex = named(key_hex=F.lower(F.hex("msg_key")), value_hex=F.lower(F.hex("msg_value")))
     return stored.select("event_id", *as_hex)
 
@@ -113,3 +148,19 @@ def publish_courier_messages(
 ) -> DataFrame:
     """Write the ping table as a captured topic, making ``out`` a data folder to ingest from."""
     return _publish(Tables(spark, data_dir), COURIERS, out)
+
+
+def replay_topics_in_arrival_order(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Write both feeds as captured topics whose offsets count arrivals, and list their messages."""
+    tables, place = Tables(spark, data_dir), ("msg_partition", "msg_offset", "enqueued_at")
+
+    def replay(feed: Feed) -> DataFrame:
+        held = decode_messages(_capture(tables, feed, out, gapless=True), feed, *place)
+        return held.select("zone_id", *place, "event_id", "event_time")
+
+    topics = both_feeds(*run_together(spark, [partial(replay, feed) for feed in FEEDS]))
+    return numbered(topics, ["feed", "zone_id"], ["msg_offset"], "earlier").selectExpr(
+        "feed", "zone_id", "earlier + 1 AS zone_position", *place, "event_id", "event_time"
+    )

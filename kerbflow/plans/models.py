@@ -1,17 +1,25 @@
-"""Backtests of the predictive models. Each logs its scores and stores them in ``out/scores``."""
+"""Backtests of the predictive models.
+
+Each logs its scores and stores them in ``out/scores``, or for other input in ``out/scores_v2``, ...
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.feeds import COURIERS, ORDERS
 from kerbflow.models.live_eta import backtest_eta
 from kerbflow.models.offline_risk import backtest_offline_risk
 from kerbflow.models.ride_time import backtest_ride_time
-from kerbflow.plans.common import TRAIN_UNTIL
-from kerbflow.sources.storage import output_folder
+from kerbflow.plans.common import TRAIN_UNTIL, snapshot_folder
+from kerbflow.sources.storage import Folder
 from kerbflow.sources.tables import Tables
 
 
+def _scores(tables: Tables, out: str | None, train_until: datetime, *inputs: str) -> Folder:
+    return snapshot_folder(tables, out, "scores", *inputs, options=train_until.isoformat())
+
+
 def delivery_time_model(
     spark: SparkSession,
     data_dir: str,
@@ -22,7 +30,7 @@ def delivery_time_model(
     """Predict, at pickup, how long each ride after the training period takes."""
     tables = Tables(spark, data_dir)
     backtest = backtest_ride_time(tables.orders, tables.couriers, train_until)
-    return backtest.report(output_folder(spark, out, "ride-time"))
+    return backtest.report(_scores(tables, out, train_until, ORDERS.table, "couriers"))
 
 
 def live_eta_model(
@@ -35,7 +43,7 @@ def live_eta_model(
     """Predict the seconds left until delivery at each delivering ping after the training period."""
     tables = Tables(spark, data_dir)
     backtest = backtest_eta(tables.orders, tables.pings, train_until)
-    return backtest.report(output_folder(spark, out, "eta"))
+    return backtest.report(_scores(tables, out, train_until, ORDERS.table, COURIERS.table))
 
 
 def offline_risk_model(
@@ -46,5 +54,6 @@ def offline_risk_model(
     out: str | None = None,
 ) -> DataFrame:
     """Predict the risk of dropping offline at each delivering ping after the training period."""
-    backtest = backtest_offline_risk(Tables(spark, data_dir).pings, train_until)
-    return backtest.report(output_folder(spark, out, "offline-risk"))
+    tables = Tables(spark, data_dir)
+    backtest = backtest_offline_risk(tables.pings, train_until)
+    return backtest.report(_scores(tables, out, train_until, COURIERS.table))

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analytics import leaderboards, reports
+from kerbflow.feeds import COURIERS, ORDERS
 from kerbflow.plans import sql, windows
+from kerbflow.plans.common import snapshot_folder
 from kerbflow.session import run_together
-from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 
 
@@ -210,7 +211,8 @@ WINDOW_LEADERBOARDS_SQL = "UNION ALL".join(
 
 def top_landed_windows(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the window results, then list the newest and the worst of what was stored."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, out, "windows")
+    tables = Tables(spark, data_dir)
+    folder = snapshot_folder(tables, out, "windows", ORDERS.table, COURIERS.table)
     results = leaderboards.board_windows(tables.orders, tables.pings)
     writes = [partial((folder / board).store, rows) for board, rows in results.items()]
     stored = dict(zip(results, run_together(spark, writes)))

@@ -9,10 +9,13 @@ from kerbflow.operators.combine import both_feeds
 from kerbflow.plans import sql
 from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.plans.couriers import COURIER_SESSIONS_SQL, ORDER_PING_JOIN_SQL
+from kerbflow.plans.stream_windows import STREAM_ORDER_DENSITY_SQL
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.alerts import start_anomaly_alerts, start_sla_alerts
 from kerbflow.streaming.dedupe import FirstArrivals
+from kerbflow.streaming.job import LATENESS_MIN
 from kerbflow.streaming.recent import RecentRows
+from kerbflow.streaming.services import MONITORING, Inputs, Services, verify_monitoring
 from kerbflow.streaming.sessions import CourierSessions
 from kerbflow.streaming.tracking import start_order_tracking
 from kerbflow.streaming.upsert import start_upserts
@@ -21,7 +24,7 @@ from kerbflow.streaming.upsert import start_upserts
 def live_recent_events(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Keep each feed's 20 newest rows in the views ``live_recent_orders`` and ``..._couriers``."""
     tables = Tables(spark, data_dir)
-    with stream_job("live", out, tables, ORDERS.table, COURIERS.table) as job:
+    with stream_job(spark, "live", out) as job:
         orders = RecentRows(job, ORDERS, tables.order_stream)
         pings = RecentRows(job, COURIERS, tables.ping_stream)
         job.catch_up()
@@ -54,8 +57,9 @@ def stream_dedupe_pings(spark: SparkSession, data_dir: str, *, out: str | None =
     """Land each ping of the stream exactly once, without the fields in which copies differ."""
     tables = Tables(spark, data_dir)
     shared = [name for name in COURIERS.columns if name not in ("ingestion_time", "is_duplicate")]
-    with stream_job("clean", out, tables, COURIERS.table) as job:
+    with stream_job(spark, "clean", out) as job:
         clean = FirstArrivals(job, "pings", tables.ping_stream, lambda pings: pings.select(*shared))
+        clean.start()
         job.catch_up()
     return clean.read()
 
@@ -68,7 +72,7 @@ SELECT * EXCLUDE (ingestion_time, is_duplicate) FROM {sql.DISTINCT_PINGS}
 def stream_sla_breaches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Append one alert for each delivery that ends more than ten minutes after its estimate."""
     tables = Tables(spark, data_dir)
-    with stream_job("alerts", out, tables, ORDERS.table) as job:
+    with stream_job(spark, "alerts", out) as job:
         alerts = start_sla_alerts(job, tables.order_stream)
         job.catch_up()
     return alerts.read()
@@ -86,7 +90,7 @@ FROM {sql.DISTINCT_ORDERS} e WHERE event_type = 'ORDER_DELIVERED' AND minutes_la
 def stream_anomalies(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Append both feeds' impossible durations, impossible speeds and outages to one output."""
     tables = Tables(spark, data_dir)
-    with stream_job("alerts", out, tables, ORDERS.table, COURIERS.table) as job:
+    with stream_job(spark, "alerts", out) as job:
         anomalies = start_anomaly_alerts(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return anomalies.read()
@@ -116,8 +120,9 @@ def stream_enrich_orders(
 ) -> DataFrame:
     """Attach zone, restaurant and courier details to every order event on the stream."""
     tables = Tables(spark, data_dir)
-    enriched = enrich_orders(tables.order_stream, tables.zones, tables.restaurants, tables.couriers)
-    with stream_job("enriched", out, tables, ORDERS.table) as job:
+    details = (tables.zones, tables.restaurants, tables.couriers)
+    enriched = enrich_orders(tables.order_stream, *details, profile=tables.orders)
+    with stream_job(spark, "enriched", out) as job:
         read_back = job.append(enriched, "orders")
         job.catch_up()
     return read_back()
@@ -135,12 +140,40 @@ LEFT JOIN couriers c ON c.courier_id = e.courier_id
 """
 
 
-def stream_courier_sessions(
+def run_monitoring_services(
     spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Run enrichment, the heat map and both alert streams together, and total them per zone."""
+    tables = Tables(spark, data_dir)
+    inputs = Inputs(tables.order_stream, tables.ping_stream, tables.orders, tables)
+    with stream_job(spark, "monitoring", out) as job:
+        services = Services(job, inputs).start(*MONITORING)
+        job.catch_up()
+    return verify_monitoring(services, tables.pings)
+
+
+RUN_MONITORING_SERVICES_SQL = f"""
+SELECT zone_id, count(matched) AS enriched_rows, count(*) FILTER (matched) AS matched_rows,
+    count(orders_placed) AS density_windows, coalesce(max(orders_placed), 0) AS peak_density,
+    count(minutes_late) AS sla_alerts, count(anomaly) AS anomalies
+FROM (
+    SELECT zone_id, coalesce(zone_id IN (SELECT zone_id FROM zones)
+        AND restaurant_id IN (SELECT restaurant_id FROM restaurants)
+        AND courier_id IN (SELECT courier_id FROM couriers), false) AS matched FROM order_events
+    UNION ALL BY NAME SELECT zone_id FROM courier_pings
+    UNION ALL BY NAME SELECT zone_id, orders_placed FROM ({STREAM_ORDER_DENSITY_SQL})
+    UNION ALL BY NAME SELECT zone_id, minutes_late FROM ({STREAM_SLA_BREACHES_SQL})
+    UNION ALL BY NAME SELECT zone_id, anomaly FROM ({STREAM_ANOMALIES_SQL}))
+GROUP BY zone_id
+"""
+
+
+def stream_courier_sessions(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, lateness_min: int = LATENESS_MIN
 ) -> DataFrame:
     """Cut each courier's ping stream into activity sessions; returns closed and open ones."""
     tables = Tables(spark, data_dir)
-    with stream_job("activity", out, tables, COURIERS.table) as job:
+    with stream_job(spark, "activity", out, lateness_min=lateness_min) as job:
         sessions = CourierSessions(job, tables.ping_stream)
         job.catch_up()
     return sessions.all()
@@ -150,11 +183,11 @@ STREAM_COURIER_SESSIONS_SQL = COURIER_SESSIONS_SQL
 
 
 def stream_order_ping_join(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, lateness_min: int = LATENESS_MIN
 ) -> DataFrame:
     """Join the two streams to follow each assigned order through its courier's pings."""
     tables = Tables(spark, data_dir)
-    with stream_job("tracking", out, tables, ORDERS.table, COURIERS.table) as job:
+    with stream_job(spark, "tracking", out, lateness_min=lateness_min) as job:
         read_back = start_order_tracking(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return read_back()
@@ -166,7 +199,7 @@ STREAM_ORDER_PING_JOIN_SQL = ORDER_PING_JOIN_SQL
 def _replay_into_state(
     tables: Tables, feed: Feed, rule: StateRule, out: str | None, batches: int
 ) -> DataFrame:
-    job = stream_job("state", out, tables, feed.table, live=True)
+    job = stream_job(tables.spark, "state", out, live=True)
     (replay,) = replay_tables(job, tables, feed.table, batches=batches)
     with job:
         state = start_upserts(job, feed.name, replay.stream, rule)

@@ -8,12 +8,12 @@ from kerbflow.plans import windows as on_tables
 from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming import analytics, monitors
+from kerbflow.streaming.job import LATENESS_MIN
 
 
 def _stored_and_live(metric: analytics.Metric, tables: Tables, out: str | None) -> DataFrame:
-    with stream_job("windows", out, tables, metric.feed.table) as job:
-        output = metric.output(job, tables.stream(metric.feed.table))
-        output.store_closed().publish_revisions()
+    with stream_job(tables.spark, "windows", out) as job:
+        output = metric.output(job, tables.stream(metric.feed.table)).store_and_publish()
         job.catch_up()
     return output.latest()
 
@@ -77,7 +77,7 @@ def stream_delivery_time_series(
 ) -> DataFrame:
     """Land the closed five-minute windows of mean ride time, which spike detection reads."""
     tables = Tables(spark, data_dir)
-    with stream_job("windows", out, tables, ORDERS.table) as job:
+    with stream_job(spark, "windows", out) as job:
         series = analytics.DELIVERY_SERIES.output(job, tables.order_stream).store_closed()
         job.catch_up()
     return series.closed()
@@ -94,7 +94,7 @@ def stream_demand_supply_windows(
 ) -> DataFrame:
     """Combine both streams into a live health status per zone and five minutes."""
     tables = Tables(spark, data_dir)
-    with stream_job("windows", out, tables, ORDERS.table, COURIERS.table) as job:
+    with stream_job(spark, "windows", out) as job:
         output = monitors.start_zone_health(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return output.latest()
@@ -113,11 +113,11 @@ FROM (
 
 
 def stream_placed_revenue_windows(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, lateness_min: int = LATENESS_MIN
 ) -> DataFrame:
     """Stream true volume and revenue per zone, counting each placement exactly once."""
     tables = Tables(spark, data_dir)
-    with stream_job("windows", out, tables, ORDERS.table) as job:
+    with stream_job(spark, "windows", out, lateness_min=lateness_min) as job:
         output = monitors.start_placed_revenue(job, tables.order_stream)
         job.catch_up()
     return output.latest()
@@ -136,7 +136,7 @@ def stream_order_density(
 ) -> DataFrame:
     """Stream a rolling quarter-hour count of new orders per zone, located for a heat map."""
     tables = Tables(spark, data_dir)
-    with stream_job("windows", out, tables, ORDERS.table) as job:
+    with stream_job(spark, "windows", out) as job:
         output = monitors.start_order_density(job, tables.order_stream, tables.zones)
         job.catch_up()
     return output.latest()
@@ -155,7 +155,7 @@ def stream_utilisation_windows(
 ) -> DataFrame:
     """Stream how busy each zone's couriers are: delivering against idle, per quarter hour."""
     tables = Tables(spark, data_dir)
-    with stream_job("windows", out, tables, COURIERS.table) as job:
+    with stream_job(spark, "windows", out) as job:
         output = monitors.start_utilisation(job, tables.ping_stream)
         job.catch_up()
     return output.latest()
@@ -177,7 +177,7 @@ def stream_delay_percentiles(
 ) -> DataFrame:
     """Monitor the arrival delay of both streams, with approximate percentiles per quarter hour."""
     tables = Tables(spark, data_dir)
-    with stream_job("windows", out, tables, ORDERS.table, COURIERS.table) as job:
+    with stream_job(spark, "windows", out) as job:
         output = monitors.start_delays(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
     return output.latest()
@@ -192,10 +192,10 @@ def replay_revenue_with_late_cutoff(
     resumed, as it would be for a deployment.
     """
     tables = Tables(spark, data_dir)
-    job = stream_job("replay", out, tables, ORDERS.table, live=True)
+    job = stream_job(spark, "replay", out, live=True)
     (replay,) = replay_tables(job, tables, ORDERS.table, batches=batches)
     revenue = analytics.REVENUE.output(job, replay.stream)
-    for stretch in (batches // 2, batches):
+    for stretch in (batches // 2, None):
         with job:
             revenue.store_closed()
             job.play(replay, batches=stretch)
@@ -209,7 +209,7 @@ def live_window_change_feed(
 ) -> DataFrame:
     """Replay both feeds as they arrived, and return every window revision sent to live viewers."""
     tables = Tables(spark, data_dir)
-    with stream_job("changes", out, tables, ORDERS.table, COURIERS.table, live=True) as job:
+    with stream_job(spark, "changes", out, live=True) as job:
         orders, pings = replay_tables(job, tables, ORDERS.table, COURIERS.table, batches=batches)
         streams = {ORDERS: orders.stream, COURIERS: pings.stream}
         outputs = {

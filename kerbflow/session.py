@@ -39,12 +39,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def executor_memory(spark: SparkSession) -> int:
-    """The bytes that the smallest executor has for data; 0 while that is unknown."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then put the caller's values back."""

@@ -19,8 +19,9 @@ from kerbflow.sources.conform import (
     is_complete,
     with_delivery_timestamps,
 )
-from kerbflow.sources.landing import publish_by_date
-from kerbflow.sources.storage import Folder
+from kerbflow.sources.landing import load_by_date
+from kerbflow.sources.loads import Loads
+from kerbflow.sources.storage import Folder, scratch_tables
 
 # The class ships with Spark itself; only its short name "avro" needs the spark-avro package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -115,7 +116,7 @@ def _reader_schema(feed: Feed) -> StructType:
 
 
 def import_avro(source: Folder, feed: Feed, target: Folder) -> tuple[DataFrame, DataFrame]:
-    """Load the ``.avro`` files under ``source``, of any mix of file schemas, as ``target/events``.
+    """Add the new ``.avro`` files under ``source``, of any file schemas, to ``target/events``.
 
     Returns that table and ``target/rejected``, which holds the records that lack a required field
     with their ``file_path``. A damaged file fails the import, so that half of one is never taken.
@@ -123,6 +124,11 @@ def import_avro(source: Folder, feed: Feed, target: Folder) -> tuple[DataFrame,
     reader = source.spark.read.format(AVRO_FORMAT).schema(_reader_schema(feed))
     stored = reader.options(pathGlobFilter="*.avro", recursiveFileLookup=True).load(source.path)
     located = stored.withColumn("file_path", F.col("_metadata.file_path"))
-    records = conform(located, feed, "file_path")
-    events = publish_by_date(records.where(is_complete(feed)).drop("file_path"), target / "events")
-    return events, (target / "rejected").store(records.where(~is_complete(feed)))
+    events, rejected = Loads(target / "events"), Loads(target / "rejected")
+    with scratch_tables(source.spark) as store:
+        records = store(conform(events.not_taken(located), feed, "file_path"))
+        faulty = rejected.not_taken(records.where(~is_complete(feed)))
+        rejected.add(faulty, faulty.select("file_path").distinct())
+        complete = records.where(is_complete(feed)).drop("file_path")
+        table = load_by_date(complete, records.select("file_path").distinct(), events)
+    return table, rejected.read(faulty.schema)

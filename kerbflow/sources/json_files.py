@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -12,12 +12,15 @@ from kerbflow.functions.naming import named
 from kerbflow.operators.ranking import top_rows
 from kerbflow.sources.conform import FORMER_NAMES, conform, is_complete, with_delivery_timestamps
 from kerbflow.sources.files import list_files
-from kerbflow.sources.storage import Folder
+from kerbflow.sources.loads import Loads
+from kerbflow.sources.storage import Folder, scratch_tables
 
 logger = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 200
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 @dataclass(frozen=True)
 class ImportReport:
@@ -41,27 +44,30 @@ def dialect_schema(feed: Feed) -> StructType:
     return StructType([StructField(name, kind) for name, kind in keys.items()])
 
 
-def _array_elements(body: str) -> Column:
-    """The elements as JSON text, or null unless the body is exactly one complete array.
+def _array_elements(body: Column) -> Column:
+    """The elements as text, or null unless the body is exactly one complete array.
 
-    ``from_json`` ignores whatever follows the first value. Placed inside an object, the body must
-    end cleanly for the parser to reach the key after it.
+    ``from_json`` ignores whatever follows the first value. So the body is followed by its own hash,
+    which it cannot imitate, and counts only if the parser finds that hash as the very next value.
     """
-    wrapped = F.concat(F.lit('{"elements":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(
-        wrapped, "elements array<string>, complete boolean", {"allowSingleQuotes": "false"}
-    )
-    return F.when(parsed["complete"], parsed["elements"])
+    seal = F.md5(body)
+    sealed = F.concat(F.lit("["), body, F.lit(',["'), seal, F.lit('"]]'))
+    values = F.from_json(sealed, "array<array<string>>", _STRICT_JSON)
+    return F.when(F.get(values, 1) == F.array(seal), F.get(values, 0))
 
 
 def _parse(files: DataFrame, feed: Feed) -> DataFrame:
     """A row per array element, and one with a null ``position`` for each file without any."""
-    arrays = files.select("file_path", _array_elements("body").alias("elements"))
+    body = F.col("body")
+    # As text, a string that holds JSON looks like an object. With escapes blanked it has no quotes.
+    blanked = F.when(body.contains("\\"), _array_elements(F.regexp_replace(body, r"\\.", "_")))
+    arrays = files.select("file_path", *named(element=_array_elements(body), blanked=blanked))
+    pairs = F.arrays_zip("element", F.coalesce("blanked", "element").alias("blanked"))
     elements = arrays.select(
         "file_path",
-        F.col("elements").isNotNull().alias("readable"),
-        F.posexplode_outer("elements").alias("position", "element"),
-    )
+        F.col("element").isNotNull().alias("readable"),
+        F.posexplode_outer(pairs).alias("position", "pair"),
+    ).withColumn("element", F.when(F.col("pair.blanked").contains('"'), F.col("pair.element")))
     # Unpacking through a generator keeps later filters from parsing the element once per column.
     event = F.inline_outer(F.array(F.from_json("element", dialect_schema(feed))))
     origin = ("file_path", "readable", "position")
@@ -83,20 +89,26 @@ def events_in_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def import_files(files: DataFrame, feed: Feed, target: Folder) -> tuple[DataFrame, ImportReport]:
-    """Store the files' events as a Parquet table; return it, and what was rejected on the way."""
-    counts = named(
-        files=F.count_if(F.zeroifnull("position") == 0),
-        rejected_files=F.count_if(~F.col("readable")),
-        imported_events=F.count_if("accepted"),
-        rejected_events=F.count_if(F.col("position").isNotNull() & ~F.col("accepted")),
-    )
-    parsed, tally = _parse(files, feed), Observation()
-    events = with_delivery_timestamps(_accepted(parsed.observe(tally, *counts))).drop("position")
-    written = target.publish_table(events)
-    report = ImportReport(**(tally.get if written else parsed.agg(*counts).first().asDict()))
+    """Add the events of the files that it does not hold yet to the Parquet table ``target``.
+
+    Returns the whole table, and a report on all the files behind it.
+    """
+    counts = {
+        "files": F.count_if(F.zeroifnull("position") == 0),
+        "rejected_files": F.count_if(~F.col("readable")),
+        "imported_events": F.count_if("accepted"),
+        "rejected_events": F.count_if(F.col("position").isNotNull() & ~F.col("accepted")),
+    }
+    table = Loads(target)
+    with scratch_tables(target.spark) as store:
+        parsed = store(_parse(table.not_taken(files), feed))
+        events = with_delivery_timestamps(_accepted(parsed)).drop("position")
+        table.add(events, parsed.groupBy("file_path").agg(*named(**counts)))
+    totals = table.receipts().agg(*(F.zeroifnull(F.sum(name)) for name in counts))
+    report = ImportReport(*totals.first())
     rejected = report.rejected_files or report.rejected_events
     logger.log(logging.WARNING if rejected else logging.INFO, "%s: %s", target.path, report)
-    return target.read_table(events.schema), report
+    return table.read(events.schema), report
 
 
 def export_sample(events: DataFrame, feed: Feed, target: Folder, size: int = SAMPLE_SIZE) -> None:

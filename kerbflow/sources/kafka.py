@@ -1,10 +1,12 @@
 """Topics on a Kafka-compatible broker. Needs the spark-sql-kafka package on the cluster."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.feeds import Feed
+from kerbflow.sources.files import as_pattern
 
 # Kafka source column -> its name in this library.
 _MESSAGE_COLUMNS = {
@@ -15,6 +17,7 @@ _MESSAGE_COLUMNS = {
     "value": "msg_value",
 }
 
+_RECORD_COLUMNS = ("partition", "key", "value")
 _TOPIC_SETTINGS = ("servers", "topic", "username", "password")
 _PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
@@ -29,6 +32,17 @@ def as_messages(records: DataFrame) -> DataFrame:
     return records.select(*_MESSAGE_COLUMNS).withColumnsRenamed(_MESSAGE_COLUMNS)
 
 
+def sending_steps(capture: DataFrame) -> Iterator[DataFrame]:
+    """A stored capture as records for Spark's Kafka sink, one file after the other.
+
+    A partition keeps its order only if one task at a time writes to it.
+    """
+    for path in sorted(capture.inputFiles()):
+        messages = capture.sparkSession.read.schema(capture.schema).parquet(as_pattern(path))
+        in_order = messages.repartition("msg_partition").sortWithinPartitions("msg_offset")
+        yield in_order.select("msg_partition", "msg_key", "msg_value").toDF(*_RECORD_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Topic:
     """One topic with credentials of its own, reached over TLS with SASL/PLAIN.
@@ -72,11 +86,11 @@ class Topic:
         reader = spark.readStream.format("kafka").options(**self.subscription_options())
         return as_messages(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send a table of ``msg_key`` and ``msg_value``. A retried task may send rows twice."""
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        writer = records.write.format("kafka").mode("append")
-        writer.options(**self.connection_options(), topic=self.name).save()
+    def publish(self, capture: DataFrame) -> None:
+        """Send a stored capture in the order of its offsets. A retried task may send rows twice."""
+        for records in sending_steps(capture):
+            writer = records.write.format("kafka").mode("append")
+            writer.options(**self.connection_options(), topic=self.name).save()
 
 
 def configured_topic(spark: SparkSession, feed: Feed) -> Topic | None:

@@ -18,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbflow.feeds import Feed
 from kerbflow.functions.naming import named
+from kerbflow.operators.numbering import numbered
 from kerbflow.sources import avro_batches
 from kerbflow.sources.avro_schema import wire_schema
+from kerbflow.sources.storage import Folder
 
 # The codec travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(avro_batches)
@@ -47,9 +49,9 @@ def _with_record(messages: DataFrame, feed: Feed) -> DataFrame:
     return messages.withColumn("record", F.explode_outer(F.array(record)))
 
 
-def decode_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's columns, one row per decodable message. Bytes after the record are ignored."""
-    events = _with_record(messages, feed).select("record.*")
+def decode_messages(messages: DataFrame, feed: Feed, *kept: str) -> DataFrame:
+    """``kept`` and the feed's columns, per decodable message. Trailing bytes are ignored."""
+    events = _with_record(messages, feed).select(*kept, "record.*")
     return events.where(F.col("event_id").isNotNull())
 
 
@@ -75,29 +77,49 @@ def _encoded(spark: SparkSession, feed: Feed) -> Column:
     return encode(*feed.columns)
 
 
-def encode_messages(events: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``msg_key`` and ``msg_value``, leaving out rows that the wire schema cannot express."""
+def _expressible(events: DataFrame, feed: Feed) -> DataFrame:
     filled = [F.col(name).isNotNull() for name in feed.required_columns]
     known = [F.col(name).isin(*symbols) for name, symbols in feed.enums.items()]
-    return events.where(reduce(and_, filled + known)).withColumns(
-        {
-            "msg_key": F.col("zone_id").cast("binary"),
-            "msg_value": _encoded(events.sparkSession, feed),
-        }
-    )
+    return events.where(reduce(and_, filled + known))
+
+
+def _key_and_value(spark: SparkSession, feed: Feed) -> dict[str, Column]:
+    return {"msg_key": F.col("zone_id").cast("binary"), "msg_value": _encoded(spark, feed)}
+
+
+def encode_messages(events: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``msg_key`` and ``msg_value``, leaving out rows that the wire schema cannot express."""
+    return _expressible(events, feed).withColumns(_key_and_value(events.sparkSession, feed))
 
 
 def capture_messages(
-    events: DataFrame, feed: Feed, partitions: int = TOPIC_PARTITIONS
+    events: DataFrame, feed: Feed, partitions: int = TOPIC_PARTITIONS, gapless: bool = False
 ) -> DataFrame:
     """A table of events as a captured topic, which ingestion reads in place of a broker.
 
-    Offsets are unique but not consecutive. ``event_id`` rides along so that a message can be traced
-    without decoding it.
+    Rows and offsets are in order of arrival, then of ``event_id``, which rides along so that a
+    message can be traced without decoding it. Counting each partition's offsets from 0 without gaps
+    costs a second sort.
     """
-    place = named(
-        msg_offset=F.monotonically_increasing_id(),
-        msg_partition=F.pmod(F.hash("zone_id"), partitions),
-        enqueued_at=F.col("ingestion_time"),
-    )
-    return encode_messages(events, feed).select(*place, "msg_key", "msg_value", "event_id")
+    arrival = ["ingestion_time", "event_id"]
+    partition = F.pmod(F.hash("zone_id"), partitions)
+    placed = _expressible(events, feed).withColumn("msg_partition", partition)
+    if gapless:
+        placed = numbered(placed, ["msg_partition"], arrival, "msg_offset")
+        placed = placed.orderBy("ingestion_time", "msg_offset")
+    else:
+        placed = placed.orderBy(*arrival).withColumn("msg_offset", F.monotonically_increasing_id())
+    content = _key_and_value(events.sparkSession, feed)
+    message = named(enqueued_at=F.col("ingestion_time"), **content)
+    return placed.select("msg_offset", "msg_partition", *message, "event_id")
+
+
+def publish_capture(messages: DataFrame, topic: Folder) -> DataFrame:
+    """Store ``capture_messages`` so that a stream takes its files in order, and read it back."""
+
+    def write(path: str) -> None:
+        messages.write.parquet(path)
+        Folder(topic.spark, path).date_files_by_name()
+
+    topic.publish(write)
+    return topic.read_table(messages.schema)

@@ -2,33 +2,43 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.sources.storage import Folder
 
 
 class Replay:
-    """Cuts ``rows`` by ``clock`` into about equal batches that reach ``stream`` on ``release``.
+    """Rows cut by ``clock`` into about equal batches that reach ``stream`` on ``release``.
 
     Rows are passed on unchanged. Progress lives in ``folder``, so a new ``Replay`` on the same
-    folder continues where the last one stopped, with the table as it stood for the first.
+    folder continues where the last one stopped, and later cuts follow the earlier ones.
     """
 
-    def __init__(self, rows: DataFrame, clock: str, folder: Folder, batches: int):
+    def __init__(self, schema: StructType, clock: str, folder: Folder, batches: int):
+        self._clock = clock
+        self._batches = batches
         self._waiting = folder / "waiting"
         self._released = (folder / "released").create()
-        if not self._waiting.exists():
-            self._waiting.publish_table(_with_batch(rows, clock, batches), ["batch"])
-        reader = rows.sparkSession.readStream.schema(rows.schema)
+        reader = folder.spark.readStream.schema(schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(self._released.path)
 
+    def cut(self, rows: DataFrame, number: int) -> None:
+        """Queue ``rows`` as further batches. Repeating a ``number`` adds nothing."""
+        in_batches = _with_batch(rows, self._clock, self._batches)
+        (self._waiting / f"cut={number}").publish_table(in_batches, ["batch"])
+
     @property
     def pending(self) -> int:
-        return len(self._waiting.numbered("batch"))
+        return len(self._queue())
 
     def release(self, batches: int = 1) -> None:
         """Let the next ``batches`` arrive, or as many as are left."""
-        for number, batch in list(self._waiting.numbered("batch").items())[:batches]:
-            batch.rename(self._released / f"batch={number}")
+        for batch in self._queue()[:batches]:
+            batch.rename(self._released.next_numbered("batch"))
+
+    def _queue(self) -> list[Folder]:
+        cuts = self._waiting.numbered("cut").values()
+        return [batch for cut in cuts for batch in cut.numbered("batch").values()]
 
 
 def _with_batch(rows: DataFrame, clock: str, batches: int) -> DataFrame:

@@ -5,19 +5,23 @@ it. Like Spark's own streaming checkpoints, this needs a store with atomic renam
 a POSIX mount).
 """
 
+import hashlib
+import itertools
 import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbflow.session import run_together
+
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -58,9 +62,26 @@ class Folder:
         """Whether the operating system serves the path, rather than a remote store."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """Bytes in all files at or under the path."""
-        return self._files.getContentSummary(self._location).getLength()
+    def describe_files(self) -> str:
+        """Text that changes when files at or under the path are added, removed or rewritten."""
+        content = self._files.getContentSummary(self._location)
+        modified = self._files.getFileStatus(self._location).getModificationTime()
+        return f"{self.path} {content.getFileCount()} {content.getLength()} {modified}"
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def date_files_by_name(self) -> None:
+        """Make the files' times rise with their names, since a stream takes files by time."""
+        names = sorted(self.names())
+        newest = self._files.getFileStatus(self._location).getModificationTime()
+        for millis, name in enumerate(names, newest - len(names)):
+            self._files.setTimes((self / name)._location, millis, -1)
 
     def names(self) -> list[str]:
         """What the folder holds, without the names that Spark treats as hidden."""
@@ -79,6 +100,21 @@ class Folder:
         """The subfolder that follows the last of ``numbered``."""
         return self / f"{label}={max(self.numbered(label), default=0) + 1}"
 
+    def edition(self, name: str, source: str) -> "Folder":
+        """The subfolder for the output ``name`` as made from what ``source`` describes.
+
+        The first source gets ``name`` itself and each different one ``name_v2``, ``name_v3`` and so
+        on, so an output of earlier input is neither overwritten nor taken for the current one.
+        """
+        digest = hashlib.sha256(source.encode()).hexdigest()
+        for version in itertools.count(1):
+            versioned = name if version == 1 else f"{name}_v{version}"
+            claims = self / "_editions" / versioned
+            if not claims.exists() and not (self / versioned).exists():
+                (claims / digest).create()
+            if (claims / digest).exists():
+                return self / versioned
+
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
         return self
@@ -97,8 +133,9 @@ class Folder:
     def publish(self, write: Callable[[str], None]) -> bool:
         """Have ``write`` fill a hidden sibling, then rename that to this folder.
 
-        Does nothing and returns False if the folder is already there, which makes a rerun or a
-        replayed micro-batch harmless. Spark ignores the hidden leftovers of a failed attempt.
+        Does nothing and returns False if the folder is already there, which makes a retry harmless.
+        So the folder's name must stand for its input, as that of a micro-batch or an ``edition``
+        does. Spark ignores the hidden leftovers of a failed attempt.
         """
         if self.exists():
             if not self._files.listStatus(self._location):
@@ -114,6 +151,15 @@ class Folder:
         """Publish ``rows`` as Parquet."""
         return self.publish(rows.write.partitionBy(*partition_by).parquet)
 
+    def publish_tables(self, tables: Mapping[str, DataFrame]) -> bool:
+        """Publish several tables at once, each in the subfolder of its name."""
+
+        def write(path: str) -> None:
+            writes = [partial(tables[name].write.parquet, f"{path}/{name}") for name in tables]
+            run_together(self.spark, writes)
+
+        return self.publish(write)
+
     def read_table(self, schema: StructType, only: Sequence["Folder"] | None = None) -> DataFrame:
         """The Parquet table in this folder, or just the given subfolders of it."""
         paths = [self.path] if only is None else [folder.path for folder in only]
@@ -121,7 +167,8 @@ class Folder:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        quoted = (f"`{name.replace('`', '``')}`" for name in schema.fieldNames())
+        return reader.parquet(*paths).select(*quoted)
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as Parquet and return what the folder then holds."""
@@ -129,14 +176,17 @@ class Folder:
         return self.read_table(rows.schema)
 
 
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="kerbflow-")
+
+
 def _shared_root(spark: SparkSession) -> Folder:
+    """The session's shared folder. Only a session on a single machine may do without one."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, root)
+    if not root and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Folder(spark, root or _folder_on_this_machine())
 
 
 def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:

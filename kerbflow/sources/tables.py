@@ -18,6 +18,12 @@ SCHEMAS = {
     COURIERS.message_table: MESSAGE_SCHEMA,
     "json_exports": "file_path string, modified_at timestamp, body string",
     "order_blobs": "file_path string, modified_at timestamp, content binary",
+    "avro_exports": "file_path string, modified_at timestamp, content binary",
+    "window_revisions": (
+        "revision_id bigint, output string, window_start timestamp, window_end timestamp, "
+        "zone_id string, segment string, newest_event_time timestamp, counted_rows bigint, "
+        "measures string"
+    ),
     "zones": "zone_id string, lat double, lon double, weight double",
     "restaurants": "restaurant_id string, zone_id string, lat double, lon double",
     "couriers": "courier_id string, zone_id string, vehicle string, lat double, lon double",
@@ -44,6 +50,10 @@ class Tables:
     def location(self, table: str) -> Folder:
         return self._root / f"{table}.parquet"
 
+    def describe_files(self, *tables: str) -> str:
+        """Text that changes whenever one of the tables does."""
+        return "\n".join(self.location(table).describe_files() for table in tables)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
 

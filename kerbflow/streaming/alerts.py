@@ -1,10 +1,10 @@
-"""Alert streams. A resent event raises no second alert."""
+"""Alert streams. A resent event raises no second alert, however late it comes."""
 
 from pyspark.sql import DataFrame
 
 from kerbflow.analytics.anomalies import EVENT_KEY, inspect_events, list_anomalies
 from kerbflow.analytics.lifecycle import sla_breaches
-from kerbflow.streaming.dedupe import FirstArrivals
+from kerbflow.streaming.dedupe import RareEvents
 from kerbflow.streaming.job import StreamJob
 
 _SLA_COLUMNS = (
@@ -20,14 +20,14 @@ _SLA_COLUMNS = (
 )
 
 
-def start_sla_alerts(job: StreamJob, raw_orders: DataFrame) -> FirstArrivals:
+def start_sla_alerts(job: StreamJob, raw_orders: DataFrame) -> RareEvents:
     """Append each delivery that badly misses its estimate to ``sla_breaches``."""
-    return FirstArrivals(job, "sla_breaches", raw_orders.select(*_SLA_COLUMNS), sla_breaches)
+    return RareEvents(job, "sla_breaches", raw_orders.select(*_SLA_COLUMNS), sla_breaches).start()
 
 
 def start_anomaly_alerts(
     job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame
-) -> FirstArrivals:
+) -> RareEvents:
     """Append the anomalies of both feeds to the one side output ``anomalies``."""
     inspected = inspect_events(raw_orders, raw_pings)
-    return FirstArrivals(job, "anomalies", inspected, list_anomalies, EVENT_KEY)
+    return RareEvents(job, "anomalies", inspected, list_anomalies, EVENT_KEY).start()

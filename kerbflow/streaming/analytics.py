@@ -55,8 +55,7 @@ def start_metrics(
 ) -> dict[Metric, WindowOutput]:
     """Store the closed windows of each metric, and keep its latest values readable by name."""
     return {
-        metric: metric.output(job, streams[metric.feed]).store_closed().publish_revisions()
-        for metric in metrics
+        metric: metric.output(job, streams[metric.feed]).store_and_publish() for metric in metrics
     }
 
 

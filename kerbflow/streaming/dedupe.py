@@ -2,29 +2,39 @@
 
 ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy, discard events that are merely late,
 and send all copies of an event to one task. Instead each batch is reduced to its first arrivals and
-checked against the ids that landed recently, like an insert-only merge.
+checked against what has landed, like an insert-only merge. The output folder itself is that memory,
+so it outlasts restarts. The three classes differ in how much of it they consult.
 """
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from kerbflow.feeds import RETENTION_HOURS
+from kerbflow.functions.clock import HOUR_S, MICROS_PER_SECOND, MINUTE_S
 from kerbflow.operators.cleaning import first_arrivals
+from kerbflow.sources.storage import Folder, scratch_tables
 from kerbflow.streaming.job import StreamJob
 
-MEMORY_S = 20 * 60
+MEMORY_S = 20 * MINUTE_S
 
-_SLOT_S = 5 * 60
+_SLOT_S = 5 * MINUTE_S
+
+Selection = Callable[[DataFrame], DataFrame]
 
 
 class FirstArrivals:
-    """Starts a stream that appends ``select(first arrivals)`` to the Parquet folder ``output``.
+    """Appends ``select(first arrivals)`` of a stream to the Parquet folder ``output``.
+
+    An id is remembered for at least ``MEMORY_S`` of arrival time: a batch is filed under the
+    five-minute slot of its newest arrival, and only recent slots are consulted. With ``keep_hours``
+    the batches that this object wrote are removed once they are that much older than the stream.
 
-    An id is remembered for at least ``memory_s`` of arrival time. The folder itself is that memory,
-    so it outlasts restarts: a batch is filed under the five-minute slot of its newest arrival, and
-    only recent slots are consulted. ``select`` must keep the ``keys``. Spark cannot prune the
-    columns of a micro-batch afterwards, so ``stream`` should have only those that are needed.
+    ``select`` must keep the ``keys``. Spark cannot prune the columns of a micro-batch afterwards,
+    so ``stream`` should have only those that are needed.
     """
 
     def __init__(
@@ -32,18 +42,28 @@ class FirstArrivals:
         job: StreamJob,
         output: str,
         stream: DataFrame,
-        select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        select: Selection = lambda rows: rows,
         keys: Sequence[str] = ("event_id",),
-        memory_s: int = MEMORY_S,
+        keep_hours: int | None = None,
     ):
-        self._folder = (job.folder / output).create()
+        job.take_over(output)
+        self._job = job
+        self._output = output
+        self._source = stream
         self._select = select
         self._keys = list(keys)
-        self._memory_s = memory_s
+        self._keep_hours = keep_hours
         self._schema = select(stream).schema
-        job.take_over(output)
+        self._folder = (job.folder / output).create()
         self._slots = self._folder.numbered("slot")
-        job.for_each_batch(stream, output, self._land)
+        self._expiring: dict[Folder, int] = {}
+
+    def start(self) -> Self:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.land(batch, batch_id)
+
+        self._job.for_each_batch(self._source, self._output, handle)
+        return self
 
     def read(self) -> DataFrame:
         """Everything landed so far."""
@@ -54,16 +74,95 @@ class FirstArrivals:
         reader = self._folder.spark.readStream.schema(self._schema)
         return reader.option("recursiveFileLookup", True).parquet(self._folder.path)
 
-    def _land(self, batch: DataFrame, batch_id: int) -> None:
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Taking it in again changes nothing."""
         arrival = F.unix_seconds("ingestion_time")
         oldest, newest = batch.agg(F.min(arrival), F.max(arrival)).first()
-        if newest is None:
-            return
-        fresh = self._select(first_arrivals(batch, self._keys))
-        first_slot = (oldest - self._memory_s) // _SLOT_S
-        if recent := [folder for slot, folder in self._slots.items() if slot >= first_slot]:
-            landed = self._folder.read_table(self._schema, only=recent)
-            fresh = fresh.join(landed.select(*self._keys), self._keys, "left_anti")
-        slot = newest // _SLOT_S
-        self._slots[slot] = self._folder / f"slot={slot}"
-        (self._slots[slot] / f"batch={batch_id}").publish_table(fresh)
+        if newest is not None:
+            self._append(batch, batch_id, oldest - MEMORY_S, newest)
+
+    def _filed_since(self, since_s: int) -> DataFrame:
+        slots = [folder for slot, folder in self._slots.items() if slot >= since_s // _SLOT_S]
+        return self._with_batch(slots)
+
+    def _with_batch(self, folders: Sequence[Folder]) -> DataFrame:
+        schema = StructType([*self._schema, StructField("batch", LongType())])
+        return self._folder.read_table(schema, only=folders)
+
+    def _append(self, rows: DataFrame, batch_id: int, since_s: int, filed_at_s: int) -> Folder:
+        landed = self._filed_since(since_s).select(*self._keys)
+        fresh = self._select(first_arrivals(rows, self._keys)).join(landed, self._keys, "left_anti")
+        slot = self._folder / f"slot={filed_at_s // _SLOT_S}"
+        self._publish(fresh, slot / f"batch={batch_id}", filed_at_s)
+        self._slots[filed_at_s // _SLOT_S] = slot
+        for folder in [folder for folder, end_s in self._expiring.items() if end_s < since_s]:
+            del self._expiring[folder]
+            folder.remove()
+        return slot / f"batch={batch_id}"
+
+    def _publish(self, rows: DataFrame, target: Folder, filed_at_s: int) -> None:
+        if target.publish_table(rows) and self._keep_hours is not None:
+            self._expiring[target] = filed_at_s + self._keep_hours * HOUR_S
+
+
+class RareEvents(FirstArrivals):
+    """For a ``select`` that keeps few rows, such as alerts. Their ids are remembered for good.
+
+    Only the copies of the ids that ``select`` keeps in a batch are shuffled.
+    """
+
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        keys = self._keys
+        with scratch_tables(self._job.spark) as store:
+            candidates = store(self._select(batch).select(*keys))
+            known = self.read().select(*keys).join(candidates, keys, "left_semi")
+            events = first_arrivals(batch.join(candidates, keys, "left_semi"), keys)
+            fresh = self._select(events).join(known, keys, "left_anti")
+            (self._folder / f"batch={batch_id}").publish_table(fresh)
+
+
+class PunctualEvents(FirstArrivals):
+    """A working extract in which no event lands twice, however late its copy comes.
+
+    Copies share their ``event_time``, so the slots from that time on are consulted. To bound that,
+    a row that is the job's ``lateness_min`` or more behind the newest event of earlier batches is
+    set aside in ``<output>_late``, be it a copy or not. A stream that reads the extract with the
+    same lateness therefore drops nothing. ``select`` must keep ``event_time``.
+    """
+
+    def __init__(self, job: StreamJob, output: str, stream: DataFrame, select: Selection):
+        super().__init__(job, output, stream, select, keep_hours=RETENTION_HOURS)
+        self._newest_micros: int | None = None
+        self._unmeasured = list(self._slots.values())
+
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Take in one batch, and return the rows that it adds."""
+        is_late = self._is_late(batch_id)
+        clock, arrival = F.unix_seconds("event_time"), F.unix_seconds("ingestion_time")
+        late_rows, since_s, filed_at_s = batch.agg(
+            F.count_if(is_late),
+            F.min(F.when(~is_late, F.least(clock, arrival - MEMORY_S))),
+            F.max(F.greatest(clock, arrival)),
+        ).first()
+        if late_rows:
+            aside = self._job.folder / f"{self._output}_late" / f"batch={batch_id}"
+            self._publish(self._select(batch.where(is_late)), aside, filed_at_s)
+        if since_s is not None:
+            self._unmeasured = [self._append(batch.where(~is_late), batch_id, since_s, filed_at_s)]
+        return self._folder.read_table(self._schema, only=self._unmeasured)
+
+    def earlier(self, batch_id: int, since_s: int) -> DataFrame:
+        """The rows of the batches before ``batch_id`` with an event time from ``since_s`` on."""
+        is_recent = F.col("event_time") >= F.timestamp_seconds(F.lit(since_s))
+        rows = self._filed_since(since_s).where(is_recent & (F.col("batch") < batch_id))
+        return rows.drop("batch")
+
+    def _is_late(self, batch_id: int) -> Column:
+        if self._unmeasured:
+            landed = self._with_batch(self._unmeasured).where(F.col("batch") < batch_id)
+            newest = F.greatest(F.max(F.unix_micros("event_time")), F.lit(self._newest_micros))
+            (self._newest_micros,), self._unmeasured = landed.agg(newest).first(), []
+        if self._newest_micros is None:
+            return F.lit(False)
+        allowance = self._job.lateness_min * MINUTE_S * MICROS_PER_SECOND
+        return F.unix_micros("event_time") <= self._newest_micros - allowance

@@ -1,8 +1,10 @@
 """Starting, listing and stopping the streaming queries that make up one job."""
 
 import itertools
+import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,10 +19,12 @@ logger = logging.getLogger(__name__)
 
 RAW_INTERVAL = "5 seconds"
 RESULT_INTERVAL = "30 seconds"
+LATENESS_MIN = 20
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_ON_DISK = {
+# For a stream whose state grows with couriers or events, not just zones.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -72,7 +76,9 @@ class StreamJob:
     A ``live`` job runs until it is stopped, each stream at its own pace or else every ``interval``.
     Any other job handles what is waiting and then ends. Either kind resumes from the progress saved
     in its folder. ``state_partitions`` defaults to the session's shuffle partitions and is fixed by
-    a stream's first start. Leaving a ``with`` block stops the job.
+    a stream's first start. ``lateness_min`` is how far behind the newest event of its kind a row
+    may be for sessions, tracking and placed revenue; later ones are set aside. Leaving a ``with``
+    block stops the job.
     """
 
     name: str
@@ -80,7 +86,7 @@ class StreamJob:
     live: bool = False
     interval: str | None = None
     state_partitions: int | None = None
-    state_fits_in_memory: bool = False
+    lateness_min: int = LATENESS_MIN
 
     def __post_init__(self) -> None:
         self._started: dict[str, StreamingQuery] = {}
@@ -96,13 +102,20 @@ class StreamJob:
         return self.folder.spark
 
     @property
-    def large_state(self) -> dict[str, str]:
-        """The settings for a stream whose state grows with couriers or events, not just zones."""
-        return {} if self.state_fits_in_memory else _STATE_ON_DISK
+    def lateness(self) -> str:
+        return f"{self.lateness_min} minutes"
 
     def progress(self, output: str) -> Folder:
         return self.folder / "progress" / output
 
+    def watermark_ms(self, output: str, batch_id: int) -> int:
+        """The watermark by which a batch closes windows, as Spark recorded it before the batch."""
+        entry = self.progress(output) / "offsets" / str(batch_id)
+        version, metadata, *_ = entry.read_text().splitlines()
+        if version != "v1":
+            raise ValueError(f"the progress of {output} has the unknown format {version}")
+        return json.loads(metadata)["batchWatermarkMs"]
+
     def qualified(self, output: str) -> str:
         """The name that an output's stream and view have in the session."""
         return f"{self.name}_{output}"
@@ -138,6 +151,15 @@ class StreamJob:
         """The names of this job's streams that are still active."""
         return [name for name, query in self._started.items() if query.isActive]
 
+    @contextmanager
+    def noting_starts(self) -> Iterator[set[str]]:
+        """A set that, after the block, holds the names of the streams started in it."""
+        before, names = dict(self._started), set()
+        try:
+            yield names
+        finally:
+            names.update(name for name, query in self._started.items() if query != before.get(name))
+
     def status(self) -> list[StreamStatus]:
         return [StreamStatus.of(query) for query in self._started.values()]
 
@@ -185,11 +207,12 @@ class StreamJob:
                     return
                 self._started[running[0]].awaitTermination(check_every_s)
 
-    def stop(self) -> None:
-        """Stop every stream. A batch that is cut short is redone at the next start."""
+    def stop(self, only: Collection[str] | None = None) -> None:
+        """Stop all streams or ``only`` some. A batch cut short is redone at the next start."""
         for name in self.running():
-            logger.info("stopping %s", name)
-            self._started[name].stop()
+            if only is None or name in only:
+                logger.info("stopping %s", name)
+                self._started[name].stop()
 
     def take_over(self, output: str) -> None:
         """Stop the stream that writes ``output`` in this session, whoever started it."""

@@ -1,14 +1,16 @@
-"""Live windows for operators. Each keeps its latest values readable as a view."""
+"""Live windows for operators. Each stores closed windows and shows its latest values in a view."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from kerbflow.analytics import windows
 from kerbflow.analytics.enrichment import locate_zones
-from kerbflow.feeds import IDLE, PLACED
+from kerbflow.feeds import IDLE, PLACED, RETENTION_HOURS
 from kerbflow.functions.clock import MINUTE_S, slot_number
 from kerbflow.functions.events import has_status, is_type
 from kerbflow.operators.cleaning import drop_flagged
-from kerbflow.streaming.dedupe import FirstArrivals
+from kerbflow.streaming.dedupe import FirstArrivals, PunctualEvents
 from kerbflow.streaming.job import StreamJob
 from kerbflow.streaming.window_outputs import WindowOutput
 
@@ -40,34 +42,40 @@ def start_zone_health(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFram
     """
     window = slot_number("event_time", 5 * MINUTE_S).alias("slot_number")
     idle = drop_flagged(raw_pings).where(has_status(IDLE)).select(*_SUPPLY_COLUMNS, window)
-    seen = FirstArrivals(job, "idle_couriers", idle, keys=["slot_number", "zone_id", "courier_id"])
+    keys = ["slot_number", "zone_id", "courier_id"]
+    seen = FirstArrivals(job, "idle_couriers", idle, keys=keys, keep_hours=RETENTION_HOURS).start()
     job.finish_stage()
     health = windows.demand_supply_windows(raw_orders, seen.stream())
-    return WindowOutput(job, "zone_health", health, large_state=True).publish_revisions()
+    return WindowOutput(job, "zone_health", health, large_state=True).store_and_publish()
 
 
 def start_placed_revenue(job: StreamJob, raw_orders: DataFrame) -> WindowOutput:
-    """Revenue per zone and five minutes, with every placement counted exactly once."""
+    """Revenue per zone and five minutes, with every placement counted exactly once.
+
+    Placements beyond the job's lateness go to ``placements_late`` instead.
+    """
     orders = raw_orders.select(*_PLACEMENT_COLUMNS)
-    placed = FirstArrivals(job, "placements", orders, lambda events: events.where(is_type(PLACED)))
+    placed = PunctualEvents(job, "placements", orders, lambda rows: rows.where(is_type(PLACED)))
+    placed.start()
     job.finish_stage()
-    revenue = windows.placed_revenue_windows(placed.stream())
-    return WindowOutput(job, "placed_revenue", revenue).publish_revisions()
+    revenue = windows.placed_revenue_windows(placed.stream(), job.lateness)
+    return WindowOutput(job, "placed_revenue", revenue).store_and_publish()
 
 
 def start_order_density(job: StreamJob, raw_orders: DataFrame, zones: DataFrame) -> WindowOutput:
     """A rolling count of new orders at each zone's centre."""
     density = locate_zones(windows.order_density(raw_orders), zones)
-    return WindowOutput(job, "order_density", density).publish_revisions()
+    return WindowOutput(job, "order_density", density).store_and_publish()
 
 
 def start_utilisation(job: StreamJob, raw_pings: DataFrame) -> WindowOutput:
     """How busy the couriers are per zone and quarter hour."""
     utilisation = windows.utilisation_windows(raw_pings)
-    return WindowOutput(job, "utilisation", utilisation).publish_revisions()
+    return WindowOutput(job, "utilisation", utilisation).store_and_publish()
 
 
 def start_delays(job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame) -> WindowOutput:
     """Arrival delay per feed and quarter hour."""
     delays = windows.delay_windows(raw_orders, raw_pings)
-    return WindowOutput(job, "delays", delays, keys=["feed"]).publish_revisions()
+    length = timedelta(minutes=15)
+    return WindowOutput(job, "delays", delays, keys=["feed"], length=length).store_and_publish()

@@ -1,67 +1,178 @@
-"""Ingestion plus any choice of the streams that can run on top of it."""
+"""The streams that can run on top of the landed feeds, started and stopped by name."""
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kerbflow.analytics.enrichment import enrich_orders
 from kerbflow.analytics.state import COURIER_STATE, ORDER_STATE
 from kerbflow.feeds import COURIERS, ORDERS, Feed
+from kerbflow.functions.naming import named
+from kerbflow.operators.combine import union_labelled
+from kerbflow.sources.tables import Tables
+from kerbflow.streaming import monitors
 from kerbflow.streaming.alerts import start_anomaly_alerts, start_sla_alerts
 from kerbflow.streaming.analytics import start_metrics
-from kerbflow.streaming.ingestion import start_ingestion, stream_landed
+from kerbflow.streaming.ingestion import read_landed, start_ingestion, stream_landed
 from kerbflow.streaming.job import StreamJob
-from kerbflow.streaming.monitors import (
-    start_delays,
-    start_placed_revenue,
-    start_utilisation,
-    start_zone_health,
-)
 from kerbflow.streaming.recent import RecentRows
 from kerbflow.streaming.sessions import CourierSessions
 from kerbflow.streaming.tracking import start_order_tracking
 from kerbflow.streaming.upsert import start_upserts
 
+MONITORING = ("enrichment", "density", "sla_alerts", "anomalies")
 
-def _analytics(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
-    start_metrics(job, {ORDERS: orders, COURIERS: pings})
+# Reads an output as it stands, also while its stream runs.
+Readers = dict[str, Callable[[], DataFrame]]
 
 
-def _monitors(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
-    RecentRows(job, ORDERS, orders)
-    RecentRows(job, COURIERS, pings)
-    start_delays(job, orders, pings).store_closed()
-    start_zone_health(job, orders, pings).store_closed()
-    start_placed_revenue(job, orders).store_closed()
-    start_utilisation(job, pings).store_closed()
+@dataclass(frozen=True)
+class Inputs:
+    """The two feeds as streams, the order events so far, and a folder with the dimensions."""
 
+    orders: DataFrame
+    pings: DataFrame
+    past_orders: DataFrame
+    tables: Tables | None = None
 
-def _alerts(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
-    start_sla_alerts(job, orders)
-    start_anomaly_alerts(job, orders, pings)
+    @property
+    def dimensions(self) -> Tables:
+        if self.tables is None:
+            raise ValueError("this service needs a data folder with the dimension tables")
+        return self.tables
 
 
-def _state(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
-    start_upserts(job, "order_state", orders, ORDER_STATE)
-    start_upserts(job, "courier_state", pings, COURIER_STATE)
+def _analytics(job: StreamJob, inputs: Inputs) -> Readers:
+    outputs = start_metrics(job, {ORDERS: inputs.orders, COURIERS: inputs.pings})
+    return {metric.name: output.latest for metric, output in outputs.items()}
 
 
-def _tracking(job: StreamJob, orders: DataFrame, pings: DataFrame) -> None:
-    CourierSessions(job, pings)
-    start_order_tracking(job, orders, pings)
+def _monitors(job: StreamJob, inputs: Inputs) -> Readers:
+    return {
+        "recent_orders": RecentRows(job, ORDERS, inputs.orders).read,
+        "recent_couriers": RecentRows(job, COURIERS, inputs.pings).read,
+        "delays": monitors.start_delays(job, inputs.orders, inputs.pings).latest,
+        "zone_health": monitors.start_zone_health(job, inputs.orders, inputs.pings).latest,
+        "placed_revenue": monitors.start_placed_revenue(job, inputs.orders).latest,
+        "utilisation": monitors.start_utilisation(job, inputs.pings).latest,
+    }
 
 
-SERVICES: dict[str, Callable[[StreamJob, DataFrame, DataFrame], None]] = {
+def _enrichment(job: StreamJob, inputs: Inputs) -> Readers:
+    tables = inputs.dimensions
+    details = (tables.zones, tables.restaurants, tables.couriers)
+    enriched = enrich_orders(inputs.orders, *details, profile=inputs.past_orders)
+    return {"enriched_orders": job.append(enriched, "enriched_orders")}
+
+
+def _density(job: StreamJob, inputs: Inputs) -> Readers:
+    density = monitors.start_order_density(job, inputs.orders, inputs.dimensions.zones)
+    return {"order_density": density.latest}
+
+
+def _sla_alerts(job: StreamJob, inputs: Inputs) -> Readers:
+    return {"sla_breaches": start_sla_alerts(job, inputs.orders).read}
+
+
+def _anomalies(job: StreamJob, inputs: Inputs) -> Readers:
+    return {"anomalies": start_anomaly_alerts(job, inputs.orders, inputs.pings).read}
+
+
+def _state(job: StreamJob, inputs: Inputs) -> Readers:
+    return {
+        "order_state": start_upserts(job, "order_state", inputs.orders, ORDER_STATE).read,
+        "courier_state": start_upserts(job, "courier_state", inputs.pings, COURIER_STATE).read,
+    }
+
+
+def _tracking(job: StreamJob, inputs: Inputs) -> Readers:
+    return {
+        "sessions": CourierSessions(job, inputs.pings).all,
+        "order_pings": start_order_tracking(job, inputs.orders, inputs.pings),
+    }
+
+
+SERVICES: dict[str, Callable[[StreamJob, Inputs], Readers]] = {
     "analytics": _analytics,
     "monitors": _monitors,
-    "alerts": _alerts,
+    "enrichment": _enrichment,
+    "density": _density,
+    "sla_alerts": _sla_alerts,
+    "anomalies": _anomalies,
     "state": _state,
     "tracking": _tracking,
 }
 
 
-def start_services(job: StreamJob, topics: Mapping[Feed, DataFrame], names: Iterable[str]) -> None:
+class Services:
+    """Starts, lists and stops any of the ``SERVICES`` within one job."""
+
+    def __init__(self, job: StreamJob, inputs: Inputs):
+        self._job = job
+        self._inputs = inputs
+        self._streams: dict[str, set[str]] = {}
+        self._readers: Readers = {}
+
+    def start(self, *names: str) -> Self:
+        """Start each service from its saved progress, stopping it first if it is running."""
+        for name in names:
+            self.stop(name)
+            with self._job.noting_starts() as started:
+                self._streams[name] = started
+                self._readers |= SERVICES[name](self._job, self._inputs)
+        return self
+
+    def running(self) -> list[str]:
+        active = self._job.running()
+        return [name for name, streams in self._streams.items() if not streams.isdisjoint(active)]
+
+    def stop(self, *names: str) -> None:
+        for name in names:
+            self._job.stop(self._streams.get(name, ()))
+
+    def read(self, output: str) -> DataFrame:
+        """What a service has delivered to ``output`` so far."""
+        return self._readers[output]()
+
+
+def start_services(
+    job: StreamJob,
+    topics: Mapping[Feed, DataFrame],
+    names: Iterable[str],
+    dimensions: Tables | None = None,
+) -> Services:
     """Land both topics, quarantining bad messages, and run the named services on what lands."""
     start_ingestion(job, topics, quarantine=True)
     job.finish_stage()
-    for name in names:
-        SERVICES[name](job, stream_landed(job, ORDERS), stream_landed(job, COURIERS))
+    feeds = (stream_landed(job, ORDERS), stream_landed(job, COURIERS), read_landed(job, ORDERS))
+    return Services(job, Inputs(*feeds, dimensions)).start(*names)
+
+
+def verify_monitoring(services: Services, pings: DataFrame) -> DataFrame:
+    """Read the outputs of the ``MONITORING`` services back and total them per zone.
+
+    A zone that has only ordinary ``pings`` is in no output, and gets a row of zeros.
+    """
+    # Every row of a dimension has these details, so they are null only for an unknown id.
+    is_unknown = F.isnull("zone_lat") | F.isnull("restaurant_zone_id") | F.isnull("courier_zone_id")
+    details = {
+        "enriched_orders": [(~is_unknown).alias("matched")],
+        "order_density": ["orders_placed"],
+        "sla_breaches": [],
+        "anomalies": [],
+    }
+    outputs = {name: services.read(name).select("zone_id", *details[name]) for name in details}
+    rows = {name: F.count_if(F.col("output") == name) for name in outputs}
+    figures = named(
+        enriched_rows=rows["enriched_orders"],
+        matched_rows=F.count_if("matched"),
+        density_windows=rows["order_density"],
+        peak_density=F.zeroifnull(F.max("orders_placed")),
+        sla_alerts=rows["sla_breaches"],
+        anomalies=rows["anomalies"],
+    )
+    outputs["pings"] = pings.select("zone_id")
+    return union_labelled("output", outputs).groupBy("zone_id").agg(*figures)

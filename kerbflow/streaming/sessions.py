@@ -8,11 +8,14 @@ from kerbflow.feeds import DELIVERING, MAX_PING_GAP_S, OFFLINE
 from kerbflow.functions.events import has_status
 from kerbflow.functions.naming import named
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.streaming.dedupe import FirstArrivals
-from kerbflow.streaming.job import StreamJob
+from kerbflow.streaming.dedupe import PunctualEvents
+from kerbflow.streaming.job import STATE_ON_DISK, StreamJob
 
 _OUTPUT = "sessions"
 
+# Saved state names each running total after its function.
+_SAVED_TOTALS = {"count": "pings", "sum": "delivering_pings"}
+
 # Sessions are merged before the shuffle too, so a courier sends their sessions, not their pings.
 _MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -24,27 +27,24 @@ def _online(pings: DataFrame) -> DataFrame:
 
 
 class CourierSessions:
-    """Starts streams that append a session to ``sessions``, ``lateness`` after it has ended."""
+    """Starts streams that append a session to ``sessions``, the job's lateness after its end.
+
+    Pings beyond that lateness go to ``online_pings_late`` instead.
+    """
 
-    def __init__(
-        self,
-        job: StreamJob,
-        raw_pings: DataFrame,
-        gap_s: int = MAX_PING_GAP_S,
-        lateness: str = "20 minutes",
-    ):
+    def __init__(self, job: StreamJob, raw_pings: DataFrame, gap_s: int = MAX_PING_GAP_S):
         self._job = job
         self._gap_s = gap_s
         needed = ("event_id", "courier_id", "event_time", "ingestion_time", "courier_status")
-        online = FirstArrivals(job, "online_pings", raw_pings.select(*needed), _online)
+        online = PunctualEvents(job, "online_pings", raw_pings.select(*needed), _online).start()
         job.finish_stage()
         sessions = (
             online.stream()
-            .withWatermark("event_time", lateness)
+            .withWatermark("event_time", job.lateness)
             .groupBy("courier_id", F.session_window("event_time", f"{gap_s} seconds"))
             .agg(*named(pings=F.count("*"), delivering_pings=F.sum("delivering")))
         )
-        settings = job.large_state | _MERGE_LOCALLY
+        settings = STATE_ON_DISK | _MERGE_LOCALLY
         self._read_back = job.append(describe_sessions(sessions, gap_s), _OUTPUT, settings=settings)
 
     def closed(self) -> DataFrame:
@@ -56,9 +56,9 @@ class CourierSessions:
         if not (progress / "commits").names():
             return self.closed().limit(0)
         state = self._job.spark.read.format("statestore").load(progress.path).select("value.*")
-        # Saved state names each running total after its function.
-        totals = state.withColumnsRenamed({"count": "pings", "sum": "delivering_pings"})
-        return describe_sessions(totals, self._gap_s)
+        if {*state.columns} != {"courier_id", "session_window", *_SAVED_TOTALS}:
+            raise ValueError(f"the state in {progress.path} has the unknown layout {state.columns}")
+        return describe_sessions(state.withColumnsRenamed(_SAVED_TOTALS), self._gap_s)
 
     def all(self) -> DataFrame:
         """Closed and open sessions. One that closes while this is read is listed once."""

@@ -1,25 +1,71 @@
-"""Joining the two streams, to follow each assigned order through its courier's pings."""
+"""Joining the two streams, to follow each assigned order through its courier's pings.
+
+Spark's stream-stream join fixes each key to one partition of its state, however busy the key gets.
+Here each batch is joined to the recent rows of the other feed, as tables: a busy order is spread
+over the cluster, and no ping passes through a state store. A pair comes out with the later of its
+two rows, and rows too old to find a match are no longer read.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbflow.analytics.trips import (
+    TRACKING_HORIZON,
+    track_assignments,
+    trackable_assignments,
+    trackable_pings,
+)
+from kerbflow.feeds import ORDERS
+from kerbflow.operators.combine import both_feeds, union_by_name
+from kerbflow.session import run_together
+from kerbflow.sources.storage import scratch_tables
+from kerbflow.streaming.dedupe import PunctualEvents
+from kerbflow.streaming.job import StreamJob
 
-from kerbflow.analytics.trips import track_assignments, trackable_assignments, trackable_pings
-from kerbflow.streaming.dedupe import FirstArrivals
-from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, StreamJob
+_OUTPUT = "order_pings"
 
 _SHARED_COLUMNS = ("event_id", "order_id", "courier_id", "event_time", "ingestion_time")
 _ORDER_COLUMNS = (*_SHARED_COLUMNS, "event_type", "restaurant_id", "zone_id")
 _PING_COLUMNS = (*_SHARED_COLUMNS, "latitude", "longitude", "courier_status")
 
 
+def _oldest_s(rows: DataFrame) -> int | None:
+    return rows.agg(F.min(F.unix_seconds("event_time"))).first()[0]
+
+
 def start_order_tracking(
-    job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame, lateness: str = "20 minutes"
+    job: StreamJob, raw_orders: DataFrame, raw_pings: DataFrame
 ) -> Callable[[], DataFrame]:
-    """Append each pair of an assignment and a ping once to ``order_pings``; returns its reader."""
+    """Append each pair of an assignment and a ping once to ``order_pings``; returns its reader.
+
+    Rows beyond the job's lateness go to ``assignments_late`` and ``pings_with_order_late`` instead.
+    """
+    job.take_over(_OUTPUT)
     orders, positions = raw_orders.select(*_ORDER_COLUMNS), raw_pings.select(*_PING_COLUMNS)
-    assignments = FirstArrivals(job, "assignments", orders, trackable_assignments)
-    pings = FirstArrivals(job, "pings_with_order", positions, trackable_pings)
-    job.finish_stage()
-    pairs = track_assignments(assignments.stream(), pings.stream(), lateness=lateness)
-    return job.append(pairs, "order_pings", settings=job.large_state | SKIP_EMPTY_BATCHES)
+    assignments = PunctualEvents(job, "assignments", orders, trackable_assignments)
+    pings = PunctualEvents(job, "pings_with_order", positions, trackable_pings)
+    folder = (job.folder / _OUTPUT).create()
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        is_order = F.col("feed") == ORDERS.name
+        landings = [
+            lambda: assignments.land(batch.where(is_order), batch_id),
+            lambda: pings.land(batch.where(~is_order), batch_id),
+        ]
+        assigned, seen = run_together(job.spark, landings)
+        sides = []
+        if (since_s := _oldest_s(seen)) is not None:
+            waiting = assignments.earlier(batch_id, since_s - int(TRACKING_HORIZON.total_seconds()))
+            sides.append((assigned.unionByName(waiting), seen))
+        if (since_s := _oldest_s(assigned)) is not None:
+            sides.append((assigned, pings.earlier(batch_id, since_s)))
+        if sides:
+            with scratch_tables(job.spark) as store:
+                pairs = union_by_name(track_assignments(*both, store=store) for both in sides)
+                (folder / f"batch={batch_id}").publish_table(pairs)
+
+    schema = track_assignments(assignments.read().limit(0), pings.read().limit(0)).schema
+    job.for_each_batch(both_feeds(orders, positions), _OUTPUT, pair_up)
+    return lambda: folder.read_table(schema)

@@ -11,14 +11,18 @@ from kerbflow.streaming.job import StreamJob
 from kerbflow.streaming.versioned_table import VersionedTable
 
 COHORT_S = 6 * HOUR_S
+BUCKETS = 8
 
 
 class StateTable:
     """One row per key of ``rule``, for a feed with the columns of ``feed``.
 
-    A key stays for good in the part for the period of ``cohort_s`` in which it was first seen. A
-    batch rewrites only the parts that hold its keys, so finished orders are not written again;
-    finding those parts reads just the key column.
+    A key stays for good in the part for its hash bucket and for the period of ``cohort_s`` in which
+    it was first seen. A batch rewrites only the parts that hold its keys, so finished orders are
+    not written again.
+
+    A key is sought first in the period of its new rows. Only for keys that are not there is the key
+    column of the other periods read, and only in those keys' buckets.
     """
 
     def __init__(self, folder: Folder, rule: StateRule, feed: DataFrame, cohort_s: int = COHORT_S):
@@ -33,7 +37,8 @@ class StateTable:
     def merge(self, batch: DataFrame) -> None:
         """Fold feed rows into the table. Rows that it has already taken in change nothing."""
         self._table.refresh()
-        cohort = slot_number(self._rule.since, self._cohort_s)
+        bucket = F.pmod(F.hash(self._rule.key), BUCKETS)
+        cohort = slot_number(self._rule.since, self._cohort_s) * BUCKETS + bucket
         changes = self._rule.merge(self._rule.observe(batch)).withColumn("cohort", cohort).persist()
         try:
             if touched := self._parts_touched_by(changes):
@@ -41,14 +46,22 @@ class StateTable:
                 placement = {"part": F.max("part"), "cohort": F.max("cohort")}
                 merged = self._rule.merge(states, placement)
                 placed = merged.withColumn("part", F.coalesce("part", "cohort")).drop("cohort")
-                self._table.commit(placed, self._table.version + 1)
+                self._table.commit(placed.hint("rebalance", "part"), self._table.version + 1)
         finally:
             changes.unpersist()
 
     def _parts_touched_by(self, changes: DataFrame) -> set[int]:
-        holding = self._table.read().join(changes, self._rule.key, "left_semi").select("part")
-        parts = changes.select("cohort").union(holding).distinct()
-        return {part for (part,) in parts.collect()}
+        key, own = self._rule.key, _distinct(changes.select("cohort"))
+        strangers = changes.join(self._table.read(own).select(key), key, "left_anti")
+        if not (others := self._table.parts - own):
+            return own
+        buckets = {part % BUCKETS for part in _distinct(strangers.select("cohort"))}
+        searched = self._table.read({part for part in others if part % BUCKETS in buckets})
+        return own | _distinct(searched.join(changes, key, "left_semi").select("part"))
+
+
+def _distinct(parts: DataFrame) -> set[int]:
+    return {part for (part,) in parts.distinct().collect()}
 
 
 def start_upserts(job: StreamJob, output: str, stream: DataFrame, rule: StateRule) -> StateTable:

@@ -29,6 +29,10 @@ class VersionedTable:
         self.version = -1
         self.refresh()
 
+    @property
+    def parts(self) -> set[int]:
+        return set(self._parts)
+
     def refresh(self) -> None:
         """Take in the versions that have appeared since this object last looked."""
         for version, folder in self._folder.numbered("version").items():

@@ -1,26 +1,30 @@
 """Window results on a stream: closed windows for the record, revisions for live viewers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kerbflow.operators.combine import union_by_name
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, StreamJob
+from kerbflow.sources.storage import Folder
+from kerbflow.streaming.job import SKIP_EMPTY_BATCHES, STATE_ON_DISK, BatchHandler, StreamJob
 
-# How often to check which revisions are still needed: hourly, at the usual pace.
-PRUNE_EVERY_BATCHES = 120
+# How often to check which revisions are still needed: every ten minutes, at the usual pace.
+PRUNE_EVERY_BATCHES = 20
+
+# All windows end on a whole minute.
+_CLOSING_STEP_MS = 60_000
 
 
 class WindowOutput:
     """The sinks of one windowed aggregation, whose rows are identified by window and ``keys``.
 
     ``<name>`` receives each window once, when it closes. ``<name>_revisions`` receives a window
-    whenever it changes. A revision whose windows have all been stored as closed is no longer read,
-    so a retention rule may expire it.
+    whenever it changes. Start exactly one stream, for either sink or for both. ``length`` is needed
+    only for rows without a ``window_end``.
     """
 
     def __init__(
@@ -30,16 +34,20 @@ class WindowOutput:
         windows: DataFrame,
         keys: Sequence[str] = ("zone_id",),
         large_state: bool = False,
+        length: timedelta = timedelta(minutes=5),
     ):
         self._job = job
         self._name = name
         self._windows = windows
         self._keys = ["window_start", *keys]
-        self._settings = job.large_state if large_state else {}
+        end = "window_end" if "window_end" in windows.columns else F.col("window_start") + length
+        self._end_ms = F.unix_millis(end)
+        self._settings = STATE_ON_DISK if large_state else {}
         self._closed = job.folder / name
         self._log = job.folder / f"{name}_revisions"
         self._log_schema = StructType([*windows.schema, StructField("revision", LongType())])
         self._needed = self._log.numbered("revision")
+        self._written_here: dict[int, Folder] = {}
 
     def store_closed(self) -> Self:
         """Start appending closed windows."""
@@ -48,54 +56,80 @@ class WindowOutput:
 
     def publish_revisions(self) -> Self:
         """Start writing revisions, and keep ``latest`` readable as the view ``<job>_<name>``."""
-        output = f"{self._name}_revisions"
-        # A stream that this one replaces may have added revisions since they were listed.
-        self._job.take_over(output)
-        self._needed = self._log.create().numbered("revision")
-        self._refresh_view()
-        self._job.for_each_batch(
-            self._windows,
-            output,
-            self._write_revision,
-            mode="update",
-            settings=SKIP_EMPTY_BATCHES | self._settings,
-        )
-        return self
+        settings = SKIP_EMPTY_BATCHES | self._settings
+        return self._revise(f"{self._name}_revisions", self._write_revision, settings)
+
+    def store_and_publish(self) -> Self:
+        """Do both from one state: a window's last revision is stored once the watermark passes it.
+
+        Revisions written in this run are removed some batches after all their windows have closed.
+        """
+        self._closed.create()
+        return self._revise(self._name, self._write_and_close, self._settings)
 
     def closed(self) -> DataFrame:
         return self._closed.read_table(self._windows.schema)
 
     def revisions(self) -> DataFrame:
-        """Every version of every window; ``revision`` grows with each batch."""
+        """The versions of the windows; ``revision`` grows with each batch."""
         return self._log.read_table(self._log_schema)
 
     def latest(self) -> DataFrame:
         """Each window's final values if it has closed, else its newest ones."""
-        versions = self._needed_revisions()
-        if self._closed.exists():
-            versions = union_by_name([versions, self.closed()])
-        newest = first_per_key(versions, self._keys, [F.desc_nulls_first("revision")])
-        return newest.drop("revision")
+        closed_by = self._closed_by()
+        still_open = self._newest(self._open_revisions(closed_by))
+        if closed_by is None:
+            return still_open
+        return still_open.unionByName(self.closed().where(self._end_ms <= closed_by))
 
     def skip_closed_revisions(self) -> None:
-        """Stop reading the revisions that closed windows have superseded."""
-        if self._closed.exists():
-            still_open = self._needed_revisions().join(self.closed(), self._keys, "left_anti")
-            numbers = still_open.select("revision").distinct().collect()
-            self._needed = {number: self._needed[number] for (number,) in numbers}
+        """Stop reading superseded revisions, and remove own ones that the last call let go."""
+        for number in self._written_here.keys() - self._needed.keys():
+            self._written_here.pop(number).remove()
+        numbers = self._open_revisions(self._closed_by()).select("revision").distinct().collect()
+        self._needed = {number: self._needed[number] for (number,) in numbers}
+
+    def _closed_by(self) -> int | None:
+        """The time, in milliseconds, up to which closed windows have been taken from revisions."""
+        return max(self._closed.numbered("closed_by"), default=None)
+
+    def _open_revisions(self, closed_by: int | None) -> DataFrame:
+        needed = self._log.read_table(self._log_schema, only=list(self._needed.values()))
+        return needed if closed_by is None else needed.where(self._end_ms > closed_by)
 
-    def _needed_revisions(self) -> DataFrame:
-        return self._log.read_table(self._log_schema, only=list(self._needed.values()))
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        return first_per_key(revisions, self._keys, [F.desc("revision")]).drop("revision")
+
+    def _revise(self, output: str, write: BatchHandler, settings: Mapping[str, str]) -> Self:
+        def handle(changed: DataFrame, batch_id: int) -> None:
+            write(changed, batch_id)
+            self._refresh_view()
+
+        # A stream that this one replaces may have added revisions since they were listed.
+        self._job.take_over(output)
+        self._needed = self._log.create().numbered("revision")
+        self._refresh_view()
+        self._job.for_each_batch(self._windows, output, handle, mode="update", settings=settings)
+        return self
 
     def _write_revision(self, changed: DataFrame, batch_id: int) -> None:
         revision = self._log / f"revision={batch_id}"
-        if not revision.publish_table(changed):
+        if revision.publish_table(changed):
+            self._written_here[batch_id] = revision
+        else:
             # Already written before a failure, but Spark saves state only if the batch is computed.
             changed.write.format("noop").mode("append").save()
         self._needed[batch_id] = revision
+
+    def _write_and_close(self, changed: DataFrame, batch_id: int) -> None:
+        self._write_revision(changed, batch_id)
+        watermark = self._job.watermark_ms(self._name, batch_id)
+        before, now = self._closed_by(), watermark - watermark % _CLOSING_STEP_MS
+        if now > (before or 0):
+            closing = self._open_revisions(before).where(self._end_ms <= now)
+            (self._closed / f"closed_by={now}").publish_table(self._newest(closing))
         if (batch_id + 1) % PRUNE_EVERY_BATCHES == 0:
             self.skip_closed_revisions()
-        self._refresh_view()
 
     def _refresh_view(self) -> None:
         self.latest().createOrReplaceTempView(self._job.qualified(self._name))

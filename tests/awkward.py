@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from kerbflow import feeds
 from kerbflow.feeds import COURIERS, ORDERS, Feed
 from tests import plain_avro
-from tests.rows import HOUR, DataFolder, as_table, at, millis, order, ping, resent
+from tests.rows import HOUR, DataFolder, as_table, at, millis, order, ping, resent, revision
 
 ZONES = ["harbour"] * 3 + ["Harbour", "old town ", "ünïcode🛵", "ünïcode￮", "", "nowhere"]
 COURIER_IDS = ["courier_1", "courier_1", "courier_2", "courier_3", "unlisted", ""]
@@ -166,6 +166,21 @@ def _blobs(rows: list[dict]) -> list[dict]:
     ]
 
 
+def _revisions(pick: random.Random) -> list[dict]:
+    rows = [
+        revision(
+            number,
+            300 * pick.randrange(4),
+            60 * pick.randrange(19),
+            output=pick.choice(["revenue", "demand", "fleet", "Revenue"]),
+            zone_id=pick.choice(ZONES),
+            segment=pick.choice([None, "", "IOS", "ios"]),
+        )
+        for number in range(900)
+    ]
+    return rows + rows[::50]
+
+
 def fill(folder: DataFolder, seed: int = 0) -> None:
     pick = random.Random(seed)
     optional = [name for name in ORDERS.columns if name not in ORDERS.required_columns]
@@ -179,6 +194,7 @@ def fill(folder: DataFolder, seed: int = 0) -> None:
         courier_messages=_messages(pings, COURIERS),
         json_exports=_exports(events, ORDERS) + _exports(pings, COURIERS),
         order_blobs=_blobs(events),
+        window_revisions=_revisions(pick),
         zones=[
             {"zone_id": "harbour", "lat": 44.2513, "lon": -28.6207, "weight": 2.0},
             {"zone_id": "Harbour", "lat": 44.2513, "lon": -28.6207, "weight": 1.0},

@@ -12,6 +12,15 @@ from kerbflow.streaming.job import StreamJob
 from tests import awkward
 from tests.rows import DataFolder
 
+_SLOW_FIXTURES = {"data_root", "data_dir", "any_dir", "rerun", "job", "live_job"}
+
+
+def pytest_collection_modifyitems(items):
+    """Mark the tests that read the full-size folders or start streams."""
+    for test in items:
+        if _SLOW_FIXTURES.intersection(test.fixturenames):
+            test.add_marker(pytest.mark.slow)
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -23,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -33,6 +43,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,6 +87,17 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def rerun(spark, arriving, folder):
+    """Add rows, then start a ready-made job again with the same output folder."""
+
+    def run(plan, **rows):
+        arriving.add(**rows)
+        return plan(spark, arriving.path, out=folder.path)
+
+    return run
+
+
 @pytest.fixture
 def job(folder):
     with StreamJob("test", folder, state_partitions=2) as started:

@@ -1,6 +1,7 @@
 """Avro binary records one value at a time, straight from the specification, to check against."""
 
 import io
+import json
 import struct
 from datetime import UTC, datetime, timedelta
 
@@ -72,6 +73,14 @@ class Reader(io.BytesIO):
         }
         return readers[kind]()
 
+    def datum(self, declared: str | list | dict) -> object:
+        """A value of a type as an Avro schema declares it. Times stay epoch milliseconds."""
+        if isinstance(declared, list):
+            return self.datum(declared[self.number(range(len(declared)))])
+        if isinstance(declared, dict):
+            return self.value("bigint", declared.get("symbols"))
+        return None if declared == "null" else self.value(declared.replace("long", "bigint"), None)
+
 
 def decode(message: bytes | None, feed: Feed) -> dict | None:
     """The record that the message begins with, or None."""
@@ -93,6 +102,34 @@ def container_header(content: bytes) -> dict[str, str]:
     return {reader.text(): reader.text() for _ in range(reader.number())}
 
 
+def container_records(content: bytes) -> list[dict]:
+    """The records of a container file, or none if it is damaged."""
+    reader, rows = Reader(content.removeprefix(b"Obj\1")), []
+    try:
+        header = {reader.text(): reader.text() for _ in range(reader.number())}
+        fields, sync = json.loads(header["avro.schema"])["fields"], reader.take(17)[1:]
+        while reader.tell() < len(reader.getbuffer()):
+            count, _size = reader.number(), reader.number()
+            rows += [{f["name"]: reader.datum(f["type"]) for f in fields} for _ in range(count)]
+            if reader.take(16) != sync:
+                return []
+    except (ValueError, KeyError):
+        return []
+    return rows
+
+
+def container(schema: object, *blocks: list[bytes]) -> bytes:
+    """A container file with the given blocks of encoded records."""
+
+    def sized(content: bytes) -> bytes:
+        return varint(len(content)) + content
+
+    sync = bytes(range(16))
+    header = varint(1) + sized(b"avro.schema") + sized(json.dumps(schema).encode()) + varint(0)
+    body = (varint(len(block)) + sized(b"".join(block)) + sync for block in blocks)
+    return b"".join([b"Obj\1", header, sync, *body])
+
+
 def as_messages(payloads: list[bytes | None], first_offset: int = 0) -> list[dict]:
     """Rows of a captured topic."""
     return [

@@ -73,6 +73,22 @@ def ping(status: str = feeds.IDLE, time: float = 0, delay: float = 0, **fields)
     }
 
 
+def revision(number: int, start: float, newest: float, **fields) -> dict:
+    """A revision of the five minutes from ``start``, written when events had reached ``newest``."""
+    return {
+        "revision_id": number,
+        "output": "revenue",
+        "window_start": at(start),
+        "window_end": at(start + 5 * MINUTE),
+        "zone_id": "harbour",
+        "segment": None,
+        "newest_event_time": at(newest),
+        "counted_rows": 1,
+        "measures": "{}",
+        **fields,
+    }
+
+
 def resent(row: dict, after: float, **fields) -> dict:
     """A copy of ``row`` that arrives ``after`` seconds later."""
     return {**row, "ingestion_time": row["ingestion_time"] + timedelta(seconds=after), **fields}

@@ -36,6 +36,12 @@ def test_an_option_that_the_job_does_not_take_is_refused(empty_dir):
         main(["run", "order_timeline", empty_dir, "--hours", "2"])
 
 
+@pytest.mark.parametrize("name", ["dashboard_refresh", "feed_freshness", "expire_ping_buffer"])
+def test_a_job_that_reports_for_a_time_needs_that_time(empty_dir, name):
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        main(["run", name, empty_dir])
+
+
 def test_streaming_needs_a_broker_or_a_capture(folder):
     with pytest.raises(SystemExit, match="spark.kerbflow.orders.servers"):
         main(["stream", folder.path])
@@ -48,6 +54,9 @@ def test_all_services_run_side_by_side(spark, awkward_dir, folder):
     assert spark.table("live_recent_couriers").count() == 20
     assert spark.streams.active == []
 
+    main(["report", folder.path])
+    assert spark.read.parquet((folder / "reports/run=1/fleet_summary").path).count() > 0
+
 
 def test_import_and_consolidate_read_real_folders(tmp_path, capsys):
     source = tmp_path / "files"

@@ -1,11 +1,21 @@
 """A dashboard refresh delivers the same panels as the single jobs, for one selection."""
 
-from kerbflow.analytics.dashboard import read_panel, refresh_dashboard
+from itertools import islice
+
+import pytest
+
+from kerbflow.analytics.dashboard import (
+    clock_ticks,
+    keep_refreshing,
+    read_panel,
+    refresh_dashboard,
+)
 from kerbflow.analytics.scope import Scope
 from kerbflow.plans import dashboard as plans
+from kerbflow.sources.storage import SHARED_FOLDER_SETTING, Folder
 from kerbflow.sources.tables import Tables
 from tests.compare import assert_same_rows
-from tests.rows import HOUR, NOON, order, values
+from tests.rows import HOUR, NOON, at, order, values
 
 PANELS = {
     "hourly_orders_revenue": plans.hourly_orders_revenue,
@@ -46,3 +56,24 @@ def test_each_refresh_takes_its_own_selection_and_folder(spark, arriving, folder
     freshness = read_panel(folder / "refresh=2", "feed_freshness")
     expected = [("ALL", "Live"), ("harbour", "Live"), ("moor", "No data")]
     assert values(freshness, "zone_id", "status") == expected
+
+
+def test_refreshes_take_in_new_rows_and_leave_no_working_data(spark, arriving, tables, folder):
+    shared = Folder(spark, spark.conf.get(SHARED_FOLDER_SETTING))
+    before = {*shared.names()}
+    scopes = (Scope(at(hours * HOUR), hours=2) for hours in (0, 1, 3))
+    refreshes = keep_refreshing(tables, scopes, folder, keep=2)
+    for expected in [(1, 1, "Live"), (2, 2, "Stale"), (0, 3, "No data")]:
+        arriving.add(order_events=[order(), order(time=4 * HOUR)])
+        assert values(next(refreshes), "orders_placed", "raw_order_events", "status") == [expected]
+    assert list(folder.numbered("refresh")) == [2, 3]
+    assert {*shared.names()} == before
+
+
+def test_the_clock_ticks_at_one_of_the_allowed_intervals(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("time.sleep", pauses.append)
+    assert all(tick.tzinfo for tick in islice(clock_ticks(60), 3))
+    assert pauses == pytest.approx([60, 60], abs=1)
+    with pytest.raises(ValueError, match="interval"):
+        next(clock_ticks(45))

@@ -72,7 +72,8 @@ def test_consolidation_keeps_every_event_once_even_when_rerun(spark, data_dir, f
     expected = as_table(ORDERS.table, events).append_column("event_date", dates)
     for _ in range(2):
         assert_same_rows(plans.consolidate_landed_files(spark, data_dir, out=folder.path), expected)
-    assert {*(folder / "events").names()} == {f"event_date={day}" for day in dates.to_pylist()}
+    (load,) = (folder / "events").numbered("load").values()
+    assert {*load.names()} == {f"event_date={day}" for day in dates.to_pylist()}
 
 
 def test_unreadable_files_are_reported(spark, awkward_dir, folder, caplog):

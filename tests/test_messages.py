@@ -13,7 +13,7 @@ from kerbflow.feeds import COURIERS, DELIVERED, DELIVERING, FEEDS, LIFECYCLE, OR
 from kerbflow.plans import messages as plans
 from kerbflow.session import session_settings
 from kerbflow.sources.avro_batches import decode_batch, encode_batch
-from kerbflow.sources.kafka import Topic, as_messages, configured_topic
+from kerbflow.sources.kafka import Topic, as_messages, configured_topic, sending_steps
 from kerbflow.sources.messages import decode_messages, encode_messages
 from kerbflow.sources.tables import Tables
 from tests import plain_avro
@@ -131,6 +131,42 @@ def test_published_messages_are_as_specified_and_can_be_ingested(spark, data_dir
         for row in rows
     )
     assert_same_rows(INGEST[feed](spark, folder.path), as_table(feed.table, rows))
+    topic = Tables(spark, folder.path).read(feed.message_table)
+    by_offset = [time for _, time in values(topic, "msg_offset", "enqueued_at")]
+    assert by_offset == sorted(by_offset)
+
+
+def test_replayed_topics_count_each_partition_in_order_of_arrival(spark, data_dir, folder):
+    # Keeps the sorts in several slices, as large feeds would be.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        held = records(plans.replay_topics_in_arrival_order(spark, data_dir, out=folder.path))
+    partitions, zones = defaultdict(list), defaultdict(list)
+    for message in sorted(held, key=lambda message: message["msg_offset"]):
+        partitions[message["feed"], message["msg_partition"]].append(message)
+        zones[message["feed"], message["zone_id"]].append(message)
+    for own in partitions.values():
+        assert [message["msg_offset"] for message in own] == list(range(len(own)))
+        assert own == sorted(own, key=lambda m: (m["enqueued_at"], m["event_id"].encode()))
+    for own in zones.values():
+        assert [message["zone_position"] for message in own] == list(range(1, len(own) + 1))
+        assert len({message["msg_partition"] for message in own}) == 1
+
+    found = sorted((m["feed"], m["event_id"], m["enqueued_at"], m["zone_id"]) for m in held)
+    assert found == sorted(
+        (feed.name, row["event_id"], row["ingestion_time"], row["zone_id"])
+        for feed in FEEDS
+        for row in read_rows(data_dir, feed.table)
+        if row.get("event_type", PLACED) in LIFECYCLE
+    )
+
+
+def test_a_broker_is_sent_each_partition_in_order(spark, awkward_dir, folder):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plans.publish_order_messages(spark, awkward_dir, out=folder.path)
+    capture = Tables(spark, folder.path).read(ORDERS.message_table)
+    sent = [record for step in sending_steps(capture) for record in step.collect()]
+    in_order = [value for *_, value in values(capture, "msg_partition", "msg_offset", "msg_value")]
+    assert [record.value for record in sorted(sent, key=lambda r: r.partition)] == in_order
 
 
 def test_quarantine_keeps_the_other_messages_with_their_bytes(spark, data_dir, folder):
@@ -206,6 +242,8 @@ def test_each_feed_has_its_own_topic_settings(spark):
     with session_settings(spark, configured):
         assert configured_topic(spark, ORDERS) == Topic(*BROKER.values())
         assert configured_topic(spark, COURIERS) is None
+        with pytest.raises(ValueError, match="needs out"):
+            plans.subscribe_live_topics(spark, "unused")
     with session_settings(spark, {"spark.kerbflow.orders.topic": "orders"}):
         with pytest.raises(ValueError, match="orders.password"):
             configured_topic(spark, ORDERS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.prep_times import prep_times
 from kerbflow.analytics.scope import Scope
-from kerbflow.feeds import PICKED_UP, PREPARING
+from kerbflow.feeds import ASSIGNED, PICKED_UP, PREPARING
 from kerbflow.operators.cleaning import first_arrivals
 from kerbflow.plans.catalog import PLANS
 from kerbflow.session import session_settings
@@ -15,7 +15,7 @@ from kerbflow.sources import storage
 from kerbflow.sources.landing import publish_by_date
 from kerbflow.sources.tables import Tables
 from tests.compare import physical_plan
-from tests.rows import NOON, order, orders
+from tests.rows import NOON, order, orders, ping, values
 
 
 @pytest.mark.parametrize("name", ["distinct_courier_rollup", "zone_centre_refit"])
@@ -52,6 +52,7 @@ def test_one_shuffle_is_enough(spark, typical_dir, name):
         ("cancellation_reasons", 1),
         ("zone_spike_report", 1),
         ("feed_freshness", 1),
+        ("data_quality_panel", 1),
         ("order_stage_times", 1),
         ("demand_profile", 1),
         ("prep_percentiles_by_zone", 2),
@@ -82,6 +83,20 @@ def test_adaptive_execution_can_split_a_much_resent_preparation(spark, folder):
         assert "skew=true" in physical_plan(minutes)
 
 
+@pytest.mark.parametrize("name", ["order_prep_times", "order_ping_join", "stream_order_ping_join"])
+def test_the_pairs_of_one_busy_order_are_made_by_many_tasks(spark, arriving, name):
+    steps = [(PREPARING, 0), (PICKED_UP, 60), (ASSIGNED, 0)] * 300
+    arriving.add(
+        order_events=[order(step, time, courier_id="courier_1") for step, time in steps],
+        courier_pings=[ping(order_id="ord_1") for _ in range(300)],
+    )
+    maker = F.input_file_name() if name.startswith("stream") else F.spark_partition_id()
+    pairs = PLANS[name].run(spark, arriving.path).select(maker.alias("task"))
+    per_task = values(pairs.groupBy("task").count(), "count")
+    assert sum(per_task) == 300 * 300
+    assert len(per_task) == 8 and max(per_task) < 0.3 * sum(per_task)
+
+
 def test_a_top_list_never_sorts_the_feed(spark, typical_dir):
     plan = physical_plan(PLANS["recent_offline_mid_delivery"].run(spark, typical_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

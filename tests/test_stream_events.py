@@ -1,5 +1,6 @@
 """Event streams across batches, restarts and failures."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from kerbflow.sources.replay import Replay
 from kerbflow.sources.tables import Tables
 from kerbflow.streaming.job import StreamJob
 from kerbflow.streaming.recent import RecentRows
+from kerbflow.streaming.services import MONITORING, Inputs, Services
 from kerbflow.streaming.sessions import CourierSessions
 from kerbflow.streaming.tracking import start_order_tracking
 from kerbflow.streaming.upsert import StateTable, start_upserts
@@ -21,17 +23,6 @@ from tests.compare import assert_same_rows
 from tests.rows import HOUR, MINUTE, at, order, orders, ping, resent, values
 
 
-@pytest.fixture
-def rerun(spark, arriving, folder):
-    """Add rows, then start a ready-made job again from its saved progress."""
-
-    def run(plan, **rows):
-        arriving.add(**rows)
-        return plan(spark, arriving.path, out=folder.path)
-
-    return run
-
-
 def test_a_copy_is_recognised_after_a_restart_but_not_for_ever(rerun):
     original = ping(order_id="first")
     copy = resent(original, 1, order_id="second")
@@ -109,15 +100,23 @@ def test_open_sessions_grow_and_merge_across_restarts(arriving, tables, job):
     assert spans(later.open()) == [(at(HOUR), at(HOUR), 1, 0)]
 
 
-def test_the_join_pairs_across_restarts_and_then_forgets(spark, arriving, tables, job):
+def make_unreadable(folder: str, pattern: str) -> None:
+    """Corrupt the matching files on purpose, so that any attempt to read them fails."""
+    files = list(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def test_the_join_pairs_across_restarts(arriving, tables, job):
     def run(**rows):
         arriving.add(**rows)
         read_back = start_order_tracking(job, tables.order_stream, tables.ping_stream)
         job.catch_up()
         return values(read_back(), "ping_time")
 
-    def assigned(time, order_id="ord_1"):
-        return [order(ASSIGNED, time, order_id=order_id, courier_id="courier_1")]
+    def assigned(time):
+        return [order(ASSIGNED, time, courier_id="courier_1")]
 
     def seen(*times):
         return [ping(time=time, order_id="ord_1") for time in times]
@@ -125,11 +124,50 @@ def test_the_join_pairs_across_restarts_and_then_forgets(spark, arriving, tables
     assert run(courier_pings=seen(-0.001, 0)) == []
     assert run(order_events=assigned(0)) == [at(0)]
     assert run(courier_pings=seen(2 * HOUR, 2 * HOUR + 0.001)) == [at(0), at(2 * HOUR)]
-    for time in (9 * HOUR, 9 * HOUR + 1):
-        run(order_events=assigned(time, "ord_2"), courier_pings=seen(time))
-    state = spark.read.format("statestore").option("joinSide", "right")
-    remembered = state.load(job.progress("order_pings").path)
-    assert values(remembered, "value.ping_time") == [at(9 * HOUR), at(9 * HOUR + 1)]
+
+
+def test_the_join_forgets_rows_that_can_no_longer_match(arriving, tables, live_job, folder):
+    def arrive(time):
+        assignment = order(ASSIGNED, time, courier_id="courier_1")
+        arriving.add(order_events=[assignment], courier_pings=[ping(time=time, order_id="ord_1")])
+        live_job.catch_up()
+
+    read_back = start_order_tracking(live_job, tables.order_stream, tables.ping_stream)
+    arrive(0)
+    arrive(9 * HOUR)
+    make_unreadable(folder.path, f"*/slot={int(at(0).timestamp()) // 300}/*/*.parquet")
+    arrive(9 * HOUR + 1)
+    assert values(read_back(), "ping_time") == [at(0), at(9 * HOUR), *[at(9 * HOUR + 1)] * 2]
+
+
+@pytest.mark.parametrize(("lateness_min", "pairs", "set_aside"), [(20, 0, 1), (45, 3, 0)])
+def test_an_assignment_beyond_the_lateness_is_set_aside(
+    spark, rerun, folder, lateness_min, pairs, set_aside
+):
+    plan = partial(plans.stream_order_ping_join, lateness_min=lateness_min)
+    newer = order(ASSIGNED, 30 * MINUTE, order_id="ord_2", courier_id="courier_2")
+    trail = [ping(time=minutes * MINUTE, order_id="ord_1") for minutes in (1, 2, 30)]
+    rerun(plan, order_events=[newer], courier_pings=trail)
+    late = order(ASSIGNED, 0, delay=30 * MINUTE, courier_id="courier_1")
+    assert rerun(plan, order_events=[late]).count() == pairs
+    aside = (folder / "assignments_late").numbered("batch").values()
+    assert sum(spark.read.parquet(batch.path).count() for batch in aside) == set_aside
+
+
+def test_services_are_listed_stopped_and_resumed_by_name(arriving, tables, live_job):
+    inputs = Inputs(tables.order_stream, tables.ping_stream, tables.orders, tables)
+    services = Services(live_job, inputs).start(*MONITORING)
+    services.stop("enrichment")
+    arriving.add(order_events=[order(prep_duration_seconds=-1)])
+    live_job.catch_up()
+    assert services.running() == ["density", "sla_alerts", "anomalies"]
+    outputs = ["enriched_orders", "order_density", "sla_breaches", "anomalies"]
+    assert [services.read(output).count() for output in outputs] == [0, 3, 0, 1]
+
+    services.start("enrichment", "density")
+    live_job.catch_up()
+    assert services.running() == list(MONITORING)
+    assert [services.read(output).count() for output in outputs] == [1, 3, 0, 1]
 
 
 def test_the_recent_view_keeps_the_newest_rows_across_restarts(spark, arriving, tables, live_job):
@@ -162,11 +200,17 @@ def test_state_depends_neither_on_batching_nor_on_repeats(spark, awkward_dir, fo
     assert_same_rows(state.read(), rule.current(feed))
 
 
-def test_a_merge_rewrites_only_the_parts_that_hold_its_keys(folder):
+def test_a_merge_reads_and_rewrites_only_the_parts_that_hold_its_keys(folder):
     days = [order(time=day * 24 * HOUR, order_id=f"ord_{day}") for day in range(3)]
     state = StateTable(folder, ORDER_STATE, orders())
     state.merge(orders(*days))
+    *older, _ = (folder / "version=0").numbered("part").values()
+    intact = {file: file.read_bytes() for part in older for file in Path(part.path).glob("part-*")}
+    for part in older:
+        make_unreadable(part.path, "part-*")
     state.merge(orders(order(DELIVERED, 48 * HOUR + 1, order_id="ord_2")))
+    for file, content in intact.items():
+        file.write_bytes(content)
     assert [len(version.names()) for version in folder.numbered("version").values()] == [3, 1]
     assert values(state.read(), "is_closed") == [False, False, True]
 
@@ -186,7 +230,8 @@ def test_a_table_clears_away_only_superseded_versions_of_its_own(spark, folder):
 
 def test_a_replay_delivers_every_row_once_in_arrival_order(spark, awkward_dir, live_job):
     feed, batches = Tables(spark, awkward_dir).orders, []
-    replay = Replay(feed, "ingestion_time", live_job.folder / "replay", batches=4)
+    replay = Replay(feed.schema, "ingestion_time", live_job.folder / "replay", batches=4)
+    replay.cut(feed, 0)
     live_job.for_each_batch(
         replay.stream, "seen", lambda batch, _id: batches.append(values(batch, "ingestion_time"))
     )

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.feeds import COURIERS, FEEDS, ORDERS, PLACED
-from kerbflow.plans import messages, stream_windows, windows
+from kerbflow.plans import messages, reports, stream_windows, windows
 from kerbflow.streaming import analytics, monitors
 from kerbflow.streaming.ingestion import start_ingestion, stream_landed
 from kerbflow.streaming.job import StreamJob
+from kerbflow.streaming.window_outputs import WindowOutput
 from tests import plain_avro
 from tests.compare import assert_same_rows, query
 from tests.rows import HOUR, MINUTE, NOON, at, order, ping, read_rows, records, resent, values
@@ -45,18 +46,21 @@ def activity(time):
 def test_a_window_closes_exactly_when_its_allowance_is_used_up(
     arriving, tables, live_job, metric, minutes
 ):
-    output = metric.output(live_job, tables.stream(metric.feed.table)).store_closed()
+    rows = metric.compute(tables.stream(metric.feed.table))
+    appended = WindowOutput(live_job, "appended", rows, metric.keys).store_closed()
+    revised = WindowOutput(live_job, "revised", rows, metric.keys).store_and_publish()
     for time, closed_windows in [(-1, 0), (minutes * MINUTE - 0.001, 0), (minutes * MINUTE, 1)]:
         arriving.add(**activity(time))
         live_job.catch_up()
-        assert output.closed().count() == closed_windows
+        assert appended.closed().count() == closed_windows
+        assert revised.closed().collect() == appended.closed().collect()
 
 
 def test_open_windows_survive_restarts_and_closed_ones_never_change(arriving, tables, job):
     def run(*minutes):
         arriving.add(order_events=[order(time=minute * MINUTE) for minute in minutes])
         output = analytics.REVENUE.output(job, tables.order_stream)
-        output.store_closed().publish_revisions()
+        output.store_and_publish()
         job.catch_up()
         return output
 
@@ -75,7 +79,23 @@ def test_open_windows_survive_restarts_and_closed_ones_never_change(arriving, ta
 
     output.skip_closed_revisions()
     assert counts(output.latest()) == [(NOON, 4), (at(30 * MINUTE), 2)]
-    assert set(re.findall(r"revision=(\d)", str(output.latest().inputFiles()))) == {"2", "3"}
+    assert set(re.findall(r"revision=(\d)", str(output.latest().inputFiles()))) == {"4", "6"}
+
+
+def test_revisions_of_closed_windows_expire_without_changing_a_result(arriving, tables, live_job):
+    output = analytics.DEMAND.output(live_job, tables.order_stream).store_and_publish()
+    for time in (0, 1, HOUR):
+        arriving.add(order_events=[order(time=time)])
+        live_job.catch_up()
+    for revisions in (3, 1):
+        output.skip_closed_revisions()
+        assert output.revisions().count() == revisions
+        assert values(output.latest(), "orders_waiting") == [1, 2]
+
+
+def test_the_analytics_job_keeps_one_state_per_metric(tables, live_job):
+    analytics.start_metrics(live_job, {feed: tables.stream(feed.table) for feed in FEEDS})
+    assert live_job.running() == [f"test_{metric.name}" for metric in analytics.METRICS]
 
 
 def test_a_batch_that_is_redone_after_a_crash_counts_once(arriving, tables, job):
@@ -102,7 +122,7 @@ def test_a_live_job_lands_every_5_seconds_and_stores_windows_every_30(tables, fo
     monkeypatch.setattr(DataStreamWriter, "trigger", recording)
     with StreamJob("test", folder, live=True, state_partitions=2) as job:
         start_ingestion(job, {ORDERS: tables.stream(ORDERS.message_table)})
-        analytics.REVENUE.output(job, stream_landed(job, ORDERS)).store_closed()
+        analytics.REVENUE.output(job, stream_landed(job, ORDERS)).store_and_publish()
     assert paces == ["5 seconds", "30 seconds"]
 
 
@@ -229,12 +249,45 @@ def test_the_change_feed_carries_every_revision_of_six_outputs(spark, arriving):
     ]
 
 
-def test_the_analytics_job_equals_the_metrics_of_the_decoded_messages(
-    spark, data_dir, arriving, folder
-):
+def add_decoded_messages(data_dir, arriving):
     for feed in (ORDERS, COURIERS):
         payloads = (message["msg_value"] for message in read_rows(data_dir, feed.message_table))
         arriving.add(**{feed.table: filter(None, (plain_avro.decode(p, feed) for p in payloads))})
+
+
+def test_reports_from_the_streamed_windows_equal_those_from_the_feeds(
+    spark, data_dir, arriving, folder
+):
+    def stored(report):
+        return spark.read.parquet((folder / "reports/run=1" / report).path)
+
+    add_decoded_messages(data_dir, arriving)
+    overview = records(messages.reports_from_streamed_windows(spark, data_dir, out=folder.path))
+    closed = f"({stream_windows.STREAM_DELIVERY_TIME_SERIES_SQL}) USING (window_start, zone_id)"
+    spikes = f"SELECT * FROM ({reports.DELIVERY_SPIKES_SQL}) SEMI JOIN {closed} WHERE is_anomaly"
+    assert_same_rows(stored("delivery_spikes"), query(arriving.path, spikes))
+    assert_same_rows(stored("delivery_summary"), query(arriving.path, reports.DELIVERY_SUMMARY_SQL))
+
+    sources = {
+        "total_revenue_eur": reports.REVENUE_ZONE_REPORT_SQL,
+        "cancellation_rate_pct": reports.CANCELLATION_SUMMARY_SQL,
+        "total_delivered": reports.DELIVERY_SUMMARY_SQL,
+        "low_battery": reports.FLEET_ZONE_REPORT_SQL,
+        "avg_orders_waiting": reports.DEMAND_SUPPLY_HEALTH_SQL,
+        "avg_couriers_available": reports.DEMAND_SUPPLY_HEALTH_SQL,
+        "anomaly_count": f"SELECT zone_id, count(*) AS anomaly_count FROM ({spikes}) GROUP BY 1",
+    }
+    for figure, statement in sources.items():
+        found = {row["zone_id"]: row[figure] for row in overview}
+        exact = {row["zone_id"]: row[figure] for row in query(arriving.path, statement).to_pylist()}
+        tolerance = {"rel": 0.15, "abs": 2} if figure == "avg_couriers_available" else {}
+        assert found == pytest.approx(dict.fromkeys(found, 0) | exact, **tolerance)
+
+
+def test_the_analytics_job_equals_the_metrics_of_the_decoded_messages(
+    spark, data_dir, arriving, folder
+):
+    add_decoded_messages(data_dir, arriving)
     summaries = " UNION ALL ".join(
         f"""SELECT '{metric.name}' AS output, zone_id, count(*) AS window_rows,
             sum({metric.events})::BIGINT AS counted_events, min(window_start) AS first_window_start,
