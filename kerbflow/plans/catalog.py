@@ -16,6 +16,7 @@ from kerbflow.plans import (
     orders,
     quality,
     reports,
+    retention,
     stream_events,
     stream_windows,
     windows,
@@ -33,6 +34,7 @@ _AREAS = (
     orders,
     couriers,
     capacity,
+    retention,
     models,
 )
 
