@@ -31,6 +31,7 @@ from kerbflow.llm.positional_index import (
 BLOCK_CHARS = 1 << 20
 
 _CANDIDATES_AT_ONCE = 1 << 19
+_OUT_OF_RANGE = 1 << (POSITION_BITS - 1)
 _PASSAGE_COLUMNS = "segment long, slot int, first_word long, last_word long, is_exact boolean"
 
 
@@ -79,7 +80,7 @@ class _Postings:
         base = terms.astype(np.int64) << POSITION_BITS
         backwards = int(direction < 0)
         found = np.searchsorted(self._postings, base + positions + backwards) - backwards
-        return self._postings[found] - base
+        return np.clip(self._postings[found] - base, -_OUT_OF_RANGE, _OUT_OF_RANGE)
 
 
 def _matches(
@@ -102,7 +103,7 @@ def _matches(
     for end, direction in ((first, -1), (last, 1)):
         for step in range(1, numbers.shape[1]):
             offset = by_rarity[window, 0] + direction * step
-            going = (offset >= 0) & (offset < widths[window]) & (abs(end - anchor) < step + slop)
+            going = (offset >= 0) & (offset < widths[window])
             terms = numbers[window[going], offset[going]]
             end[going] = postings.nearest(terms, end[going] + direction, direction)
     fits = last < first + widths[window] + slop
