@@ -10,6 +10,7 @@ text neither dilutes a toxic passage nor turns toxic by chance.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,18 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import list_lengths, lists_of, offsets_of
+from kerbflow.llm.arrays import list_lengths, offsets_of
 from kerbflow.llm.batches import map_texts
 from kerbflow.llm.steps import stored_steps
 from kerbflow.llm.training import Sigmoid, labelled_sample
 from kerbflow.llm.words import AT_PUNCTUATION, fold, split_words
+from kerbflow.operators.combine import union_by_name
+from kerbflow.session import run_together
 
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 100_000
 PRIOR_COUNT = 2.0
 SIGNIFICANCE = 0.01
 
+_FOLDS = 4
 _STEM_CHARS = 5
+_STEM_MARK = "*"
 # A term has a score of its own from these log-odds and this G statistic (p = 0.0001) upwards.
 _LEAST_LOG_ODDS = 1.0
 _LEAST_G = 15.1
@@ -82,7 +87,8 @@ def _words(texts: pa.Array) -> pa.ListArray:
 
 
 def _stems(words: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_CHARS), "*", "")
+    beginnings = pc.utf8_slice_codeunits(words, 0, _STEM_CHARS)
+    return pc.binary_join_element_wise(beginnings, _STEM_MARK, "")
 
 
 @dataclass(frozen=True)
@@ -139,18 +145,26 @@ class ToxicityModel(NamedTuple):
     probability: Sigmoid
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("family"), F.lit(_FOLDS))
+
+
 def _term_counts(sample: DataFrame) -> DataFrame:
-    """The ``toxic`` and ``clean`` texts that hold each ``term``; repeats in a text count once."""
+    """Per ``term``, its counts in ``toxic`` and ``clean`` texts: in all, and without each fold.
 
-    def terms(texts: pa.Array) -> list[pa.Array]:
-        words = _words(texts)
-        return [words, lists_of(_stems(words.flatten()), list_lengths(words))]
+    A word counts once per text, however often it is repeated there, and once for its stem.
+    """
+    keep = ["label", _fold().alias("fold")]
+    rows = map_texts(sample, lambda texts: [_words(texts)], "words array<string>", keep)
+    words = rows.withColumn("word", F.explode(F.array_distinct("words")))
+    stem = F.concat(F.left("word", F.lit(_STEM_CHARS)), F.lit(_STEM_MARK))
+    terms = words.withColumn("term", F.explode(F.array("word", stem)))
 
-    rows = map_texts(sample, terms, "words array<string>, stems array<string>", ["label"])
-    held = rows.select("label", F.explode(F.array_union("words", "stems")).alias("term"))
-    return held.groupBy("term").agg(
-        F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
-    )
+    def counts(rows: Column) -> Column:
+        return F.array(*(F.count_if(rows & (F.col("fold") != out)) for out in range(-1, _FOLDS)))
+
+    label = F.col("label")
+    return terms.groupBy("term").agg(counts(label).alias("toxic"), counts(~label).alias("clean"))
 
 
 def _log_odds(toxic: Column, clean: Column, share: float, prior_count: float) -> Column:
@@ -168,28 +182,28 @@ def _log_odds(toxic: Column, clean: Column, share: float, prior_count: float) ->
     return F.when((log_odds >= _LEAST_LOG_ODDS) & (g >= _LEAST_G), log_odds).otherwise(0.0)
 
 
-def _lexicons(counts: DataFrame, prior_count: float, max_terms: int) -> list[Lexicon]:
-    """The lexicon, and what it would be for the terms of a toxic or a clean text left out of it."""
+def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> Lexicon:
     toxic, clean = F.col("toxic"), F.col("clean")
     totals = [1 + (total or 0) for total in counts.agg(F.sum(toxic), F.sum(clean)).first()]
-    share = totals[0] / sum(totals)
-    variants = {
-        "all": (toxic, clean),
-        "less_toxic": (toxic - 1, clean),
-        "less_clean": (toxic, F.greatest(clean - 1, F.lit(0))),
-    }
-    scored = counts.filter(toxic > 0).withColumns(
-        {name: _log_odds(*seen, share, prior_count) for name, seen in variants.items()}
-    )
-    strongest = scored.filter(F.col("less_clean") > 0).orderBy(-toxic * F.col("all"), "term")
-    terms = strongest.limit(max_terms).toArrow()
+    log_odds = _log_odds(toxic, clean, totals[0] / sum(totals), prior_count)
+    scored = counts.withColumn("log_odds", log_odds).filter(F.col("log_odds") > 0)
+    terms = scored.orderBy(-toxic * F.col("log_odds"), "term").limit(max_terms).toArrow()
 
-    listed = terms["all"].to_numpy() > 0
-    toxic_rest = 1 - terms["toxic"].to_numpy()[listed].sum() / totals[0]
-    clean_rest = 1 - terms["clean"].to_numpy()[listed].sum() / totals[1]
+    toxic_rest = 1 - terms["toxic"].to_numpy().sum() / totals[0]
+    clean_rest = 1 - terms["clean"].to_numpy().sum() / totals[1]
     background = float(np.clip(math.log(toxic_rest / clean_rest), *_BACKGROUND_RANGE))
     names = terms["term"].combine_chunks().cast(pa.string())
-    return [Lexicon(names, terms[name].to_numpy(), background) for name in variants]
+    return Lexicon(names, terms["log_odds"].to_numpy(), background)
+
+
+def _lexicons(counts: DataFrame, prior_count: float, max_terms: int) -> list[Lexicon]:
+    """The lexicon of all texts, then that without each fold."""
+    variants = (
+        counts.withColumns({name: F.col(name)[variant] for name in ("toxic", "clean")})
+        for variant in range(1 + _FOLDS)
+    )
+    fits = [partial(_lexicon, variant, prior_count, max_terms) for variant in variants]
+    return run_together(counts.sparkSession, fits)
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
@@ -216,18 +230,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents that ``labels`` marks with 1 or 0 in ``column``.
 
-    Rows with a null id or label are left out. Each training text is scored as if it had not been
-    counted, so the law and the probabilities hold for new texts. The lexicon has the ``max_terms``
-    most telling terms. Without texts of both labels it is empty, and every text scores near 0.
+    Rows with a null id or label are left out. Each training text is scored by a lexicon that did
+    not count it, so the law and the probabilities hold for new texts. The lexicon has at most
+    ``max_terms`` terms. Without texts of both labels it is empty, and every text scores near 0.
     """
     with stored_steps(docs.sparkSession) as store:
         sample = store(labelled_sample(docs, labels, column, max_rows))
         lexicon, *left_out = _lexicons(store(_term_counts(sample)), prior_count, max_terms)
-        toxic, clean = (
-            map_texts(sample.filter(rows), own.segments, _SEGMENT_COLUMNS, ["label"])
-            for rows, own in zip((F.col("label"), ~F.col("label")), left_out)
+        folds = (
+            map_texts(sample.filter(_fold() == n), unaware.segments, _SEGMENT_COLUMNS, ["label"])
+            for n, unaware in enumerate(left_out)
         )
-        scanned = store(toxic.union(clean))
+        scanned = store(union_by_name(folds))
         law = _fit_law(scanned.filter(~F.col("label")))
         seen = scanned.select(law.evidence().alias("evidence"), "label").toArrow()
     seen = seen.sort_by([("evidence", "ascending"), ("label", "ascending")])
