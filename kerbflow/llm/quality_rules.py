@@ -1,6 +1,6 @@
 """Rule-based quality filtering: a table of thresholds compiled into one Spark expression.
 
-Everything is a built-in function of the text, so there is no shuffle and no Python in the tasks.
+Everything is a built-in function of the text, so no row needs another and no task runs Python.
 """
 
 from collections.abc import Sequence
@@ -43,6 +43,7 @@ RULES = (
     *BASE_RULES,
     Rule("odd_word_length", "mean_word_length", low=2, high=15),
     Rule("many_symbols", "symbols_per_word", high=0.25),
+    Rule("stuttering", "stutter_ratio", high=0.3),
     Rule("few_letters", "letterless_word_ratio", high=0.4, from_words=20),
     Rule("few_stop_words", "stop_word_ratio", low=0.02, from_words=50),
     Rule("repeated_lines", "dup_line_ratio", high=0.5, from_words=50),
@@ -95,6 +96,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
+            "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i + 1))),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
             "n_lines": F.size(lines),
@@ -116,6 +118,7 @@ def _measures(counts: Column) -> dict[str, Column]:
         "letterless_word_ratio": ("n_letterless_words", "n_words"),
         "stop_word_ratio": ("n_stop_words", "n_words"),
         "repeat_word_ratio": ("n_repeat_words", "n_words"),
+        "stutter_ratio": ("n_stutters", "n_words"),
         "dup_line_ratio": ("n_dup_lines", "n_lines"),
         "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
         "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),

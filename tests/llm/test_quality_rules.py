@@ -39,6 +39,7 @@ def test_each_rule_catches_its_own_fault():
         f"a b c d e {prose(0, 40)} a b c d e": [],
         f"a b c d e {prose(0, 39)} a b c d e": ["repetitive"],
         " ".join(f"{'x' * 20}{n}" for n in range(12)): ["odd_word_length"],
+        " ".join(f"{word} {word}" for word in prose(0, 9).split()): ["stuttering"],
         prose(0, 20).replace(" ", "# "): ["many_symbols"],
         f"{prose(0, 20)} {' '.join(map(str, range(100, 120)))}": ["few_letters"],
         " ".join(f"word{n}" for n in range(50)): ["few_stop_words"],
