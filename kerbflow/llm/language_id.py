@@ -132,7 +132,7 @@ def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> pa.Table:
         offsets = offsets_of(list_lengths(features))
         vectors = SparseRows(offsets, features.flatten().to_numpy(), values.flatten().to_numpy())
         centroids, radii = _spherical_k_means(vectors, k)
-        language = rows["lang"][: len(radii)]
+        language = rows["lang"][: len(radii)].cast(pa.string())
         return pa.table({"lang": language, "radius": radii, "centroid": list(centroids)})
 
     columns = "features array<int>, values array<float>"
