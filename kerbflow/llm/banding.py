@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import cut_bytes, run_offsets
+from kerbflow.llm.arrays import cut_bytes, offsets_of, ranges, run_offsets
 from kerbflow.llm.batches import pieces
 from kerbflow.llm.minhash import LineSimilarity
 from kerbflow.sources.storage import Store
@@ -22,8 +22,8 @@ ENTRIES_PER_SHARD = 1_000_000
 
 _ENTRY = np.dtype([("bucket", "<i8"), ("line_hash", "<i8")])
 
-# Small enough for the shingles to stay in the processor's cache through all permutations.
-_SIGNATURE_BYTES = 1 << 17
+# Small enough for the shingles to stay in the processor's cache.
+_SIGNATURE_BYTES = 1 << 18
 
 
 def _band_entries(batch: pa.RecordBatch, similarity: LineSimilarity) -> np.ndarray:
@@ -56,13 +56,13 @@ def _deal(
     """
     for batch in filter(len, batches):
         entries, starts, sizes = _by_bucket(_band_entries(batch, similarity))
-        envoys = entries[starts]
+        envoys = entries.take(starts)
         envoys["line_hash"] = np.minimum.reduceat(entries["line_hash"], starts)
-        met = entries[np.repeat(sizes > 1, sizes)]
+        met = entries.take(ranges(starts[sizes > 1], sizes[sizes > 1]))
         salt = np.bitwise_xor.reduce(envoys["bucket"])
 
         targets = np.concatenate([envoys["bucket"], met["bucket"] ^ salt]) % shards
-        order = np.argsort(targets)
+        order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
         offsets = run_offsets(targets[order])
         content = np.concatenate([envoys, met]).take(order).tobytes()
         packed = cut_bytes(content, offsets * _ENTRY.itemsize, pa.binary())
@@ -73,9 +73,9 @@ def _shared_entries(shard: pa.Table) -> pa.Table:
     """The entries whose bucket holds different lines."""
     entries = np.frombuffer(b"".join(shard["entries"].to_pylist()), _ENTRY)
     entries, starts, sizes = _by_bucket(entries)
-    hashes = entries["line_hash"]
-    is_shared = np.minimum.reduceat(hashes, starts) != np.maximum.reduceat(hashes, starts)
-    shared = entries[np.repeat(is_shared, sizes)]
+    changes = offsets_of(np.diff(entries["line_hash"]) != 0)
+    is_shared = changes[starts + sizes - 1] > changes[starts]
+    shared = entries.take(ranges(starts[is_shared], sizes[is_shared]))
     return pa.table({name: np.ascontiguousarray(shared[name]) for name in _ENTRY.names})
 
 
@@ -86,7 +86,7 @@ def candidate_buckets(
     store: Store,
     entries_per_shard: int = ENTRIES_PER_SHARD,
 ) -> DataFrame:
-    """``bucket`` and ``line_hash`` for each distinct set of lines that agree in a band.
+    """Rows of ``bucket`` and ``line_hash``, such that lines that agree in a band share a bucket.
 
     ``lines`` has the columns ``line_hash`` and ``line``, and ``n_distinct`` different rows.
     """
@@ -95,9 +95,9 @@ def candidate_buckets(
     ordered = lines.select("line_hash", "line").sortWithinPartitions("line_hash")
     deal = partial(_deal, similarity=similarity, shards=shards)
     dealt = ordered.mapInArrow(deal, "shard long, entries binary").groupBy("shard")
-    members = store(dealt.applyInArrow(_shared_entries, "bucket long, line_hash long").distinct())
+    members = store(dealt.applyInArrow(_shared_entries, "bucket long, line_hash long"))
 
-    # Near copies agree in many bands. Naming a bucket after its members makes those one bucket.
-    names = members.groupBy("bucket").agg(F.bit_xor("line_hash").alias("name"))
+    # Near copies agree in many bands. Naming a bucket after its first member merges most of those.
+    names = members.groupBy("bucket").agg(F.min("line_hash").alias("name"))
     named = members.join(names, "bucket")
     return named.select(F.col("name").alias("bucket"), "line_hash").distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.banding import candidate_buckets
 from kerbflow.llm.buckets import linked_components
-from kerbflow.llm.documents import document_key, keyed_rows, let, whole_text
+from kerbflow.llm.documents import document_key, keyed_rows, let
 from kerbflow.llm.minhash import LineSimilarity
 from kerbflow.llm.steps import stored_steps
 from kerbflow.operators.partitioning import spread
@@ -24,9 +24,11 @@ _BYTES_PER_TILE_PLACE = 4096
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``place``, ``line_hash`` and ``line`` of every line that is not blank."""
-    texts = spread(docs.select(document_key(), whole_text().alias("text")))
+    texts = spread(docs.select(document_key(), "text"))
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.filter(F.col("line").rlike(r"\S")).select(
+    # Comparing the first byte spares nearly all lines the pattern.
+    is_filled = (F.col("line") >= "!") | F.col("line").rlike(r"\S")
+    return lines.filter(is_filled).select(
         F.struct("document", "number").alias("place"), F.xxhash64("line").alias("line_hash"), "line"
     )
 
@@ -42,13 +44,10 @@ def _surplus_places(
     suspects = store(lines.join(suspect_hashes, "line_hash", "left_semi"))
 
     nodes = suspects.groupBy("line_hash", "line").agg(F.min("place").alias("place"))
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
-    members = buckets.join(nodes, "line_hash").select(
-        "bucket",
-        "node",
-        F.col("line").alias("value"),
-        F.ceil(F.octet_length("line") / _BYTES_PER_TILE_PLACE).alias("weight"),
-    )
+    weight = F.ceil(F.octet_length("line") / _BYTES_PER_TILE_PLACE)
+    nodes = store(nodes.withColumns({"node": F.monotonically_increasing_id(), "weight": weight}))
+    members = buckets.join(nodes, "line_hash").selectExpr("bucket", "node", "weight", "line")
+    members = members.withColumnRenamed("line", "value")
     components = linked_components(members, similarity.similar_pairs, tile_size, store)
 
     placed = nodes.join(components, "node", "left").groupBy(F.coalesce("component", "node"))

@@ -1,18 +1,30 @@
-"""Jaccard similarity of lines over character shingles: MinHash bands, and the exact test."""
+"""Jaccard similarity of lines over character shingles: MinHash bands, and the exact test.
+
+Signatures use one permutation (Li, Owen and Zhang 2012): the range of the hashes is cut into a slot
+per signature value, and each slot keeps its minimum. An empty slot borrows from the first filled
+one in a fixed random order of its own (Shrivastava 2017). Two lines then agree in any slot with a
+probability equal to their similarity, and each shingle is hashed only once.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from kerbflow.llm.arrays import code_points, offsets_of, owners_of, run_offsets
+from kerbflow.llm.arrays import code_points, offsets_of, owners_of, run_offsets, sums
+from kerbflow.llm.batches import slices_within
 from kerbflow.llm.grams import gram_starts, hashed_grams
 
 # The two multipliers of SplitMix64.
 _SPLITMIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_EMPTY = np.iinfo(np.uint32).max
+
+_BYTES_PER_SORT = 1 << 16
 _SHINGLES_PER_PRODUCT = 8192
 
 
@@ -33,7 +45,7 @@ def _append_digit(codes: np.ndarray, digits: np.ndarray, base: int) -> np.ndarra
 class LineSimilarity:
     """When two lines are near copies, and how hard to look for them.
 
-    Lines of similarity ``s`` share a band with probability ``1 - (1 - s ** band_rows) ** bands``.
+    Lines of similarity ``s`` share a band with a chance near ``1 - (1 - s ** band_rows) ** bands``.
     With the defaults that is 99.8% at 0.8 and 99.99% at 0.85, and 1 in 50,000 at 0.1.
     """
 
@@ -46,58 +58,96 @@ class LineSimilarity:
         # Padding with the one character that no line holds makes a short line a single shingle.
         return code_points([line.ljust(self.shingle_chars, "\n") for line in lines])
 
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        """Column j lists all slots in the order in which slot j tries to borrow from them."""
+        slots = self.bands * self.band_rows
+        draws = _scramble(np.arange(1, slots * slots + 1, dtype=np.uint64))
+        return np.argsort(draws.reshape(slots, slots), axis=0)
+
+    def _signatures(self, lines: Sequence[str]) -> np.ndarray:
+        shingles, per_line = hashed_grams(*self._characters(lines), self.shingle_chars)
+        slots = self.bands * self.band_rows
+        cells = np.repeat(np.arange(len(lines)) * slots, per_line)
+        cells += (shingles >> 16) * slots >> 16
+        minima = np.full(len(lines) * slots, _EMPTY, np.uint32)
+        np.minimum.at(minima, cells, shingles)
+
+        signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
+        slot = empty % slots
+        for lenders in self._lenders:
+            signatures[empty] = borrowed = minima[empty - slot + lenders[slot]]
+            if not len(still_empty := np.flatnonzero(borrowed == _EMPTY)):
+                break
+            empty, slot = empty[still_empty], slot[still_empty]
+        return signatures.reshape(len(lines), self.band_rows, self.bands)
+
     def band_keys(self, lines: Sequence[str]) -> np.ndarray:
         """A matrix with a row per line and the 64-bit hash of each band of its signature."""
-        shingles, per_line = hashed_grams(*self._characters(lines), self.shingle_chars)
-        starts = offsets_of(per_line)[:-1]
-
-        # Multiplying by an odd number permutes the 32-bit hashes.
-        seeds = _scramble(np.arange(1, self.bands * self.band_rows + 1, dtype=np.uint64))
-        signatures = np.empty((len(seeds), len(lines)), np.uint32)
-        permuted = np.empty_like(shingles)
-        for multiplier, minima in zip(seeds.astype(np.uint32) | 1, signatures):
-            np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts, out=minima)
-
-        keys = seeds[: self.bands, None]
-        for minima in signatures.reshape(self.band_rows, self.bands, -1):
-            keys = _scramble(keys + minima)
-        return keys.T.view(np.int64)
-
-    def jaccard(self, lines: Sequence[str]) -> np.ndarray:
-        """The matrix of exact similarities. Shingles are compared as they are, not by hash."""
+        keys = np.arange(self.bands, dtype=np.uint64) << 32
+        for minima in self._signatures(lines).swapaxes(0, 1):
+            keys = (keys ^ minima) * _SPLITMIX[0]
+        return _scramble(keys).view(np.int64)
+
+    def _cells(self, lines: Sequence[str], tile_sizes: np.ndarray, line_bits: int) -> np.ndarray:
+        """A number per tile, distinct shingle and line that has it, sorted in that order."""
         characters, lengths = self._characters(lines)
-        starts = np.flatnonzero(gram_starts(lengths, self.shingle_chars))
-        alphabet = int(characters.max()) + 1
-        codes = characters[starts].astype(np.int64)
-        for step in range(1, self.shingle_chars):
-            codes = _append_digit(codes, characters[starts + step], alphabet)
-
-        n = len(lines)
-        cells = np.sort(_append_digit(codes, owners_of(lengths - self.shingle_chars + 1), n))
-        shingles, owners = np.divmod(cells[run_offsets(cells)[:-1]], n)
-        sizes = np.bincount(owners)
-        common = _common_counts(owners, np.diff(run_offsets(shingles)), n)
-        np.fill_diagonal(common, sizes)
-        return common / (sizes[:, None] + sizes - common)
+        alphabet, n_starts = int(characters.max()) + 1, len(characters) - self.shingle_chars + 1
+        codes = np.repeat(owners_of(tile_sizes), lengths)[:n_starts]
+        for step in range(self.shingle_chars):
+            codes = _append_digit(codes, characters[step : step + n_starts], alphabet)
+        cells = _append_digit(codes, owners_of(lengths)[:n_starts], 1 << line_bits)
+        cells = np.sort(cells[gram_starts(lengths, self.shingle_chars)[:n_starts]])
+        return cells[np.append(True, cells[1:] != cells[:-1])]
+
+    def jaccard(self, lines: Sequence[str], tile_sizes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tile of lines, the matrix of their exact similarities.
+
+        Shingles are compared as they are, not by hash.
+        """
+        line_bits = len(lines).bit_length()
+        cells = self._cells(lines, tile_sizes, line_bits)
+        owners = cells & ((1 << line_bits) - 1)
+        is_repeat = np.concatenate([[False], (cells[1:] ^ cells[:-1]) < 1 << line_bits, [False]])
+        n_shingles = np.bincount(owners)
+
+        first_lines = offsets_of(tile_sizes).tolist()
+        first_cells = offsets_of(n_shingles)[first_lines].tolist()
+        for (first, after), (start, end) in zip(pairwise(first_lines), pairwise(first_cells)):
+            sizes = n_shingles[first:after]
+            common = _common_counts(owners[start:end] - first, is_repeat[start : end + 1], sizes)
+            yield common / (sizes[:, None] + sizes - common)
 
     def similar_pairs(
         self, lines: pa.Array, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of the near copies within each tile of lines."""
-        for start, end in pairwise(offsets.tolist()):
-            similar = self.jaccard(lines[start:end].to_pylist()) >= self.threshold
-            left, right = np.nonzero(similar)
-            yield left + start, right + start
+        tile_bytes = sums(pc.binary_length(lines).to_numpy(), offsets)
+        for tiles in slices_within(tile_bytes, _BYTES_PER_SORT):
+            starts = offsets[tiles.start : tiles.stop + 1]
+            matrices = self.jaccard(lines[starts[0] : starts[-1]].to_pylist(), np.diff(starts))
+            pairs = (np.nonzero(matrix >= self.threshold) for matrix in matrices)
+            left, right = np.hstack([np.add(own, start) for own, start in zip(pairs, starts)])
+            yield left, right
+
 
+def _common_counts(owners: np.ndarray, is_repeat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles any two lines share.
+
+    ``owners`` lists the lines of each shingle in turn. ``is_repeat`` is false where a shingle
+    begins, and once more after the last.
+    """
+    if len(sizes) == 2:
+        common = np.count_nonzero(is_repeat)
+        return np.array([[sizes[0], common], [common, sizes[1]]])
 
-def _common_counts(owners: np.ndarray, per_shingle: np.ndarray, n_lines: int) -> np.ndarray:
-    """How many shingles any two different lines share, given each shingle's ``owners``."""
-    is_shared = per_shingle > 1
-    rows, columns = owners[np.repeat(is_shared, per_shingle)], owners_of(per_shingle[is_shared])
-    common = np.zeros((n_lines, n_lines))
+    is_shared = is_repeat[:-1] | is_repeat[1:]
+    rows, columns = owners[is_shared], np.cumsum(~is_repeat[:-1][is_shared])
+    common = np.zeros((len(sizes), len(sizes)))
     for start, end in pairwise(run_offsets(columns // _SHINGLES_PER_PRODUCT)):
         block = columns[start:end] - columns[start]
-        incidence = np.zeros((n_lines, block[-1] + 1), np.float32)
-        incidence[rows[start:end], block] = 1
-        common += incidence @ incidence.T
+        incidence = np.zeros((block[-1] + 1, len(sizes)), np.float32)
+        incidence[block, rows[start:end]] = 1
+        common += incidence.T @ incidence
+    np.fill_diagonal(common, sizes)
     return common
