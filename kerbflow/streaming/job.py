@@ -21,6 +21,8 @@ RAW_INTERVAL = "5 seconds"
 RESULT_INTERVAL = "30 seconds"
 LATENESS_MIN = 20
 
+STATE_PARTITIONS_SETTING = "spark.kerbflow.statePartitions"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # For a stream whose state grows with couriers or events, not just zones.
@@ -75,10 +77,12 @@ class StreamJob:
 
     A ``live`` job runs until it is stopped, each stream at its own pace or else every ``interval``.
     Any other job handles what is waiting and then ends. Either kind resumes from the progress saved
-    in its folder. ``state_partitions`` defaults to the session's shuffle partitions and is fixed by
-    a stream's first start. ``lateness_min`` is how far behind the newest event of its kind a row
-    may be for sessions, tracking and placed revenue; later ones are set aside. Leaving a ``with``
-    block stops the job.
+    in its folder. Leaving a ``with`` block stops the job.
+
+    ``state_partitions`` defaults to the setting ``spark.kerbflow.statePartitions``, or else to the
+    session's shuffle partitions, and is fixed by a stream's first start. ``lateness_min`` is how
+    far behind the newest event of its kind a row may be for sessions, tracking and placed revenue;
+    later ones are set aside.
     """
 
     name: str
@@ -227,8 +231,9 @@ class StreamJob:
         self.take_over(output)
         name = self.qualified(output)
         settings = dict(extra or {})
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        partitions = self.state_partitions or self.spark.conf.get(STATE_PARTITIONS_SETTING, None)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         if self.folder.is_mounted():
             settings.update(_MOUNTED_CHECKPOINTS)
         pace = {"processingTime": self.interval or every} if self.live else {"availableNow": True}
