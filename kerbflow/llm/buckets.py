@@ -82,15 +82,23 @@ def _divided_buckets(crowds: DataFrame, tile_size: int) -> DataFrame:
 
 
 def linked_components(
-    members: DataFrame, verify: Verifier, tile_size: int, store: Store
+    members: DataFrame,
+    verify: Verifier,
+    tile_size: int,
+    store: Store,
+    crowding: DataFrame | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` for the links that ``verify`` finds within buckets.
 
     ``members`` has a row per ``bucket`` and ``node``, with the node's ``value`` and its integer
     ``weight``, the room that it takes of a tile's ``tile_size``. A component is named after its
     smallest node, which itself has no row.
+
+    ``crowding`` saves weighing all members: its ``weight`` per ``bucket`` must add up to at least
+    that of each crowded bucket.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.sum("weight") / tile_size).alias("chunks"))
+    weights = members if crowding is None else crowding
+    sizes = weights.groupBy("bucket").agg(F.ceil(F.sum("weight") / tile_size).alias("chunks"))
     crowded = store(sizes.filter(F.col("chunks") > 1))
     if crowded.isEmpty():
         whole = members.withColumnRenamed("bucket", "tile")

@@ -4,19 +4,23 @@ Fingerprints within ``d`` bits, cut into ``d // 2 + 1`` segments, have a segment
 most one bit. Blanking that bit makes the segment equal. So each fingerprint is indexed under the 64
 one-wildcard variants of its segments, those with an equal variant are joined, and their true
 distance is verified. No link is missed, and keys are longer than ``d + 1`` exact segments allow.
+
+A variant has only some 20 bits, so billions of fingerprints fill every bucket with thousands. Such
+a bucket is joined once more within its task, on the bits that the variant leaves open.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kerbflow.llm.arrays import bytes_of, list_lengths, offsets_of, ranges, sums
+from kerbflow.llm.arrays import bytes_of, list_lengths, offsets_of, ranges, run_offsets, sums
 from kerbflow.llm.batches import map_texts
 from kerbflow.llm.buckets import linked_components
 from kerbflow.llm.documents import document_key, only_documents
@@ -27,8 +31,9 @@ from kerbflow.sources.storage import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-FINGERPRINTS_PER_TILE = 4096
+FINGERPRINTS_PER_TILE = 65_536
 
+_COMPARED_DIRECTLY = 64
 _BITS = 64
 _HASH_SEED = 42
 
@@ -57,41 +62,85 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [fingerprints]
 
 
+def _union(masks: np.ndarray) -> int:
+    return int(np.bitwise_or.reduce(masks))
+
+
+def _segments(max_distance: int) -> list[np.ndarray]:
+    """The bits of each segment, as signed masks."""
+    return np.array_split(np.int64(1) << np.arange(_BITS), max_distance // 2 + 1)
+
+
 def variant_masks(max_distance: int) -> list[int]:
     """For each bit, the signed mask of its segment without that bit."""
-    masks = []
-    for segment in np.array_split(np.arange(_BITS), max_distance // 2 + 1):
-        bits = np.int64(1) << segment
-        masks += (np.bitwise_or.reduce(bits) ^ bits).tolist()
-    return masks
+    return [_union(bits) ^ int(bit) for bits in _segments(max_distance) for bit in bits]
+
+
+def _each(masks: list[int]) -> Column:
+    return F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks)))
 
 
 def _variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    masks = F.array(*(F.lit(mask).cast("long") for mask in variant_masks(max_distance)))
-    fingerprint = F.col("fingerprint")
-    return fingerprints.select(fingerprint, F.explode(masks).alias("mask")).select(
-        F.xxhash64("mask", fingerprint.bitwiseAND(F.col("mask"))).alias("bucket"),
-        fingerprint.alias("node"),
-        fingerprint.alias("value"),
-        F.lit(1).alias("weight"),
-    )
+    masked = fingerprints.withColumn("mask", _each(variant_masks(max_distance)))
+    return masked.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
 
 
-def _close_pairs(
-    values: pa.Array, offsets: np.ndarray, max_distance: int
+def _members(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    columns = {"node": F.col("fingerprint"), "value": F.col("fingerprint"), "weight": F.lit(1)}
+    return _variants(fingerprints, max_distance).withColumns(columns).select("bucket", *columns)
+
+
+def _crowding(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Bounds on the sizes of crowded buckets, from counting segments instead of all variants.
+
+    A bucket holds two values of a segment, so it has at most twice the count of the commoner.
+    """
+    segments = fingerprints.withColumn("segment", _each([*map(_union, _segments(max_distance))]))
+    values = segments.groupBy("segment", F.expr("fingerprint & segment").alias("fingerprint"))
+    common = values.agg((2 * F.count("*")).alias("weight")).filter(F.col("weight") > tile_size)
+    return _variants(common, max_distance).filter("(mask & segment) = mask")
+
+
+def _close_in_runs(
+    fingerprints: np.ndarray, run_ends: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Test each fingerprint against the one 1, 2, ... places on, in all tiles at once."""
-    fingerprints = values.to_numpy().view(np.uint64)
-    tile_ends = np.repeat(offsets[1:], np.diff(offsets))
-    left = np.arange(len(fingerprints))
-    step = 1
-    while len(left := left[left + step < tile_ends[left]]):
-        distances = np.bitwise_count(fingerprints[left] ^ fingerprints[left + step])
-        close = left[distances <= max_distance]
+    """Test each fingerprint against those 1, 2, ... places on, up to the end of its run."""
+    left, step = np.arange(len(fingerprints)), 1
+    while len(left := left[left + step < run_ends[left]]):
+        differences = (fingerprints[left] ^ fingerprints[left + step]).view(np.uint64)
+        close = left[np.bitwise_count(differences) <= max_distance]
         yield close, close + step
         step += 1
 
 
+def _close_in_large_tile(
+    fingerprints: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of ``max_distance + 2`` blocks of the bits that vary, close fingerprints agree in two."""
+    bits = np.int64(1) << np.arange(_BITS)
+    varying = bits[bits & _union(fingerprints ^ fingerprints[0]) != 0]
+    blocks = [_union(varying[first :: max_distance + 2]) for first in range(max_distance + 2)]
+    for one, another in combinations(blocks, 2):
+        keys = fingerprints & (one | another)
+        order = np.argsort(keys)
+        runs = run_offsets(keys[order])
+        run_ends = np.repeat(runs[1:], np.diff(runs))
+        for left, right in _close_in_runs(fingerprints[order], run_ends, max_distance):
+            yield order[left], order[right]
+
+
+def close_pairs(
+    values: pa.Array, offsets: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the fingerprints within ``max_distance`` of each other in each tile."""
+    fingerprints, sizes = values.to_numpy(), np.diff(offsets)
+    is_small = sizes <= _COMPARED_DIRECTLY
+    yield from _close_in_runs(fingerprints, np.repeat(offsets[1:] * is_small, sizes), max_distance)
+    for start, end in zip(offsets[:-1][~is_small], offsets[1:][~is_small]):
+        for left, right in _close_in_large_tile(fingerprints[start:end], max_distance):
+            yield left + start, right + start
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -112,7 +161,7 @@ def near_duplicate_groups(
     fingerprints are compared at once and does not change the result.
     """
     fingerprints = partial(_fingerprints, shingle_words=shingle_words)
-    verify = partial(_close_pairs, max_distance=max_distance)
+    verify = partial(close_pairs, max_distance=max_distance)
     firsts = [F.min("first").alias("first"), F.min("component_id").alias("component_id")]
 
     with stored_steps(docs.sparkSession) as store:
@@ -123,8 +172,9 @@ def near_duplicate_groups(
             F.col("document.doc_id").alias("component_id"),
         )
         distinct = store(alone.groupBy("fingerprint").agg(*firsts))
-        variants = _variants(spread(distinct.select("fingerprint")), max_distance)
-        links = linked_components(variants, verify, tile_size, store)
+        nodes = spread(distinct.select("fingerprint"))
+        crowding = _crowding(nodes, max_distance, tile_size)
+        links = linked_components(_members(nodes, max_distance), verify, tile_size, store, crowding)
 
         placed = distinct.join(links, F.col("fingerprint") == F.col("node"), "left")
         placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))

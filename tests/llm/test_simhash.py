@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from kerbflow.llm import queries
 from kerbflow.llm.components import EDGE_SCHEMA, connected_components
-from kerbflow.llm.simhash import near_duplicate_groups, variant_masks
+from kerbflow.llm.simhash import close_pairs, near_duplicate_groups, variant_masks
 from kerbflow.llm.steps import stored_steps
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, edited, prose, read
@@ -37,6 +39,22 @@ def test_fingerprints_within_the_distance_share_a_variant(flipped):
     assert any(difference & mask == 0 for mask in variant_masks(len(flipped)))
 
 
+@pytest.mark.parametrize("distance", [0, 3, 4])
+def test_small_and_large_tiles_yield_exactly_their_close_pairs(distance):
+    pick = random.Random(0)
+    centres = [pick.getrandbits(64) for _ in range(3)]
+    flips = [sum(1 << bit for bit in pick.sample(range(64), pick.randrange(5))) for _ in range(700)]
+    marks, offsets = [pick.choice(centres) ^ flip for flip in flips], [0, 1, 40, 400, 464, 700]
+    signed = pa.array(np.array(marks, np.uint64).view(np.int64))
+    found = close_pairs(signed, np.array(offsets), distance)
+    assert {(min(pair), max(pair)) for sides in found for pair in zip(*sides)} == {
+        (a, b)
+        for tile in pairwise(offsets)
+        for a, b in combinations(range(*tile), 2)
+        if (marks[a] ^ marks[b]).bit_count() <= distance
+    }
+
+
 def test_no_link_is_lost_when_buckets_overflow_their_tiles():
     texts = [edited(prose(seed % 2, 150), seed, 1 + seed % 3) for seed in range(160)]
     expected = [(i, first) for i, _, first in expected_components(list(enumerate(texts)))]
