@@ -2,19 +2,22 @@
 
 Normalising and pre-tokenising are left to the file's own components, run by the ``tokenizers``
 library, since they depend on its Unicode tables. They see each distinct chunk of a batch once.
+Most chunks are a single word of ordinary letters; what the library does to those is observed when
+the file is loaded, and then done to whole arrays.
 """
 
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerbflow.llm.arrays import bytes_of, code_points, cut_bytes, offsets_of, sums
+from kerbflow.llm.arrays import bytes_of, code_points, cut_bytes, list_lengths, offsets_of, sums
 
 
 def _byte_alphabet() -> str:
@@ -25,6 +28,7 @@ def _byte_alphabet() -> str:
 
 
 BYTE_ALPHABET = _byte_alphabet()
+_BYTE_POINTS = code_points([BYTE_ALPHABET])[0]
 
 # A special token travels as a word of one character from here on, so it is never merged.
 _FIRST_SPECIAL = ord(max(BYTE_ALPHABET)) + 1
@@ -34,7 +38,10 @@ _BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_PROBE_CHUNKS = ("It's", " a", "  Tést,", " 12", " 3", " \n\nof", " -", " 'em", " 字", " ")
+_PROBE = "It's a  Tést, 12 3 \n\nof x1 a.b_c - 'em\n字 "
+
+# Latin, Greek and Cyrillic letters, no two of which combine when a text is normalised.
+_ORDINARY_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,10 @@ class Vocabulary:
     merges: np.ndarray
     decodes_bytes: bool
     splitter_json: str
+    # A run of these letters is one word, changed only as the two flags say.
+    plain_letters: str = ""
+    lower_cases: bool = False
+    keeps_space: bool = False
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -91,8 +102,27 @@ class Vocabulary:
             splitter_json=json.dumps(splitter),
         )
         if not _Splitter(vocabulary).keeps_chunks_apart():
-            raise ValueError(f"{path} does not cut texts into words of bytes at spaces")
-        return vocabulary
+            raise ValueError(f"{path} does not end its words of bytes where runs of letters end")
+        return vocabulary._with_plain_letters()
+
+    def plain_words(self, chunks: pa.Array) -> pa.Array:
+        """The word of each chunk that is a run of ``plain_letters``, perhaps after a space."""
+        words = chunks if self.keeps_space else pc.ascii_ltrim_whitespace(chunks)
+        return pc.utf8_lower(words) if self.lower_cases else words
+
+    def _with_plain_letters(self) -> "Vocabulary":
+        """Keep the letters for which ``plain_words`` agrees with the library."""
+        split = _Splitter(self).words
+        sample = "".join(split(" A"))
+        guess = replace(self, lower_cases=sample.endswith("a"), keeps_space=len(sample) > 1)
+
+        def agrees(letter: str) -> bool:
+            chunks = [letter, f" {letter}a{letter}{letter}"]
+            guessed = guess.plain_words(pa.array(chunks)).cast(pa.binary()).to_pylist()
+            spelt = ["".join(BYTE_ALPHABET[byte] for byte in word) for word in guessed]
+            return all(split(chunk) == [word] for chunk, word in zip(chunks, spelt))
+
+        return replace(guess, plain_letters="".join(filter(agrees, _ORDINARY_LETTERS)))
 
 
 class _Splitter:
@@ -118,23 +148,55 @@ class _Splitter:
     def keeps_chunks_apart(self) -> bool:
         if self._pre_tokenizer is None:
             return False
-        whole = self.words("".join(_PROBE_CHUNKS))
-        in_chunks = [word for chunk in _PROBE_CHUNKS for word in self.words(chunk)]
+        whole, (chunks, _) = self.words(_PROBE), _chunks(pa.array([_PROBE]), [])
+        in_chunks = [word for chunk in chunks.to_pylist() for word in self.words(chunk)]
         return whole == in_chunks and set("".join(whole)) <= set(BYTE_ALPHABET)
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before spaces that surely end a word, and each text's offset in the chunks."""
+def _chunks(texts: pa.Array, special_tokens: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts, cut where a word surely ends, and each text's offset in the chunks.
+
+    That is between an ASCII letter and other ASCII, and before a space that follows no white space.
+    """
     content, text_starts = bytes_of(texts)
-    data = np.frombuffer(content, np.uint8)
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
-    in_doubt = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _BEFORE_END_OF_WIDE_SPACE)
+    data, reserved = np.frombuffer(content, np.uint8), "".join(special_tokens)
+    enders = bytes(not (one.isalpha() or one in reserved) for one in map(chr, range(0x80)))
+    is_ender = np.frombuffer(content.translate(enders + bytes(0x80)), bool)
+    is_letter = (data | 0x20) - ord("a") < 26
+
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & is_ender[1:]
+    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20) & ~is_letter[1:-1]) + 2
+    in_doubt = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _BEFORE_END_OF_WIDE_SPACE)
     is_cut[spaces[~in_doubt]] = is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(content, cuts, pa.string()), np.searchsorted(cuts, text_starts)
 
 
+class _Split(NamedTuple):
+    """Distinct words as characters of the byte alphabet, and the words of each of some chunks."""
+
+    characters: np.ndarray
+    word_lengths: np.ndarray
+    chunk_words: np.ndarray
+    words_per_chunk: np.ndarray
+
+
+def _split_plain(chunks: pa.Array, vocabulary: Vocabulary) -> _Split:
+    words = pc.dictionary_encode(vocabulary.plain_words(chunks))
+    content, offsets = bytes_of(words.dictionary)
+    characters = _BYTE_POINTS[np.frombuffer(content, np.uint8)]
+    return _Split(characters, np.diff(offsets), words.indices.to_numpy(), np.ones(len(chunks), int))
+
+
+def _split_any(chunks: pa.Array, vocabulary: Vocabulary, first_number: int) -> _Split:
+    split = list(map(_Splitter(vocabulary).words, chunks.to_numpy(zero_copy_only=False)))
+    words = pa.array(split, pa.list_(pa.string()))
+    distinct = pc.dictionary_encode(words.flatten())
+    spelling = code_points(distinct.dictionary.to_numpy(zero_copy_only=False))
+    return _Split(*spelling, distinct.indices.to_numpy() + first_number, list_lengths(words))
+
+
 @dataclass(frozen=True)
 class Words:
     """The distinct words of some texts, and how the texts are made of them.
@@ -149,21 +211,23 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: Vocabulary) -> "Words":
-        chunks, chunk_offsets = _chunks(texts)
+        chunks, chunk_offsets = _chunks(texts, vocabulary.special_tokens)
         chunks = pc.dictionary_encode(chunks)
-        split, words, word_offsets = _Splitter(vocabulary).words, [], [0]
-        for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
-            words += split(chunk)
-            word_offsets.append(len(words))
-        words = pc.dictionary_encode(pa.array(words, pa.string()))
-
-        characters, lengths = code_points(words.dictionary.to_numpy(zero_copy_only=False))
-        offsets = offsets_of(lengths)
-        symbols = vocabulary.inner_ids[characters]
-        symbols[offsets[1:] - 1] = vocabulary.final_ids[characters[offsets[1:] - 1]]
+        # No string matches the empty class that is left when there are no plain letters.
+        letter = rf"[{vocabulary.plain_letters}\P{{Any}}]"
+        is_plain = pc.match_substring_regex(chunks.dictionary, f"^ ?{letter}+$")
+        plain = _split_plain(chunks.dictionary.filter(is_plain), vocabulary)
+        others = chunks.dictionary.filter(pc.invert(is_plain))
+        others = _split_any(others, vocabulary, first_number=len(plain.word_lengths))
+        split = _Split(*map(np.concatenate, zip(plain, others)))
+
+        offsets = offsets_of(split.word_lengths)
+        symbols = vocabulary.inner_ids[split.characters]
+        symbols[offsets[1:] - 1] = vocabulary.final_ids[split.characters[offsets[1:] - 1]]
+        plain_first = pc.rank(is_plain, "descending", tiebreaker="first").to_numpy().astype(int) - 1
         levels = [
-            (words.indices.to_numpy(), np.array(word_offsets)),
-            (chunks.indices.to_numpy(), chunk_offsets),
+            (split.chunk_words, offsets_of(split.words_per_chunk)),
+            (plain_first[chunks.indices.to_numpy()], chunk_offsets),
         ]
         return cls(symbols, offsets, levels)
 
