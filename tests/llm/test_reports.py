@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 from kerbflow.llm.__main__ import REPORTS, main
@@ -43,8 +44,11 @@ def test_reports_need_no_cross_join_no_usual_session_and_no_package_on_executors
     tasks, dumps = [], CloudPickleSerializer.dumps
 
     def recording(serializer, task):
-        tasks.append(dumps(serializer, task))
-        return tasks[-1]
+        content = dumps(serializer, task)
+        # A large task is pickled once as it is, and once more as a handle that only Spark can load.
+        if not isinstance(task, Broadcast):
+            tasks.append(content)
+        return content
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
     unusual = {
