@@ -67,20 +67,24 @@ def _starts_of_twins(ordered: Column) -> Column:
     return F.sort_array(F.filter(ordered, has_twin)["start"])
 
 
-def _words_in_repeated(windows: Column) -> Column:
-    numbered = F.transform(windows, lambda text, i: F.struct(*named(window=text, start=i)))
-    covered = let(let(F.sort_array(numbered), _starts_of_twins), _words_covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
-
-
 def _repeat_words(words: Column) -> Column:
-    """The words inside windows that occur at least twice, found by sorting the windows."""
+    """The words inside windows that occur at least twice.
+
+    Hashes show cheaply that most texts have no such window. In the rest, the windows are sorted.
+    """
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(1), n_windows),
-        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)),
-    )
-    return F.when(n_windows > 1, let(windows, _words_in_repeated)).otherwise(0)
+    starts = F.sequence(F.lit(0), n_windows - 1)
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
+
+    def numbered(start: Column) -> Column:
+        return F.struct(*named(window=F.concat_ws(" ", *window(start)), start=start))
+
+    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
+    twins = let(F.sort_array(F.transform(starts, numbered)), _starts_of_twins)
+    may_repeat = F.when(n_windows > 1, F.size(hashes) < n_windows)
+    return F.when(may_repeat, let(twins, _words_covered)).otherwise(0)
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
