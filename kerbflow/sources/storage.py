@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.session import run_together
+from kerbflow.session import is_single_machine, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -184,7 +184,7 @@ def _folder_on_this_machine() -> str:
 def _shared_root(spark: SparkSession) -> Folder:
     """The session's shared folder. Only a session on a single machine may do without one."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.partition("[")[0] != "local":
+    if not root and not is_single_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return Folder(spark, root or _folder_on_this_machine())
 

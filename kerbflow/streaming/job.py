@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import session_settings
+from kerbflow.session import is_single_machine, session_settings
 from kerbflow.sources.replay import Replay
 from kerbflow.sources.storage import Folder
 
@@ -225,14 +225,20 @@ class StreamJob:
                 logger.info("replacing %s", query.name)
                 query.stop()
 
+    def _default_partitions(self) -> int | str | None:
+        for setting in (STATE_PARTITIONS_SETTING, "spark.sql.shuffle.partitions"):
+            if chosen := self.spark.conf.get(setting, None):
+                return chosen
+        # Streams cannot coalesce Spark's default of 200, which one machine pays for in every batch.
+        return self.spark.sparkContext.defaultParallelism if is_single_machine(self.spark) else None
+
     def _start(
         self, writer: DataStreamWriter, output: str, every: str, extra: Mapping[str, str] | None
     ) -> None:
         self.take_over(output)
         name = self.qualified(output)
         settings = dict(extra or {})
-        partitions = self.state_partitions or self.spark.conf.get(STATE_PARTITIONS_SETTING, None)
-        if partitions:
+        if partitions := self.state_partitions or self._default_partitions():
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         if self.folder.is_mounted():
             settings.update(_MOUNTED_CHECKPOINTS)

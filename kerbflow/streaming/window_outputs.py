@@ -64,6 +64,9 @@ class WindowOutput:
 
         Revisions written in this run are removed some batches after all their windows have closed.
         """
+        if (self._closed / "_spark_metadata").exists():
+            # Readers of a file sink's folder see only the files in its log.
+            raise ValueError(f"{self._closed.path} belongs to store_closed; use another folder")
         self._closed.create()
         return self._revise(self._name, self._write_and_close, self._settings)
 

@@ -93,6 +93,13 @@ def test_revisions_of_closed_windows_expire_without_changing_a_result(arriving,
         assert values(output.latest(), "orders_waiting") == [1, 2]
 
 
+def test_the_folder_of_an_appending_stream_is_not_taken_over(tables, job):
+    analytics.DEMAND.output(job, tables.order_stream).store_closed()
+    job.catch_up()
+    with pytest.raises(ValueError, match="another folder"):
+        analytics.DEMAND.output(job, tables.order_stream).store_and_publish()
+
+
 def test_the_analytics_job_keeps_one_state_per_metric(tables, live_job):
     analytics.start_metrics(live_job, {feed: tables.stream(feed.table) for feed in FEEDS})
     assert live_job.running() == [f"test_{metric.name}" for metric in analytics.METRICS]
