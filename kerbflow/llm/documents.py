@@ -26,7 +26,9 @@ def document_key() -> Column:
 
     Rows with the same id and text are one document. Keys sort by id, a null id first.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    # Nullable like a key read from storage, or joining the two would need a cast and a new shuffle.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("document")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def _cleaned_rows(docs: DataFrame, similarity: LineSimilarity, tile_size: int) -
         removals = materialize(surplus.groupBy("document").agg(numbers))
 
     text, numbers = F.col("row.text"), F.col("numbers")
-    rows = keyed_rows(docs).join(removals, "document", "left")
+    # Lists of line numbers compress too well for their stored size to justify a broadcast.
+    rows = keyed_rows(docs).join(removals.hint("merge"), "document", "left")
     return rows.select(
         "row",
         F.coalesce(numbers, F.array().cast("array<int>")).alias("removed_lines"),
