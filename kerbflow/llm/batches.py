@@ -34,6 +34,9 @@ def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Itera
         sizes = pc.binary_length(batch.columns[-1]).to_numpy() + _BYTES_PER_ROW
         for rows in slices_within(sizes, limit):
             yield batch[rows]
+        # A worker outlives its task, and both allocators would keep its largest footprint for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_last_column(

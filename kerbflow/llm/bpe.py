@@ -25,7 +25,7 @@ ID = np.dtype("<u4")
 # Scanning is quadratic in a word's length, so longer words get the same merges from a heap.
 _SHORT_WORD_SYMBOLS = 96
 # Each distinct word of a piece is merged once, so larger pieces save work.
-_ENCODING_BYTES = 8 << 20
+_ENCODING_BYTES = 4 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _GONE = -1

@@ -12,6 +12,7 @@ _STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle files again, so they need not pile up.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
 
