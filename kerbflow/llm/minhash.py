@@ -66,6 +66,7 @@ class LineSimilarity:
         return np.argsort(draws.reshape(slots, slots), axis=0)
 
     def _signatures(self, lines: Sequence[str]) -> np.ndarray:
+        """The signatures' values by line, row within a band, and band."""
         shingles, per_line = hashed_grams(*self._characters(lines), self.shingle_chars)
         slots = self.bands * self.band_rows
         cells = np.repeat(np.arange(len(lines)) * slots, per_line)
