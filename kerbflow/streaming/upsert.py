@@ -13,6 +13,9 @@ from kerbflow.streaming.versioned_table import VersionedTable
 COHORT_S = 6 * HOUR_S
 BUCKETS = 8
 
+# With more keys than this, too many filters would match by chance to be worth asking.
+PROBED_KEYS = 1000
+
 
 class StateTable:
     """One row per key of ``rule``, for a feed with the columns of ``feed``.
@@ -21,14 +24,15 @@ class StateTable:
     it was first seen. A batch rewrites only the parts that hold its keys, so finished orders are
     not written again.
 
-    A key is sought first in the period of its new rows. Only for keys that are not there is the key
-    column of the other periods read, and only in those keys' buckets.
+    A key is sought first in the period of its new rows. Up to ``PROBED_KEYS`` keys that are not
+    there are put to the key filters of the other periods in their buckets, and only matching row
+    groups are read. For more keys than that, the key column of the other periods is scanned.
     """
 
     def __init__(self, folder: Folder, rule: StateRule, feed: DataFrame, cohort_s: int = COHORT_S):
         self._rule = rule
         self._cohort_s = cohort_s
-        self._table = VersionedTable(folder, rule.observe(feed).schema)
+        self._table = VersionedTable(folder, rule.observe(feed).schema, key=rule.key)
 
     def read(self) -> DataFrame:
         self._table.refresh()
@@ -55,9 +59,14 @@ class StateTable:
         strangers = changes.join(self._table.read(own).select(key), key, "left_anti")
         if not (others := self._table.parts - own):
             return own
-        buckets = {part % BUCKETS for part in _distinct(strangers.select("cohort"))}
-        searched = self._table.read({part for part in others if part % BUCKETS in buckets})
-        return own | _distinct(searched.join(changes, key, "left_semi").select("part"))
+        probes = strangers.select(key, "cohort").limit(PROBED_KEYS + 1).collect()
+        if len(probes) > PROBED_KEYS:
+            found = self._table.read(others).join(changes, key, "left_semi")
+        else:
+            buckets = {probe["cohort"] % BUCKETS for probe in probes}
+            searched = self._table.read({part for part in others if part % BUCKETS in buckets})
+            found = searched.where(F.col(key).isin([probe[key] for probe in probes]))
+        return own | _distinct(found.select("part"))
 
 
 def _distinct(parts: DataFrame) -> set[int]:

@@ -12,14 +12,33 @@ from kerbflow.sources.storage import Folder
 GRACE_VERSIONS = 120
 
 
+def _key_filter(key: str) -> dict[str, str]:
+    """Parquet options for a Bloom filter on ``key``, sized to each row group's number of keys."""
+    return {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.fpp#{key}": "0.00001",
+        f"parquet.bloom.filter.candidates.number#{key}": "12",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(8 << 20),
+    }
+
+
 class VersionedTable:
     """Rows divided by a whole number ``part`` and stored as ``version=<n>/part=<p>``.
 
     A version holds only the parts that it changes and appears in one rename. The table is the
-    newest copy of each part.
+    newest copy of each part. With ``key``, the files carry a filter by which a search for given
+    values of that column skips the row groups that lack them.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, grace_versions: int = GRACE_VERSIONS):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        grace_versions: int = GRACE_VERSIONS,
+        key: str | None = None,
+    ):
+        self._options = _key_filter(key) if key else {}
         self._folder = folder.create()
         self._schema = StructType([*schema, StructField("part", LongType())])
         self._grace_versions = grace_versions
@@ -48,7 +67,7 @@ class VersionedTable:
     def commit(self, rows: DataFrame, version: int) -> None:
         """Replace every part that occurs in ``rows``."""
         target, before = self._folder / f"version={version}", self._parts
-        if target.publish_table(rows, partition_by=["part"]):
+        if target.publish(rows.write.options(**self._options).partitionBy("part").parquet):
             written = target.numbered("part")
             self._written_here.update(written.values())
             self._superseded.append([before[part] for part in written if part in before])

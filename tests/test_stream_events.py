@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -215,6 +216,42 @@ def test_a_merge_reads_and_rewrites_only_the_parts_that_hold_its_keys(folder):
     assert values(state.read(), "is_closed") == [False, False, True]
 
 
+def _blank_out_rows(file: Path) -> None:
+    """Corrupt every column on purpose, leaving the file's footer and key filter as they are."""
+    content, group = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
+    for column in map(group.column, range(group.num_columns)):
+        start, size = column.dictionary_page_offset, column.total_compressed_size
+        start = start or column.data_page_offset
+        content[start : start + size] = bytes(size)
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+@pytest.mark.parametrize("new_keys", [1, 40])
+def test_new_keys_are_ruled_out_of_older_parts_without_reading_their_rows(folder, new_keys):
+    state = StateTable(folder, ORDER_STATE, orders())
+    state.merge(orders(*(order(order_id=f"ord_{2 * n:03}") for n in range(200))))
+    intact = {file: file.read_bytes() for file in Path(folder.path).rglob("part-*")}
+    for file in intact:
+        _blank_out_rows(file)
+    between = [order(time=48 * HOUR, order_id=f"ord_{161 + 2 * n}") for n in range(new_keys)]
+    state.merge(orders(*between))
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert state.read().count() == 200 + new_keys
+
+
+@pytest.mark.parametrize("probed_keys", [0, 100])
+def test_old_keys_are_found_by_filters_and_by_scanning_alike(folder, monkeypatch, probed_keys):
+    monkeypatch.setattr("kerbflow.streaming.upsert.PROBED_KEYS", probed_keys)
+    placed = [order(order_id=f"ord_{n}") for n in range(200)]
+    delivered = [order(DELIVERED, 48 * HOUR, order_id=f"ord_{n}") for n in range(195, 220)]
+    state = StateTable(folder, ORDER_STATE, orders())
+    for batch in (placed, delivered):
+        state.merge(orders(*batch))
+    assert_same_rows(state.read(), ORDER_STATE.current(orders(*placed, *delivered)))
+
+
 def test_a_table_clears_away_only_superseded_versions_of_its_own(spark, folder):
     def version(number):
         return spark.range(number, number + 1).selectExpr("id", "0 AS part")
