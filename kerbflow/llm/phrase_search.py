@@ -27,6 +27,7 @@ from kerbflow.llm.positional_index import (
     read_positions,
     terms_of,
 )
+from kerbflow.sources.storage import materialize
 
 BLOCK_CHARS = 1 << 20
 
@@ -197,11 +198,16 @@ def find_passages(
     ``is_exact``, and the document's ``segment`` and ``slot`` in the index.
 
     The items are sent to the executors in blocks of ``block_chars`` characters, each of which reads
-    the index once.
+    the index once. A block's passages are stored before the next block is prepared, so memory does
+    not grow with the number of items.
     """
     items = items.select("item_id", whole_text().alias("text"))
     schema = StructType.fromDDL(_PASSAGE_COLUMNS)
     schema = schema.add(index.entries.schema["document"]).add(items.schema["item_id"]).toNullable()
     search = partial(_search_block, index=index, slop=slop, schema=schema)
-    found = [search(_Windows.of(block, window_words)) for block in _blocks(items, block_chars)]
+    found = []
+    for block in _blocks(items, block_chars):
+        if found:
+            found[-1] = materialize(found[-1])
+        found.append(search(_Windows.of(block, window_words)))
     return reduce(lambda left, right: left.union(right), found)

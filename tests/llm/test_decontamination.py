@@ -8,6 +8,7 @@ from kerbflow.llm import queries
 from kerbflow.llm.decontamination import contamination
 from kerbflow.llm.phrase_search import find_passages
 from kerbflow.llm.positional_index import PositionalIndex, build_index
+from tests.compare import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import bag, benchmark_table, by_id, documents, frame, prose, read
 
@@ -49,6 +50,7 @@ def test_matches_of_very_common_words_over_many_segments_and_blocks(spark, folde
     build_index(documents(*texts), folder.store, segment_bytes=600)
     stored = PositionalIndex(spark.read.parquet(folder.path))
     passages = find_passages(stored, frame(benchmark_table(items)), 5, slop=2, block_chars=70)
+    assert physical_plan(passages).count(") FlatMapGroupsInArrow") == 1
 
     hit, exact, near = defaultdict(set), defaultdict(set), defaultdict(set)
     for passage in passages.collect():
