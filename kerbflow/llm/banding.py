@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import cut_bytes, offsets_of, ranges, run_offsets
 from kerbflow.llm.batches import pieces
+from kerbflow.llm.groups import join_groups
 from kerbflow.llm.minhash import LineSimilarity
 from kerbflow.sources.storage import Store
 
@@ -99,5 +100,5 @@ def candidate_buckets(
 
     # Near copies agree in many bands. Naming a bucket after its first member merges most of those.
     names = members.groupBy("bucket").agg(F.min("line_hash").alias("name"))
-    named = members.join(names, "bucket")
+    named = join_groups(members, names, "bucket", entries_per_shard, store)
     return named.select(F.col("name").alias("bucket"), "line_hash").distinct()

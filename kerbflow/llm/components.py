@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.llm.groups import join_groups
 from kerbflow.sources.storage import Store
 
 EDGE_SCHEMA = "node long, parent long"
@@ -44,11 +45,12 @@ def _unite(edges: pa.Table) -> pa.Table:
     return pa.Table.from_batches([sets.stars()])
 
 
-def _jump_to_grandparents(stars: DataFrame) -> DataFrame:
+def _jump_to_grandparents(stars: DataFrame, edges_per_shard: int, store: Store) -> DataFrame:
     """Halve every path. ``is_final`` marks a node's only edge, if it ends at a root."""
     lowest = stars.groupBy("node").agg(F.min("parent").alias("lowest"))
     above = lowest.select(F.col("node").alias("parent"), F.col("lowest").alias("grandparent"))
-    edges = stars.distinct().join(lowest, "node").join(above, "parent", "left")
+    edges = join_groups(stars, above, "parent", edges_per_shard, store)
+    edges = edges.distinct().join(lowest, "node")
     return edges.select(
         "node",
         F.coalesce("grandparent", "parent").alias("parent"),
@@ -75,7 +77,7 @@ def connected_components(
         sharded = edges.select("node", "parent", shard).groupBy("shard")
         edges = store(sharded.applyInArrow(_unite, EDGE_SCHEMA))
         if shards > 1:
-            edges = store(_jump_to_grandparents(edges))
+            edges = store(_jump_to_grandparents(edges, edges_per_shard, store))
         if shards == 1 or edges.filter(~F.col("is_final")).isEmpty():
             return edges.select("node", F.col("parent").alias("component"))
         dealt_by = ["node"]

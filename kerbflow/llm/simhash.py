@@ -24,6 +24,7 @@ from kerbflow.llm.arrays import bytes_of, list_lengths, offsets_of, ranges, run_
 from kerbflow.llm.batches import map_texts
 from kerbflow.llm.buckets import linked_components
 from kerbflow.llm.documents import document_key, only_documents
+from kerbflow.llm.groups import join_groups
 from kerbflow.llm.steps import stored_steps
 from kerbflow.llm.words import AT_SPACES, fold, split_words
 from kerbflow.operators.partitioning import spread
@@ -157,8 +158,8 @@ def near_duplicate_groups(
     group's first document).
 
     A text shorter than a shingle is one shingle. Null and blank texts have the fingerprint 0, which
-    links like any other. Repeated rows get the same result. ``tile_size`` bounds how many
-    fingerprints are compared at once and does not change the result.
+    links like any other. Repeated rows get the same result. ``tile_size`` is how many members of a
+    bucket or group are handled at once, and does not change the result.
     """
     fingerprints = partial(_fingerprints, shingle_words=shingle_words)
     verify = partial(close_pairs, max_distance=max_distance)
@@ -177,11 +178,12 @@ def near_duplicate_groups(
         links = linked_components(_members(nodes, max_distance), verify, tile_size, store, crowding)
 
         placed = distinct.join(links, F.col("fingerprint") == F.col("node"), "left")
-        placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
+        placed = store(placed.withColumn("component", F.coalesce("component", "fingerprint")))
         leaders = placed.groupBy("component").agg(*firsts)
-        groups = materialize(placed.select("fingerprint", "component").join(leaders, "component"))
+        members = placed.select("fingerprint", "component")
+        groups = materialize(join_groups(members, leaders, "component", tile_size, store))
 
-    return marked.join(groups, "fingerprint").select(
+    return join_groups(marked, groups, "fingerprint", tile_size, materialize).select(
         "document.doc_id",
         "document",
         "fingerprint",
