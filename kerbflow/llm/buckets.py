@@ -7,6 +7,9 @@ A bucket too crowded for one tile is cut into chunks, each verified as a tile. T
 and unites nearly all of a large group of near copies, since the chunks differ from bucket to
 bucket. Whatever then lies outside the bucket's largest component is verified against every chunk,
 so the components are exactly those of testing all pairs of every bucket.
+
+That would be quadratic where most members are alike without being linked. Such a bucket is first
+subdivided by finer keys, of which linked members are sure to share one.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -23,6 +26,13 @@ from kerbflow.sources.storage import Store
 # Given the values of several tiles and the tiles' offsets, yields the places of linked values.
 Verifier = Callable[[pa.Array, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
+# Turns ``node`` and ``value`` into rows of ``node``, ``key`` and ``is_anchor``. Linked values share
+# a key that is an anchor of at least one of them.
+Keyer = Callable[[DataFrame], DataFrame]
+
+# Up to this many chunks of probes, repeating a bucket for each costs less than subdividing it.
+MAX_PROBE_CHUNKS = 8
+
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by tile anew, so that no tile lies in two of them."""
@@ -57,28 +67,48 @@ def _every_chunk(chunks: str) -> Column:
 
 
 def _tiles_across_chunks(crowds: DataFrame) -> DataFrame:
-    """A tile for each chunk of a bucket's strays with each chunk of the whole bucket."""
+    """A tile for each chunk of a bucket's probes with each chunk of the whole bucket."""
     carried = ["bucket", "component", "value"]
     everyone = crowds.select(
-        *carried, _every_chunk("stray_chunks").alias("x"), _own_chunk("chunks").alias("y")
+        *carried, _every_chunk("probe_chunks").alias("x"), _own_chunk("chunks").alias("y")
     )
-    strays = crowds.filter(F.col("component") != F.col("largest")).select(
-        *carried, _own_chunk("stray_chunks").alias("x"), _every_chunk("chunks").alias("y")
+    is_stray = F.col("component") != F.col("largest")
+    probes = crowds.filter(F.when(F.col("by_anchors"), F.col("is_anchor")).otherwise(is_stray))
+    probes = probes.select(
+        *carried, _own_chunk("probe_chunks").alias("x"), _every_chunk("chunks").alias("y")
     )
     # Members stand in for their components, so links that are known already come to nothing.
-    return everyone.union(strays).select(
+    return everyone.union(probes).select(
         F.xxhash64("bucket", "x", "y").alias("tile"), F.col("component").alias("node"), "value"
     )
 
 
 def _divided_buckets(crowds: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets that hold several components: the largest, and the chunks that the rest fill."""
-    parts = crowds.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    """The buckets that may hold further links, and which of their members must probe for them.
+
+    Such a link has an anchor at one end, and at one end a stray, which is a member outside the
+    ``largest`` component. So either kind will do as probes, and the lighter one is taken.
+    """
+    parts = crowds.groupBy("bucket", "component").agg(
+        F.sum("weight").alias("weight"),
+        F.sum(F.col("weight") * F.col("is_anchor").cast("int")).alias("anchors"),
+    )
+    strays, anchors = F.sum("weight") - F.max("weight"), F.sum("anchors")
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", F.struct("weight", "component")).alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_size).alias("stray_chunks"),
+        (anchors < strays).alias("by_anchors"),
+        F.ceil(F.least(strays, anchors) / tile_size).alias("probe_chunks"),
+        F.ceil(F.sum("weight") / tile_size).alias("chunks"),
     )
-    return buckets.filter(F.col("stray_chunks") > 0)
+    return buckets.filter(F.col("probe_chunks") > 0)
+
+
+def _subdivided(crowds: DataFrame, finer_keys: Keyer, tile_size: int, store: Store) -> DataFrame:
+    """The members again, in a divided bucket for each of their buckets and finer keys."""
+    values = store(crowds.select("node", "value").distinct())
+    keyed = crowds.select("bucket", "node", "component", "weight").join(finer_keys(values), "node")
+    keyed = store(keyed.withColumn("bucket", F.xxhash64("bucket", "key")).drop("key"))
+    return keyed.join(store(_divided_buckets(keyed, tile_size)), "bucket").join(values, "node")
 
 
 def linked_components(
@@ -87,6 +117,7 @@ def linked_components(
     tile_size: int,
     store: Store,
     crowding: DataFrame | None = None,
+    finer_keys: Keyer | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` for the links that ``verify`` finds within buckets.
 
@@ -95,7 +126,7 @@ def linked_components(
     smallest node, which itself has no row.
 
     ``crowding`` saves weighing all members: its ``weight`` per ``bucket`` must add up to at least
-    that of each crowded bucket.
+    that of each crowded bucket. ``finer_keys`` saves comparisons and does not change the result.
     """
     weights = members if crowding is None else crowding
     sizes = weights.groupBy("bucket").agg(F.ceil(F.sum("weight") / tile_size).alias("chunks"))
@@ -108,10 +139,15 @@ def linked_components(
     chunked = members.join(crowded, "bucket", "left").withColumn("tile", tile)
     components = connected_components(_links(chunked, verify), store)
 
-    crowds = members.join(crowded, "bucket").join(components, "node", "left")
+    crowds = members.join(crowded.select("bucket"), "bucket").join(components, "node", "left")
     crowds = store(crowds.withColumn("component", F.coalesce("component", "node")))
+    crowds = crowds.withColumn("is_anchor", F.lit(True))
     divided = store(_divided_buckets(crowds, tile_size))
     if divided.isEmpty():
         return components
-    further_links = _links(_tiles_across_chunks(crowds.join(divided, "bucket")), verify)
+    crowds, is_scattered = crowds.join(divided, "bucket"), F.col("probe_chunks") > MAX_PROBE_CHUNKS
+    if finer_keys and not divided.filter(is_scattered).isEmpty():
+        finer = _subdivided(crowds.filter(is_scattered), finer_keys, tile_size, store)
+        crowds = crowds.filter(~is_scattered).unionByName(finer)
+    further_links = _links(_tiles_across_chunks(crowds), verify)
     return connected_components(further_links.union(components), store)

@@ -5,6 +5,8 @@ text, collapsed to one node per distinct text, verified by exact Jaccard similar
 components. Hashes never decide that a line goes.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from kerbflow.llm.banding import candidate_buckets
 from kerbflow.llm.buckets import linked_components
 from kerbflow.llm.documents import document_key, keyed_rows, let
 from kerbflow.llm.minhash import LineSimilarity
+from kerbflow.llm.prefix_filter import rare_shingles
 from kerbflow.llm.steps import stored_steps
 from kerbflow.operators.partitioning import spread
 from kerbflow.sources.storage import Store, materialize
@@ -48,7 +51,10 @@ def _surplus_places(
     nodes = store(nodes.withColumns({"node": F.monotonically_increasing_id(), "weight": weight}))
     members = buckets.join(nodes, "line_hash").selectExpr("bucket", "node", "weight", "line")
     members = members.withColumnRenamed("line", "value")
-    components = linked_components(members, similarity.similar_pairs, tile_size, store)
+    finer_keys = partial(rare_shingles, similarity=similarity, store=store)
+    components = linked_components(
+        members, similarity.similar_pairs, tile_size, store, finer_keys=finer_keys
+    )
 
     placed = nodes.join(components, "node", "left").groupBy(F.coalesce("component", "node"))
     firsts = placed.agg(F.min("place").alias("place"))

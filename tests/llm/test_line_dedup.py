@@ -1,15 +1,19 @@
 """Fuzzy line deduplication: similarity, banding and which line stays."""
 
-from collections import Counter
+import random
+import string
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbflow.llm import queries
+from kerbflow.llm import buckets, queries
 from kerbflow.llm.banding import candidate_buckets
 from kerbflow.llm.line_dedup import dedupe_lines
 from kerbflow.llm.minhash import LineSimilarity
+from kerbflow.llm.prefix_filter import rare_shingles
 from kerbflow.llm.steps import stored_steps
 from tests.llm.brute_force import deduplicated, jaccard, shingles
 from tests.llm.corpus import bag, by_id, documents, edited, prose, read
@@ -79,3 +83,43 @@ def test_no_link_is_lost_when_buckets_overflow_their_tiles():
     expected = deduplicated(list(enumerate(texts)))
     assert 10 < sum(text == "" for _, text in expected) < 110
     assert bag(cleaned, "doc_id", "text") == Counter(expected)
+
+
+def test_similar_lines_of_any_lengths_and_characters_meet_on_an_anchor(spark):
+    pick = random.Random(0)
+    stock = "".join(pick.choices("abc \r\x00é字\U0001f600", k=60))
+    lines = list({stock[pick.randrange(8) :][: pick.randrange(1, 50)] for _ in range(400)})
+    with stored_steps(spark) as store:
+        nodes = spark.createDataFrame(list(enumerate(lines)), "node long, value string")
+        rows = rare_shingles(nodes, LineSimilarity(), store).collect()
+    keys, anchors = defaultdict(set), defaultdict(set)
+    for node, key, is_anchor in rows:
+        keys[node].add(key)
+        if is_anchor:
+            anchors[node].add(key)
+
+    sets = list(map(shingles, lines))
+    pairs = combinations(range(len(lines)), 2)
+    similar = [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8]
+    assert len(similar) > 1000
+    assert all(keys[a] & anchors[b] or keys[b] & anchors[a] for a, b in similar)
+
+
+def test_lines_of_one_template_keep_their_links_without_all_being_compared(monkeypatch):
+    pick = random.Random(0)
+    codes = ["".join(pick.choices(string.ascii_letters, k=9)) for _ in range(600)]
+    codes += [f"{code[:-1]}!" for code in codes[:20]]
+    texts = [f"Your parcel has left our depot and travels under the code {code}" for code in codes]
+    tiled_rows, links = [], buckets._links
+
+    def counting(tiles, verify):
+        tiled_rows.append(tiles.count())
+        return links(tiles, verify)
+
+    monkeypatch.setattr(buckets, "_links", counting)
+    cleaned = dedupe_lines(documents(*texts), tile_size=4)
+    expected = deduplicated(list(enumerate(texts)))
+    assert 20 <= sum(text == "" for _, text in expected) < 100
+    assert bag(cleaned, "doc_id", "text") == Counter(expected)
+    within_chunks, across_chunks = tiled_rows
+    assert across_chunks < 5 * within_chunks
