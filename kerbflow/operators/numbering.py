@@ -1,24 +1,74 @@
-"""Numbering the rows of keys that are far too large for one task."""
+"""Numbering the rows of keys that are far too large for one task.
 
+The order is cut into slices, which count on from the sizes of those before them. A row's slice
+follows from its own values, so the sizes are known before any row moves, and one shuffle is enough.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.lookup import BROADCAST_LIMIT_BYTES, measured_bytes
 from kerbflow.sources.storage import materialize
 
+# Few enough rows for a task on a small executor to sort without spilling.
+SLICE_ROWS = 250_000
+
+# The sample only decides how even the slices are. The numbers are exact wherever the cuts fall.
+SAMPLED_PER_SLICE = 200
+
+
+def _cuts(profile: DataFrame, order: Sequence[str], total: int, slices: int) -> Column:
+    """An ascending array of the values of ``order`` at which the slices begin."""
+    share = min(1.0, slices * SAMPLED_PER_SLICE / max(total, 1))
+    sample = profile.select(*order).sample(share, seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("sample"))
+
+    def start(number: Column) -> Column:
+        return F.get("sample", (number / slices * F.size("sample")).cast("int"))
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    starts = F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), start)
+    # Stored, so that every pass over the rows, and every retry, sees the same cuts.
+    return materialize(in_order.select(starts.alias("cuts"))).scalar()
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str], cuts: Column, slices: int) -> DataFrame:
+    """Add ``_slice``, found by binary search among the ``cuts``."""
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        reached = F.get(cuts, further) <= F.struct(*order)
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return sliced
+
+
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    profile: DataFrame | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
     """Add ``name``, which counts the rows of each non-null key from 0 by ``order``, without gaps.
 
-    A range sort cuts the rows into slices, which count on from the sizes of those before them.
+    The result's partitions hold consecutive ranges of ``order``. ``rows`` is read several times and
+    must be the same each time. Given ``profile``, a cheaper table with about the same values of
+    ``order``, the cuts are chosen from that and ``rows`` is read only twice.
     """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    placed = materialize(in_order.withColumns(places))
+    profile = rows if profile is None else profile
+    total, cores = profile.count(), rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores, math.ceil(total / slice_rows))
+    sliced = _with_slice(rows, order, _cuts(profile, order, total, slices), slices)
 
     size = F.count("*")
     before = F.sum(size).over(Window.partitionBy(*keys).orderBy("_slice")) - size
-    shifts = placed.groupBy(*keys, "_slice").agg((before - F.min("_row")).alias("_shift"))
-    number = (F.col("_row") + F.col("_shift")).alias(name)
-    return placed.join(shifts, [*keys, "_slice"]).select(*rows.columns, number)
+    shifts = materialize(sliced.groupBy(*keys, "_slice").agg(before.alias("_shift")))
+    if measured_bytes(shifts) <= BROADCAST_LIMIT_BYTES:
+        shifts = F.broadcast(shifts)
+
+    placed = sliced.join(shifts, [*keys, "_slice"]).repartitionById(slices, "_slice")
+    within = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)) - 1
+    return placed.select(*rows.columns, (F.col("_shift") + within).alias(name))

@@ -155,12 +155,14 @@ def replay_topics_in_arrival_order(
 ) -> DataFrame:
     """Write both feeds as captured topics whose offsets count arrivals, and list their messages."""
     tables, place = Tables(spark, data_dir), ("msg_partition", "msg_offset", "enqueued_at")
+    captures = [partial(_capture, tables, feed, out, gapless=True) for feed in FEEDS]
+    stored = run_together(spark, captures)
 
-    def replay(feed: Feed) -> DataFrame:
-        held = decode_messages(_capture(tables, feed, out, gapless=True), feed, *place)
+    def listed(messages: DataFrame, feed: Feed) -> DataFrame:
+        held = decode_messages(messages, feed, *place)
         return held.select("zone_id", *place, "event_id", "event_time")
 
-    topics = both_feeds(*run_together(spark, [partial(replay, feed) for feed in FEEDS]))
-    return numbered(topics, ["feed", "zone_id"], ["msg_offset"], "earlier").selectExpr(
+    topics, undecoded = both_feeds(*map(listed, stored, FEEDS)), both_feeds(*stored)
+    return numbered(topics, ["feed", "zone_id"], ["msg_offset"], "earlier", undecoded).selectExpr(
         "feed", "zone_id", "earlier + 1 AS zone_position", *place, "event_id", "event_time"
     )

@@ -99,14 +99,14 @@ def capture_messages(
 
     Rows and offsets are in order of arrival, then of ``event_id``, which rides along so that a
     message can be traced without decoding it. Counting each partition's offsets from 0 without gaps
-    costs a second sort.
+    costs two more scans and a sort within each task, but no second shuffle.
     """
     arrival = ["ingestion_time", "event_id"]
     partition = F.pmod(F.hash("zone_id"), partitions)
     placed = _expressible(events, feed).withColumn("msg_partition", partition)
     if gapless:
         placed = numbered(placed, ["msg_partition"], arrival, "msg_offset")
-        placed = placed.orderBy("ingestion_time", "msg_offset")
+        placed = placed.sortWithinPartitions("ingestion_time", "msg_offset")
     else:
         placed = placed.orderBy(*arrival).withColumn("msg_offset", F.monotonically_increasing_id())
     content = _key_and_value(events.sparkSession, feed)
@@ -118,7 +118,8 @@ def publish_capture(messages: DataFrame, topic: Folder) -> DataFrame:
     """Store ``capture_messages`` so that a stream takes its files in order, and read it back."""
 
     def write(path: str) -> None:
-        messages.write.parquet(path)
+        # Parquet's column encodings do nothing for opaque bytes, so their size is up to the codec.
+        messages.write.parquet(path, compression="zstd")
         Folder(topic.spark, path).date_files_by_name()
 
     topic.publish(write)

@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,8 @@ from kerbflow.plans import messages as plans
 from kerbflow.session import session_settings
 from kerbflow.sources.avro_batches import decode_batch, encode_batch
 from kerbflow.sources.kafka import Topic, as_messages, configured_topic, sending_steps
-from kerbflow.sources.messages import decode_messages, encode_messages
+from kerbflow.sources.messages import capture_messages, decode_messages, encode_messages
+from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 from tests import plain_avro
 from tests.compare import assert_same_rows, physical_plan
@@ -160,6 +163,39 @@ def test_replayed_topics_count_each_partition_in_order_of_arrival(spark, data_di
     )
 
 
+def test_replaying_topics_stores_no_other_copy_of_the_events(spark, arriving, folder):
+    arriving.add(courier_pings=[ping(time=second) for second in range(5000)])
+    shared = Path(output_folder(spark, None, "step").parent.path.removeprefix("file:"))
+    earlier = set(shared.rglob("part-*.parquet"))
+    held = plans.replay_topics_in_arrival_order(spark, arriving.path, out=folder.path)
+    assert values(held, "zone_position") == list(range(1, 5001))
+    stored = set(shared.rglob("part-*.parquet")) - earlier
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 1000
+
+
+def test_counting_offsets_shuffles_and_encodes_the_events_once(spark, awkward_dir):
+    # Spark would not broadcast a large feed of its own accord.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        messages = capture_messages(Tables(spark, awkward_dir).pings, COURIERS, gapless=True)
+        plan = physical_plan(messages)
+    assert plan.count(") Exchange") == 1 and plan.count(") ArrowEvalPython") == 1
+    assert f"{COURIERS.table}.parquet" in plan
+
+
+def test_the_files_of_a_replayed_topic_hold_each_partition_in_order(spark, arriving, folder):
+    sent = [ping(time=number % 7, zone_id=f"zone_{number % 11}") for number in range(1000)]
+    arriving.add(courier_pings=sent + sent[:100])
+    plans.replay_topics_in_arrival_order(spark, arriving.path, out=folder.path)
+    files = Path(folder.path, f"{COURIERS.message_table}.parquet").glob("*.parquet")
+    oldest_first = sorted(files, key=lambda file: file.stat().st_mtime_ns)
+    received = [message for file in oldest_first for message in pq.read_table(file).to_pylist()]
+    times = [message["enqueued_at"] for message in received]
+    assert len(times) == 1100 and times == sorted(times)
+    for partition in range(4):
+        offsets = [m["msg_offset"] for m in received if m["msg_partition"] == partition]
+        assert offsets == list(range(len(offsets)))
+
+
 def test_a_broker_is_sent_each_partition_in_order(spark, awkward_dir, folder):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         plans.publish_order_messages(spark, awkward_dir, out=folder.path)

@@ -11,6 +11,7 @@ from kerbflow.operators.combine import union_by_name
 from kerbflow.operators.gaps import gap_percentiles
 from kerbflow.operators.lookup import look_up
 from kerbflow.operators.nearest import with_nearest_centre
+from kerbflow.operators.numbering import numbered
 from kerbflow.operators.percentiles import exact_percentiles
 from kerbflow.operators.ranges import aggregate_ranges
 from kerbflow.operators.ranking import top_rows
@@ -61,6 +62,34 @@ def test_only_oversized_keys_are_cut_and_into_even_slices(spark):
     assert max(values(sequences.with_slice(rows).groupBy("key", "_slice").count(), "count")) < 4000
 
 
+@pytest.mark.parametrize("slice_rows", [10_000, 41])
+@pytest.mark.parametrize("profiled", ["true", "time > 40", "false"])
+def test_numbers_are_exact_wherever_the_order_is_cut(spark, skewed_rows, slice_rows, profiled):
+    rows = spark.createDataFrame(skewed_rows, "key string, time int, id int, value int")
+    found = numbered(rows, ["key"], ["time", "id"], "number", rows.where(profiled), slice_rows)
+    assert values(found, *found.columns) == [
+        (*row, number)
+        for _, group in itertools.groupby(sorted(skewed_rows), key=lambda row: row[0])
+        for number, row in enumerate(group)
+    ]
+
+
+def test_copies_are_numbered_consecutively_and_nulls_come_first(spark):
+    times = [None] * 20 + [1] * 30 + [2]
+    given = [("a", time) for time in reversed(times)] + [(None, 1)]
+    rows = spark.createDataFrame(given, "key string, time int")
+    found = numbered(rows, ["key"], ["time"], "number", slice_rows=4)
+    assert values(found, "number", "time") == list(enumerate(times))
+
+
+def test_more_rows_are_numbered_in_more_slices_that_follow_one_another(spark):
+    rows = spark.range(60_000).select("id", F.lit("hot").alias("key"), F.lit(0).alias("time"))
+    found = numbered(rows, ["key"], ["time", "id"], "number", slice_rows=2000)
+    found = found.withColumn("task", F.spark_partition_id())
+    tasks = [task for _, task in values(found, "number", "task")]
+    assert tasks == sorted(tasks) and np.bincount(tasks).max() < 4000
+
+
 @pytest.mark.parametrize("bucket_width", [0.01, 7, 1e9])
 def test_percentiles_equal_numpy(spark, bucket_width):
     pick = random.Random(2)
