Share feed scans between the panels of dashboard_auto_refresh

Symptom: Every refresh scanned the pings four times and the orders seven times, measured the zone list four times, and computed the surge and the cancellation signal twice.
Evidence: Five refreshes over 2.8M events read 38.9M rows in 486 stages (231 with a scan), took 99 CPU s and shuffled 52 MB; the largest task held 85 MB.
Fix: Panels now come from three summaries of the look-back or from stored panels; older rows are only counted, and the outage list reads only the newest pings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 788 s, shuffle 0.53 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.49 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 135 MB; at 6 GB of input CPU 2070 -> 2041 s, shuffle 3.06 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 35.55 -> 20.53 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 169 -> 168 MB; with hot keys, at 1 GB of input CPU 854 -> 794 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.50 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 169 -> 135 MB.

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.analytics import panels
-from kerbflow.analytics.prep_times import prep_percentiles
-from kerbflow.analytics.quality import data_quality
+from kerbflow.analytics.prep_times import prep_percentiles, prep_steps
+from kerbflow.analytics.quality import data_quality, quality_counts
 from kerbflow.analytics.scope import Scope
 from kerbflow.feeds import COURIERS, ORDERS, Feed
 from kerbflow.functions.clock import instant
+from kerbflow.operators.combine import union_by_name
 from kerbflow.session import run_together
 from kerbflow.sources.storage import Folder, Store, scratch_tables
 from kerbflow.sources.tables import Tables
@@ -31,8 +32,8 @@ def refresh_dashboard(
     """Write each panel to ``target/<panel>``, unless ``target`` is there already.
 
     A DataFrame fixes its files when it is made, so all panels see the same rows without a copy of
-    them. Most panels come from two small summaries, which are removed afterwards. ``target``
-    appears only when every panel is complete, so a viewer never mixes two refreshes.
+    them. Most panels come from three summaries of the look-back, which are removed afterwards.
+    ``target`` appears only when every panel is complete, so a viewer never mixes two refreshes.
     """
     with scratch_tables(target.spark) as store:
         write = partial(_write_panels, raw_orders, raw_pings, scope, store)
@@ -83,47 +84,73 @@ def _write_panels(
     raw_orders: DataFrame, raw_pings: DataFrame, scope: Scope, store: Store, folder: Folder
 ) -> None:
     orders, pings = scope.select(raw_orders), scope.select(raw_pings)
-    summaries = {
-        "totals": lambda: store(panels.order_totals(orders)),
-        "presence": lambda: store(panels.courier_presence(pings)),
-    }
-    from_feeds = {
-        "prep_percentiles": lambda: prep_percentiles(orders, store),
-        "data_quality": lambda: data_quality(scope.mark(raw_orders), scope.mark(raw_pings)),
-        "speed_histogram": lambda: panels.speed_histogram(pings),
-        "recent_offline_mid_delivery": lambda: panels.recent_offline_mid_delivery(pings),
+    recent_orders, old_orders = scope.split(raw_orders)
+    recent_pings, old_pings = scope.split(raw_pings)
+    summaries = [
+        lambda: store(_summary(panels.order_totals, scope.mark(recent_orders))),
+        lambda: store(_summary(panels.ping_totals, scope.mark(recent_pings))),
+        lambda: store(prep_steps(orders)),
+    ]
+    order_totals, ping_totals, steps = run_together(folder.spark, summaries)
+    totals, by_speed = order_totals.where("in_scope"), ping_totals.where("by_speed")
+    by_courier = ping_totals.where("in_scope AND NOT by_speed")
+    presence, zones = panels.courier_presence(by_courier), _listed_zones(totals, scope)
+    counts = _with_history(order_totals, old_orders), _with_history(by_speed, old_pings)
+    from_summaries = {
+        "prep_percentiles": lambda: prep_percentiles(steps, store),
+        "data_quality": lambda: data_quality(*counts, counted=True),
+        "zone_surge": lambda: panels.zone_surge(orders, presence, totals=totals),
+        "recent_offline_mid_delivery": lambda: panels.recent_offline_mid_delivery(
+            pings, totals=by_courier
+        ),
+        "awaiting_vs_idle": lambda: panels.awaiting_vs_idle(totals, presence),
+        "feed_freshness": lambda: panels.feed_freshness(totals, zones, scope.as_of),
+        "hourly_orders_revenue": lambda: panels.hourly_orders_revenue(totals),
+        "orders_by_zone": lambda: panels.orders_by_zone(totals),
+        "cancellation_reasons": lambda: panels.cancellation_reasons(totals),
+        "zone_cancellation_signal": lambda: panels.zone_cancellation_signal(totals),
+        "fleet_status_by_zone": lambda: panels.fleet_status_by_zone(presence),
+        "active_couriers_over_time": lambda: panels.active_couriers_over_time(presence),
+        "speed_histogram": lambda: panels.speed_histogram(by_speed.where("in_scope")),
     }
+    stored = _write_together(from_summaries, folder)
+    _write_together(_derived_panels(stored, totals, presence), folder)
+
+
+def _summary(totals: Callable[..., DataFrame], marked: DataFrame) -> DataFrame:
+    """The ``totals`` of the rows ``in_scope``, with the ``quality_counts`` of all rows."""
+    # Rows out of scope keep only their flag, so that they all fall into one group.
+    shown = [name for name in marked.columns if name not in ("in_scope", "is_duplicate")]
+    blanked = marked.withColumns({name: F.when(F.col("in_scope"), F.col(name)) for name in shown})
+    counts = {name: F.sum(count) for name, count in quality_counts().items()}
+    return totals(blanked, "in_scope", **counts)
 
-    def write(builders: _Builders, panel: str) -> DataFrame:
+
+def _with_history(summary: DataFrame, old_rows: DataFrame) -> DataFrame:
+    """Add the ``quality_counts`` of the rows before the look-back, which no other panel needs."""
+    counted = old_rows.withColumn("in_scope", F.lit(False)).withColumns(quality_counts())
+    return union_by_name([summary, counted])
+
+
+def _write_together(builders: _Builders, folder: Folder) -> dict[str, DataFrame]:
+    def write(panel: str) -> DataFrame:
         return (folder / panel).store(builders[panel]())
 
-    first = {**{panel: partial(write, from_feeds, panel) for panel in from_feeds}, **summaries}
-    stored = dict(zip(first, run_together(folder.spark, first.values())))
-    derived = _derived_panels(stored, orders, scope)
-    run_together(folder.spark, [partial(write, derived, panel) for panel in derived])
+    stored = run_together(folder.spark, [partial(write, panel) for panel in builders])
+    return dict(zip(builders, stored))
 
 
-def _derived_panels(stored: Mapping[str, DataFrame], orders: DataFrame, scope: Scope) -> _Builders:
+def _derived_panels(
+    stored: Mapping[str, DataFrame], totals: DataFrame, presence: DataFrame
+) -> _Builders:
     def raw_rows(feed: Feed) -> Column:
         return stored["data_quality"].where(F.col("feed") == feed.name).select("raw_rows").scalar()
 
-    totals, presence = stored["totals"], stored["presence"]
     sizes = {"raw_order_events": raw_rows(ORDERS), "raw_courier_events": raw_rows(COURIERS)}
-    signal = panels.zone_cancellation_signal(totals)
-    surge = panels.zone_surge(orders, presence, totals=totals)
-    zones = _listed_zones(totals, scope)
+    signal, surge = stored["zone_cancellation_signal"], stored["zone_surge"]
     return {
         "worst_zones": lambda: panels.worst_zones(stored["prep_percentiles"], signal, surge),
         "headline": lambda: panels.headline(totals, presence).withColumns(sizes),
-        "zone_surge": lambda: surge,
-        "awaiting_vs_idle": lambda: panels.awaiting_vs_idle(totals, presence),
-        "feed_freshness": lambda: panels.feed_freshness(totals, zones, scope.as_of),
-        "hourly_orders_revenue": lambda: panels.hourly_orders_revenue(totals),
-        "orders_by_zone": lambda: panels.orders_by_zone(totals),
-        "cancellation_reasons": lambda: panels.cancellation_reasons(totals),
-        "zone_cancellation_signal": lambda: signal,
-        "fleet_status_by_zone": lambda: panels.fleet_status_by_zone(presence),
-        "active_couriers_over_time": lambda: panels.active_couriers_over_time(presence),
         "speed_anomaly_rate": lambda: panels.anomalous_share(stored["speed_histogram"]),
     }
 

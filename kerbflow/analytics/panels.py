@@ -4,7 +4,8 @@
 end; ``kerbflow.analytics.state`` has that.
 
 Panels that count order events also take ``order_totals`` in place of the events, and those that
-count couriers take ``courier_presence``. That way many panels share one pass over a feed.
+count couriers take ``courier_presence``. The presence and the speed histogram can both be made from
+``ping_totals``. That way many panels share one pass over a feed.
 """
 
 from datetime import datetime, timedelta
@@ -23,13 +24,18 @@ from kerbflow.operators.ranking import top_rows
 ALL_ZONES = "ALL"
 STALE_AFTER_MIN = 60
 FRAUD_SIGNAL_PCT = 10
+NORMAL_BIN_KMH = 5
+ANOMALOUS_BIN_KMH = 10
 
 # A zone without idle couriers counts as having half a one, so that it outranks a zone with one.
 NO_SUPPLY_DIVISOR = 0.5
 
 
-def order_totals(orders: DataFrame) -> DataFrame:
-    """One row for ``weight`` like events of an hour, with their sums and their newest time."""
+def order_totals(orders: DataFrame, *keys: str, **counts: Column) -> DataFrame:
+    """One row for ``weight`` like events of an hour, with their sums and their newest time.
+
+    Like events also agree in the further ``keys``, and ``counts`` are further aggregates.
+    """
     reason = F.when(is_type(feeds.CANCELLED), F.col("cancellation_reason"))
     alike = named(
         cancellation_reason=reason,
@@ -37,8 +43,30 @@ def order_totals(orders: DataFrame) -> DataFrame:
         is_timed=F.isnotnull("delivery_duration_seconds"),
     )
     sums = {name: F.sum(name) for name in ("order_value_cents", "delivery_duration_seconds")}
-    figures = named(weight=F.count("*"), event_time=F.max("event_time"), **sums)
-    return orders.groupBy("zone_id", "event_type", *alike).agg(*figures).drop("hour", "is_timed")
+    figures = named(weight=F.count("*"), event_time=F.max("event_time"), **sums, **counts)
+    totals = orders.groupBy(*keys, "zone_id", "event_type", *alike).agg(*figures)
+    return totals.drop("hour", "is_timed")
+
+
+def ping_totals(pings: DataFrame, *keys: str, **counts: Column) -> DataFrame:
+    """Like ``order_totals``, but every ping is counted twice: by speed and by courier.
+
+    A row ``by_speed`` is a bin of the default histogram, and has one of the speeds in it. Any other
+    row is a courier, zone and status, and for deliveries and outages also a quarter hour.
+    """
+    is_timed = has_status(feeds.DELIVERING) | is_offline_mid_delivery()
+    quarter = F.when(is_timed, slot_start("event_time", 15 * MINUTE_S))
+    speed = ["speed_class", "bin_start_kmh"]
+    courier = ["courier_id", "zone_id", "courier_status", "quarter"]
+    by_speed = F.grouping("speed_class") == 0
+    return (
+        _with_speed_bin(pings, NORMAL_BIN_KMH, ANOMALOUS_BIN_KMH)
+        .withColumn("quarter", quarter)
+        .groupingSets([[*keys, *speed], [*keys, *courier]], *keys, *speed, *courier)
+        .agg(*named(by_speed=by_speed, weight=F.count("*"), speed_kmh=F.max("speed_kmh"), **counts))
+        .drop(*speed)
+        .withColumnRenamed("quarter", "event_time")
+    )
 
 
 def courier_presence(pings: DataFrame) -> DataFrame:
@@ -179,17 +207,24 @@ def active_couriers_over_time(pings: DataFrame, every_min: int = 15) -> DataFram
     )
 
 
-def speed_histogram(
-    pings: DataFrame, normal_width_kmh: int = 5, anomalous_width_kmh: int = 10
-) -> DataFrame:
-    """Pings per speed bin, with normal and anomalous speeds binned apart."""
+def _with_speed_bin(pings: DataFrame, normal_width_kmh: int, anomalous_width_kmh: int) -> DataFrame:
     is_normal = F.col("speed_class") == "normal"
     width = F.when(is_normal, normal_width_kmh).otherwise(anomalous_width_kmh)
     start = F.floor(F.col("speed_kmh") / width) * width
+    classed = pings.withColumn("speed_class", speed_class())
+    return classed.withColumns({"bin_start_kmh": start, "bin_end_kmh": start + width})
+
+
+def speed_histogram(
+    pings: DataFrame,
+    normal_width_kmh: int = NORMAL_BIN_KMH,
+    anomalous_width_kmh: int = ANOMALOUS_BIN_KMH,
+) -> DataFrame:
+    """Pings per speed bin, with normal and anomalous speeds binned apart."""
     return (
-        pings.withColumn("speed_class", speed_class())
-        .groupBy("speed_class", *named(bin_start_kmh=start, bin_end_kmh=start + width))
-        .agg(F.count("*").alias("pings"))
+        _with_speed_bin(pings, normal_width_kmh, anomalous_width_kmh)
+        .groupBy("speed_class", "bin_start_kmh", "bin_end_kmh")
+        .agg(_events(pings).alias("pings"))
     )
 
 
@@ -213,8 +248,17 @@ def anomalous_share(histogram: DataFrame) -> DataFrame:
     )
 
 
-def recent_offline_mid_delivery(pings: DataFrame, count: int = 20) -> DataFrame:
-    """The newest pings of couriers who are offline with an order in hand."""
+def recent_offline_mid_delivery(
+    pings: DataFrame, count: int = 20, totals: DataFrame | None = None
+) -> DataFrame:
+    """The newest pings of couriers who are offline with an order in hand.
+
+    This needs single pings. Given their ``totals`` too, it reads only the recent ones.
+    """
+    if totals is not None:
+        # Each offline row with a time stands for at least one such ping from that time on.
+        outages = totals.where(has_status(feeds.OFFLINE)).orderBy(F.desc("event_time")).limit(count)
+        pings = pings.where(F.col("event_time") >= outages.agg(F.min("event_time")).scalar())
     newest_first = [F.desc("event_time"), "event_id", "ingestion_time"]
     return top_rows(pings.where(is_offline_mid_delivery()), newest_first, count).select(
         "position", "event_time", "courier_id", "order_id", "zone_id", "battery_pct", "network_type"

@@ -35,13 +35,27 @@ def prep_times(orders: DataFrame) -> DataFrame:
     return matches.select("order_id", "zone_id", "restaurant_id", *times)
 
 
+def prep_steps(orders: DataFrame) -> DataFrame:
+    """One row for ``weight`` preparations, or pickups, of an order at one time."""
+    zone = F.when(is_type(PREPARING), F.col("zone_id")).alias("zone_id")
+    return (
+        orders.where(is_type(PREPARING, PICKED_UP))
+        .groupBy("order_id", zone, "event_type", "event_time")
+        .agg(F.count("*").alias("weight"))
+    )
+
+
 def prep_percentiles(orders: DataFrame, store: Store = materialize) -> DataFrame:
-    """The exact median and 90th percentile of ``prep_times`` per zone."""
+    """The exact median and 90th percentile of ``prep_times`` per zone.
+
+    ``orders`` is read several times, and its stored ``prep_steps`` can stand in for it.
+    """
     keyed = orders.withColumnsRenamed({"order_id": "key", "zone_id": "group"})
+    weight = ["weight"] if "weight" in orders.columns else []
     quantiles = {"p50_min": 0.5, "p90_min": 0.9}
     zones = gap_percentiles(
-        _steps(keyed, PREPARING, "start", "key", "group"),
-        _steps(keyed, PICKED_UP, "end", "key"),
+        _steps(keyed, PREPARING, "start", "key", "group", *weight),
+        _steps(keyed, PICKED_UP, "end", "key", *weight),
         _LIMIT_MICROS,
         quantiles,
         store=store,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow import feeds
@@ -29,13 +29,29 @@ LATE_TARGET_PCT = 5
 _DELAY_BUCKET_S = 16
 
 
-def data_quality(orders: DataFrame, pings: DataFrame) -> DataFrame:
+def quality_counts() -> dict[str, Column]:
+    """What a marked row adds to each count of ``data_quality``. A summary can carry their sums."""
+    counted = {
+        "raw_rows": F.lit(True),
+        "flagged_rows": is_flagged(),
+        "scoped_rows": F.col("in_scope"),
+        "late_rows": F.col("in_scope") & is_late(),
+    }
+    return {name: applies.cast("int") for name, applies in counted.items()}
+
+
+def data_quality(orders: DataFrame, pings: DataFrame, counted: bool = False) -> DataFrame:
     """Per feed, even an empty one: the shares of retries and of late rows, against their targets.
 
-    Takes raw feeds that have passed ``Scope.mark``. Lateness is measured on the rows in scope.
+    Takes raw feeds that have passed ``Scope.mark``, or if ``counted``, any rows that have their
+    ``quality_counts`` as columns. Lateness is measured on the rows in scope.
     """
-    rows, flagged = F.count("*"), F.count_if(is_flagged())
-    scoped, late = F.count_if("in_scope"), F.count_if(F.col("in_scope") & is_late())
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name if counted else quality_counts()[name]))
+
+    rows, flagged = total("raw_rows"), total("flagged_rows")
+    scoped, late = total("scoped_rows"), total("late_rows")
     figures = named(
         raw_rows=rows,
         flagged_rows=flagged,

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import instant
 from kerbflow.functions.events import is_flagged
-from kerbflow.operators.lookup import look_up
+from kerbflow.operators.lookup import look_up, measured_bytes
 
 MAX_LOOK_BACK_HOURS = 72
 
@@ -48,7 +49,7 @@ class Scope:
         if "event_date" in rows.columns:
             rows = rows.where(F.col("event_date") >= self.start.date())
         if isinstance(self.zones, DataFrame):
-            return look_up(rows, self.zones.select("zone_id"), "zone_id", "left_semi")
+            return self._join_zones(rows, self.zones.select("zone_id"), "left_semi")
         if self.zones is not None:
             return rows.where(F.col("zone_id").isin(*self.zones))
         return rows
@@ -56,8 +57,27 @@ class Scope:
     def mark(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``in_scope`` true for those that ``select`` keeps."""
         if isinstance(self.zones, DataFrame):
-            listed = self.zones.select("zone_id", F.lit(True).alias("in_scope")).distinct()
-            rows, in_zones = look_up(rows, listed, "zone_id"), F.isnotnull("in_scope")
+            listed = self._marked_zones().distinct()
+            rows, in_zones = self._join_zones(rows, listed, "left"), F.isnotnull("in_scope")
         else:
             in_zones = F.lit(True) if self.zones is None else F.col("zone_id").isin(*self.zones)
         return rows.withColumn("in_scope", self.covers() & in_zones)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the look-back, whatever their flag and zone, and all the other rows."""
+        # Never null, so the opposite also takes rows without a time, and both reach the scan.
+        is_recent = F.isnotnull("event_time") & (F.col("event_time") >= instant(self.start))
+        if "event_date" in rows.columns:
+            is_recent &= F.isnotnull("event_date") & (F.col("event_date") >= self.start.date())
+        return rows.where(is_recent), rows.where(~is_recent)
+
+    def _marked_zones(self) -> DataFrame:
+        return self.zones.select("zone_id", F.lit(True).alias("in_scope"))
+
+    @cached_property
+    def _zone_bytes(self) -> int:
+        """Measured once, as a bound for both ``select`` and ``mark``."""
+        return measured_bytes(self._marked_zones())
+
+    def _join_zones(self, rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        return look_up(rows, listed, "zone_id", how, dimension_bytes=self._zone_bytes)

@@ -66,7 +66,8 @@ def gap_percentiles(
     """``exact_percentiles`` of the gaps per ``group``.
 
     ``starts`` has the text columns ``key`` and ``group`` and the number ``start``; ``ends`` has
-    ``key`` and ``end``. Identical rows are joined once, with their number as a weight.
+    ``key`` and ``end``. Identical rows are joined once, with their number as a weight. Rows that
+    come with a ``weight`` have been merged already.
     """
     starts, ends = _weighted(starts), _weighted(ends)
     crowded = ends.groupBy("key").count().where(F.col("count") > MAX_LISTED_ENDS)
@@ -81,6 +82,8 @@ def gap_percentiles(
 
 
 def _weighted(rows: DataFrame) -> DataFrame:
+    if "weight" in rows.columns:
+        return rows
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
 
 

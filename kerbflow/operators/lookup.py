@@ -23,14 +23,18 @@ def look_up(
     how: str = "left",
     profile: DataFrame | None = None,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    dimension_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``dimension`` on ``key`` without piling a busy or null key on one task.
 
     A dimension that measures within the limit is broadcast. A larger one is repeated once per
     salt, and the rows are dealt over the salts. Given ``profile``, a table with about the same keys
     as ``rows``, only its busy keys are salted. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    A caller that joins one dimension often can pass its ``measured_bytes`` as ``dimension_bytes``.
     """
-    if measured_bytes(dimension) <= broadcast_limit_bytes:
+    if dimension_bytes is None:
+        dimension_bytes = measured_bytes(dimension)
+    if dimension_bytes <= broadcast_limit_bytes:
         return rows.join(F.broadcast(dimension), key, how)
 
     salts = F.lit(SALTS_FOR_ALL_KEYS)

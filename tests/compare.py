@@ -2,12 +2,13 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.sources.tables import SCHEMAS
 
@@ -62,3 +63,13 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -1,5 +1,6 @@
 """A dashboard refresh delivers the same panels as the single jobs, for one selection."""
 
+from functools import partial
 from itertools import islice
 
 import pytest
@@ -11,11 +12,13 @@ from kerbflow.analytics.dashboard import (
     refresh_dashboard,
 )
 from kerbflow.analytics.scope import Scope
+from kerbflow.feeds import CANCELLED, DELIVERING, OFFLINE, PICKED_UP, PREPARING
 from kerbflow.plans import dashboard as plans
+from kerbflow.sources.landing import publish_by_date
 from kerbflow.sources.storage import SHARED_FOLDER_SETTING, Folder
 from kerbflow.sources.tables import Tables
-from tests.compare import assert_same_rows
-from tests.rows import HOUR, NOON, at, order, values
+from tests.compare import assert_same_rows, rows_read
+from tests.rows import HOUR, MINUTE, NOON, at, order, orders, ping, values
 
 PANELS = {
     "hourly_orders_revenue": plans.hourly_orders_revenue,
@@ -45,6 +48,59 @@ def test_every_panel_is_stored_for_the_same_selection(spark, awkward_dir, folder
         assert_same_rows(read_panel(folder, name), panel(spark, awkward_dir, scope=scope))
 
 
+@pytest.mark.parametrize("zones", [None, ["harbour"], []])
+def test_missing_values_and_copies_count_as_in_the_single_panels(
+    spark, arriving, tables, folder, zones
+):
+    def with_gaps_and_copies(*rows):
+        gaps = [{**row, name: None} for row in rows for name in row]
+        flagged = [{**row, "is_duplicate": True} for row in (*rows, *gaps)]
+        return [*rows, *rows, *gaps, *flagged]
+
+    steps = order(PREPARING), order(PICKED_UP, MINUTE), order(PICKED_UP, 5 * MINUTE, zone_id="moor")
+    outages = [ping(OFFLINE, order_id="ord_1"), ping(OFFLINE, 1, order_id="ord_1", courier_id=None)]
+    seen = ping(), ping(DELIVERING, delay=90, speed_kmh=155.0), ping(OFFLINE), ping(time=-2 * HOUR)
+    arriving.add(
+        order_events=with_gaps_and_copies(order(), order(CANCELLED), order(time=-2 * HOUR), *steps),
+        courier_pings=with_gaps_and_copies(*seen) + outages * 2,
+    )
+    scope = Scope(NOON, hours=1, zones=zones)
+    refresh_dashboard(tables.orders, tables.pings, scope, folder)
+    # On its own, the freshness panel lists the table of zones instead of the chosen ones.
+    for name in PANELS.keys() - {"feed_freshness"}:
+        assert_same_rows(read_panel(folder, name), PANELS[name](spark, arriving.path, scope=scope))
+
+
+@pytest.mark.parametrize("apart_s", [1, HOUR])
+def test_the_newest_outages_are_listed_however_far_apart(arriving, tables, folder, apart_s):
+    times = [-number * apart_s for number in range(23)]
+    off_duty = [ping(OFFLINE, HOUR, courier_id=f"courier_{number}") for number in range(30)]
+    arriving.add(courier_pings=off_duty + [ping(OFFLINE, time, order_id="ord_1") for time in times])
+    refresh_dashboard(tables.orders, tables.pings, Scope(NOON), folder)
+    listed = values(read_panel(folder, "recent_offline_mid_delivery"), "position", "event_time")
+    assert listed == list(enumerate(map(at, times[:20]), 1))
+
+
+def test_a_refresh_reads_the_pings_once_and_the_look_back_of_orders_twice(
+    spark, arriving, tables, folder
+):
+    for time in (-30 * HOUR, -2 * HOUR):
+        arriving.add(
+            order_events=[order(time=time) for _ in range(1000)],
+            courier_pings=[ping(time=time) for _ in range(1000)],
+        )
+    arriving.add(order_events=[order()], courier_pings=[ping(OFFLINE, order_id="ord_1")])
+    refresh = partial(refresh_dashboard, tables.orders, tables.pings, Scope(NOON), folder)
+    assert 4000 < rows_read(spark, refresh) < 5500
+
+
+def test_splitting_a_feed_by_date_loses_no_row(folder):
+    rows = order(time=-HOUR), order(time=-HOUR - 1), order(time=-30 * HOUR), order(event_time=None)
+    recent, old = Scope(NOON, hours=1).split(publish_by_date(orders(*rows), folder))
+    assert values(recent, "event_time") == [at(-HOUR)]
+    assert values(old, "event_time") == [None, at(-30 * HOUR), at(-HOUR - 1)]
+
+
 def test_each_refresh_takes_its_own_selection_and_folder(spark, arriving, folder):
     arriving.add(order_events=[order(), order(time=-2 * HOUR), order(zone_id="hills")])
     zones = ["harbour", "moor"]
