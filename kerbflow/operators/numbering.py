@@ -4,7 +4,6 @@ The order is cut into slices, which count on from the sizes of those before them
 follows from its own values, so the sizes are known before any row moves, and one shuffle is enough.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,18 +19,22 @@ SLICE_ROWS = 250_000
 SAMPLED_PER_SLICE = 200
 
 
-def _cuts(profile: DataFrame, order: Sequence[str], total: int, slices: int) -> Column:
-    """An ascending array of the values of ``order`` at which the slices begin."""
-    share = min(1.0, slices * SAMPLED_PER_SLICE / max(total, 1))
+def _cuts(profile: DataFrame, order: Sequence[str], slice_rows: int) -> tuple[Column, int]:
+    """An ascending array of the values of ``order`` at which the slices begin, and its length."""
+    share = min(1.0, SAMPLED_PER_SLICE / slice_rows)
     sample = profile.select(*order).sample(share, seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("sample"))
+    # The size of the sample tells that of the table, which saves a pass to count it.
+    cores = profile.sparkSession.sparkContext.defaultParallelism
+    slices = F.greatest(F.lit(cores), F.ceil(F.size("sample") / (share * slice_rows)))
 
     def start(number: Column) -> Column:
         return F.get("sample", (number / slices * F.size("sample")).cast("int"))
 
-    starts = F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), start)
+    starts = F.transform(F.sequence(F.lit(0), slices - 1), start)
     # Stored, so that every pass over the rows, and every retry, sees the same cuts.
-    return materialize(in_order.select(starts.alias("cuts"))).scalar()
+    cuts = materialize(in_order.select(starts.alias("cuts")))
+    return cuts.scalar(), cuts.select(F.size("cuts")).first()[0]
 
 
 def _with_slice(rows: DataFrame, order: Sequence[str], cuts: Column, slices: int) -> DataFrame:
@@ -51,21 +54,28 @@ def numbered(
     name: str,
     profile: DataFrame | None = None,
     slice_rows: int = SLICE_ROWS,
+    known_slice: Column | None = None,
 ) -> DataFrame:
     """Add ``name``, which counts the rows of each non-null key from 0 by ``order``, without gaps.
 
-    The result's partitions hold consecutive ranges of ``order``. ``rows`` is read several times and
+    The result's partitions hold consecutive ranges of ``order``. ``rows`` is read three times and
     must be the same each time. Given ``profile``, a cheaper table with about the same values of
     ``order``, the cuts are chosen from that and ``rows`` is read only twice.
+
+    No cuts are needed if the caller has a ``known_slice``: a number from 0 that, within a key,
+    depends only on ``order`` and never falls as that rises. It is then also the row's partition.
     """
-    profile = rows if profile is None else profile
-    total, cores = profile.count(), rows.sparkSession.sparkContext.defaultParallelism
-    slices = max(cores, math.ceil(total / slice_rows))
-    sliced = _with_slice(rows, order, _cuts(profile, order, total, slices), slices)
+    if known_slice is None:
+        cuts, slices = _cuts(rows if profile is None else profile, order, slice_rows)
+        sliced = _with_slice(rows, order, cuts, slices)
+    else:
+        sliced = rows.withColumn("_slice", known_slice.cast("int"))
 
     size = F.count("*")
     before = F.sum(size).over(Window.partitionBy(*keys).orderBy("_slice")) - size
     shifts = materialize(sliced.groupBy(*keys, "_slice").agg(before.alias("_shift")))
+    if known_slice is not None:
+        slices = (shifts.agg(F.max("_slice")).first()[0] or 0) + 1
     if measured_bytes(shifts) <= BROADCAST_LIMIT_BYTES:
         shifts = F.broadcast(shifts)
 

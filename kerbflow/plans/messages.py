@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from kerbflow.feeds import COURIERS, FEEDS, ORDERS, Feed
 from kerbflow.functions.naming import named
 from kerbflow.operators.combine import both_feeds
-from kerbflow.operators.numbering import numbered
+from kerbflow.operators.numbering import SLICE_ROWS, numbered
 from kerbflow.plans.common import replay_tables, stream_job
 from kerbflow.session import run_together
 from kerbflow.sources.kafka import configured_topic
 from kerbflow.sources.messages import (
+    TOPIC_PARTITIONS,
     capture_messages,
     decode_messages,
     publish_capture,
@@ -159,10 +160,14 @@ def replay_topics_in_arrival_order(
     stored = run_together(spark, captures)
 
     def listed(messages: DataFrame, feed: Feed) -> DataFrame:
-        held = decode_messages(messages, feed, *place)
-        return held.select("zone_id", *place, "event_id", "event_time")
-
-    topics, undecoded = both_feeds(*map(listed, stored, FEEDS)), both_feeds(*stored)
-    return numbered(topics, ["feed", "zone_id"], ["msg_offset"], "earlier", undecoded).selectExpr(
+        return decode_messages(messages, feed, *place, fields=["zone_id", "event_id", "event_time"])
+
+    # A zone keeps to one partition, whose offsets have no gaps and so tell where to slice it.
+    stretch, is_ping = F.floor(F.col("msg_offset") / SLICE_ROWS), F.col("feed") == COURIERS.name
+    in_topic = stretch * TOPIC_PARTITIONS + F.col("msg_partition")
+    in_both = in_topic * len(FEEDS) + is_ping.cast("int")
+    topics = both_feeds(*map(listed, stored, FEEDS))
+    held = numbered(topics, ["feed", "zone_id"], ["msg_offset"], "earlier", known_slice=in_both)
+    return held.selectExpr(
         "feed", "zone_id", "earlier + 1 AS zone_position", *place, "event_id", "event_time"
     )

@@ -5,6 +5,7 @@ Elsewhere a vectorised Arrow stage stands in.
 """
 
 import json
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbflow.feeds import Feed
 from kerbflow.functions.naming import named
@@ -33,25 +35,35 @@ def has_avro_connector(spark: SparkSession) -> bool:
     return isinstance(spark._jvm.org.apache.spark.sql.avro.AvroDataToCatalyst, JavaClass)
 
 
-def _with_record(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Add the struct ``record``, whose ``event_id`` is null if the message is undecodable."""
+def _with_record(messages: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``record`` with at least ``fields``, null if the message is undecodable."""
     if has_avro_connector(messages.sparkSession):
         record = from_avro("msg_value", json.dumps(wire_schema(feed)), {"mode": "PERMISSIVE"})
     else:
         schema, enums = to_arrow_schema(feed.schema), dict(feed.enums)
 
-        @F.arrow_udf(feed.schema.toNullable())
+        # Spark cannot prune what a Python function returns, and would convert every field.
+        @F.arrow_udf(StructType([feed.schema[name] for name in fields]).toNullable())
         def decode(values: pa.Array) -> pa.Array:
-            return avro_batches.decode_batch(values, schema, enums)
+            records = avro_batches.decode_batch(values, schema, enums)
+            wanted = [records.field(name) for name in fields]
+            return pa.StructArray.from_arrays(wanted, fields, mask=records.is_null())
 
         record = decode("msg_value")
     # Filters cannot be pushed through a generator, so none of them decodes the message again.
     return messages.withColumn("record", F.explode_outer(F.array(record)))
 
 
-def decode_messages(messages: DataFrame, feed: Feed, *kept: str) -> DataFrame:
-    """``kept`` and the feed's columns, per decodable message. Trailing bytes are ignored."""
-    events = _with_record(messages, feed).select(*kept, "record.*")
+def decode_messages(
+    messages: DataFrame, feed: Feed, *kept: str, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """``kept`` and the feed's columns, per decodable message. Trailing bytes are ignored.
+
+    ``fields`` chooses among the feed's columns, and must include ``event_id``.
+    """
+    fields = fields or feed.columns
+    decoded = _with_record(messages, feed, fields)
+    events = decoded.select(*kept, *(f"record.{name}" for name in fields))
     return events.where(F.col("event_id").isNotNull())
 
 
@@ -59,7 +71,7 @@ def rejected_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     """The messages that ``decode_messages`` skips, with a ``reason`` and their ``value_bytes``."""
     size = F.octet_length("msg_value")
     reason = F.when(size.isNull(), "null_value").when(size == 0, "empty_value")
-    rejected = _with_record(messages, feed).where(F.col("record.event_id").isNull())
+    rejected = _with_record(messages, feed, ["event_id"]).where(F.col("record.event_id").isNull())
     return rejected.select(
         *messages.columns, *named(reason=reason.otherwise("undecodable"), value_bytes=size)
     )
@@ -99,13 +111,13 @@ def capture_messages(
 
     Rows and offsets are in order of arrival, then of ``event_id``, which rides along so that a
     message can be traced without decoding it. Counting each partition's offsets from 0 without gaps
-    costs two more scans and a sort within each task, but no second shuffle.
+    costs one more scan and a sort within each task, but no second shuffle.
     """
     arrival = ["ingestion_time", "event_id"]
     partition = F.pmod(F.hash("zone_id"), partitions)
     placed = _expressible(events, feed).withColumn("msg_partition", partition)
     if gapless:
-        placed = numbered(placed, ["msg_partition"], arrival, "msg_offset")
+        placed = numbered(placed, ["msg_partition"], arrival, "msg_offset", profile=events)
         placed = placed.sortWithinPartitions("ingestion_time", "msg_offset")
     else:
         placed = placed.orderBy(*arrival).withColumn("msg_offset", F.monotonically_increasing_id())

@@ -20,7 +20,7 @@ from kerbflow.sources.messages import capture_messages, decode_messages, encode_
 from kerbflow.sources.storage import output_folder
 from kerbflow.sources.tables import Tables
 from tests import plain_avro
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, physical_plan, rows_read
 from tests.plain_avro import varint
 from tests.rows import as_table, frame, order, orders, ping, read_rows, records, values
 
@@ -173,6 +173,27 @@ def test_replaying_topics_stores_no_other_copy_of_the_events(spark, arriving, fo
     assert sum(pq.read_metadata(file).num_rows for file in stored) < 1000
 
 
+def test_a_replay_reads_a_feed_three_times_and_its_topic_twice(spark, arriving):
+    arriving.add(courier_pings=[ping(time=second) for second in range(1000)])
+    replay = plans.replay_topics_in_arrival_order
+    assert rows_read(spark, lambda: records(replay(spark, arriving.path))) // 1000 == 5
+
+
+def test_zone_positions_count_copies_but_no_incomplete_or_unreadable_rows(
+    spark, arriving, monkeypatch
+):
+    monkeypatch.setattr(plans, "SLICE_ROWS", 2)
+    sent = [ping(time=second) for second in (0, 2, 3)]
+    incomplete = [ping(**{name: None}) for name in ("zone_id", "event_id", "ingestion_time")]
+    arriving.add(courier_pings=sent + sent[1:] + incomplete)
+    # Text that is not UTF-8, made up for the test. It is published, but cannot be decoded.
+    broken = as_table(COURIERS.table, [ping(time=1)]).drop_columns("network_type")
+    broken = broken.append_column("network_type", pa.array([b"\xff"]).view(pa.string()))
+    pq.write_table(broken, Path(arriving.path, f"{COURIERS.table}.parquet", "broken.parquet"))
+    held = plans.replay_topics_in_arrival_order(spark, arriving.path)
+    assert values(held, "zone_position", "msg_offset") == list(enumerate([0, 2, 3, 4, 5], 1))
+
+
 def test_counting_offsets_shuffles_and_encodes_the_events_once(spark, awkward_dir):
     # Spark would not broadcast a large feed of its own accord.
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

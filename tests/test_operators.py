@@ -74,6 +74,15 @@ def test_numbers_are_exact_wherever_the_order_is_cut(spark, skewed_rows, slice_r
     ]
 
 
+def test_slices_that_the_caller_knows_become_the_partitions(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id DIV 2 AS time")
+    known = F.expr("time DIV 20 * 2 + key")
+    found = numbered(rows, ["key"], ["time"], "number", known_slice=known)
+    found = found.withColumn("task", F.spark_partition_id())
+    expected = [(key, time, time, time // 20 * 2 + key) for key in range(2) for time in range(50)]
+    assert values(found, *found.columns) == expected
+
+
 def test_copies_are_numbered_consecutively_and_nulls_come_first(spark):
     times = [None] * 20 + [1] * 30 + [2]
     given = [("a", time) for time in reversed(times)] + [(None, 1)]
