@@ -32,7 +32,9 @@ def join_pairs(
     # Counting off spreads identical rows too. Storing the result makes it the same for a retry.
     turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _SALTS_PER_PARTITION * partitions)
     dealt = store(rows.join(crowded, keys, "left_semi").withColumn("_salt", turn))
-    repeated = partners.join(dealt.select(*keys, "_salt").distinct(), keys)
+    # The salt comes first so that this small shuffle differs from the next. Spark would otherwise
+    # let it stand in for that one, and merge its partitions into a single task.
+    repeated = partners.join(dealt.select("_salt", *keys).distinct(), keys)
     dealt, repeated = (side.repartition(partitions, *keys, "_salt") for side in (dealt, repeated))
 
     ordinary = rows.join(partners.join(crowded, keys, "left_anti"), keys)

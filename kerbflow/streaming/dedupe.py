@@ -6,16 +6,19 @@ checked against what has landed, like an insert-only merge. The output folder it
 so it outlasts restarts. The three classes differ in how much of it they consult.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbflow.feeds import RETENTION_HOURS
 from kerbflow.functions.clock import HOUR_S, MICROS_PER_SECOND, MINUTE_S
+from kerbflow.functions.naming import named
 from kerbflow.operators.cleaning import first_arrivals
+from kerbflow.session import run_together
 from kerbflow.sources.storage import Folder, scratch_tables
 from kerbflow.streaming.job import StreamJob
 
@@ -135,15 +138,23 @@ class PunctualEvents(FirstArrivals):
         self._newest_micros: int | None = None
         self._unmeasured = list(self._slots.values())
 
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Take in one batch, and return the rows that it adds."""
+    def timing(self, batch_id: int, is_own: Column) -> Column:
+        """Aggregate over a batch: what ``land`` must know first about the rows that are its own."""
         is_late = self._is_late(batch_id)
         clock, arrival = F.unix_seconds("event_time"), F.unix_seconds("ingestion_time")
-        late_rows, since_s, filed_at_s = batch.agg(
-            F.count_if(is_late),
-            F.min(F.when(~is_late, F.least(clock, arrival - MEMORY_S))),
-            F.max(F.greatest(clock, arrival)),
-        ).first()
+        figures = named(
+            late_rows=F.count_if(is_own & is_late),
+            since_s=F.min(F.when(is_own & ~is_late, F.least(clock, arrival - MEMORY_S))),
+            filed_at_s=F.max(F.when(is_own, F.greatest(clock, arrival))),
+        )
+        return F.struct(*figures)
+
+    def land(self, batch: DataFrame, batch_id: int, timing: Row | None = None) -> DataFrame:
+        """Take in one batch, and return the rows that it adds. Its ``timing`` saves a pass."""
+        is_late = self._is_late(batch_id)
+        if timing is None:
+            (timing,) = batch.agg(self.timing(batch_id, F.lit(True))).first()
+        late_rows, since_s, filed_at_s = timing
         if late_rows:
             aside = self._job.folder / f"{self._output}_late" / f"batch={batch_id}"
             self._publish(self._select(batch.where(is_late)), aside, filed_at_s)
@@ -166,3 +177,19 @@ class PunctualEvents(FirstArrivals):
             return F.lit(False)
         allowance = self._job.lateness_min * MINUTE_S * MICROS_PER_SECOND
         return F.unix_micros("event_time") <= self._newest_micros - allowance
+
+
+def land_together(
+    batch: DataFrame, batch_id: int, shares: Mapping[PunctualEvents, Column]
+) -> list[DataFrame]:
+    """Have each extract ``land`` the rows of a mixed batch that meet its condition.
+
+    Every action on a micro-batch reads all of it, whatever the filter, so the extracts share one
+    pass for their ``timing``.
+    """
+    timings = batch.agg(*(extract.timing(batch_id, own) for extract, own in shares.items())).first()
+    landings = [
+        partial(extract.land, batch.where(own), batch_id, timing)
+        for (extract, own), timing in zip(shares.items(), timings)
+    ]
+    return run_together(batch.sparkSession, landings)

@@ -19,9 +19,8 @@ from kerbflow.analytics.trips import (
 )
 from kerbflow.feeds import ORDERS
 from kerbflow.operators.combine import both_feeds, union_by_name
-from kerbflow.session import run_together
 from kerbflow.sources.storage import scratch_tables
-from kerbflow.streaming.dedupe import PunctualEvents
+from kerbflow.streaming.dedupe import PunctualEvents, land_together
 from kerbflow.streaming.job import StreamJob
 
 _OUTPUT = "order_pings"
@@ -48,20 +47,24 @@ def start_order_tracking(
     pings = PunctualEvents(job, "pings_with_order", positions, trackable_pings)
     folder = (job.folder / _OUTPUT).create()
 
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        is_order = F.col("feed") == ORDERS.name
-        landings = [
-            lambda: assignments.land(batch.where(is_order), batch_id),
-            lambda: pings.land(batch.where(~is_order), batch_id),
-        ]
-        assigned, seen = run_together(job.spark, landings)
+    def sides_to_join(
+        assigned: DataFrame, seen: DataFrame, batch_id: int
+    ) -> list[tuple[DataFrame, DataFrame]]:
+        # The first batch holds the whole backlog, and has no earlier rows to look for.
+        if batch_id == 0:
+            return [(assigned, seen)]
         sides = []
         if (since_s := _oldest_s(seen)) is not None:
             waiting = assignments.earlier(batch_id, since_s - int(TRACKING_HORIZON.total_seconds()))
             sides.append((assigned.unionByName(waiting), seen))
         if (since_s := _oldest_s(assigned)) is not None:
             sides.append((assigned, pings.earlier(batch_id, since_s)))
-        if sides:
+        return sides
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        is_order = F.col("feed") == ORDERS.name
+        assigned, seen = land_together(batch, batch_id, {assignments: is_order, pings: ~is_order})
+        if sides := sides_to_join(assigned, seen, batch_id):
             with scratch_tables(job.spark) as store:
                 pairs = union_by_name(track_assignments(*both, store=store) for both in sides)
                 (folder / f"batch={batch_id}").publish_table(pairs)

@@ -20,7 +20,7 @@ from kerbflow.streaming.sessions import CourierSessions
 from kerbflow.streaming.tracking import start_order_tracking
 from kerbflow.streaming.upsert import StateTable, start_upserts
 from kerbflow.streaming.versioned_table import VersionedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_read
 from tests.rows import HOUR, MINUTE, at, order, orders, ping, resent, values
 
 
@@ -127,6 +127,44 @@ def test_the_join_pairs_across_restarts(arriving, tables, job):
     assert run(courier_pings=seen(2 * HOUR, 2 * HOUR + 0.001)) == [at(0), at(2 * HOUR)]
 
 
+def test_the_join_reads_a_backlog_three_times_and_its_landed_pings_once(spark, arriving, rerun):
+    arriving.add(
+        order_events=[order(ASSIGNED, courier_id="courier_1")],
+        courier_pings=[ping(order_id="ord_1") for _ in range(1000)],
+    )
+    assert rows_read(spark, lambda: rerun(plans.stream_order_ping_join)) // 1000 == 4
+
+
+def test_the_join_pairs_only_first_arrivals_with_both_ids_and_a_time(rerun):
+    assignment, seen = order(ASSIGNED, courier_id="courier_1"), ping(order_id="ord_1")
+    placed, idle = order(courier_id="courier_1"), ping()
+    gaps = [{name: blank} for name in ("order_id", "courier_id") for blank in (None, "")]
+    gaps.append({"event_time": None})
+
+    def with_gaps_and_copies(row):
+        incomplete = [{**row, "event_id": f"gap_{n}", **gap} for n, gap in enumerate(gaps)]
+        return [row, row, resent(row, 5), *incomplete]
+
+    events = [*with_gaps_and_copies(assignment), placed, resent(placed, 1, event_type=ASSIGNED)]
+    pings = [*with_gaps_and_copies(seen), idle, resent(idle, 1, order_id="ord_1")]
+    expected = [(assignment["event_id"], seen["event_id"])]
+    for _ in range(2):
+        pairs = rerun(plans.stream_order_ping_join, order_events=events, courier_pings=pings)
+        assert values(pairs, "assignment_event_id", "ping_event_id") == expected
+
+
+def test_each_feed_of_the_join_is_filed_and_found_late_by_its_own_times(rerun, folder):
+    for _ in range(2):
+        rerun(
+            plans.stream_order_ping_join,
+            order_events=[order(ASSIGNED, courier_id="courier_1")],
+            courier_pings=[ping(time=HOUR, order_id="ord_1")],
+        )
+    assert not [name for name in folder.names() if name.endswith("_late")]
+    for extract, time in [("assignments", 0), ("pings_with_order", HOUR)]:
+        assert list((folder / extract).numbered("slot")) == [at(time).timestamp() // 300]
+
+
 def test_the_join_forgets_rows_that_can_no_longer_match(arriving, tables, live_job, folder):
     def arrive(time):
         assignment = order(ASSIGNED, time, courier_id="courier_1")
